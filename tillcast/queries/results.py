@@ -1,0 +1,16 @@
+"""What all queries have in common."""
+
+from pyspark.sql import DataFrame
+
+PRODUCT = ("product",)
+CHANNEL = ("source",)
+CHANNEL_PRODUCT = ("source", "product")
+
+
+def as_result(rows: DataFrame, *columns: str) -> DataFrame:
+    """Select the given SQL expressions, or all columns, with exact decimals turned into doubles."""
+    if columns:
+        rows = rows.selectExpr(*columns)
+    return rows.selectExpr(
+        *(f"double({name}) AS {name}" if kind.startswith("decimal") else name for name, kind in rows.dtypes)
+    )
