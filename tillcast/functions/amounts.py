@@ -13,6 +13,8 @@ QUANTITY = "decimal(12,3)"
 _THOUSANDS_COMMA = r"(\p{Nd}),(?=\p{Nd}{3}(?![\p{L}\p{Nd}_]))"
 _PLAIN_NUMBER = r"\A-?\d++(?:\.\d++)?\z"
 _ANY_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+# Zero in all but name. A decimal cast refuses 0e99, and writes out every digit of 1e-999999999.
+_VANISHING_NUMBER = r"\A[+-]?(?:[0.]++[eE].*|[\d.]++[eE]-0*+\d{5,})"
 
 
 def remove_thousands_commas(text: Column) -> Column:
@@ -27,8 +29,6 @@ def parse_amount(text: Column, decimal_type: str) -> Column:
     commas and words are not, since guessing at them would misstate revenue.
     """
     cleaned = remove_thousands_commas(strip(text))
-    magnitude = F.abs(cleaned.try_cast("double"))
-    # Screened as a double first: a decimal cast would write out every digit of 1e-999999999.
-    bounded = F.when(magnitude < 1e-40, "0").when(magnitude < 1e40, cleaned)
+    bounded = F.regexp_replace(cleaned, _VANISHING_NUMBER, "0")
     number = F.when(text.rlike(_PLAIN_NUMBER), text).when(cleaned.rlike(_ANY_NUMBER), bounded)
     return number.try_cast(decimal_type)

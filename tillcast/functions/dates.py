@@ -7,12 +7,11 @@ formats in turn with ``try_to_timestamp`` would cost a JVM exception for every m
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.functions.text import strip
-
 # Years outside this range are placeholders such as 9999-12-31, not order dates.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
+_PADDING = r"\p{IsWhite_Space}*+"
 _YEAR = r"(\d{4})"
 _ANY_YEAR = r"(\d{4}|\d\d)"
 _MONTH = r"(1[0-2]|0?[1-9])"
@@ -31,12 +30,12 @@ _DAY_KEY = (f"{_DAY}-{_MONTH}-{_YEAR}", "dmy")
 
 def _capture(text: Column, layouts: list[tuple[str, str]], suffix: str = "") -> Column:
     """Give ``[year, month, day]`` as text by the first layout that fits; empty texts if none does."""
-    pattern = rf"(?is)\A(?:{'|'.join(layout for layout, _ in layouts)}){suffix}\z|.+"
+    pattern = rf"(?is)\A{_PADDING}(?:{'|'.join(layout for layout, _ in layouts)}){suffix}{_PADDING}\z|.+"
     replacement = "-".join(
         "".join(f"${3 * index + order.index(part) + 1}" for index, (_, order) in enumerate(layouts))
         for part in "ymd"
     )
-    return F.split(F.regexp_replace(strip(text), pattern, replacement), "-")
+    return F.split(F.regexp_replace(text, pattern, replacement), "-")
 
 
 def date_parts(text: Column, day_first: bool = False) -> Column:
@@ -69,18 +68,17 @@ def parse_date(text: Column, day_first: bool = False) -> Column:
 
 def moment_on(day: Column, text: Column) -> Column:
     """Add the time of day in ``text`` to the ``day`` read from it; midnight if it has none."""
-    clock = r"(?i)(\d\d?):(\d\d)(?::(\d\d))?(?: ([ap])m)?"
-    hour, minute, second = (
-        F.lpad(F.regexp_extract(text, clock, group), 2, "0").cast("int") for group in (1, 2, 3)
-    )
-    half = F.lower(F.regexp_extract(text, clock, 4))
+    clock = r"(?is)\A.*?(\d\d?):(\d\d)(?::(\d\d))?(?: ([ap])m)?.*|.+"
+    parts = F.split(F.regexp_replace(text, clock, "0$1-0$2-0$3-$4"), "-")
+    hour, minute, second = (F.get(parts, index).try_cast("int") for index in range(3))
+    half = F.lower(F.get(parts, 3))
     hour = F.when(half == "", hour).when(half == "a", hour % 12).otherwise(hour % 12 + 12)
     return F.try_make_timestamp_ntz(F.year(day), F.month(day), F.day(day), hour, minute, second)
 
 
 def is_ambiguous(day: Column, text: Column) -> Column:
     """Tell whether ``text``, which was read as ``day``, is another date with day and month swapped."""
-    return (F.day(day) <= 12) & (F.day(day) != F.month(day)) & strip(text).rlike(r"\A\d\d?[-/]")
+    return (F.day(day) <= 12) & (F.day(day) != F.month(day)) & text.rlike(rf"\A{_PADDING}\d\d?[-/]")
 
 
 def swap_day_and_month(day: Column) -> Column:

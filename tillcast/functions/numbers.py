@@ -34,8 +34,3 @@ def rounded_ratio(numerator: Column, denominator: Column, factor: int = 1) -> Co
 def rounded_percent(part: Column, whole: Column) -> Column:
     """Give an exact amount as a percentage of another, rounded as in :func:`rounded_ratio`."""
     return rounded_ratio(part, whole, factor=100)
-
-
-def zero_unless_finite(value: Column) -> Column:
-    """Replace null, NaN and infinite doubles with 0."""
-    return F.when(F.abs(value) < float("inf"), value).otherwise(0.0)

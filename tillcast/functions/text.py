@@ -43,7 +43,8 @@ def strip(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Tell whether the text is empty or only white space."""
-    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
+    # Text that starts with a visible ASCII character is settled by the cheaper comparison.
+    return ~text.between("!", "~") & (F.ltrim(text, F.lit(WHITE_SPACE)) == "")
 
 
 def drop_byte_order_mark(text: Column) -> Column:

@@ -1,32 +1,50 @@
 """Checks of what loading and counting do to the data."""
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import is_ambiguous, swap_day_and_month
 from tillcast.operators.totals import sum_money
 from tillcast.sources.exports import Exports, parse_lines
+from tillcast.sources.rules import REPAIR_MODES
+
+_LINE_MEASURES = {
+    "line_count": "count(*)",
+    "skipped_lines": "count_if(outcome = 'skipped')",
+    "rejected_lines": "count_if(outcome = 'rejected')",
+    "loaded_lines": "count_if(outcome = 'loaded')",
+    "repaired_lines": "count_if(outcome = 'loaded' AND status = 'repaired')",
+    "defaulted_quantities": "count_if(outcome = 'loaded' AND quantity_defaulted)",
+    "lines_without_id": "count_if(outcome = 'loaded' AND order_id IS NULL)",
+    "loaded_revenue": "coalesce(sum(revenue) FILTER (WHERE outcome = 'loaded'), 0)",
+}
+_COMPARED_MEASURES = ("rejected_lines", "loaded_lines", "repaired_lines", "loaded_revenue")
 
 
 def audit_exports(exports: Exports) -> DataFrame:
     """Account for every line of every file as skipped, rejected or loaded, with the fixes applied."""
-    measures = {
-        "line_count": "count(*)",
-        "skipped_lines": "count_if(outcome = 'skipped')",
-        "rejected_lines": "count_if(outcome = 'rejected')",
-        "loaded_lines": "count_if(outcome = 'loaded')",
-        "repaired_lines": "count_if(outcome = 'loaded' AND status = 'repaired')",
-        "defaulted_quantities": "count_if(outcome = 'loaded' AND quantity_defaulted)",
-        "lines_without_id": "count_if(outcome = 'loaded' AND order_id IS NULL)",
-        "loaded_revenue": "sum(revenue) FILTER (WHERE outcome = 'loaded')",
-    }
-    counts = (F.expr(f"{measure} AS {name}") for name, measure in measures.items())
+    counts = (F.expr(f"{measure} AS {name}") for name, measure in _LINE_MEASURES.items())
     per_file = parse_lines(exports).groupBy("file_id").agg(*counts)
     return exports.layouts.join(per_file, "file_id", "left").selectExpr(
-        "file_id", "source", *(f"coalesce({name}, 0) AS {name}" for name in measures)
+        "file_id", "source", *(f"coalesce({name}, 0) AS {name}" for name in _LINE_MEASURES)
     )
 
 
+def compare_repair_modes(exports: Exports) -> DataFrame:
+    """Show per channel what each way of repairing thousands commas would load and reject."""
+
+    def outcome(mode: str) -> DataFrame:
+        lines = parse_lines(replace(exports, rules=replace(exports.rules, repair=mode)))
+        return lines.groupBy("source", F.lit(mode).alias("repair")).agg(
+            *(F.expr(f"{_LINE_MEASURES[name]} AS {name}") for name in _COMPARED_MEASURES)
+        )
+
+    return reduce(DataFrame.union, map(outcome, REPAIR_MODES))
+
+
 def ambiguous_date_exposure(parsed: DataFrame) -> DataFrame:
     """Measure per channel and day the revenue that would move if day and month were swapped.
 

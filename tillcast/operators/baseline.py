@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import rounded_percent
-from tillcast.operators.series import FILL_LIMIT, fill_gaps, in_date_order
-from tillcast.operators.totals import MONEY, sum_money
+from tillcast.operators.series import FILL_LIMIT, fill_gaps, in_date_order, trailing_sum
+from tillcast.operators.totals import MONEY
 
 WINDOW_DAYS = 7
 # Mean errors closer together than this are taken as equal.
@@ -21,10 +21,7 @@ def moving_average(target: Column, keys: Sequence[str] = (), window: int = WINDO
 
 def _scaled_error(target: str, keys: Sequence[str], window: int) -> Column:
     """Give the forecast error times the window's length, which unlike the error is an exact decimal."""
-    if window < 1:
-        raise ValueError(f"window must be at least 1, but is {window}")
-    before = F.sum(target).over(in_date_order(keys).rowsBetween(-window, -1))
-    return F.col(target) * window - before.cast(MONEY)
+    return F.col(target).cast(MONEY) * window - trailing_sum(target, keys, window, skip=1)
 
 
 def _day_number(keys: Sequence[str]) -> Column:
@@ -39,7 +36,7 @@ def backtest_baseline(
     ``forecast_error_pct`` is signed, rounded to 2 places, and null on days with a target of 0.
     """
     windows = {"_error": _scaled_error(target, keys, window), "_day": _day_number(keys)}
-    error, actual = F.col("_error"), F.col(target) * window
+    error, actual = F.col("_error"), F.col(target).cast(MONEY) * window
     return (
         series.withColumns(windows)
         .where(f"_day > {window}")

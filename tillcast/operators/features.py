@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.series import in_date_order, whole_series
-from tillcast.operators.smoothing import with_ema
+from tillcast.operators.smoothing import with_emas
 
 LAG_DAYS = (1, 2, 3, 7)
 ROLLING_DAYS = (3, 7, 14)
@@ -47,7 +47,7 @@ def build_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """
     days, whole = in_date_order(keys), whole_series(keys)
     rows = series.selectExpr("*", "double(daily_revenue) AS _revenue", "double(daily_orders) AS _orders")
-    rows = with_ema(rows, keys, "_revenue", EMA_SPAN, "_ema")
+    rows = with_emas(rows, keys, "_revenue", {"_ema": EMA_SPAN})
 
     windows = {"_day": F.row_number().over(days), "_total_days": F.count("*").over(whole)}
     features = {"day_index": "_day - 1", **calendar_features("date")}

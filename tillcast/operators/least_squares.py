@@ -85,7 +85,7 @@ def solve(summary: Summary) -> Model:
 
 def _matrix(rows: pa.Table) -> np.ndarray:
     inputs = rows["inputs"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    inputs = np.nan_to_num(inputs, nan=0.0, posinf=0.0, neginf=0.0).reshape(len(rows), -1)
+    inputs = np.where(np.isfinite(inputs), inputs, 0.0).reshape(len(rows), -1)
     return np.column_stack([inputs, rows["label"].to_numpy()])
 
 

@@ -7,7 +7,7 @@ from tillcast.functions.dates import week_start
 from tillcast.functions.numbers import ratio
 from tillcast.functions.text import spelling_key
 from tillcast.operators.ranking import top_rows
-from tillcast.operators.totals import revenue_and_units, sales_totals, sum_money
+from tillcast.operators.totals import distinct_orders, revenue_and_units, sales_totals, sum_money
 from tillcast.storage.scratch import materialize
 
 
@@ -16,11 +16,10 @@ def compare_channels(orders: DataFrame) -> DataFrame:
 
     ``product_orders`` counts an id once even if it occurs in several channels.
     """
-    per_product = sales_totals(orders, ["product"]).selectExpr("product", "total_orders AS product_orders")
     revenue = F.col("total_revenue")
     return (
         sales_totals(orders, ["product", "source"])
-        .join(per_product, "product")
+        .join(distinct_orders(orders, ["product"], "product_orders"), "product")
         .select(
             "product",
             "source",

@@ -79,6 +79,10 @@ class Regression:
         position = F.expr("index + 1L AS position")
         return inputs.select(*self.keys, "input.*", "intercept", position).drop("rank_key")
 
+    def top_features(self, count: int = 5) -> DataFrame:
+        """Give each model's strongest inputs."""
+        return self.importance().where(f"position <= {count:d}")
+
 
 def _columns_ddl(rows: DataFrame, names: Sequence[str]) -> list[str]:
     types = dict(rows.dtypes)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import week_end, week_start
 from tillcast.functions.numbers import ratio, rounded_percent, rounded_ratio
 from tillcast.operators.ranking import rank_all, rank_bounded
-from tillcast.operators.series import in_date_order
+from tillcast.operators.series import in_date_order, trailing_sum
 from tillcast.operators.totals import sum_money, sum_units
+from tillcast.tuning import spread_series
 
 
 def revenue_change(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -35,12 +36,11 @@ def revenue_change(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def rolling_average(daily: DataFrame, keys: Sequence[str] = (), days: int = 7) -> DataFrame:
     """Average order lines and revenue over the last ``days`` days with orders, or as many as exist."""
-    recent = in_date_order(keys).rowsBetween(1 - days, 0)
-    sums = daily.withColumns(
+    sums = spread_series(daily, keys).withColumns(
         {
-            "_orders": F.sum("daily_orders").over(recent),
-            "_revenue": F.sum("daily_revenue").over(recent),
-            "days_in_window": F.count("*").over(recent),
+            "_orders": F.sum("daily_orders").over(in_date_order(keys).rowsBetween(1 - days, 0)),
+            "_revenue": trailing_sum("daily_revenue", keys, days),
+            "days_in_window": F.least(F.row_number().over(in_date_order(keys)), F.lit(days)).cast("long"),
         }
     )
     days_in_window = F.col("days_in_window")

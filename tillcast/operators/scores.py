@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.operators.totals import aggregate
+
 # The holdout R² from which a fit counts as moderate, and from which as good.
 MODERATE_R2, GOOD_R2 = 0.0, 0.5
 # R² is undefined for constant actuals. It is then 1 if the RMSE is below this, else 0.
@@ -46,17 +48,13 @@ def _measures(actual: Column, error: Column, mape: str) -> dict[str, Column]:
     }
 
 
-def _aggregate(days: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
-    return days.groupBy(*keys).agg(*(measure.alias(name) for name, measure in measures.items()))
-
-
 def score_predictions(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give MAE, RMSE, R² and MAPE of ``predicted`` against ``actual`` per key.
 
     MAPE leaves out the ``zero_days``, and is 0 unless the mean actual is positive.
     """
     mape = "if(sum(actual) > 0, 100 * avg(abs(try_divide(actual - predicted, actual))), 0)"
-    return _aggregate(predictions, keys, _measures(F.col("actual"), F.expr("actual - predicted"), mape))
+    return aggregate(predictions, keys, _measures(F.col("actual"), F.expr("actual - predicted"), mape))
 
 
 def baseline_measures(target: str = "daily_revenue") -> dict[str, Column]:
@@ -67,7 +65,7 @@ def baseline_measures(target: str = "daily_revenue") -> dict[str, Column]:
 
 def score_baseline(errors: DataFrame, keys: Sequence[str] = (), target: str = "daily_revenue") -> DataFrame:
     """Give MAE, RMSE, R² and MAPE of a moving-average backtest per key."""
-    return _aggregate(errors, keys, baseline_measures(target))
+    return aggregate(errors, keys, baseline_measures(target))
 
 
 def compare_with_baseline(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillcast.operators.totals import DAILY_MEASURES, add_daily_totals, daily_totals
+from tillcast.operators.totals import DAILY_MEASURES, MONEY, add_daily_totals, aggregate, daily_totals
+from tillcast.tuning import spread_series
 
 # For this many days, a gap repeats the last day with sales; its later days are zero.
 FILL_LIMIT = 2
@@ -21,13 +22,28 @@ def whole_series(keys: Sequence[str] = ()) -> WindowSpec:
     return in_date_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def trailing_sum(value: str, keys: Sequence[str], rows: int, skip: int = 0) -> Column:
+    """Sum ``value`` exactly over ``rows`` rows that end ``skip`` rows back, or over as many as exist.
+
+    Spark adds up a sliding frame anew for every row. The difference of two running sums costs the
+    same for any length, and in decimals it loses nothing.
+    """
+
+    def sum_until(rows_back: int) -> Column:
+        frame = in_date_order(keys).rowsBetween(Window.unboundedPreceding, -rows_back)
+        return F.coalesce(F.sum(F.expr(f"CAST({value} AS {MONEY})")).over(frame).cast(MONEY), F.lit(0))
+
+    if rows < 1:
+        raise ValueError(f"A window needs at least one day, not {rows}")
+    return sum_until(skip) - sum_until(skip + rows)
+
+
 def _with_gap_after(totals: DataFrame, keys: Sequence[str], fill_limit: int) -> DataFrame:
     if fill_limit < 0:
         raise ValueError(f"fill_limit must not be negative, but is {fill_limit}")
-    next_sale = F.lead("date").over(in_date_order(keys))
-    return totals.withColumn("gap_days", F.coalesce(F.datediff(next_sale, "date") - 1, F.lit(0))).withColumn(
-        "carried_days", F.least("gap_days", F.lit(fill_limit))
-    )
+    days_to_next_sale = F.datediff(F.lead("date").over(in_date_order(keys)), "date")
+    gaps = totals.withColumn("gap_days", F.coalesce(days_to_next_sale - 1, F.lit(0)))
+    return gaps.withColumn("carried_days", F.least("gap_days", F.lit(fill_limit)))
 
 
 def fill_gaps(totals: DataFrame, keys: Sequence[str] = (), fill_limit: int = FILL_LIMIT) -> DataFrame:
@@ -35,8 +51,8 @@ def fill_gaps(totals: DataFrame, keys: Sequence[str] = (), fill_limit: int = FIL
 
     Every observed day generates the gap that follows it, so no calendar has to be joined.
     """
-    days = _with_gap_after(totals, keys, fill_limit).selectExpr("*", "explode(sequence(0, gap_days)) AS age")
-    return days.select(
+    observed = _with_gap_after(spread_series(totals, keys), keys, fill_limit)
+    return observed.selectExpr("*", "explode(sequence(0, gap_days)) AS age").select(
         *keys,
         F.expr("date_add(date, age) AS date"),
         *(F.expr(f"if(age <= carried_days, {measure}, 0) AS {measure}") for measure in DAILY_MEASURES),
@@ -73,11 +89,6 @@ def profile_measures() -> dict[str, Column]:
     }
 
 
-def profile_series(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Describe each filled series in one row."""
-    return series.groupBy(*keys).agg(*(measure.alias(name) for name, measure in profile_measures().items()))
-
-
 def profile_levels(orders: DataFrame, levels: Sequence[str], fill_limit: int = FILL_LIMIT) -> DataFrame:
     """Profile the whole shop and every series of each level, such as ``source``, from one scan.
 
@@ -88,4 +99,4 @@ def profile_levels(orders: DataFrame, levels: Sequence[str], fill_limit: int = F
     for level in levels:
         memberships += [F.lit(level), F.col(level)]
     totals = daily_totals(orders, levels).select("*", F.explode(F.create_map(*memberships)).alias(*keys))
-    return profile_series(fill_gaps(add_daily_totals(totals, keys), keys, fill_limit), keys)
+    return aggregate(fill_gaps(add_daily_totals(totals, keys), keys, fill_limit), keys, profile_measures())

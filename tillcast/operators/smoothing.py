@@ -11,7 +11,7 @@ level of the block before. Blocks are so long that anything older has faded to `
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,27 +28,25 @@ def decay_of(span: int) -> float:
     return 1 - 2 / (span + 1)
 
 
-def with_ema(series: DataFrame, keys: Sequence[str], value: str, span: int, name: str) -> DataFrame:
-    """Add the exponential average of ``value`` to gap-filled series, at a constant cost per row."""
-    decay = decay_of(span)
-    block_days = math.ceil(math.log(_NEGLIGIBLE, decay))
+def with_emas(series: DataFrame, keys: Sequence[str], value: str, spans: Mapping[str, int]) -> DataFrame:
+    """Add exponential averages of ``value`` to gap-filled series, given the span for each new column."""
     so_far = in_date_order(keys).rowsBetween(Window.unboundedPreceding, 0)
     before = in_date_order(keys).rowsBetween(Window.unboundedPreceding, -1)
-    in_block = in_date_order([*keys, "_block"]).rowsBetween(Window.unboundedPreceding, 0)
-
-    blocks = series.selectExpr("*", f"pmod(unix_date(date), {block_days}) AS _step").selectExpr(
-        "*", "unix_date(date) - _step AS _block", f"pow({decay}D, _step) AS _fade"
-    )
-    running = F.sum(F.col(value).cast("double") / F.col("_fade")).over(in_block)
-    levels = blocks.withColumn("_level", running * F.expr(f"_fade * {1 - decay}D")).withColumns(
-        {
-            "_inherited": F.expr(f"last(if(_step = {block_days - 1}, _level, NULL), true)").over(before),
-            "_first": F.first(value).over(so_far),
-            "_days": F.count("*").over(so_far),
-        }
-    )
-    ema = f"_level + coalesce(_inherited, 0) * _fade * {decay}D + _first * pow({decay}D, _days)"
-    return levels.select(*series.columns, F.expr(ema).alias(name))
+    own_parts, averages = {}, {}
+    for name, span in spans.items():
+        decay = decay_of(span)
+        block_days = math.ceil(math.log(_NEGLIGIBLE, decay))
+        step = f"pmod(unix_date(date), {block_days})"
+        fade = f"pow({decay}D, {step})"
+        block = Window.partitionBy(*keys, F.expr(f"unix_date(date) - {step}")).orderBy("date")
+        running = F.expr(f"sum({value} / {fade})").over(block.rowsBetween(Window.unboundedPreceding, 0))
+        own_parts[name] = running * F.expr(f"{fade} * {1 - decay}D")
+
+        closing = F.expr(f"last(if({step} = {block_days - 1}, {name}, NULL), true)").over(before)
+        inherited = F.coalesce(closing * F.expr(f"{fade} * {decay}D"), F.lit(0))
+        start = F.first(value).over(so_far) * F.pow(decay, F.row_number().over(so_far))
+        averages[name] = F.col(name) + inherited + start
+    return series.withColumns(own_parts).withColumns(averages)
 
 
 def closing_ema(value: Column, age: Column, total_days: Column, span: int) -> Column:

@@ -3,7 +3,7 @@
 Amounts are summed as decimals, so totals are exact and do not depend on how rows are partitioned.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,11 @@ def sum_units(quantity: Column | str) -> Column:
     return F.sum(quantity).cast(UNITS)
 
 
+def aggregate(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+    """Take named aggregates per key."""
+    return rows.groupBy(*keys).agg(*(measure.alias(name) for name, measure in measures.items()))
+
+
 def daily_totals(orders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Total the order lines per series and ``date``. ``daily_orders`` counts lines that have an id."""
     return orders.groupBy(*keys, F.expr("event_time AS date")).agg(
@@ -33,13 +38,12 @@ def daily_totals(orders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def add_daily_totals(totals: DataFrame, keys: Sequence[str] = (), *also: Column) -> DataFrame:
+def add_daily_totals(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add up the rows of daily totals that share keys and date, as when loads or series are combined."""
     return totals.groupBy(*keys, "date").agg(
         F.sum("daily_orders").alias("daily_orders"),
         sum_money("daily_revenue").alias("daily_revenue"),
         sum_units("daily_quantity").alias("daily_quantity"),
-        *also,
     )
 
 
@@ -48,15 +52,18 @@ def revenue_and_units() -> tuple[Column, Column]:
     return sum_money("revenue").alias("total_revenue"), sum_units("quantity").alias("total_quantity")
 
 
+def distinct_orders(orders: DataFrame, keys: Sequence[str], name: str = "total_orders") -> DataFrame:
+    """Count the distinct order ids of each key. Ids compare as exact text."""
+    return orders.groupBy(*keys).agg(F.count_distinct("order_id").alias(name))
+
+
 def sales_totals(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give revenue, units and lines per key, and as ``total_orders`` the number of distinct order ids.
 
-    The distinct count shuffles by key and id, so a best-seller is spread over all tasks. Catalyst
-    leaves it out, with its shuffle, for callers that do not use the column.
+    Ids are counted in an aggregation of their own, so that the sums do not travel with every id. It
+    shuffles by key and id, which spreads a best-seller over all tasks. Catalyst leaves it out for
+    callers that do not use ``total_orders``. Keys must not be null.
     """
-    return orders.groupBy(*keys).agg(
-        *revenue_and_units(),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count("*").alias("line_count"),
-        F.count("order_id").alias("lines_with_id"),
-    )
+    counts = F.count("*").alias("line_count"), F.count("order_id").alias("lines_with_id")
+    sums = orders.groupBy(*keys).agg(*revenue_and_units(), *counts)
+    return sums.join(distinct_orders(orders, keys), list(keys), "left")

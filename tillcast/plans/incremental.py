@@ -6,19 +6,21 @@ also after a stop halfway, and then leaves the same table.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.features import build_features
 from tillcast.operators.series import FILL_LIMIT, fill_gaps
 from tillcast.operators.totals import DAILY_MEASURES, add_daily_totals
-from tillcast.sources.exports import open_deliveries, parse_lines
+from tillcast.sources.exports import open_exports, parse_lines
 from tillcast.sources.orders import ORDER_COLUMNS, keep_valid
 from tillcast.sources.rules import DEFAULT_RULES, LoadRules
-from tillcast.storage.scratch import materialize
-from tillcast.storage.table import Load, Table, by_hash, by_month
+from tillcast.storage.scratch import materialize, materialize_and_measure
+from tillcast.storage.table import Load, Table, by_hash, by_period
 
 FEATURE_BUCKETS = 16
+# Files that agree in these columns are deliveries of one export.
+EXPORT = ["source", "file_name"]
 
 
 def merge_daily_totals(totals: DataFrame, keys: Sequence[str], path: str, load: Load) -> Table:
@@ -45,7 +47,7 @@ def merge_daily_totals(totals: DataFrame, keys: Sequence[str], path: str, load:
             )
         )
 
-    table = Table(totals.sparkSession, path, by_month("date"))
+    table = Table(totals.sparkSession, path, by_period("date", "month"))
     table.merge(totals.withColumns({"first_load": F.lit(load.name), "last_load": F.lit(load.name)}), add, load)
     return table
 
@@ -81,59 +83,44 @@ def refresh_features(
     return table
 
 
-class LatestExports:
-    """Stored orders in which each export, a source's file name, counts only by its latest delivery.
+def _latest_deliveries(files: DataFrame, known: Table) -> DataFrame:
+    """Give each export's latest delivery, whether it ``is_given`` in ``files``, and when the export first came."""
+    deliveries = files.selectExpr(
+        *EXPORT, "received_at", "file_id", "true AS is_given", "CAST(NULL AS date) AS first_received"
+    )
+    if known.exists():
+        deliveries = deliveries.unionByName(known.read().withColumn("is_given", F.lit(False)))
+    exports = deliveries.groupBy(*EXPORT).agg(
+        F.expr("max((received_at, file_id, is_given)) AS latest"),
+        F.expr("coalesce(min(first_received), date(min(received_at))) AS first_received"),
+    )
+    return exports.select(*EXPORT, "latest.*", "first_received")
 
-    Orders are partitioned by the month in which their export was first stored. New exports thus go
-    to the current month, and a resent one rewrites only the month that holds it.
-    """
-
-    _EXPORT = ["source", "file_name"]
-
-    def __init__(self, spark: SparkSession, output: str, rules: LoadRules = DEFAULT_RULES):
-        self._deliveries = Table(spark, f"{output}/deliveries")
-        self._orders = Table(spark, f"{output}/orders", by_month("first_received_at"))
-        self._rules = rules
-
-    def orders(self) -> DataFrame:
-        """Read the order lines of the latest deliveries."""
-        return self._orders.read().drop("first_received_at")
 
-    def exports(self) -> DataFrame:
-        """Give each export's latest ``file_id`` and its number of ``deliveries``."""
-        return (
-            self._deliveries.read()
-            .groupBy(*self._EXPORT)
-            .agg(
-                F.expr("max_by(file_id, (received_at, file_id)) AS file_id"),
-                F.expr("count(*) AS deliveries"),
-                F.expr("min(first_received_at) AS first_received_at"),
-            )
-        )
+def apply_deliveries(files: DataFrame, lines: DataFrame, output: str, rules: LoadRules = DEFAULT_RULES) -> Table:
+    """Update the table ``orders`` so that each export counts only by its latest delivery.
 
-    def apply(self, files: DataFrame, lines: DataFrame) -> None:
-        """Take in deliveries in any order. One that is its export's latest replaces all its orders.
-
-        Deliveries are recorded first. Replacing the orders follows from that record alone, so
-        applying the same files again after a stop completes the work.
-        """
-        self._record(files)
-        latest = materialize(self.exports().join(files, "file_id", "semi"))
-        partitions = self._orders.partitions_of(latest)
-        if self._orders.exists() and not partitions:
-            return
-        carried = ["file_name", "first_received_at"]
-        parsed = parse_lines(open_deliveries(latest.drop("deliveries"), lines, self._rules))
-        orders = keep_valid(parsed).select("file_id", *carried, *ORDER_COLUMNS)
-        if self._orders.exists():
-            orders = orders.unionByName(self._orders.read(partitions).join(latest, self._EXPORT, "anti"))
-        self._orders.replace_partitions(orders, partitions)
-
-    def _record(self, files: DataFrame) -> None:
-        new = files.select("file_id", *self._EXPORT, "received_at")
-        first_received = new.groupBy(*self._EXPORT).agg(F.min("received_at").alias("first_received_at"))
-        if self._deliveries.exists():
-            known = self.exports().select(*first_received.columns)
-            first_received = known.union(first_received.join(known, self._EXPORT, "anti"))
-            new = new.join(self._deliveries.read(), "file_id", "anti")
-        self._deliveries.append(new.join(first_received, self._EXPORT))
+    Deliveries may come in any order; the table ``exports`` remembers the latest of each. It is written
+    first, and the change to the orders follows from it, so a rerun after a stop completes the work.
+    Orders are partitioned by the month in which their export first came. New exports thus go to the
+    current month, and a resent one rewrites only the month that holds it.
+    """
+    known = Table(files.sparkSession, f"{output}/exports")
+    orders = Table(files.sparkSession, f"{output}/orders", by_period("first_received", "month"))
+    is_given, file_id = F.col("is_given"), F.col("file_id")
+    latest, given = materialize_and_measure(
+        _latest_deliveries(files, known),
+        partitions=F.collect_set(F.when(is_given, orders.partitioning.label)),
+        lowest_id=F.min(F.when(is_given, file_id)),
+        highest_id=F.max(F.when(is_given, file_id)),
+    )
+    known.replace(latest.drop("is_given"))
+
+    replacing = latest.where(is_given)
+    their_lines = lines.where(file_id.between(given["lowest_id"], given["highest_id"]))
+    parsed = parse_lines(open_exports(replacing, their_lines, rules))
+    rows = keep_valid(parsed).select("file_id", "file_name", "first_received", *ORDER_COLUMNS)
+    if orders.exists():
+        rows = rows.unionByName(orders.read(given["partitions"]).join(replacing, EXPORT, "anti"))
+    orders.replace_partitions(rows, given["partitions"])
+    return orders

@@ -1,5 +1,8 @@
 """Loading raw exports into stored order lines and a quarantine."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from tillcast.sources.exports import (
 )
 from tillcast.sources.orders import ORDER_COLUMNS
 from tillcast.storage.table import Load, Partitioning, Table
-from tillcast.tuning import side_by_side
+from tillcast.tuning import concurrently
 
 _ORIGIN = ("file_id", "line_no")
 
@@ -25,42 +28,41 @@ class OrderStore:
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self._spark = spark
-        self._tables = {
-            "lines": Table(spark, f"{output}/lines", Partitioning(F.col("outcome"), gather=False)),
-            "unusable_files": Table(spark, f"{output}/unusable_files"),
-        }
+        self._lines = Table(spark, f"{output}/lines", Partitioning(F.col("outcome"), gather=False))
+        self._unusable_files = Table(spark, f"{output}/unusable_files")
 
     def orders(self) -> DataFrame:
         """Read the unified order lines, each with the file and line it came from."""
-        return self._tables["lines"].read(["loaded"]).select(*_ORIGIN, *ORDER_COLUMNS)
+        return self._lines.read(["loaded"]).select(*_ORIGIN, *ORDER_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """Read the rejected lines as they were sent, each with its reason."""
-        return self._tables["lines"].read(["rejected"]).select(*_ORIGIN, "source", "reason", "line_text")
+        return self._lines.read(["rejected"]).select(*_ORIGIN, "source", "reason", "line_text")
 
     def unusable_files(self) -> DataFrame:
         """Read the files that gave no orders, each with the required fields it is missing."""
-        return self._tables["unusable_files"].read()
+        return self._unusable_files.read()
 
     def replace(self, exports: Exports) -> None:
         """Store the exports in place of everything stored so far."""
-        rows = _rows_to_store(exports)
-        side_by_side(self._spark, lambda name: self._tables[name].replace(rows[name]), rows)
+        self._write(exports, Table.replace)
 
     def append(self, exports: Exports, load: Load) -> None:
         """Add the exports, unless this load has been added before."""
-        rows = _rows_to_store(exports)
-        side_by_side(self._spark, lambda name: self._tables[name].append(rows[name], load), rows)
+        self._write(exports, partial(Table.append, load=load))
+
+    def _write(self, exports: Exports, write: Callable[[Table, DataFrame], object]) -> None:
+        writes = {
+            "lines": lambda: write(self._lines, _data_lines(exports)),
+            "unusable_files": lambda: write(self._unusable_files, unusable_files(exports.layouts)),
+        }
+        concurrently(self._lines.spark, writes)
 
 
-def _rows_to_store(exports: Exports) -> dict[str, DataFrame]:
+def _data_lines(exports: Exports) -> DataFrame:
     rejected_text = F.expr("if(outcome = 'rejected', line_text, NULL) AS line_text")
-    data_lines = parse_lines(exports).where("status != 'skipped'")
-    return {
-        "lines": data_lines.select(*_ORIGIN, *ORDER_COLUMNS, "outcome", "reason", rejected_text),
-        "unusable_files": unusable_files(exports),
-    }
+    lines = parse_lines(exports).where("status != 'skipped'")
+    return lines.select(*_ORIGIN, *ORDER_COLUMNS, "outcome", "reason", rejected_text)
 
 
 def load_orders(exports: Exports, output: str, strict: bool = False) -> OrderStore:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from tillcast.operators import reports
 from tillcast.operators.totals import sales_totals
 from tillcast.storage.scratch import materialize
-from tillcast.storage.table import Table
-from tillcast.tuning import side_by_side
+from tillcast.storage.table import store
+from tillcast.tuning import concurrently
 
 # Each total, and the names that its column has in the various reports.
 _TOTALS = {
@@ -31,25 +31,29 @@ def publish_reports(orders: DataFrame, output: str) -> DataFrame:
     The order lines are aggregated twice, by day and by product, and all reports come from those.
     """
     spark = orders.sparkSession
-    totals = side_by_side(spark, lambda key: materialize(sales_totals(orders, [key])), ["event_time", "product"])
-    by_day, by_product = totals["event_time"].coalesce(1), totals["product"]
+    aggregations = {
+        "by_day": lambda: materialize(sales_totals(orders, ["event_time"])).coalesce(1),
+        "by_product": lambda: materialize(sales_totals(orders, ["product"])),
+    }
+    by_day, by_product = concurrently(spark, aggregations).values()
     daily = by_day.selectExpr(
         "event_time AS date",
         "lines_with_id AS daily_orders",
         "total_revenue AS daily_revenue",
         "total_quantity AS daily_quantity",
     )
-    builders = {
-        "daily_revenue_change": lambda: reports.revenue_change(daily).drop("previous_date"),
-        "weekly_summary": lambda: reports.weekly_summary(daily).orderBy("week_start"),
-        "orders_per_day": lambda: reports.orders_per_day(by_day),
-        "revenue_per_product": lambda: reports.revenue_per_product(by_product),
-        "quantity_per_product": lambda: reports.quantity_per_product(by_product),
-        "product_summary": lambda: reports.product_summary(by_product),
-        "daily_summary": lambda: reports.daily_summary(by_day),
-        "rolling_7day_average": lambda: reports.rolling_average(daily).drop("days_in_window"),
-    }
-    stored = side_by_side(spark, lambda name: Table(spark, f"{output}/{name}").replace(builders[name]()), builders)
+    stored = store(
+        spark,
+        output,
+        daily_revenue_change=lambda: reports.revenue_change(daily).drop("previous_date"),
+        weekly_summary=lambda: reports.weekly_summary(daily).orderBy("week_start"),
+        orders_per_day=lambda: reports.orders_per_day(by_day),
+        revenue_per_product=lambda: reports.revenue_per_product(by_product),
+        quantity_per_product=lambda: reports.quantity_per_product(by_product),
+        product_summary=lambda: reports.product_summary(by_product),
+        daily_summary=lambda: reports.daily_summary(by_day),
+        rolling_7day_average=lambda: reports.rolling_average(daily).drop("days_in_window"),
+    )
     return reconcile(stored)
 
 

@@ -12,6 +12,7 @@ from tillcast.plans.load import OrderStore, load_orders
 from tillcast.plans.shop_forecast import ShopForecast, forecast_series, prepare_series
 from tillcast.sources.exports import Exports
 from tillcast.storage.table import store
+from tillcast.tuning import concurrently
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,16 @@ class SalesRun:
         )
 
 
+def _report(series: DataFrame, output: str) -> dict[str, DataFrame]:
+    observed = series.where("fill = 'observed'")
+    return store(
+        series.sparkSession,
+        output,
+        daily_revenue_change=lambda: revenue_change(observed).drop("previous_date"),
+        weekly_summary=lambda: weekly_summary(observed).orderBy("week_start"),
+    )
+
+
 def run_sales(exports: Exports, output: str, strict: bool = False, fill_limit: int = FILL_LIMIT) -> SalesRun:
     """Load the exports of any number of channels, report on them and backtest the forecasts.
 
@@ -58,10 +69,6 @@ def run_sales(exports: Exports, output: str, strict: bool = False, fill_limit: i
     """
     loaded = load_orders(exports, output, strict)
     series = prepare_series(loaded.orders(), fill_limit)
-    observed = series.where("fill = 'observed'")
-    reports = store(
-        output,
-        daily_revenue_change=revenue_change(observed).drop("previous_date"),
-        weekly_summary=weekly_summary(observed).orderBy("week_start"),
-    )
-    return SalesRun(loaded, forecast_series(series, output), **reports)
+    steps = {"forecast": lambda: forecast_series(series, output), "reports": lambda: _report(series, output)}
+    forecast, reports = concurrently(series.sparkSession, steps).values()
+    return SalesRun(loaded, forecast, **reports)

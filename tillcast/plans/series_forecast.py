@@ -46,7 +46,11 @@ def run_series_forecasts(
     totals = materialize(totals)
     fitted = backtest_regression(_features(totals, keys, fill_limit), keys).materialized()
     stored = store(
-        output, history=check_history(totals, keys), models=fitted.models(), holdout_errors=fitted.holdout()
+        totals.sparkSession,
+        output,
+        history=lambda: check_history(totals, keys),
+        models=fitted.models,
+        holdout_errors=fitted.holdout,
     )
     return SeriesForecasts(stored["history"], fitted)
 

@@ -19,11 +19,10 @@ from tillcast.operators.scores import baseline_measures, round_scores, score_bas
 from tillcast.operators.series import FILL_LIMIT, daily_series, profile_measures
 from tillcast.storage.scratch import materialize, materialize_and_measure
 from tillcast.storage.table import store
+from tillcast.tuning import concurrently
 
 logger = logging.getLogger(__name__)
 
-TOP_FEATURES = 5
-
 
 @dataclass(frozen=True)
 class ShopForecast:
@@ -77,11 +76,12 @@ def run_regression(
     """Backtest one regression and store its model, its scores, its label's profile and its holdout."""
     fitted = Regression(materialize(backtest_regression(features, (), inputs, target).fits).coalesce(1), ())
     store(
+        features.sparkSession,
         output,
-        models=fitted.models(),
-        target_profile=fitted.target_profile(),
-        scores=fitted.scores(),
-        holdout_errors=fitted.holdout(),
+        models=fitted.models,
+        target_profile=fitted.target_profile,
+        scores=fitted.scores,
+        holdout_errors=fitted.holdout,
     )
     return fitted
 
@@ -94,38 +94,52 @@ def _fit_both_input_sets(features: DataFrame) -> Regression:
     return Regression(materialize(reduce(DataFrame.union, fits)).coalesce(1), ("model",))
 
 
-def run_forecast(orders: DataFrame, output: str, fill_limit: int = FILL_LIMIT) -> ShopForecast:
-    """Go from unified orders to stored, scored backtests of both regressions and of the baseline."""
-    return forecast_series(prepare_series(orders, fill_limit), output)
-
-
-def forecast_series(series: DataFrame, output: str) -> ShopForecast:
-    """Run the forecast job on the result of :func:`prepare_series`.
-
-    The baseline is scored on all its days, and again on the regressions' test days for comparison.
-    """
+def _history_status(series: DataFrame) -> str:
     history = check_history(series).first()
     if history.status != "ok":
         logger.warning("No model is fitted: %s days of history are %s", history.total_days, history.status)
-    features = prepare_features(series)
-    fitted = _fit_both_input_sets(features)
-
-    baseline = backtest_baseline(series)
-    splits = F.when(F.col("date") >= history.first_test_date, F.lit(["all", "test"])).otherwise(F.lit(["all"]))
-    baseline_days = baseline.withColumn("split", F.explode(splits)).withColumn("model", F.lit("moving_average"))
+    return history.status
+
+
+def _scores(fitted: Regression, series: DataFrame) -> DataFrame:
+    """Score the regressions, and the baseline both on all its days and on the regressions' test days."""
+    splits = fitted.predictions().where(F.col("model") == PAST_ONLY.name).select("date", "split")
+    baseline_days = backtest_baseline(series).join(splits, "date")
+    baseline_days = baseline_days.withColumns(
+        {
+            "model": F.lit("moving_average"),
+            "split": F.expr("explode(if(split = 'test', array('all', 'test'), array('all')))"),
+        }
+    )
     baseline_scores = with_verdict(score_baseline(baseline_days, ["model", "split"]))
-    scores = fitted.scores().unionByName(baseline_scores).where(F.lit(history.status == "ok"))
+    return round_scores(fitted.scores().unionByName(baseline_scores))
+
 
-    stored = store(
+def _store_forecast(series: DataFrame, output: str) -> dict[str, DataFrame]:
+    features = prepare_features(series)
+    fitted = _fit_both_input_sets(features)
+    return store(
+        series.sparkSession,
         output,
-        daily_series=series,
-        features=features,
-        baseline=baseline,
-        models=fitted.models(),
-        predictions=fitted.predictions(),
-        holdout_errors=fitted.holdout(),
-        scores=round_scores(scores),
-        top_features=fitted.importance().where(f"position <= {TOP_FEATURES}"),
-        sample_predictions=fitted.first_holdout_days(),
+        scores=lambda: _scores(fitted, series),
+        daily_series=lambda: series,
+        features=lambda: features,
+        baseline=lambda: backtest_baseline(series),
+        models=fitted.models,
+        predictions=fitted.predictions,
+        holdout_errors=fitted.holdout,
+        top_features=fitted.top_features,
+        sample_predictions=fitted.first_holdout_days,
     )
-    return ShopForecast(history.status, **stored)
+
+
+def forecast_series(series: DataFrame, output: str) -> ShopForecast:
+    """Run the forecast job on the result of :func:`prepare_series`."""
+    steps = {"status": lambda: _history_status(series), "tables": lambda: _store_forecast(series, output)}
+    status, tables = concurrently(series.sparkSession, steps).values()
+    return ShopForecast(status, **tables)
+
+
+def run_forecast(orders: DataFrame, output: str, fill_limit: int = FILL_LIMIT) -> ShopForecast:
+    """Go from unified orders to stored, scored backtests of both regressions and of the baseline."""
+    return forecast_series(prepare_series(orders, fill_limit), output)

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import estimates
 from tillcast.operators.baseline import backtest_baseline
-from tillcast.queries.results import PRODUCT, as_result
-from tillcast.queries.series import ledger_series
+from tillcast.queries.common import PRODUCT, as_result, ledger_series
 from tillcast.sources.inputs import read_ledger
 from tillcast.storage.scratch import new_folder
 from tillcast.storage.table import Table

@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.amounts import remove_thousands_commas
 from tillcast.functions.text import null_if_missing
-from tillcast.operators.audits import audit_exports
+from tillcast.operators.audits import audit_exports, compare_repair_modes
 from tillcast.plans.load import load_orders, quarantine_lines
 from tillcast.plans.sales import run_sales
-from tillcast.queries.results import as_result
-from tillcast.sources.exports import Exports, find_headers, open_exports, resolve_headers, split_lines
+from tillcast.queries.common import as_result
+from tillcast.sources.exports import (
+    Exports,
+    find_headers,
+    open_exports,
+    resolve_headers,
+    split_lines,
+    unusable_files,
+)
 from tillcast.sources.inputs import read_exports, read_table
 from tillcast.sources.orders import ORDER_COLUMNS
 from tillcast.sources.rules import FIELDS
@@ -41,6 +48,16 @@ def export_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_result(audit_exports(_open(spark, data_dir)))
 
 
+def unusable_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files that cannot be loaded, with the required fields that their header lacks."""
+    return unusable_files(resolve_headers(find_headers(*read_exports(spark, data_dir))))
+
+
+def repair_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per channel what is loaded if only wide lines, all lines or no lines lose thousands commas."""
+    return as_result(compare_repair_modes(_open(spark, data_dir)))
+
+
 def repair_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the thousands commas from every line, regardless of quotes and field borders."""
     lines = read_table(spark, data_dir, "export_lines")

@@ -100,4 +100,11 @@ FROM (SELECT *, {without_thousands_commas("line_text")} AS repaired_text FROM ex
 
 RESOLVE_EXPORT_HEADERS = f"SELECT * EXCLUDE (source, header) FROM {_LAYOUTS}"
 
+UNUSABLE_EXPORT_FILES = f"""
+SELECT file_id, source, file_name, header,
+       concat_ws(', ', if(product_column IS NULL, 'product', NULL), if(price_column IS NULL, 'price', NULL),
+                 if(time_column IS NULL, 'time', NULL)) AS missing
+FROM {_LAYOUTS} JOIN export_files USING (file_id, source) WHERE NOT usable
+"""
+
 SPLIT_EXPORT_LINES = f"SELECT * EXCLUDE (source, line_text, usable) FROM {_DATA_LINES} WHERE usable"

@@ -7,7 +7,7 @@ from tillcast.functions.dates import day_key, moment_on, parse_date, parse_day_k
 from tillcast.functions.text import normalize_product
 from tillcast.operators import audits
 from tillcast.operators.ranking import rank_bounded
-from tillcast.queries.results import as_result
+from tillcast.queries.common import as_result
 from tillcast.sources.channels import parse_feeds, stack_feeds, unify_feeds
 from tillcast.sources.inputs import read_feeds, read_table
 from tillcast.sources.orders import keep_valid, with_amounts, with_event_time

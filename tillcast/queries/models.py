@@ -1,30 +1,29 @@
 """Revenue regressions for the shop, its channels and its products, and the steps that lead to them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import design
-from tillcast.operators.features import build_features
 from tillcast.operators.projection import project_regression
 from tillcast.operators.regression import backtest_regression, stack_targets, walk_forward
-from tillcast.operators.totals import daily_totals
 from tillcast.plans import series_forecast
-from tillcast.plans.shop_forecast import TOP_FEATURES, run_forecast, run_regression
-from tillcast.queries.results import CHANNEL, CHANNEL_PRODUCT, PRODUCT, as_result
-from tillcast.queries.series import ledger_series
+from tillcast.plans.shop_forecast import run_forecast, run_regression
+from tillcast.queries.common import (
+    CHANNEL,
+    CHANNEL_PRODUCT,
+    PRODUCT,
+    as_result,
+    ledger_features,
+    ledger_series,
+    ledger_totals,
+)
 from tillcast.sources.inputs import read_ledger
 from tillcast.storage.scratch import materialize, new_folder
 
 _ACTUAL, _PREDICTED = "actual AS actual_revenue", "predicted AS predicted_revenue"
 
 
-def _features(spark: SparkSession, data_dir: str, keys: Sequence[str] = ()) -> DataFrame:
-    return build_features(ledger_series(spark, data_dir, keys).drop("fill"), keys)
-
-
 def _product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return design.split_in_time(design.model_rows(_features(spark, data_dir, PRODUCT), PRODUCT))
+    return design.split_in_time(design.model_rows(ledger_features(spark, data_dir, PRODUCT), PRODUCT))
 
 
 def history_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +46,13 @@ def scaled_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return design.standardize(_product_rows(spark, data_dir), PRODUCT)
 
 
+def design_matrix(spark: SparkSession, data_dir: str, inputs: design.InputSet = design.SAME_DAY) -> DataFrame:
+    """Give the shop's unscaled model inputs and label after the warm-up, split in time."""
+    rows = design.split_in_time(design.model_rows(ledger_features(spark, data_dir), inputs=inputs))
+    columns = (f"inputs[{index}] AS {name}" for index, name in enumerate(inputs.features))
+    return as_result(rows, "date", "split", "actual AS label", *columns)
+
+
 def forecast_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run and store the shop's whole forecast job, and give the graded scores of its three models."""
     return run_forecast(read_ledger(spark, data_dir), output or new_folder(spark, "forecast")).scores
@@ -54,14 +60,14 @@ def forecast_run(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def regression_past_only(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Backtest the shop's revenue regression on inputs known the day before, and give its predictions."""
-    fitted = run_regression(_features(spark, data_dir), output or new_folder(spark, "regression"))
+    fitted = run_regression(ledger_features(spark, data_dir), output or new_folder(spark, "regression"))
     return as_result(fitted.predictions(), "date", "split", _ACTUAL, _PREDICTED)
 
 
 def regression_same_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Backtest the regression on same-day inputs and give its model, which shows that they hold the label."""
     output = output or new_folder(spark, "regression")
-    ranked = run_regression(_features(spark, data_dir), output, design.SAME_DAY).importance(places=2)
+    ranked = run_regression(ledger_features(spark, data_dir), output, design.SAME_DAY).importance(places=2)
     return ranked.selectExpr(
         "feature", "train_mean", "train_scale", "bround(coefficient, 2) AS coefficient", "intercept", "position"
     )
@@ -69,46 +75,46 @@ def regression_same_day(spark: SparkSession, data_dir: str, output: str | None =
 
 def holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the shop regression's holdout days with all their features, the prediction and its error."""
-    features = _features(spark, data_dir)
+    features = ledger_features(spark, data_dir)
     holdout = backtest_regression(features, carry=features.columns).holdout()
     return as_result(holdout, *features.columns, _PREDICTED, _ACTUAL, "prediction_error", "error_pct")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the inputs of the shop's revenue regression by the size of their coefficients."""
-    ranked = backtest_regression(_features(spark, data_dir)).importance()
+    ranked = backtest_regression(ledger_features(spark, data_dir)).importance()
     return ranked.select("feature", "coefficient", "position")
 
 
 def other_target_backtests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the regression and the baseline on the shop's daily orders and daily units."""
-    targets = stack_targets(_features(spark, data_dir), ["daily_orders", "daily_quantity"])
+    targets = stack_targets(ledger_features(spark, data_dir), ["daily_orders", "daily_quantity"])
     holdout = backtest_regression(targets, ["target"], target="value").holdout()
     return holdout.select("target", "date", "actual", "predicted", "prediction_error", "ma_forecast")
 
 
 def channel_forecast_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store one revenue regression per channel, and score it on both splits."""
-    totals = daily_totals(read_ledger(spark, data_dir), CHANNEL)
+    totals = ledger_totals(spark, data_dir, CHANNEL)
     output = output or new_folder(spark, "channel_forecasts")
     return series_forecast.run_series_forecasts(totals, CHANNEL, output).regression.scores()
 
 
 def channel_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five strongest inputs of each channel's own regression."""
-    ranked = backtest_regression(_features(spark, data_dir, CHANNEL), CHANNEL).importance()
-    return ranked.where(f"position <= {TOP_FEATURES}").select("source", "position", "feature", "coefficient")
+    strongest = backtest_regression(ledger_features(spark, data_dir, CHANNEL), CHANNEL).top_features()
+    return strongest.select("source", "position", "feature", "coefficient")
 
 
 def channel_sample_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first ten holdout predictions of each channel's own regression."""
-    days = backtest_regression(_features(spark, data_dir, CHANNEL), CHANNEL).first_holdout_days()
+    days = backtest_regression(ledger_features(spark, data_dir, CHANNEL), CHANNEL).first_holdout_days()
     return as_result(days, "source", "date", "position", _ACTUAL, _PREDICTED, "error_pct")
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit each channel's regression every month, and score it on that month against the baseline."""
-    return walk_forward(design.model_rows(_features(spark, data_dir, CHANNEL), CHANNEL), CHANNEL)
+    return walk_forward(design.model_rows(ledger_features(spark, data_dir, CHANNEL), CHANNEL), CHANNEL)
 
 
 def recursive_channel_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,14 +124,14 @@ def recursive_channel_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_forecast_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store every product's own model, score it against the baseline and advise which to use."""
-    totals = daily_totals(read_ledger(spark, data_dir), PRODUCT)
+    totals = ledger_totals(spark, data_dir, PRODUCT)
     output = output or new_folder(spark, "product_forecasts")
     return series_forecast.run_series_forecasts(totals, PRODUCT, output).advice()
 
 
 def score_saved_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save every product's model, then load the models and predict each product's next day."""
-    totals = materialize(daily_totals(read_ledger(spark, data_dir), PRODUCT))
+    totals = materialize(ledger_totals(spark, data_dir, PRODUCT))
     output = output or new_folder(spark, "product_models")
     series_forecast.save_models(totals, PRODUCT, output)
     return series_forecast.score_saved_models(totals, PRODUCT, output)
@@ -133,6 +139,6 @@ def score_saved_models(spark: SparkSession, data_dir: str, output: str | None =
 
 def pooled_product_regression(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store one regression over the days of all products, and score it per product."""
-    totals = daily_totals(read_ledger(spark, data_dir), PRODUCT)
+    totals = ledger_totals(spark, data_dir, PRODUCT)
     output = output or new_folder(spark, "pooled_regression")
     return as_result(series_forecast.run_pooled_regression(totals, PRODUCT, output))

@@ -1,8 +1,8 @@
 """The steps before a regression, stated in DuckDB SQL. The fits are tested against NumPy instead."""
 
-from tillcast.operators.design import PAST_ONLY
+from tillcast.operators.design import PAST_ONLY, SAME_DAY
 from tillcast.queries.series_sql import features
-from tillcast.queries.shared_sql import BY_DATE, PRODUCT_SERIES
+from tillcast.queries.shared_sql import BY_DATE, PRODUCT_SERIES, SHOP_SERIES
 
 
 def _each_input(template: str) -> str:
@@ -37,6 +37,13 @@ SELECT series AS product, count(*) AS row_count, min(daily_revenue)::DOUBLE AS t
 FROM {PRODUCT_SERIES} WHERE total_days >= 27 AND day_index >= 7 GROUP BY series
 """
 
+DESIGN_MATRIX = f"""
+SELECT date,
+       if(max(date) OVER () - date < greatest(5, (count(*) OVER () + 4) // 5), 'test', 'train') AS split,
+       daily_revenue AS label, {", ".join(f"{name}::DOUBLE AS {name}" for name in SAME_DAY.features)}
+FROM {features(SHOP_SERIES)} WHERE day_index >= 7 QUALIFY count(*) OVER () >= 20
+"""
+
 FEATURE_SCALERS = f"""
 WITH inputs AS (SELECT series, {_each_input("{0}::DOUBLE AS {0}")} FROM {_DESIGN_ROWS} WHERE split = 'train')
 SELECT series AS product, feature, count(*) AS train_rows, avg(value) AS train_mean,

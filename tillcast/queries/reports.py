@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.operators import audits, products, reports
 from tillcast.operators.totals import daily_totals, sales_totals
 from tillcast.plans import publish
-from tillcast.queries.results import CHANNEL, CHANNEL_PRODUCT, PRODUCT, as_result
+from tillcast.queries.common import CHANNEL, CHANNEL_PRODUCT, PRODUCT, as_result, ledger_totals
 from tillcast.sources.channels import unify_feeds
 from tillcast.sources.inputs import read_feeds, read_ledger
 from tillcast.storage.scratch import materialize, new_folder
@@ -13,13 +13,13 @@ from tillcast.storage.scratch import materialize, new_folder
 
 def daily_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give revenue per day with its change from the previous day that had orders."""
-    daily = daily_totals(read_ledger(spark, data_dir))
+    daily = ledger_totals(spark, data_dir)
     return as_result(reports.revenue_change(daily).drop("previous_date"))
 
 
 def weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give order lines, revenue and units per Monday-to-Sunday week, earliest first."""
-    weeks = reports.weekly_summary(daily_totals(read_ledger(spark, data_dir)).repartition(1))
+    weeks = reports.weekly_summary(ledger_totals(spark, data_dir).repartition(1))
     return as_result(weeks.orderBy("week_start"))
 
 
@@ -35,7 +35,7 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_7day_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth daily order lines and revenue over the last seven days that had orders."""
-    return reports.rolling_average(daily_totals(read_ledger(spark, data_dir))).drop("days_in_window")
+    return reports.rolling_average(ledger_totals(spark, data_dir)).drop("days_in_window")
 
 
 def revenue_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +67,12 @@ def channel_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give revenue per product and day, with its change from the product's previous selling day."""
-    return as_result(reports.revenue_change(daily_totals(read_ledger(spark, data_dir), PRODUCT), PRODUCT))
+    return as_result(reports.revenue_change(ledger_totals(spark, data_dir, PRODUCT), PRODUCT))
 
 
 def product_rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth order lines and revenue over the last seven selling days of each product in each channel."""
-    daily = daily_totals(read_ledger(spark, data_dir), CHANNEL_PRODUCT)
+    daily = ledger_totals(spark, data_dir, CHANNEL_PRODUCT)
     return reports.rolling_average(daily, CHANNEL_PRODUCT)
 
 

@@ -1,26 +1,19 @@
 """Gap-filled daily series, their features and the moving-average baseline."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import baseline, products, projection, series
-from tillcast.operators.features import build_features
+from tillcast.operators.features import completeness_measures
 from tillcast.operators.scores import score_baseline
-from tillcast.operators.smoothing import with_ema
-from tillcast.operators.totals import daily_totals
+from tillcast.operators.smoothing import with_emas
+from tillcast.operators.totals import aggregate
 from tillcast.plans.shop_forecast import prepare_features, prepare_series, run_baseline
-from tillcast.queries.results import PRODUCT, as_result
+from tillcast.queries.common import PRODUCT, as_result, ledger_features, ledger_series, ledger_totals
 from tillcast.sources.inputs import read_ledger
 from tillcast.storage.scratch import new_folder
 from tillcast.storage.table import Table
 
 
-def ledger_series(spark: SparkSession, data_dir: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Give the ledger's gap-filled series, with exact amounts."""
-    return series.daily_series(read_ledger(spark, data_dir), keys)
-
-
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the shop's gap-filled daily orders, revenue and units, and log their profile."""
     return as_result(prepare_series(read_ledger(spark, data_dir)))
@@ -38,7 +31,7 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every stretch without sales per product, with the revenue that filling invents for it."""
-    return series.sales_gaps(daily_totals(read_ledger(spark, data_dir), PRODUCT), PRODUCT)
+    return series.sales_gaps(ledger_totals(spark, data_dir, PRODUCT), PRODUCT)
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,18 +41,22 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_feature_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the 28 features of every product and day."""
-    features = as_result(build_features(ledger_series(spark, data_dir, PRODUCT).drop("fill"), PRODUCT))
+    features = as_result(ledger_features(spark, data_dir, PRODUCT))
     return Table(spark, output or new_folder(spark, "product_features")).replace(features)
 
 
+def feature_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the columns of each product's feature table, its rows, and those without a missing value."""
+    features = ledger_features(spark, data_dir, PRODUCT)
+    return aggregate(features, PRODUCT, completeness_measures(features.drop(*PRODUCT)))
+
+
 def product_revenue_ema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth every product's daily revenue with exponential averages over 7, 30 and 90 days."""
     days = ledger_series(spark, data_dir, PRODUCT).selectExpr(
         "product", "date", "double(daily_revenue) AS daily_revenue"
     )
-    for span in (7, 30, 90):
-        days = with_ema(days, PRODUCT, "daily_revenue", span, f"ema_revenue_{span}")
-    return days
+    return with_emas(days, PRODUCT, "daily_revenue", {f"ema_revenue_{span}": span for span in (7, 30, 90)})
 
 
 def weekly_trend_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +71,11 @@ def moving_average_backtest(
     return as_result(run_baseline(ledger_series(spark, data_dir), target, window))
 
 
+def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the seven-day moving average on the shop's revenue, however short its history."""
+    return score_baseline(baseline.backtest_baseline(ledger_series(spark, data_dir)))
+
+
 def product_units_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the moving average on units sold, day by day for every product."""
     days = ledger_series(spark, data_dir, PRODUCT)
@@ -93,7 +95,7 @@ def baseline_window_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_limit_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per product how carrying sales into gaps changes revenue and the baseline's error."""
-    totals = daily_totals(read_ledger(spark, data_dir), PRODUCT)
+    totals = ledger_totals(spark, data_dir, PRODUCT)
     return as_result(baseline.compare_fill_limits(totals, PRODUCT))
 
 

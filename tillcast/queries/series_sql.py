@@ -43,15 +43,6 @@ def features(series: str) -> str:
 )"""
 
 
-def _baseline_scores(series: str) -> str:
-    return f"""(
-    SELECT series, count(*) AS days, count(*) FILTER (daily_revenue = 0) AS zero_days,
-           avg(abs(forecast_error)) AS mae, sqrt(avg(forecast_error ** 2)) AS rmse,
-           avg(abs(forecast_error_pct)) AS mape
-    FROM {baseline(series)} GROUP BY series
-)"""
-
-
 def _filled_summary(fill_limit: int) -> str:
     return f"""
     SELECT series AS product, {fill_limit} AS fill_limit, count(*) AS total_days,
@@ -61,6 +52,12 @@ def _filled_summary(fill_limit: int) -> str:
     GROUP BY series"""
 
 
+_ERRORS = """count(*) AS days, count(*) FILTER (daily_revenue = 0) AS zero_days,
+    avg(abs(forecast_error)) AS mae, sqrt(avg(forecast_error ** 2)) AS rmse"""
+_R2 = """if(var_pop(daily_revenue) = 0, (rmse < 1e-6)::INT,
+    1 - avg(forecast_error ** 2) / var_pop(daily_revenue)) AS r2"""
+_MAPE = "avg(abs(forecast_error_pct)) AS mape"
+
 DAILY_SERIES = f"SELECT date, {DAILY_MEASURES}, fill FROM {SHOP_SERIES}"
 
 PRODUCT_DAILY_SERIES = f"SELECT series AS product, date, {DAILY_MEASURES}, fill FROM {PRODUCT_SERIES}"
@@ -112,7 +109,11 @@ SELECT series AS product, date, daily_quantity::DOUBLE AS daily_quantity, ma_for
 FROM {baseline(PRODUCT_SERIES, "daily_quantity")}
 """
 
-PRODUCT_BASELINE_METRICS = f"SELECT * RENAME (series AS product) FROM {_baseline_scores(PRODUCT_SERIES)}"
+BASELINE_METRICS = f"SELECT {_ERRORS}, {_R2}, {_MAPE} FROM {baseline(SHOP_SERIES)}"
+
+PRODUCT_BASELINE_METRICS = f"""
+SELECT series AS product, {_ERRORS}, {_MAPE} FROM {baseline(PRODUCT_SERIES)} GROUP BY series
+"""
 
 BASELINE_WINDOW_SEARCH = f"""
 WITH errors AS (

@@ -6,7 +6,7 @@ Called again with the same ``output``, it resumes and reads only the files that
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.plans.load import OrderStore
-from tillcast.queries.results import CHANNEL, as_result
+from tillcast.queries.common import CHANNEL, as_result
 from tillcast.sources.channels import unify_feeds
 from tillcast.sources.inputs import read_feeds, read_ledger, read_table
 from tillcast.storage.scratch import new_folder

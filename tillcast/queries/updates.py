@@ -5,12 +5,11 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.ranking import top_rows
-from tillcast.operators.totals import DAILY_MEASURES, daily_totals
-from tillcast.plans.incremental import LatestExports, merge_daily_totals, refresh_features
-from tillcast.queries.results import PRODUCT, as_result
+from tillcast.operators.totals import DAILY_MEASURES, daily_totals, sales_totals
+from tillcast.plans.incremental import EXPORT, apply_deliveries, merge_daily_totals, refresh_features
+from tillcast.queries.common import PRODUCT, as_result
 from tillcast.sources.inputs import read_exports, read_ledger
-from tillcast.storage.scratch import new_folder
+from tillcast.storage.scratch import materialize, new_folder
 from tillcast.storage.table import Load
 
 NEW_LOAD_DAYS = 30
@@ -59,20 +58,23 @@ def refresh_product_features(spark: SparkSession, data_dir: str, output: str | N
 
 def replace_resent_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each export's first delivery, apply the resent ones, and count what is stored at the end."""
-    export = ["source", "file_name"]
+    output = output or new_folder(spark, "latest_exports")
     files, lines = read_exports(spark, data_dir)
-    first = top_rows(files, export, 1, "received_at", "file_id").drop("position")
-    stored = LatestExports(spark, output or new_folder(spark, "latest_exports"))
-    stored.apply(first, lines)
-    before = stored.orders().groupBy(*export).agg(F.expr("count(*) AS first_lines"))
-    stored.apply(files.join(first, "file_id", "anti"), lines)
-    after = stored.orders().groupBy(*export).agg(F.expr("count(*) AS lines"), F.expr("sum(revenue) AS revenue"))
+    exports = files.groupBy(*EXPORT).agg(
+        F.expr("min((received_at, file_id)) AS first"),
+        F.expr("max((received_at, file_id)) AS latest"),
+        F.expr("count(*) AS deliveries"),
+    )
+    exports = materialize(exports)
+    first = exports.select(*EXPORT, "first.*")
+    before = apply_deliveries(first, lines, output).read()
+    after = apply_deliveries(files.join(first, "file_id", "anti"), lines, output).read()
     return as_result(
-        stored.exports().join(after, export, "left").join(before, export, "left"),
-        *export,
-        "file_id",
+        exports.join(sales_totals(after, EXPORT), EXPORT, "left").join(before.groupBy(*EXPORT).count(), EXPORT, "left"),
+        *EXPORT,
+        "latest.file_id",
         "deliveries",
-        "coalesce(lines, 0) AS line_count",
-        "coalesce(revenue, 0) AS total_revenue",
-        "if(deliveries > 1, coalesce(first_lines, 0), 0) AS replaced_lines",
+        "coalesce(line_count, 0) AS line_count",
+        "coalesce(total_revenue, 0) AS total_revenue",
+        "if(deliveries > 1, coalesce(count, 0), 0) AS replaced_lines",
     )

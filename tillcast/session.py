@@ -19,3 +19,8 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """Give the running session or start one. Under ``spark-submit``, leave ``master`` to the submitter."""
     builder = SparkSession.builder.appName("tillcast").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the session runs in a single process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -160,14 +160,14 @@ def parse_lines(exports: Exports) -> DataFrame:
     return lines.withColumn("reason", F.expr(reason)).withColumn("outcome", F.expr(outcome))
 
 
-def unusable_files(exports: Exports) -> DataFrame:
+def unusable_files(layouts: DataFrame) -> DataFrame:
     """List the files that cannot be loaded, with the required fields that their header is ``missing``."""
-    return exports.layouts.where("NOT usable").select("file_id", "source", "file_name", "header", "missing")
+    return layouts.where("NOT usable").select("file_id", "source", "file_name", "header", "missing")
 
 
 def require_usable_headers(exports: Exports, allow_empty: bool = False) -> None:
     """Fail if a file lacks a required column, naming both. ``allow_empty`` lets blank files pass."""
-    unusable = unusable_files(exports)
+    unusable = unusable_files(exports.layouts)
     if file := (unusable.where("header IS NOT NULL") if allow_empty else unusable).first():
         wanted = (f"{field} ({', '.join(exports.rules.headers_for(field))})" for field in file.missing.split(", "))
         raise LoadError(f"{file.file_name} from {file.source} has no column for {' or '.join(wanted)}")

@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.storage.files import Folder
-from tillcast.tuning import side_by_side
+from tillcast.tuning import concurrently
 
 _PART = "part"
 _WHOLE = "all"
@@ -42,9 +43,9 @@ class Partitioning(NamedTuple):
     gather: bool = True
 
 
-def by_month(date: str) -> Partitioning:
-    """Partition by calendar month, for tables in which mostly recent days change."""
-    return Partitioning(F.date_format(date, "yyyy-MM"))
+def by_period(date: str, period: str) -> Partitioning:
+    """Partition by ``week``, ``month``, ``quarter`` or ``year``, where mostly recent days change."""
+    return Partitioning(F.trunc(date, period).cast("string"))
 
 
 def by_hash(key: str, buckets: int, gather: bool = True) -> Partitioning:
@@ -186,7 +187,10 @@ def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 
 
-def store(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
-    """Replace one table under ``output`` per argument, side by side, and give them back as stored."""
-    spark = next(iter(tables.values())).sparkSession
-    return side_by_side(spark, lambda name: Table(spark, f"{output}/{name}").replace(tables[name]), tables)
+def store(spark: SparkSession, output: str, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    """Build and replace one table under ``output`` per argument, all at once; give them back as stored."""
+
+    def write(name: str) -> DataFrame:
+        return Table(spark, f"{output}/{name}").replace(builders[name]())
+
+    return concurrently(spark, {name: partial(write, name) for name in builders})

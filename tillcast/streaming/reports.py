@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillcast.functions.dates import week_end, week_start
 from tillcast.operators.reports import revenue_change
 from tillcast.operators.totals import daily_totals, revenue_and_units
-from tillcast.storage.table import Partitioning, Table, by_hash, by_month
+from tillcast.storage.table import Partitioning, Table, by_hash, by_period
 from tillcast.streaming.runner import start_stream, state_on_disk
 
 PRODUCT_BUCKETS = 16
@@ -33,7 +33,7 @@ def keep_daily_totals(
     orders: DataFrame, keys: Sequence[str], output: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep order lines, revenue and units per series and day."""
-    return _upsert_changes(daily_totals(orders, keys), [*keys, "date"], output, by_month("date"), every)
+    return _upsert_changes(daily_totals(orders, keys), [*keys, "date"], output, by_period("date", "year"), every)
 
 
 def keep_revenue_change(orders: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -58,7 +58,7 @@ def keep_product_weeks(ledger: DataFrame, output: str, every: str | None = None)
         F.count_if(F.to_date("loaded_at") > sunday).alias("late_lines"),
     )
     with state_on_disk(ledger.sparkSession):
-        return _upsert_changes(weeks, ["product", "week_start"], output, by_month("week_start"), every)
+        return _upsert_changes(weeks, ["product", "week_start"], output, by_period("week_start", "quarter"), every)
 
 
 def keep_product_summary(

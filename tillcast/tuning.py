@@ -1,6 +1,6 @@
 """Ways to keep a cluster busy with useful work. None of them changes a result."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -8,6 +8,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.session import is_local
+
 T = TypeVar("T")
 
 
@@ -28,8 +30,23 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
-def side_by_side(spark: SparkSession, action: Callable[[str], T], names: Collection[str]) -> dict[str, T]:
+def spread_series(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Make the shuffle by series that windows need anyway, into a fixed number of tasks.
+
+    Adaptive execution would size the tasks by the bytes of the totals, and so leave most cores idle
+    while a few turn them into many times as many, much wider rows.
+    """
+    if not keys:
+        return totals
+    spark = totals.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if is_local(spark):
+        tasks = min(tasks, spark.sparkContext.defaultParallelism)
+    return totals.repartition(tasks, *keys)
+
+
+def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions at the same time, in the caller's job group; give results by name."""
-    with ThreadPoolExecutor(len(names)) as pool:
-        started = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = {name: pool.submit(inheritable_thread_target(spark)(run)) for name, run in actions.items()}
         return {name: pending.result() for name, pending in started.items()}
