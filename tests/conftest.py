@@ -1,9 +1,14 @@
 import os
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tests.odd_tables import odd_exports, odd_feeds, odd_ledger, write_tables
+from tests.odd_tables import as_arrow, line, odd_exports, odd_feeds, odd_ledger, write_tables
+from tillcast.operators.series import daily_series
 from tillcast.session import get_session
+from tillcast.sources.inputs import SCHEMAS
+from tillcast.storage.files import Folder
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +55,71 @@ def sample_dir(data_root):
 def data_dir(request):
     """Each folder of input tables on which whole queries are checked."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def apply(spark):
+    """Evaluate a column function on a list of texts."""
+
+    def evaluate(function, texts):
+        table = pa.table({"text": pa.array(texts, pa.string())})
+        return [row[0] for row in spark.createDataFrame(table).select(function(F.col("text"))).collect()]
+
+    return evaluate
+
+
+@pytest.fixture(scope="session")
+def orders(spark):
+    """Make unified order lines from ledger rows."""
+
+    def make(rows):
+        ledger = spark.createDataFrame(as_arrow("order_ledger", rows), SCHEMAS["order_ledger"])
+        return ledger.withColumn("revenue", F.expr("price * quantity"))
+
+    return make
+
+
+@pytest.fixture(scope="session")
+def series_of(orders):
+    """Make a shop's gap-filled series from daily revenues, with None for a day without orders."""
+
+    def make(revenues, **options):
+        rows = [line(day, revenue) for day, revenue in enumerate(revenues) if revenue is not None]
+        return daily_series(orders(rows), **options)
+
+    return make
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Make the next write to a table stop after its files are written, but before they count."""
+
+    def arm(table_name):
+        create_text = Folder.create_text
+
+        def stop_once(folder, name, text):
+            if not folder.path.endswith(table_name):
+                return create_text(folder, name, text)
+            monkeypatch.setattr(Folder, "create_text", create_text)
+            raise InterruptedError("stopped by the test")
+
+        monkeypatch.setattr(Folder, "create_text", stop_once)
+
+    return arm

@@ -30,18 +30,24 @@ RAW_TIME_LAYOUTS = ["%Y-%m-%d 14:05:09", "%m/%d/%Y 02:05 PM", "%d-%m-%Y", "%d-%m
 BAD_TIMES = ["29/02/2023", "9999-12-31", "2024-01-05 25:10", "pending", "", None]
 
 
-def write_table(path: Path, name: str, rows: list[tuple]) -> None:
-    """Write rows as one Parquet file with the schema of the named input table."""
+def as_arrow(name: str, rows: list[tuple]) -> pa.Table:
+    """Give rows the schema of the named input table."""
     fields = (field.split() for field in SCHEMAS[name].split(", "))
     schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in fields)
-    path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def add_file(folder: Path, name: str, rows: list[tuple]) -> None:
+    """Add a Parquet file of rows to the named input table."""
+    table = folder / f"{name}.parquet"
+    table.mkdir(parents=True, exist_ok=True)
+    pq.write_table(as_arrow(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
-    """Write all input tables, empty where no rows are given, and give the folder."""
+    """Add a file to every input table, empty where no rows are given, and give the folder."""
     for name in SCHEMAS:
-        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
+        add_file(folder, name, tables.get(name, []))
     return str(folder)
 
 

@@ -13,8 +13,9 @@ QUANTITY = "decimal(12,3)"
 _THOUSANDS_COMMA = r"(\p{Nd}),(?=\p{Nd}{3}(?![\p{L}\p{Nd}_]))"
 _PLAIN_NUMBER = r"\A-?\d++(?:\.\d++)?\z"
 _ANY_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-# Zero in all but name. A decimal cast refuses 0e99, and writes out every digit of 1e-999999999.
-_VANISHING_NUMBER = r"\A[+-]?(?:[0.]++[eE].*|[\d.]++[eE]-0*+\d{5,})"
+# Exponent digits that cannot change the outcome: all of a zero's, and any after the fifth. They are cut
+# because a decimal cast refuses 0e99, and tries to write out every digit of 1e-999999999.
+_IDLE_EXPONENT = r"(\A[+-]?[0.]++)[eE].*|([eE][+-]?)0*+(\d{5})\d++"
 
 
 def remove_thousands_commas(text: Column) -> Column:
@@ -29,6 +30,6 @@ def parse_amount(text: Column, decimal_type: str) -> Column:
     commas and words are not, since guessing at them would misstate revenue.
     """
     cleaned = remove_thousands_commas(strip(text))
-    bounded = F.regexp_replace(cleaned, _VANISHING_NUMBER, "0")
+    bounded = F.regexp_replace(cleaned, _IDLE_EXPONENT, "$1$2$3")
     number = F.when(text.rlike(_PLAIN_NUMBER), text).when(cleaned.rlike(_ANY_NUMBER), bounded)
     return number.try_cast(decimal_type)

@@ -9,8 +9,8 @@ class Folder:
     """A folder on a local disk, HDFS or an object store. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self.path = path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
