@@ -15,6 +15,8 @@ from tillcast.storage.files import Folder
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # The inputs are tiny, so the JVM's optimising compiler would cost more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from tillcast.sources.inputs import SCHEMAS
 
 START = date(2023, 12, 18)
-BOM, NO_BREAK_SPACE = "\N{ZERO WIDTH NO-BREAK SPACE}", "\N{NO-BREAK SPACE}"
+BOM, NBSP = "\N{ZERO WIDTH NO-BREAK SPACE}", "\N{NO-BREAK SPACE}"
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -23,7 +23,7 @@ _ARROW_TYPES = {
 }
 
 RAW_IDS = ["A1", "a1", "007", "7", " 7", "N/A", "", None]
-RAW_PRODUCTS = ["Lamp", " LAMP\t", f"{NO_BREAK_SPACE}Crème Pot", 'Pan 12"', "Cup, Small", "Mk 2,380", "  ", "null", None]
+RAW_PRODUCTS = ["Lamp", " LAMP\t", f"{NBSP}Crème Pot", 'Pan 12"', "Cup, Small", "Mk 2,380", "  ", "null", None]
 RAW_PRICES = ["40", "19.99", "1,250", "2,340.50", " 310 ", "-5", "0", "2.5e2", ".75", "0.00005", "74,90", "$3", None]
 RAW_QUANTITIES = ["1", "2", "100", "0", "-1", "0.125", "1,000", "x", "NA", "", None]
 RAW_TIME_LAYOUTS = ["%Y-%m-%d 14:05:09", "%m/%d/%Y 02:05 PM", "%d-%m-%Y", "%d-%m-%y", " %d %b %Y ", "%Y/%m/%dT9:05"]
@@ -62,7 +62,9 @@ def odd_ledger() -> list[tuple]:
     """Order lines over a year's end with gaps, ties, returns, copies, late lines and degenerate series."""
     pick = random.Random(7)
     open_days = [day for day in range(100) if day not in (9, 20, 21, 40, 41, 42, 43, 44, 90, 91, 92)]
-    names = ["tea pot", "tea-pot", "teapots", "Teapot", "nan", "", "s", 'pan, 12"', "\N{FULLWIDTH TILDE}", "🍵", "x" * 3000]
+    names = ["tea pot", "tea-pot", "teapots", "Teapot", "nan", "", "s", 'pan, 12"', "x" * 3000]
+    # These two sort one way by code point and the other way as Java strings.
+    names += ["\N{FULLWIDTH TILDE}", "🍵"]
     rows = [
         line(
             pick.choice(open_days),
@@ -82,8 +84,8 @@ def odd_ledger() -> list[tuple]:
     rows += [line(day, 5, quantity, "always returned") for day in (50, 60, 85) for quantity in (1, -1)]
     for days in (1, 2, 3, 7, 8, 14, 15, 19, 20, 26, 27, 28, 33):
         rows += [line(45, 10, product=f"{days} days"), line(44 + days, 10, product=f"{days} days")]
-    rows += [line(3, 8, product="all late", days_late=140), line(0, 9, product="27 days late", days_late=130)]
-    return [*rows, line(26, 4, product="27 days late")]
+    rows += [line(3, 8, product="all late", days_late=140), line(0, 9, product="late first day", days_late=130)]
+    return [*rows, line(26, 4, product="late first day")]
 
 
 def _raw_rows(seed: int, count: int) -> list[tuple]:
@@ -122,9 +124,9 @@ def _csv_lines(seed: int, columns: list[int], quote_all: bool = False) -> list[s
 def odd_exports() -> dict[str, list[tuple]]:
     """Rows for the export tables: odd headers, broken lines, empty files and resent ones."""
     usual, in_order = "id,item,cost,qty,timestamp", [0, 1, 2, 3, 4]
-    broken = ['1,"Lamp,40,1,2024-01-05', '1,"Lamp"s,40,1,2024-01-05', "1,Lamp,40", ",,,,", "Total: 80", " ", BOM + usual]
+    broken = ['1,"Lamp,40,1,2024-01-05', '1,"Lamp"s,40,1,2024-01-05', "1,Lamp,40", ",,,,", "Total: 80", " "]
     deliveries = [
-        ("marketplace", "a.csv", 1, ["", "\t", BOM + usual, *_csv_lines(1, in_order), *broken, usual]),
+        ("marketplace", "a.csv", 1, ["", "\t", BOM + usual, *_csv_lines(1, in_order), *broken, usual, BOM + usual]),
         ("marketplace", "a.csv", 40, [usual, *_csv_lines(1, in_order)[:50]]),
         ("marketplace", "a.csv", 40, [usual, *_csv_lines(1, in_order)[:60]]),
         ("storefront", "a.csv", 2, [' DATE ,"Units",Price,cost,product', *_csv_lines(2, [4, 3, 2, 3, 1])]),
@@ -135,7 +137,7 @@ def odd_exports() -> dict[str, list[tuple]]:
         ("manual", "d.csv", 6, []),
         ("manual", "e.csv", 7, _csv_lines(6, in_order)),
         ("manual", "f.csv", 8, ['id,"item,cost,date', "1,Lamp,40,2024-01-05"]),
-        ("manual", "g.csv", 9, [NO_BREAK_SPACE, BOM]),
+        ("manual", "g.csv", 9, [NBSP, BOM]),
         ("manual", "h.csv", 9, [usual]),
     ]
     files, lines = [], [(999, 1, usual), (999, 2, "1,Unlisted,40,1,2024-01-05")]

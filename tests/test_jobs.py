@@ -93,8 +93,8 @@ def test_series_features_and_baseline_log_their_summaries(spark, odd_dir, caplog
 
 def test_refused_series_are_listed_and_stored_models_score_later(spark, odd_dir, output):
     totals = ledger_totals(spark, odd_dir, CHANNEL)
-    series_forecast.run_series_forecasts(totals, CHANNEL, output)
-    assert [row.source for row in stored(spark, output)["history"].where("status != 'ok'").collect()] == ["popup"]
+    run = series_forecast.run_series_forecasts(totals, CHANNEL, output)
+    assert [tuple(row) for row in run.refused().collect()] == [("popup", 15, "too_short")]
     scored = series_forecast.score_saved_models(totals, CHANNEL, output)
     assert {row.source for row in scored.collect()} == {"storefront", "marketplace", "kiosk"}
 

@@ -58,6 +58,12 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, output, rows):
     assert len(before - set(table.folders())) <= 2
 
 
+def test_an_update_under_another_partitioning_is_refused(spark, output, rows):
+    Table(spark, output, by_hash("key", 8)).replace(rows(range(9), "old"))
+    with pytest.raises(ValueError, match="is partitioned by"):
+        Table(spark, output, by_hash("key", 3)).upsert(rows(range(2), "new"), ["key"])
+
+
 def test_a_stopped_write_changes_nothing(spark, output, rows, stop_before_commit):
     table = Table(spark, output)
     table.replace(rows(range(1), "old"))

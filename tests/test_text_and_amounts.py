@@ -55,7 +55,8 @@ def test_spelling_keys(check):
 
 
 def test_thousands_commas(check):
-    joined = {"1,234,567": "1234567", "1,250.50": "1250.50", "x,40,100,y": "x,40100,y", "١,٢٣٤": "١٢٣٤", "𝟏,𝟐𝟑𝟒": "𝟏𝟐𝟑𝟒"}
+    joined = {"1,234,567": "1234567", "1,250.50": "1250.50", "x,40,100,y": "x,40100,y"}
+    joined |= {"١,٢٣٤": "١٢٣٤", "𝟏,𝟐𝟑𝟒": "𝟏𝟐𝟑𝟒"}
     untouched = ["2,2024", "1,25", "1,234kg", "1,234é", "1,234_", "a,234", "1, 234"]
     check(remove_thousands_commas, joined | {text: text for text in untouched})
 

@@ -88,7 +88,7 @@ def swap_day_and_month(day: Column) -> Column:
 
 def day_key(day: Column | str) -> Column:
     """Render a date as the ``dd-mm-yyyy`` key that reports display."""
-    return F.date_format(day, "dd-MM-yyyy")
+    return F.date_format(F.to_timestamp_ntz(day), "dd-MM-yyyy")
 
 
 def parse_day_key(text: Column) -> Column:

@@ -168,15 +168,13 @@ def fit_pooled(rows: DataFrame, inputs: InputSet = PAST_ONLY) -> DataFrame:
 
 def as_struct(name: str = "model", *also: str) -> Column:
     """Pack a model row into the struct that :func:`prediction` reads."""
-    return F.struct("intercept", "means", "scales", "coefficients", *also).alias(name)
+    weights = F.expr("zip_with(coefficients, scales, (coefficient, scale) -> coefficient / scale) AS weights")
+    return F.struct("intercept", "means", weights, *also).alias(name)
 
 
 def prediction(values: Sequence[str], model: str = "model") -> str:
     """Give SQL that applies a model struct to input expressions in the order of its features."""
-    terms = (
-        f"({value} - {model}.means[{i}]) / {model}.scales[{i}] * {model}.coefficients[{i}]"
-        for i, value in enumerate(values)
-    )
+    terms = (f"({value} - {model}.means[{i}]) * {model}.weights[{i}]" for i, value in enumerate(values))
     return " + ".join([f"{model}.intercept", *terms])
 
 

@@ -110,7 +110,7 @@ def apply_deliveries(files: DataFrame, lines: DataFrame, output: str, rules: Loa
     is_given, file_id = F.col("is_given"), F.col("file_id")
     latest, given = materialize_and_measure(
         _latest_deliveries(files, known),
-        partitions=F.collect_set(F.when(is_given, orders.partitioning.label)),
+        partitions=F.collect_set(F.when(is_given, F.expr(orders.label))),
         lowest_id=F.min(F.when(is_given, file_id)),
         highest_id=F.max(F.when(is_given, file_id)),
     )

@@ -28,7 +28,7 @@ class OrderStore:
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self._lines = Table(spark, f"{output}/lines", Partitioning(F.col("outcome"), gather=False))
+        self._lines = Table(spark, f"{output}/lines", Partitioning("outcome", gather=False))
         self._unusable_files = Table(spark, f"{output}/unusable_files")
 
     def orders(self) -> DataFrame:

@@ -23,6 +23,10 @@ class SeriesForecasts:
     history: DataFrame
     regression: Regression
 
+    def refused(self) -> DataFrame:
+        """Give the series that are too short for a model, with their length and the reason."""
+        return self.history.where("status != 'ok'").select(*self.regression.keys, "total_days", "status")
+
     def advice(self) -> DataFrame:
         """Give each series' scores, and advise the regression only where its verdict is good."""
         keys = list(self.regression.keys)

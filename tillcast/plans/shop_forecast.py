@@ -115,10 +115,12 @@ def _scores(fitted: Regression, series: DataFrame) -> DataFrame:
     return round_scores(fitted.scores().unionByName(baseline_scores))
 
 
-def _store_forecast(series: DataFrame, output: str) -> dict[str, DataFrame]:
-    features = prepare_features(series)
+def forecast_series(series: DataFrame, output: str) -> ShopForecast:
+    """Run the forecast job on the result of :func:`prepare_series`."""
+    first_steps = {"status": lambda: _history_status(series), "features": lambda: prepare_features(series)}
+    status, features = concurrently(series.sparkSession, first_steps).values()
     fitted = _fit_both_input_sets(features)
-    return store(
+    tables = store(
         series.sparkSession,
         output,
         scores=lambda: _scores(fitted, series),
@@ -131,12 +133,6 @@ def _store_forecast(series: DataFrame, output: str) -> dict[str, DataFrame]:
         top_features=fitted.top_features,
         sample_predictions=fitted.first_holdout_days,
     )
-
-
-def forecast_series(series: DataFrame, output: str) -> ShopForecast:
-    """Run the forecast job on the result of :func:`prepare_series`."""
-    steps = {"status": lambda: _history_status(series), "tables": lambda: _store_forecast(series, output)}
-    status, tables = concurrently(series.sparkSession, steps).values()
     return ShopForecast(status, **tables)
 
 

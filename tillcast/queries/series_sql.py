@@ -6,7 +6,6 @@ from tillcast.queries.shared_sql import (
     PRODUCT_SERIES,
     SHOP_SERIES,
     baseline,
-    daily,
     filled,
     smoothed,
     sum_before,

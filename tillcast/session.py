@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Daily totals are small in a shuffle but grow into wide, dense rows after it.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # One whole run generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

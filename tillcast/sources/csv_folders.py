@@ -6,7 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.sources.exports import Exports, attach_layouts, first_text, parse_lines, require_usable_headers
+from tillcast.sources.exports import (
+    MAX_SLICES,
+    Exports,
+    attach_layouts,
+    first_text,
+    parse_lines,
+    require_usable_headers,
+)
 from tillcast.sources.orders import ORDER_COLUMNS, keep_valid
 from tillcast.sources.rules import DEFAULT_RULES, LoadError, LoadRules
 
@@ -45,12 +52,11 @@ def open_csv_folders(
             "source",
             "substr(file_id, length(source) + 2) AS file_name",
             "header",
-            f"sequence(0L, file_size div {BYTES_PER_SLICE}) AS slices",
+            f"sequence(0L, least(file_size div {BYTES_PER_SLICE}, {MAX_SLICES - 1})) AS slices",
         )
     )
-    sliced = lines.selectExpr(
-        "file_id", "bigint(NULL) AS line_no", "line_text", f"file_block_start div {BYTES_PER_SLICE} AS slice"
-    )
+    piece = f"pmod(file_block_start div {BYTES_PER_SLICE}, {MAX_SLICES}) AS slice"
+    sliced = lines.selectExpr("file_id", "bigint(NULL) AS line_no", "line_text", piece)
     return attach_layouts(headers, sliced, rules)
 
 

@@ -17,10 +17,11 @@ from tillcast.sources.rules import DEFAULT_RULES, FIELDS, REQUIRED_FIELDS, LoadE
 from tillcast.storage.scratch import materialize_and_measure
 from tillcast.tuning import evaluate_once, use_all_cores
 
-# Layouts up to this measured size are broadcast. Beyond it the lines are shuffled, in slices, so
-# that one huge back-fill file is still shared among many tasks.
+# Layouts up to this measured size are broadcast. Beyond it the lines are shuffled, dealt out in runs
+# over a file's slices, so that one huge back-fill is still shared among many tasks.
 BROADCAST_BYTES = 64 * 2**20
 LINES_PER_SLICE = 250_000
+MAX_SLICES = 2**16
 _LAYOUT_OVERHEAD_BYTES = 160
 
 
@@ -48,7 +49,7 @@ def first_text(order: Column) -> Column:
 
 
 def _slice_of_line() -> Column:
-    return F.expr(f"line_no div {LINES_PER_SLICE}")
+    return F.expr(f"pmod(line_no div {LINES_PER_SLICE}, {MAX_SLICES})")
 
 
 def find_headers(files: DataFrame, lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,29 +34,30 @@ class Load(NamedTuple):
 
 
 class Partitioning(NamedTuple):
-    """Assigns rows to the folders that an update replaces. Labels must be valid as folder names.
+    """Assigns rows to the folders that an update replaces, by a SQL ``label`` that is fit for a folder name.
 
     With ``gather``, rows are shuffled by label before a write, which gives few, even files.
     """
 
-    label: Column
+    label: str
     gather: bool = True
 
 
 def by_period(date: str, period: str) -> Partitioning:
     """Partition by ``week``, ``month``, ``quarter`` or ``year``, where mostly recent days change."""
-    return Partitioning(F.trunc(date, period).cast("string"))
+    return Partitioning(f"string(trunc(`{date}`, '{period}'))")
 
 
 def by_hash(key: str, buckets: int, gather: bool = True) -> Partitioning:
     """Partition into a fixed number of buckets of a key."""
-    return Partitioning(F.pmod(F.hash(key), F.lit(buckets)).cast("string"), gather)
+    return Partitioning(f"string(pmod(hash(`{key}`), {buckets:d}))", gather)
 
 
 @dataclass
 class _Version:
     number: int = 0
     schema: dict | None = None
+    label: str | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
 
@@ -65,12 +66,13 @@ class _Version:
 
 
 class Table:
-    """A stored table. Reading needs only its path; writers must agree on the partitioning."""
+    """A stored table. Reading needs only its path. Only :meth:`replace` can change its partitioning."""
 
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partitioning = partitioning
+        self.label = partitioning.label if partitioning else f"'{_WHOLE}'"
+        self._partitioning = partitioning
         self._folder = Folder(spark, self.path)
 
     def exists(self) -> bool:
@@ -93,15 +95,13 @@ class Table:
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add rows without touching the stored ones."""
-        version = self._latest()
-        if not version.contains(load):
-            self._commit(version, rows, version.folders, load)
+        self.replace_partitions(rows, (), load)
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], load: Load | None = None
-    ) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], load: Load | None = None) -> None:
         """Put ``rows`` in the place of the named partitions and keep the others."""
         version = self._latest()
+        if version.label not in (None, self.label):
+            raise ValueError(f"{self.path} is partitioned by {version.label}, not by {self.label}")
         if not version.contains(load):
             kept = {label: paths for label, paths in version.folders.items() if label not in partitions}
             self._commit(version, rows, kept, load)
@@ -131,8 +131,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """Give the labels of the partitions that the rows belong to."""
-        label = self.partitioning.label if self.partitioning else F.lit(_WHOLE)
-        return {row[0] for row in rows.select(label).distinct().collect()}
+        return {row[0] for row in rows.selectExpr(self.label).distinct().collect()}
 
     def folders(self) -> list[str]:
         """List the Parquet folders in use. Any other folder under ``data/`` is left from earlier writes."""
@@ -161,24 +160,24 @@ class Table:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write the rows to a new folder and give the subfolder of each partition."""
         target = f"data/{uuid.uuid4().hex}"
-        if self.partitioning is None:
-            rows.write.parquet(f"{self.path}/{target}")
+        # Computed doubles hardly repeat, so trying a dictionary on them only slows the write.
+        options = {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind == "double"}
+        if self._partitioning is None:
+            rows.write.options(**options).parquet(f"{self.path}/{target}")
             return {_WHOLE: target}
-        labelled = rows.withColumn(_PART, self.partitioning.label)
-        if self.partitioning.gather:
+        labelled = rows.withColumn(_PART, F.expr(self.label))
+        if self._partitioning.gather:
             labelled = labelled.hint("rebalance", _PART)
-        labelled.write.partitionBy(_PART).parquet(f"{self.path}/{target}")
+        labelled.write.options(**options).partitionBy(_PART).parquet(f"{self.path}/{target}")
         names = (name for name in self._folder.children(target) if name.startswith(f"{_PART}="))
         return {name.removeprefix(f"{_PART}="): f"{target}/{name}" for name in names}
 
-    def _commit(
-        self, base: _Version, rows: DataFrame, kept: Mapping[str, list[str]], load: Load | None
-    ) -> _Version:
+    def _commit(self, base: _Version, rows: DataFrame, kept: Mapping[str, list[str]], load: Load | None) -> _Version:
         folders = dict(kept)
         for label, path in self._write(rows).items():
             folders[label] = [*folders.get(label, []), path]
         loads = {**base.loads, load.name: load.batch} if load else base.loads
-        version = _Version(base.number + 1, rows.schema.jsonValue(), folders, loads)
+        version = _Version(base.number + 1, rows.schema.jsonValue(), self.label, folders, loads)
         self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
         return version
 

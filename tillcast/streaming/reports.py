@@ -5,8 +5,9 @@ totals, not increments, so writing a replayed batch again does no harm. Each fun
 :class:`~tillcast.storage.table.Table` at ``output``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,6 +62,20 @@ def keep_product_weeks(ledger: DataFrame, output: str, every: str | None = None)
         return _upsert_changes(weeks, ["product", "week_start"], output, by_period("week_start", "quarter"), every)
 
 
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Pass on each distinct row of a stream once.
+
+    A stream's ``distinct`` shuffles without aggregating first. Copies are therefore thinned out where
+    they are read, or all copies of a much-repeated row would go to one task.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).distinct()
+
+
 def keep_product_summary(
     orders: DataFrame, output: str, buckets: int = PRODUCT_BUCKETS, every: str | None = None
 ) -> StreamingQuery:
@@ -69,7 +84,7 @@ def keep_product_summary(
     Streams cannot count distinct values. So the first sighting of each product and id is added to
     the lines as a row that counts one order. Its state is keyed by both, which spreads a best-seller.
     """
-    sightings = orders.select("product", "order_id").dropna().distinct()
+    sightings = _first_sightings(orders.select("product", "order_id").dropna())
     summary = (
         orders.select("product", "revenue", "quantity")
         .unionByName(sightings, allowMissingColumns=True)
