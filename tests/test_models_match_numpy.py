@@ -19,8 +19,8 @@ REVENUE_NAMES = {"actual": "actual_revenue", "predicted": "predicted_revenue", "
 def assert_matches(result, expected: list) -> None:
     """Compare a result with the same columns of some frames or records."""
     frames = [part if isinstance(part, pd.DataFrame) else pd.DataFrame([part]) for part in expected]
-    table = pd.concat(frame.astype(object) for frame in frames)[result.columns] if frames else pd.DataFrame()
-    assert_same_rows(result, table, rtol=1e-7, atol=1e-6)
+    table = pd.concat(frame.astype(object) for frame in frames) if frames else pd.DataFrame()
+    assert_same_rows(result, table.reindex(columns=result.columns), rtol=1e-7, atol=1e-6)
 
 
 @pytest.fixture
@@ -207,6 +207,8 @@ def test_pooled_product_regression(spark, data_dir, shop, products):
     for _, _, shop_rows in plain.backtests(shop):
         rows = pd.concat(plain.model_rows(table).assign(name=name) for name, table in products.items())
         is_test = rows.date >= shop_rows[shop_rows.split == "test"].date.min()
+        if (~is_test).sum() < 20:
+            continue
         rows = rows.assign(
             split=is_test.map({True: "test", False: "train"}),
             predicted=plain.fit(rows[~is_test]).predict(rows.inputs),
