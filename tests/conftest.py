@@ -1,4 +1,5 @@
 import os
+from functools import cache, partial
 
 import pyarrow as pa
 import pytest
@@ -9,6 +10,7 @@ from tillcast.operators.series import daily_series
 from tillcast.session import get_session
 from tillcast.sources.inputs import SCHEMAS
 from tillcast.storage.files import Folder
+from tillcast.tuning import concurrently
 
 
 @pytest.fixture(scope="session")
@@ -59,6 +61,23 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def results_by_folder(spark, sample_dir, odd_dir, empty_dir):
+    """Run a query on all three folders at once, which on such small tables takes little longer than on one."""
+
+    def run(query, folder):
+        return query(spark, folder).toArrow()
+
+    folders = sample_dir, odd_dir, empty_dir
+    return cache(lambda query: concurrently(spark, {folder: partial(run, query, folder) for folder in folders}))
+
+
+@pytest.fixture
+def result_of(results_by_folder, data_dir):
+    """Give a query's result on the folder under test."""
+    return lambda query: results_by_folder(query)[data_dir]
+
+
 @pytest.fixture(scope="session")
 def apply(spark):
     """Evaluate a column function on a list of texts."""

@@ -20,7 +20,7 @@ def assert_matches(result, expected: list) -> None:
     """Compare a result with the same columns of some frames or records."""
     frames = [part if isinstance(part, pd.DataFrame) else pd.DataFrame([part]) for part in expected]
     table = pd.concat(frame.astype(object) for frame in frames) if frames else pd.DataFrame()
-    assert_same_rows(result, table.reindex(columns=result.columns), rtol=1e-7, atol=1e-6)
+    assert_same_rows(result, table.reindex(columns=result.column_names), rtol=1e-7, atol=1e-6)
 
 
 @pytest.fixture
@@ -38,39 +38,39 @@ def products(data_dir):
     return plain.feature_tables(data_dir, "product")
 
 
-def test_regression_past_only(spark, data_dir, shop):
+def test_regression_past_only(result_of, shop):
     expected = [rows.rename(columns=REVENUE_NAMES) for _, _, rows in plain.backtests(shop)]
-    assert_matches(models.regression_past_only(spark, data_dir), expected)
+    assert_matches(result_of(models.regression_past_only), expected)
 
 
-def test_regression_same_day(spark, data_dir, shop):
+def test_regression_same_day(result_of, shop):
     expected = [
         plain.ranked_inputs(model, SAME_DAY, places=2).round({"coefficient": 2})
         for _, model, _ in plain.backtests(shop, SAME_DAY)
     ]
-    assert_matches(models.regression_same_day(spark, data_dir), expected)
+    assert_matches(result_of(models.regression_same_day), expected)
 
 
-def test_holdout_errors(spark, data_dir, shop):
+def test_holdout_errors(result_of, shop):
     expected = [rows[rows.split == "test"].rename(columns=REVENUE_NAMES) for _, _, rows in plain.backtests(shop)]
-    assert_matches(models.holdout_errors(spark, data_dir), expected)
+    assert_matches(result_of(models.holdout_errors), expected)
 
 
-def test_feature_importance(spark, data_dir, shop):
+def test_feature_importance(result_of, shop):
     expected = [plain.ranked_inputs(model) for _, model, _ in plain.backtests(shop)]
-    assert_matches(models.feature_importance(spark, data_dir), expected)
+    assert_matches(result_of(models.feature_importance), expected)
 
 
-def test_other_target_backtests(spark, data_dir, shop):
+def test_other_target_backtests(result_of, shop):
     expected = [
         rows[rows.split == "test"].assign(target=target, prediction_error=rows.error)
         for target in ("daily_orders", "daily_quantity")
         for _, _, rows in plain.backtests(shop, target=target)
     ]
-    assert_matches(models.other_target_backtests(spark, data_dir), expected)
+    assert_matches(result_of(models.other_target_backtests), expected)
 
 
-def test_forecast_run(spark, data_dir, shop):
+def test_forecast_run(result_of, data_dir, shop):
     expected = [
         {"model": inputs.name, **scores}
         for inputs in (SAME_DAY, PAST_ONLY)
@@ -83,10 +83,10 @@ def test_forecast_run(spark, data_dir, shop):
             (scores,) = plain.split_scores(scored.assign(predicted=scored.ma_forecast))
             expected.append({"model": "moving_average", **scores, "mape": scored.forecast_error_pct.abs().mean()})
     rounded = [pd.DataFrame([row]).round({"mae": 2, "rmse": 2, "r2": 4, "mape": 2}) for row in expected]
-    assert_matches(models.forecast_run(spark, data_dir), rounded)
+    assert_matches(result_of(models.forecast_run), rounded)
 
 
-def test_sales_run(spark, data_dir):
+def test_sales_run(result_of, data_dir):
     tables = plain.feature_tables(data_dir, orders=loaded_lines())
     observed = daily(orders=loaded_lines())
     changes = run_sql(f"SELECT * FROM {revenue_changes(observed)}", data_dir).to_pandas()
@@ -102,32 +102,32 @@ def test_sales_run(spark, data_dir):
         days = days.assign(ma_forecast=past.ma_forecast, split=past.split)
         days = days.assign(predicted_revenue=past.predicted, same_day_prediction=same.predicted)
         expected.append(days.merge(changes, "left").merge(weeks, "left"))
-    assert_matches(exports.sales_run(spark, data_dir), expected)
+    assert_matches(result_of(exports.sales_run), expected)
 
 
-def test_channel_forecast_run(spark, data_dir, channels):
+def test_channel_forecast_run(result_of, channels):
     expected = [
         {"source": source, **scores}
         for source, _, rows in plain.backtests(channels)
         for scores in plain.split_scores(rows)
     ]
-    assert_matches(models.channel_forecast_run(spark, data_dir), expected)
+    assert_matches(result_of(models.channel_forecast_run), expected)
 
 
-def test_channel_top_features(spark, data_dir, channels):
+def test_channel_top_features(result_of, channels):
     expected = [plain.ranked_inputs(model)[:5].assign(source=name) for name, model, _ in plain.backtests(channels)]
-    assert_matches(models.channel_top_features(spark, data_dir), expected)
+    assert_matches(result_of(models.channel_top_features), expected)
 
 
-def test_channel_sample_predictions(spark, data_dir, channels):
+def test_channel_sample_predictions(result_of, channels):
     expected = []
     for source, _, rows in plain.backtests(channels):
         days = rows[rows.split == "test"][:10].rename(columns=REVENUE_NAMES)
         expected.append(days.assign(source=source, position=range(1, len(days) + 1)))
-    assert_matches(models.channel_sample_predictions(spark, data_dir), expected)
+    assert_matches(result_of(models.channel_sample_predictions), expected)
 
 
-def test_walk_forward_backtest(spark, data_dir, channels):
+def test_walk_forward_backtest(result_of, channels):
     expected = []
     for source, table in channels.items():
         rows = plain.model_rows(table)
@@ -138,10 +138,10 @@ def test_walk_forward_backtest(spark, data_dir, channels):
                 scores["baseline_mae"] = (month.actual - month.ma_forecast).abs().mean()
                 sizes = {"train_rows": len(earlier), "test_rows": len(month)}
                 expected.append({"source": source, "month_start": month_start, **sizes, **scores})
-    assert_matches(models.walk_forward_backtest(spark, data_dir), expected)
+    assert_matches(result_of(models.walk_forward_backtest), expected)
 
 
-def test_recursive_channel_forecast(spark, data_dir, channels):
+def test_recursive_channel_forecast(result_of, channels):
     expected = []
     for source, table in channels.items():
         if len(table) < 27:
@@ -155,10 +155,10 @@ def test_recursive_channel_forecast(spark, data_dir, channels):
             orders.extend(fits[1].predict(inputs))
             forecast = {"predicted_revenue": revenue[-1], "predicted_orders": orders[-1]}
             expected.append({"source": source, "step": step, "date": day, **forecast})
-    assert_matches(models.recursive_channel_forecast(spark, data_dir), expected)
+    assert_matches(result_of(models.recursive_channel_forecast), expected)
 
 
-def test_product_forecast_run(spark, data_dir, products):
+def test_product_forecast_run(result_of, products):
     expected = {
         product: {
             "product": product,
@@ -182,10 +182,10 @@ def test_product_forecast_run(spark, data_dir, products):
             baseline_test_mae=(rows.actual - rows.ma_forecast)[rows.split == "test"].abs().mean(),
             advice="regression" if test["verdict"] == "good" else "moving_average",
         )
-    assert_matches(models.product_forecast_run(spark, data_dir), list(expected.values()))
+    assert_matches(result_of(models.product_forecast_run), list(expected.values()))
 
 
-def test_score_saved_models(spark, data_dir, products):
+def test_score_saved_models(result_of, products):
     expected = []
     for product, model, rows in plain.backtests(products):
         table, day = products[product], rows.date.max() + timedelta(1)
@@ -199,10 +199,10 @@ def test_score_saved_models(spark, data_dir, products):
                 "ma_forecast": table.daily_revenue[-7:].mean(),
             }
         )
-    assert_matches(models.score_saved_models(spark, data_dir), expected)
+    assert_matches(result_of(models.score_saved_models), expected)
 
 
-def test_pooled_product_regression(spark, data_dir, shop, products):
+def test_pooled_product_regression(result_of, shop, products):
     expected = []
     for _, _, shop_rows in plain.backtests(shop):
         rows = pd.concat(plain.model_rows(table).assign(name=name) for name, table in products.items())
@@ -216,4 +216,4 @@ def test_pooled_product_regression(spark, data_dir, shop, products):
         for (product, split), days in rows.groupby(["name", "split"]):
             sums = {"actual_revenue": days.actual.sum(), "predicted_revenue": days.predicted.sum()}
             expected.append({"product": product, "split": split, **sums, **plain.scores(days.actual, days.predicted)})
-    assert_matches(models.pooled_product_regression(spark, data_dir), expected)
+    assert_matches(result_of(models.pooled_product_regression), expected)

@@ -20,9 +20,7 @@ def _queries_with_sql():
 
 
 @pytest.mark.parametrize("query, sql", list(_queries_with_sql()))
-def test_query_matches_sql(spark, data_dir, query, sql):
-    actual, expected = query(spark, data_dir).toArrow(), run_sql(sql, data_dir)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(
-        zip(expected.schema.names, expected.schema.types)
-    )
+def test_query_matches_sql(result_of, data_dir, query, sql):
+    actual, expected = result_of(query), run_sql(sql, data_dir)
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)

@@ -15,7 +15,7 @@ from tillcast.operators.totals import DAILY_MEASURES, add_daily_totals
 from tillcast.sources.exports import open_exports, parse_lines
 from tillcast.sources.orders import ORDER_COLUMNS, keep_valid
 from tillcast.sources.rules import DEFAULT_RULES, LoadRules
-from tillcast.storage.scratch import materialize, materialize_and_measure
+from tillcast.storage.scratch import materialize_and_measure
 from tillcast.storage.table import Load, Table, by_hash, by_period
 
 FEATURE_BUCKETS = 16
@@ -74,8 +74,7 @@ def refresh_features(
     if not table.exists():
         table.replace(features_of(totals), load)
     elif not table.contains(load):
-        totals = materialize(totals)
-        partitions = table.partitions_of(totals)
+        totals, partitions = table.stage(totals)
         stored, touched = table.read(partitions), totals.select(key).distinct()
         history = stored.where("fill = 'observed'").join(touched, key, "semi").select(*totals.columns)
         rebuilt = features_of(add_daily_totals(history.union(totals), [key]))

@@ -6,7 +6,7 @@ Called again with the same ``output``, it resumes and reads only the files that
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.plans.load import OrderStore
-from tillcast.queries.common import CHANNEL, as_result
+from tillcast.queries.common import as_result
 from tillcast.sources.channels import unify_feeds
 from tillcast.sources.inputs import read_feeds, read_ledger, read_table
 from tillcast.storage.scratch import new_folder
@@ -29,7 +29,7 @@ def stream_channel_daily_totals(spark: SparkSession, data_dir: str, output: str
     """Unify the three live feeds and keep daily totals per channel."""
     output = output or new_folder(spark, "channel_days")
     orders = unify_feeds(read_feeds(spark, data_dir, streaming=True))
-    reports.keep_daily_totals(orders, CHANNEL, output).awaitTermination()
+    reports.keep_channel_days(orders, output).awaitTermination()
     return as_result(Table(spark, output).read())
 
 

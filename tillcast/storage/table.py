@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.storage.files import Folder
+from tillcast.storage.scratch import materialize_and_measure
 from tillcast.tuning import concurrently
 
 _PART = "part"
@@ -118,20 +119,18 @@ class Table:
         if not self.exists():
             self.append(changes, load)
             return
-        changes.persist()
-        try:
-            if touched := self.partitions_of(changes):
-                self.replace_partitions(combine(self.read(touched), changes), touched, load)
-        finally:
-            changes.unpersist()
+        changes, touched = self.stage(changes)
+        if touched:
+            self.replace_partitions(combine(self.read(touched), changes), touched, load)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:
         """Replace the stored rows that share non-null keys with ``changes``, and insert the rest."""
         self.merge(changes, lambda stored, new: new.unionByName(stored.join(new, list(keys), "anti")), load)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """Give the labels of the partitions that the rows belong to."""
-        return {row[0] for row in rows.selectExpr(self.label).distinct().collect()}
+    def stage(self, changes: DataFrame) -> tuple[DataFrame, set[str]]:
+        """Compute changes once, and give them with the labels of the partitions they fall into."""
+        changes, found = materialize_and_measure(changes, labels=F.collect_set(F.expr(self.label)))
+        return changes, set(found["labels"])
 
     def folders(self) -> list[str]:
         """List the Parquet folders in use. Any other folder under ``data/`` is left from earlier writes."""

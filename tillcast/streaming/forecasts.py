@@ -7,6 +7,7 @@ from tillcast.operators.projection import next_day_baseline, series_tails
 from tillcast.operators.series import FILL_LIMIT, fill_gaps
 from tillcast.operators.totals import daily_totals
 from tillcast.plans.incremental import merge_daily_totals
+from tillcast.storage.scratch import materialize
 from tillcast.storage.table import Load, Table, by_hash
 from tillcast.streaming.reports import PRODUCT_BUCKETS
 from tillcast.streaming.runner import start_stream
@@ -27,9 +28,9 @@ def keep_forecasts(
     """
 
     def update(lines: DataFrame, batch: int) -> None:
-        new_totals = daily_totals(lines, [key])
+        new_totals = materialize(daily_totals(lines, [key]))
         history = merge_daily_totals(new_totals, [key], f"{output}/daily_totals", Load("stream", batch))
-        touched = history.read().join(lines.select(key).distinct(), key, "semi")
+        touched = history.read().join(new_totals.select(key).distinct(), key, "semi")
         forecasts = next_day_baseline(series_tails(fill_gaps(touched, [key], fill_limit), [key]), [key])
         Table(lines.sparkSession, f"{output}/forecasts", by_hash(key, buckets)).upsert(forecasts, [key])
 

@@ -16,7 +16,7 @@ from tillcast.functions.dates import week_end, week_start
 from tillcast.operators.reports import revenue_change
 from tillcast.operators.totals import daily_totals, revenue_and_units
 from tillcast.storage.table import Partitioning, Table, by_hash, by_period
-from tillcast.streaming.runner import start_stream, state_on_disk
+from tillcast.streaming.runner import start_stream, state_sized
 
 PRODUCT_BUCKETS = 16
 
@@ -30,11 +30,11 @@ def _upsert_changes(
     return start_stream(totals, output, upsert, "update", every)
 
 
-def keep_daily_totals(
-    orders: DataFrame, keys: Sequence[str], output: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep order lines, revenue and units per series and day."""
-    return _upsert_changes(daily_totals(orders, keys), [*keys, "date"], output, by_period("date", "year"), every)
+def keep_channel_days(orders: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+    """Keep order lines, revenue and units per channel and day."""
+    days = daily_totals(orders, ["source"])
+    with state_sized(orders.sparkSession, grows=False):
+        return _upsert_changes(days, ["source", "date"], output, by_period("date", "year"), every)
 
 
 def keep_revenue_change(orders: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -47,7 +47,9 @@ def keep_revenue_change(orders: DataFrame, output: str, every: str | None = None
     def replace(daily: DataFrame, _batch: int) -> None:
         Table(daily.sparkSession, output).replace(revenue_change(daily).drop("previous_date"))
 
-    return start_stream(daily_totals(orders).select("date", "daily_revenue"), output, replace, "complete", every)
+    days = daily_totals(orders).select("date", "daily_revenue")
+    with state_sized(orders.sparkSession, grows=False):
+        return start_stream(days, output, replace, "complete", every)
 
 
 def keep_product_weeks(ledger: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -58,7 +60,7 @@ def keep_product_weeks(ledger: DataFrame, output: str, every: str | None = None)
         *revenue_and_units(),
         F.count_if(F.to_date("loaded_at") > sunday).alias("late_lines"),
     )
-    with state_on_disk(ledger.sparkSession):
+    with state_sized(ledger.sparkSession, grows=True):
         return _upsert_changes(weeks, ["product", "week_start"], output, by_period("week_start", "quarter"), every)
 
 
@@ -91,5 +93,5 @@ def keep_product_summary(
         .groupBy("product")
         .agg(*revenue_and_units(), F.count("order_id").alias("total_orders"))
     )
-    with state_on_disk(orders.sparkSession):
+    with state_sized(orders.sparkSession, grows=True):
         return _upsert_changes(summary, ["product"], output, by_hash("product", buckets), every)

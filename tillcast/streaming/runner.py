@@ -4,12 +4,15 @@ A stream keeps its progress in ``_checkpoint`` beside its tables, so starting it
 output resumes it. None has a watermark: an order counts on its own day however late it comes.
 """
 
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillcast.tuning import SHUFFLE_PARTITIONS, shuffle_tasks
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -18,14 +21,11 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = threading.Lock()
 
 
 def start_stream(
-    rows: DataFrame,
-    output: str,
-    handle_batch: Callable[[DataFrame, int], None],
-    mode: str,
-    every: str | None,
+    rows: DataFrame, output: str, handle_batch: Callable[[DataFrame, int], None], mode: str, every: str | None
 ) -> StreamingQuery:
     """Start a stream that runs ``every`` so often, such as ``"5 minutes"``, or until it has caught up."""
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/_checkpoint")
@@ -34,16 +34,28 @@ def start_stream(
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams started in this block keep their state in RocksDB, unless configured otherwise.
+def state_sized(spark: SparkSession, grows: bool) -> Iterator[None]:
+    """Start the streams of this block with a state store that suits their state.
 
-    Spark's default store holds all state on the heap, which is too little for state that grows.
+    A few rows per day need only one store. State that ``grows`` with the products or orders goes to
+    RocksDB, unless the session names another store, because the default one keeps it all on the heap.
+    A stream copies these settings from the session as it starts, so they are put back afterwards.
     """
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
+    with _settings_lock:
+        settings = {SHUFFLE_PARTITIONS: str(shuffle_tasks(spark) if grows else 1)}
+        if grows:
+            settings |= {key: spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            _apply(spark, settings)
+            yield
+        finally:
+            _apply(spark, before)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
             spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

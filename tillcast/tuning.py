@@ -12,6 +12,8 @@ from tillcast.session import is_local
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def evaluate_once(rows: DataFrame, column: str) -> DataFrame:
     """Make later filters read a costly column rather than repeat its expression.
@@ -30,19 +32,19 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Give the session's number of shuffle partitions, but on one machine no more than it has cores."""
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
+
+
 def spread_series(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Make the shuffle by series that windows need anyway, into a fixed number of tasks.
 
     Adaptive execution would size the tasks by the bytes of the totals, and so leave most cores idle
     while a few turn them into many times as many, much wider rows.
     """
-    if not keys:
-        return totals
-    spark = totals.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if is_local(spark):
-        tasks = min(tasks, spark.sparkContext.defaultParallelism)
-    return totals.repartition(tasks, *keys)
+    return totals.repartition(shuffle_tasks(totals.sparkSession), *keys) if keys else totals
 
 
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
