@@ -63,3 +63,9 @@ def test_only_latest_deliveries_count_in_any_order(spark, odd_dir, output, stop_
         table = deliver(group)
     expected = parse_lines(open_exports(files.where(LATEST_FILES), lines)).where("outcome = 'loaded'")
     assert_same_rows(table.read().select("file_id", *ORDER_COLUMNS), expected.select("file_id", *ORDER_COLUMNS))
+
+
+def test_a_new_export_is_appended_without_rewriting_its_month(spark, odd_dir, output):
+    files, lines = read_exports(spark, odd_dir)
+    before = set(apply_deliveries(files.where("file_id = 1"), lines, output).folders())
+    assert before < set(apply_deliveries(files.where("file_id = 4"), lines, output).folders())

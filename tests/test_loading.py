@@ -63,6 +63,12 @@ def test_typed_feeds_and_unified_orders_can_be_loaded(spark):
     assert_same_rows(unify_feeds({"shop": unified}), unified)
 
 
+def test_records_that_span_lines_load_as_a_feed(spark, csv_file):
+    path = csv_file("item,note,cost,date", 'Lamp,"ring ""twice""', 'then wait","1,250",2024-03-05')["shop"]
+    feed = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    assert [row.revenue for row in unify_feeds({"shop": feed}).collect()] == [1250]
+
+
 def test_a_feed_without_required_columns_fails_by_name(spark):
     with pytest.raises(LoadError, match="'shop' has no column for price, time"):
         unify_feeds({"shop": spark.createDataFrame([], "item string, amount string")})

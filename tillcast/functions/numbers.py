@@ -1,4 +1,7 @@
-"""Ratios and rounding that do not depend on floating-point luck."""
+"""Ratios and rounding that do not depend on floating-point luck.
+
+Results have 0 added to them, which turns a negative zero into a plain one.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

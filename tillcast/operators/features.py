@@ -39,43 +39,68 @@ def slope(values: Sequence[str]) -> str:
     return f"({rise}) / {sum(2 * (middle - i) ** 2 for i in pairs)}D"
 
 
-def build_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add the 28 features to gap-filled series. None is ever null.
-
-    A lag that reaches before the series takes its first value, or 0 if the series is no longer
-    than the lag. Rolling statistics use as many days as exist; the trend needs all of its days.
-    """
+def _earlier_values(keys: Sequence[str]) -> dict[str, Column]:
+    """Give the window columns that several features read, so that each is computed only once."""
     days, whole = in_date_order(keys), whole_series(keys)
+    revenue_lags = sorted({*LAG_DAYS, *range(1, TREND_DAYS)})
+    return {
+        "_day": F.row_number().over(days),
+        "_total_days": F.count("*").over(whole),
+        "_first_revenue": F.first("_revenue").over(whole),
+        "_first_orders": F.first("_orders").over(whole),
+        **{f"_revenue_{lag}": F.lag("_revenue", lag).over(days) for lag in revenue_lags},
+        **{f"_orders_{lag}": F.lag("_orders", lag).over(days) for lag in LAG_DAYS},
+    }
+
+
+def _lag_features() -> dict[str, str]:
+    """A lag that reaches before the series takes its first value, or 0 if the series is no longer than it."""
+    return {
+        f"lag_{measure}_{lag}": f"coalesce(_{measure}_{lag}, if(_total_days > {lag}, _first_{measure}, 0))"
+        for lag in LAG_DAYS
+        for measure in ("revenue", "orders")
+    }
+
+
+def _rolling_features(keys: Sequence[str]) -> dict[str, Column]:
+    """Rolling statistics end on the current day and use as many days as exist."""
+    features = {}
+    for days in ROLLING_DAYS:
+        recent = in_date_order(keys).rowsBetween(1 - days, 0)
+        features |= {
+            f"rolling_mean_revenue_{days}": F.avg("_revenue").over(recent),
+            f"rolling_std_revenue_{days}": F.coalesce(F.stddev_samp("_revenue").over(recent), F.lit(0)),
+            f"rolling_mean_orders_{days}": F.avg("_orders").over(recent),
+        }
+    return features
+
+
+def _change_features() -> dict[str, str]:
+    """Changes are 0 where they are undefined: at the start of a series, and in percent of a zero day."""
+    changes = {
+        "revenue_change_1d": "_revenue - _revenue_1",
+        "revenue_pct_change_1d": "try_divide(100 * (_revenue - _revenue_1), _revenue_1) + 0",
+        f"revenue_trend_{TREND_DAYS}d": slope(["_revenue", *(f"_revenue_{lag}" for lag in range(1, TREND_DAYS))]),
+    }
+    return {name: f"coalesce({change}, 0)" for name, change in changes.items()}
+
+
+def build_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add the 28 features to gap-filled series, without a further shuffle. None is ever null."""
+    rolling = _rolling_features(keys)
     rows = series.selectExpr("*", "double(daily_revenue) AS _revenue", "double(daily_orders) AS _orders")
-    rows = with_emas(rows, keys, "_revenue", {"_ema": EMA_SPAN})
-
-    windows = {"_day": F.row_number().over(days), "_total_days": F.count("*").over(whole)}
-    features = {"day_index": "_day - 1", **calendar_features("date")}
-    for measure, reach in (("revenue", range(1, TREND_DAYS)), ("orders", ())):
-        windows[f"_first_{measure}"] = F.first(f"_{measure}").over(whole)
-        for lag in sorted({*LAG_DAYS, *reach}):
-            windows[f"_{measure}_{lag}"] = F.lag(f"_{measure}", lag).over(days)
-    for lag in LAG_DAYS:
-        for measure in ("revenue", "orders"):
-            fallback = f"if(_total_days > {lag}, _first_{measure}, 0)"
-            features[f"lag_{measure}_{lag}"] = f"coalesce(_{measure}_{lag}, {fallback})"
-    for length in ROLLING_DAYS:
-        recent = days.rowsBetween(1 - length, 0)
-        for statistic, aggregate in (
-            ("mean_revenue", "avg(_revenue)"),
-            ("std_revenue", "stddev_samp(_revenue)"),
-            ("mean_orders", "avg(_orders)"),
-        ):
-            windows[f"_{statistic}_{length}"] = F.expr(aggregate).over(recent)
-            features[f"rolling_{statistic}_{length}"] = f"coalesce(_{statistic}_{length}, 0)"
-
-    trend = slope(["_revenue", *(f"_revenue_{lag}" for lag in range(1, TREND_DAYS))])
-    features[f"ema_revenue_{EMA_SPAN}"] = "_ema"
-    features["revenue_change_1d"] = "coalesce(_revenue - _revenue_1, 0)"
-    features["revenue_pct_change_1d"] = "coalesce(try_divide(100 * (_revenue - _revenue_1), _revenue_1), 0) + 0"
-    features[f"revenue_trend_{TREND_DAYS}d"] = f"coalesce({trend}, 0)"
-    columns = (F.expr(f"{feature} AS {name}") for name, feature in features.items())
-    return rows.withColumns(windows).select(*series.columns, *columns)
+    rows = with_emas(rows, keys, "_revenue", {"_ema": EMA_SPAN}).withColumns(_earlier_values(keys) | rolling)
+    features = {
+        "day_index": "_day - 1",
+        **calendar_features("date"),
+        **_lag_features(),
+        **{name: name for name in rolling},
+        f"ema_revenue_{EMA_SPAN}": "_ema",
+        **_change_features(),
+    }
+    return rows.selectExpr(
+        *(f"`{name}`" for name in series.columns), *(f"{sql} AS {name}" for name, sql in features.items())
+    )
 
 
 def completeness_measures(features: DataFrame) -> dict[str, Column]:

@@ -83,7 +83,7 @@ def refresh_features(
 
 
 def _latest_deliveries(files: DataFrame, known: Table) -> DataFrame:
-    """Give each export's latest delivery, whether it ``is_given`` in ``files``, and when the export first came."""
+    """Give each export's latest delivery, whether that ``is_given`` in ``files``, and whether it ``is_known``."""
     deliveries = files.selectExpr(
         *EXPORT, "received_at", "file_id", "true AS is_given", "CAST(NULL AS date) AS first_received"
     )
@@ -92,8 +92,9 @@ def _latest_deliveries(files: DataFrame, known: Table) -> DataFrame:
     exports = deliveries.groupBy(*EXPORT).agg(
         F.expr("max((received_at, file_id, is_given)) AS latest"),
         F.expr("coalesce(min(first_received), date(min(received_at))) AS first_received"),
+        F.expr("count(first_received) > 0 AS is_known"),
     )
-    return exports.select(*EXPORT, "latest.*", "first_received")
+    return exports.select(*EXPORT, "latest.*", "first_received", "is_known")
 
 
 def apply_deliveries(files: DataFrame, lines: DataFrame, output: str, rules: LoadRules = DEFAULT_RULES) -> Table:
@@ -101,19 +102,19 @@ def apply_deliveries(files: DataFrame, lines: DataFrame, output: str, rules: Loa
 
     Deliveries may come in any order; the table ``exports`` remembers the latest of each. It is written
     first, and the change to the orders follows from it, so a rerun after a stop completes the work.
-    Orders are partitioned by the month in which their export first came. New exports thus go to the
-    current month, and a resent one rewrites only the month that holds it.
+    Orders are partitioned by the month in which their export first came. A new export is simply
+    appended, and a resent one rewrites only the month that holds it.
     """
     known = Table(files.sparkSession, f"{output}/exports")
     orders = Table(files.sparkSession, f"{output}/orders", by_period("first_received", "month"))
     is_given, file_id = F.col("is_given"), F.col("file_id")
     latest, given = materialize_and_measure(
         _latest_deliveries(files, known),
-        partitions=F.collect_set(F.when(is_given, F.expr(orders.label))),
+        partitions=F.collect_set(F.when(is_given & F.col("is_known"), F.expr(orders.label))),
         lowest_id=F.min(F.when(is_given, file_id)),
         highest_id=F.max(F.when(is_given, file_id)),
     )
-    known.replace(latest.drop("is_given"))
+    known.replace(latest.drop("is_given", "is_known"))
 
     replacing = latest.where(is_given)
     their_lines = lines.where(file_id.between(given["lowest_id"], given["highest_id"]))

@@ -129,7 +129,7 @@ def forecast_series(series: DataFrame, output: str) -> ShopForecast:
         baseline=lambda: backtest_baseline(series),
         models=fitted.models,
         predictions=fitted.predictions,
-        holdout_errors=fitted.holdout,
+        holdout_errors=lambda: features.join(fitted.holdout(), "date"),
         top_features=fitted.top_features,
         sample_predictions=fitted.first_holdout_days,
     )

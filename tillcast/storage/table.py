@@ -99,7 +99,7 @@ class Table:
         self.replace_partitions(rows, (), load)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], load: Load | None = None) -> None:
-        """Put ``rows`` in the place of the named partitions and keep the others."""
+        """Drop the named partitions and add ``rows``, in one step."""
         version = self._latest()
         if version.label not in (None, self.label):
             raise ValueError(f"{self.path} is partitioned by {version.label}, not by {self.label}")
