@@ -49,9 +49,10 @@ def test_the_trend_needs_seven_days(series_of):
     assert column(build_features(series_of(RISING)), "revenue_trend_7d") == [0] * 6 + [10] * 4
 
 
-def test_a_flat_series_has_exactly_no_trend_or_deviation(series_of):
-    features = build_features(series_of(["1234567.89"] * 20))
-    assert features.where("revenue_trend_7d != 0 OR rolling_std_revenue_14 != 0").isEmpty()
+def test_the_features_of_a_flat_series_are_free_of_rounding_noise(series_of):
+    features = build_features(series_of(["123456789.12"] * 20))
+    values = features.select("revenue_trend_7d", "rolling_std_revenue_14", "ema_revenue_7").distinct()
+    assert [tuple(row) for row in values.collect()] == [(0, 0, 123456789.12)]
 
 
 def test_exponential_averages_follow_the_recursion_over_many_blocks(spark):

@@ -19,7 +19,7 @@ def rank_all(rows: DataFrame, *order: Column | str, single_task_rows: int = SING
     """Add ``position``, from 1, to a table of any size. ``order`` must leave no ties.
 
     A table that counts more than ``single_task_rows`` is sorted into ranges. Each range numbers its
-    own rows and adds the sizes of the ranges before it.
+    own rows and adds the sizes of the ranges before it; only that one offset per range is broadcast.
     """
     rows, measured = materialize_and_measure(rows, rows_found=F.count("*"))
     if measured["rows_found"] <= single_task_rows:

@@ -28,25 +28,30 @@ def decay_of(span: int) -> float:
     return 1 - 2 / (span + 1)
 
 
-def with_emas(series: DataFrame, keys: Sequence[str], value: str, spans: Mapping[str, int]) -> DataFrame:
-    """Add exponential averages of ``value`` to gap-filled series, given the span for each new column."""
+def _two_passes(keys: Sequence[str], value: str, name: str, span: int) -> tuple[Column, Column]:
+    """Give what a day's own block adds to the average, and the whole average once that is in column ``name``."""
+    decay = decay_of(span)
+    block_days = math.ceil(math.log(_NEGLIGIBLE, decay))
+    step = f"pmod(unix_date(date), {block_days})"
+    fade = f"pow({decay}D, {step})"
+    block = Window.partitionBy(*keys, F.expr(f"unix_date(date) - {step}")).orderBy("date")
+    running = F.expr(f"sum({value} / {fade})").over(block.rowsBetween(Window.unboundedPreceding, 0))
+    own_part = running * F.expr(f"{fade} * {1 - decay}D")
+
     so_far = in_date_order(keys).rowsBetween(Window.unboundedPreceding, 0)
     before = in_date_order(keys).rowsBetween(Window.unboundedPreceding, -1)
-    own_parts, averages = {}, {}
-    for name, span in spans.items():
-        decay = decay_of(span)
-        block_days = math.ceil(math.log(_NEGLIGIBLE, decay))
-        step = f"pmod(unix_date(date), {block_days})"
-        fade = f"pow({decay}D, {step})"
-        block = Window.partitionBy(*keys, F.expr(f"unix_date(date) - {step}")).orderBy("date")
-        running = F.expr(f"sum({value} / {fade})").over(block.rowsBetween(Window.unboundedPreceding, 0))
-        own_parts[name] = running * F.expr(f"{fade} * {1 - decay}D")
-
-        closing = F.expr(f"last(if({step} = {block_days - 1}, {name}, NULL), true)").over(before)
-        inherited = F.coalesce(closing * F.expr(f"{fade} * {decay}D"), F.lit(0))
-        start = F.first(value).over(so_far) * F.pow(decay, F.row_number().over(so_far))
-        averages[name] = F.col(name) + inherited + start
-    return series.withColumns(own_parts).withColumns(averages)
+    closing = F.expr(f"last(if({step} = {block_days - 1}, {name}, NULL), true)").over(before)
+    inherited = F.coalesce(closing * F.expr(f"{fade} * {decay}D"), F.lit(0))
+    start = F.first(value).over(so_far) * F.pow(decay, F.row_number().over(so_far))
+    # An average lies within its values. Holding it there keeps rounding noise out of a constant series.
+    lowest, highest = F.min(value).over(so_far), F.max(value).over(so_far)
+    return own_part, F.least(F.greatest(F.col(name) + inherited + start, lowest), highest)
+
+
+def with_emas(series: DataFrame, keys: Sequence[str], value: str, spans: Mapping[str, int]) -> DataFrame:
+    """Add exponential averages of ``value`` to gap-filled series, given the span for each new column."""
+    own_parts, averages = zip(*(_two_passes(keys, value, name, span) for name, span in spans.items()))
+    return series.withColumns(dict(zip(spans, own_parts))).withColumns(dict(zip(spans, averages)))
 
 
 def closing_ema(value: Column, age: Column, total_days: Column, span: int) -> Column:

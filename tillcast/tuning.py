@@ -13,6 +13,8 @@ from tillcast.session import is_local
 T = TypeVar("T")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Cutting a split finer than this would only make tiny tasks and files.
+_TASKS_PER_SPLIT = 8
 
 
 def evaluate_once(rows: DataFrame, column: str) -> DataFrame:
@@ -26,10 +28,10 @@ def evaluate_once(rows: DataFrame, column: str) -> DataFrame:
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than the cluster has cores. Larger scans are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    if rows.isStreaming:
         return rows
-    return rows.repartition(cores)
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    return rows.repartition(min(cores, splits * _TASKS_PER_SPLIT)) if 0 < splits < cores else rows
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
