@@ -59,7 +59,8 @@ def test_the_forecast_job_stores_all_its_results(spark, orders, output):
         "models": 2,
         "predictions": 2 * 60,
         "holdout_errors": 2 * 12,
-        "scores": 6,
+        "model_scores": 4,
+        "baseline_scores": 2,
         "top_features": 2 * 5,
         "sample_predictions": 2 * 10,
     }
@@ -70,7 +71,7 @@ def test_the_forecast_job_stores_all_its_results(spark, orders, output):
 @pytest.mark.parametrize("days, status", [(19, "too_short"), (26, "too_short_after_warmup")])
 def test_short_histories_are_refused_with_a_reason(orders, output, caplog, days, status):
     forecast = run_forecast(orders([line(0, 5), line(days - 1, 5)]), output)
-    assert (forecast.status, forecast.daily_series.count(), forecast.scores.count()) == (status, days, 0)
+    assert (forecast.status, forecast.daily_series.count(), forecast.scores().count()) == (status, days, 0)
     assert f"{days} days of history are {status}" in caplog.text
 
 
@@ -79,7 +80,7 @@ def test_a_single_regression_stores_its_model_and_reports(spark, odd_dir, output
     tables = stored(spark, output)
     profile = tables["target_profile"].first()
     assert (profile.row_count, profile.input_count) == (93, 17)
-    assert [tables[name].count() for name in ("models", "scores", "holdout_errors")] == [1, 2, 19]
+    assert [tables[name].count() for name in ("models", "model_scores", "holdout_errors")] == [1, 2, 19]
 
 
 def test_series_features_and_baseline_log_their_summaries(spark, odd_dir, caplog):

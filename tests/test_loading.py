@@ -6,6 +6,7 @@ from decimal import Decimal
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.odd_tables import odd_exports
@@ -144,6 +145,17 @@ def test_the_sliced_join_gives_the_same_lines(spark, odd_dir, request):
     assert_same_rows(exports.parse_lines(exports.open_exports(*read_exports(spark, odd_dir))), broadcast)
 
 
+def test_the_sliced_join_shares_a_giant_file_among_tasks(spark, sliced_join, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    files = spark.range(1).selectExpr("id AS file_id", "'shop' AS source")
+    text = f"if(id = 0, '{HEADER}', '{COMMA_LINES[0]}') AS line_text"
+    lines = spark.range(4_001, numPartitions=1).selectExpr("id div 9999 AS file_id", "id AS line_no", text)
+    loaded = exports.parse_lines(exports.open_exports(files, lines)).where("outcome = 'loaded'")
+    per_task = [row["count"] for row in loaded.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4_000
+    assert max(per_task) < 1_000
+
+
 @pytest.mark.parametrize("join", [None, "sliced_join"])
 def test_csv_files_in_many_pieces_load_like_the_export_tables(spark, odd_dir, tmp_path, configure, request, join):
     opened = exports.open_exports(*read_exports(spark, odd_dir))

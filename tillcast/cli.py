@@ -43,7 +43,7 @@ def _run(args: argparse.Namespace) -> None:
         "Unusable files": run.loaded.unusable_files().select("file_name", "missing"),
         "Rejected lines": run.loaded.quarantine().groupBy("source", "reason").count(),
         "Latest weeks": run.weekly_summary.orderBy("week_start", ascending=False),
-        f"Forecast scores (history: {run.forecast.status})": run.forecast.scores.orderBy("model", "split"),
+        f"Forecast scores (history: {run.forecast.status})": run.forecast.scores().orderBy("model", "split"),
     }
     for title, rows in shown.items():
         print(title)

@@ -6,9 +6,10 @@ single partition, where windows and aggregates need no further shuffle.
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillcast.operators.baseline import WINDOW_DAYS, backtest_baseline
@@ -35,13 +36,19 @@ class ShopForecast:
     daily_series: DataFrame
     features: DataFrame
     baseline: DataFrame
+    baseline_scores: DataFrame
     models: DataFrame
+    model_scores: DataFrame
     predictions: DataFrame
     holdout_errors: DataFrame
-    scores: DataFrame
     top_features: DataFrame
     sample_predictions: DataFrame
 
+    def scores(self) -> DataFrame:
+        """Compare the rounded scores of the regressions and the baseline; no rows if no model was fitted."""
+        baseline = self.baseline_scores.withColumn("model", F.lit("moving_average"))
+        return round_scores(self.model_scores.unionByName(baseline) if self.status == "ok" else self.model_scores)
+
 
 def prepare_series(orders: DataFrame, fill_limit: int = FILL_LIMIT) -> DataFrame:
     """Compute the shop's gap-filled daily series and log its profile."""
@@ -80,7 +87,7 @@ def run_regression(
         output,
         models=fitted.models,
         target_profile=fitted.target_profile,
-        scores=fitted.scores,
+        model_scores=fitted.scores,
         holdout_errors=fitted.holdout,
     )
     return fitted
@@ -94,46 +101,44 @@ def _fit_both_input_sets(features: DataFrame) -> Regression:
     return Regression(materialize(reduce(DataFrame.union, fits)).coalesce(1), ("model",))
 
 
-def _history_status(series: DataFrame) -> str:
+def _checked_history(series: DataFrame) -> Row:
     history = check_history(series).first()
     if history.status != "ok":
         logger.warning("No model is fitted: %s days of history are %s", history.total_days, history.status)
-    return history.status
-
-
-def _scores(fitted: Regression, series: DataFrame) -> DataFrame:
-    """Score the regressions, and the baseline both on all its days and on the regressions' test days."""
-    splits = fitted.predictions().where(F.col("model") == PAST_ONLY.name).select("date", "split")
-    baseline_days = backtest_baseline(series).join(splits, "date")
-    baseline_days = baseline_days.withColumns(
-        {
-            "model": F.lit("moving_average"),
-            "split": F.expr("explode(if(split = 'test', array('all', 'test'), array('all')))"),
-        }
-    )
-    baseline_scores = with_verdict(score_baseline(baseline_days, ["model", "split"]))
-    return round_scores(fitted.scores().unionByName(baseline_scores))
+    return history
+
+
+def _baseline_scores(baseline: DataFrame, first_test_date: date | None) -> DataFrame:
+    """Score the baseline on all its days, and for a fair comparison on the regressions' test days."""
+    is_test = F.col("date") >= first_test_date
+    splits = F.when(is_test, F.lit(["all", "test"])).otherwise(F.lit(["all"]))
+    return with_verdict(score_baseline(baseline.withColumn("split", F.explode(splits)), ["split"]))
 
 
 def forecast_series(series: DataFrame, output: str) -> ShopForecast:
     """Run the forecast job on the result of :func:`prepare_series`."""
-    first_steps = {"status": lambda: _history_status(series), "features": lambda: prepare_features(series)}
-    status, features = concurrently(series.sparkSession, first_steps).values()
+    first_steps = {
+        "history": lambda: _checked_history(series),
+        "features": lambda: prepare_features(series),
+        "baseline": lambda: backtest_baseline(series),
+    }
+    history, features, baseline = concurrently(series.sparkSession, first_steps).values()
     fitted = _fit_both_input_sets(features)
     tables = store(
         series.sparkSession,
         output,
-        scores=lambda: _scores(fitted, series),
         daily_series=lambda: series,
         features=lambda: features,
-        baseline=lambda: backtest_baseline(series),
+        baseline=lambda: baseline,
+        baseline_scores=lambda: _baseline_scores(baseline, history.first_test_date),
         models=fitted.models,
+        model_scores=fitted.scores,
         predictions=fitted.predictions,
         holdout_errors=lambda: features.join(fitted.holdout(), "date"),
         top_features=fitted.top_features,
         sample_predictions=fitted.first_holdout_days,
     )
-    return ShopForecast(status, **tables)
+    return ShopForecast(history.status, **tables)
 
 
 def run_forecast(orders: DataFrame, output: str, fill_limit: int = FILL_LIMIT) -> ShopForecast:

@@ -55,7 +55,7 @@ def design_matrix(spark: SparkSession, data_dir: str, inputs: design.InputSet =
 
 def forecast_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run and store the shop's whole forecast job, and give the graded scores of its three models."""
-    return run_forecast(read_ledger(spark, data_dir), output or new_folder(spark, "forecast")).scores
+    return run_forecast(read_ledger(spark, data_dir), output or new_folder(spark, "forecast")).scores()
 
 
 def regression_past_only(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
