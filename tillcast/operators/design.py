@@ -26,7 +26,8 @@ class InputSet(NamedTuple):
     delayed: tuple[str, ...] = ()
 
 
-_KNOWN_AHEAD = (
+# The features that a regression can take as inputs.
+_INPUTS = (
     "day_index",
     "day_of_week",
     "is_weekend",
@@ -38,19 +39,22 @@ _KNOWN_AHEAD = (
     "lag_revenue_7",
     "lag_orders_1",
     "lag_orders_3",
-)
-_SMOOTHED = (
     "rolling_mean_revenue_7",
     "rolling_std_revenue_7",
     "rolling_mean_orders_7",
     "ema_revenue_7",
+    "revenue_change_1d",
     "revenue_trend_7d",
 )
 
-# Only what is known the evening before. This is the set to forecast with.
-PAST_ONLY = InputSet("past_only", (*_KNOWN_AHEAD, *_SMOOTHED), delayed=_SMOOTHED)
 # Yesterday's revenue plus today's change is the label, so this set fits perfectly and foretells nothing.
-SAME_DAY = InputSet("same_day", (*_KNOWN_AHEAD, *_SMOOTHED, "revenue_change_1d"))
+SAME_DAY = InputSet("same_day", _INPUTS)
+# Only what is known the evening before: the set to forecast with. Yesterday's change would repeat the lags.
+PAST_ONLY = InputSet(
+    "past_only",
+    features=tuple(name for name in _INPUTS if name != "revenue_change_1d"),
+    delayed=tuple(name for name in _INPUTS if name.startswith(("rolling_", "ema_", "revenue_trend_"))),
+)
 
 
 def _test_rows(model_rows: str) -> str:

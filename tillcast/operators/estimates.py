@@ -14,9 +14,9 @@ from tillcast.operators.totals import revenue_and_units
 # 2**14 registers: a standard error of 0.8%, in at most 16 kB.
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many rows.
-_PRICE_ACCURACY, _ERROR_ACCURACY = 1_000, 5_000
-# Counts of frequent products are off by at most about 3.5 parts in this many lines.
-_PRODUCTS_TRACKED = 10_000
+_PRICE_ACCURACY, _ERROR_ACCURACY = 500, 2_500
+# The tasks' product counts are first merged in this many groups, as a few channels have all the lines.
+_MERGE_GROUPS = 256
 GRAINS = ("day", "week", "month", "year")
 
 
@@ -66,17 +66,18 @@ def estimate_period_orders(sketches: DataFrame, grains: Sequence[str] = GRAINS)
 def frequent_products(orders: DataFrame, share: float = 0.01) -> DataFrame:
     """Find the products that are on at least ``share`` of a channel's lines.
 
-    The cut is made a tenth below ``share``, which is far more than the counts can be off. So no
-    such product is missed, and those just under the share may be listed too.
+    The cut is made a tenth below ``share``, and enough products are tracked that no count is off by
+    that much. So no such product is missed, and those just under the share may be listed too.
     """
     cut = 0.9 * share
-    tracked = max(_PRODUCTS_TRACKED, math.ceil(100 / share))
+    tracked = math.ceil(30 / share)
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(2 / cut)})"
     return (
-        orders.groupBy("source")
-        .agg(
-            F.count("*").alias("source_lines"),
-            F.expr(f"approx_top_k(product, {math.ceil(2 / cut)}, {tracked}) AS counts"),
-        )
+        orders.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("source", "merge_group")
+        .agg(F.count("*").alias("lines"), F.expr(f"approx_top_k_accumulate(product, {tracked}) AS sketch"))
+        .groupBy("source")
+        .agg(F.sum("lines").alias("source_lines"), F.expr(f"{top} AS counts"))
         .selectExpr("source", "inline(counts) AS (product, approx_lines)", "source_lines")
         .where(F.col("approx_lines") >= F.col("source_lines") * cut)
     )
