@@ -2,8 +2,10 @@ from datetime import date, timedelta
 
 import pytest
 
+from tests.odd_tables import write_tables
 from tillcast.functions.dates import day_key, moment_on, parse_date, parse_day_key, week_end, week_start
 from tillcast.functions.free_dates import to_listed_layout
+from tillcast.queries.feeds import parse_free_form_dates
 
 MARCH_5 = date(2024, 3, 5)
 EVERY_DAY = [date(2023, 12, 25) + timedelta(days) for days in range(380)]
@@ -104,3 +106,14 @@ def test_free_form_reading_makes_nothing_up(apply):
 @pytest.mark.parametrize("layout", ["%A, %B %d, %Y", "%a %d %b %y 11:59 PM", "%Y%m%d", "%d. %B %Y", "%m.%d.%Y"])
 def test_every_day_survives_a_free_form_round_trip(apply, layout):
     assert apply(parse_freely, [day.strftime(layout) for day in EVERY_DAY]) == EVERY_DAY
+
+
+def test_the_free_form_query_tells_which_lines_it_recovers(spark, tmp_path):
+    times = ["03-05-24", "March 5th, 2024", "March 5th, 2024", "pending", None]
+    data_dir = write_tables(tmp_path, manual_orders=[(1, "lamp", "40", "1", time) for time in times])
+    assert set(map(tuple, parse_free_form_dates(spark, data_dir).collect())) == {
+        ("manual", "03-05-24", MARCH_5, "listed", 1),
+        ("manual", "March 5th, 2024", MARCH_5, "free_form", 2),
+        ("manual", "pending", None, "unreadable", 1),
+        ("manual", None, None, "unreadable", 1),
+    }

@@ -12,7 +12,13 @@ from tests.compare import assert_same_rows
 from tests.odd_tables import odd_exports
 from tillcast.operators.audits import compare_repair_modes
 from tillcast.plans.load import OrderStore, load_orders
-from tillcast.queries.exports import load_exports, rejected_export_lines, unusable_export_files
+from tillcast.queries.exports import (
+    export_load_audit,
+    load_exports,
+    rejected_export_lines,
+    repair_mode_comparison,
+    unusable_export_files,
+)
 from tillcast.sources import csv_folders, exports
 from tillcast.sources.channels import unify_feeds
 from tillcast.sources.csv_folders import open_csv_folders, read_csv_orders
@@ -111,6 +117,12 @@ def test_repair_modes_are_compared(spark, csv_file):
     ]
 
 
+def test_the_default_repair_mode_adds_up_to_the_audit(spark, odd_dir):
+    wide = repair_mode_comparison(spark, odd_dir).where("repair = 'wide'").drop("repair")
+    audit = export_load_audit(spark, odd_dir).groupBy("source").sum(*wide.columns[1:])
+    assert_same_rows(wide, audit.toDF(*wide.columns))
+
+
 def test_a_csv_file_without_a_required_column_fails_by_name(spark, csv_file):
     with pytest.raises(LoadError, match=r"orders.csv from shop has no column for price \(price, unit_price, cost\)"):
         read_csv_orders(spark, csv_file("id,item,amount,date", "1,Lamp,40,2024-03-05"))

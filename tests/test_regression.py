@@ -5,6 +5,7 @@ from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
@@ -69,6 +70,12 @@ def test_the_next_day_is_predicted_as_it_would_be_once_observed(series_of, featu
     assert (ahead.predicted_revenue, ahead.ma_forecast) == approx((last_day.predicted, last_day.ma_forecast))
 
 
+def test_a_model_of_other_inputs_is_not_applied(series_of, features):
+    leaky = backtest_regression(features, inputs=SAME_DAY).models()
+    with pytest.raises(SparkRuntimeException, match="not fitted on the past_only inputs"):
+        predict_next_day(series_tails(series_of(NOISY)), leaky).collect()
+
+
 def test_a_trend_with_a_weekly_rhythm_is_projected_exactly(series_of):
     revenues = [100 + 3 * day + [0, 40, 10, 5, 60, 90, 20][day % 7] for day in range(84)]
     projected = project_regression(series_of(revenues[:70]))

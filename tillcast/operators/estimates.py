@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.totals import revenue_and_units
+from tillcast.tuning import with_merge_group
 
 # 2**14 registers: a standard error of 0.8%, in at most 16 kB.
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many rows.
 _PRICE_ACCURACY, _ERROR_ACCURACY = 500, 2_500
-# The tasks' product counts are first merged in this many groups, as a few channels have all the lines.
-_MERGE_GROUPS = 256
 GRAINS = ("day", "week", "month", "year")
 
 
@@ -28,7 +27,7 @@ def _order_sketch() -> Column:
 def _beside_exact(exact: DataFrame, orders: DataFrame, keys: Sequence[str], estimate: Column) -> DataFrame:
     """Add a sketch's estimate to the exact measures of each key.
 
-    With many keys, every task sorts its lines to build the sketches. That sort is several times
+    With many keys, every task sorts its lines to build the sketches. That sort is much
     cheaper on a 64-bit hash of the key, and without the columns that only the exact measures need.
     """
     key_hash = F.xxhash64(*keys).alias("key_hash")
@@ -73,7 +72,7 @@ def frequent_products(orders: DataFrame, share: float = 0.01) -> DataFrame:
     tracked = math.ceil(30 / share)
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(2 / cut)})"
     return (
-        orders.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        with_merge_group(orders)
         .groupBy("source", "merge_group")
         .agg(F.count("*").alias("lines"), F.expr(f"approx_top_k_accumulate(product, {tracked}) AS sketch"))
         .groupBy("source")

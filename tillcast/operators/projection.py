@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators.design import PAST_ONLY, long_enough, model_rows
 from tillcast.operators.features import EMA_SPAN, LAG_DAYS, build_features, calendar_features, slope
-from tillcast.operators.regression import as_struct, fit_each, prediction, stack_targets
+from tillcast.operators.regression import fit_each, prediction, stack_targets, with_model
 from tillcast.operators.series import whole_series
 from tillcast.operators.smoothing import closing_ema, decay_of
 from tillcast.operators.totals import DAILY_MEASURES
@@ -83,18 +83,10 @@ def next_day_baseline(tails: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return tails.select(*keys, "total_days", "forecast_date", forecast, "ema_revenue_7")
 
 
-def _with_model(tails: DataFrame, models: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Give each series its model as a struct, and leave out the series that have none."""
-    if keys:
-        return tails.join(models.select(*keys, as_struct(name, "trained_through")), list(keys))
-    only_model = models.select(as_struct(name, "trained_through")).scalar()
-    return tails.withColumn(name, only_model).where(f"{name} IS NOT NULL")
-
-
 def predict_next_day(tails: DataFrame, models: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Predict the next day's revenue of each series that has a past-only model, beside the baseline."""
     inputs = _next_inputs("total_days", "forecast_date", "daily_revenue", "daily_orders", "ema_revenue_7")
-    return _with_model(tails, models, keys, "model").select(
+    return with_model(tails, models, keys).select(
         *keys,
         "model.trained_through",
         "forecast_date",
@@ -131,8 +123,8 @@ def project_regression(series: DataFrame, keys: Sequence[str] = (), days: int =
     rows = long_enough(model_rows(targets, per_target, target="value")).withColumn("split", F.lit("train"))
     models = fit_each(rows, per_target).materialized().models()
     tails = series_tails(series, keys)
-    tails = _with_model(tails, models.where("target = 'daily_revenue'"), keys, "revenue_model")
-    tails = _with_model(tails, models.where("target = 'daily_orders'"), keys, "orders_model")
+    tails = with_model(tails, models.where("target = 'daily_revenue'"), keys, name="revenue_model")
+    tails = with_model(tails, models.where("target = 'daily_orders'"), keys, name="orders_model")
 
     decay = decay_of(EMA_SPAN)
     inputs = _next_inputs(

@@ -15,12 +15,11 @@ from tillcast.operators import least_squares
 from tillcast.operators.design import MIN_ROWS, PAST_ONLY, InputSet, model_rows, profile_target, split_in_time
 from tillcast.operators.least_squares import MODEL_SCHEMA, SUMMARY_SCHEMA
 from tillcast.operators.ranking import top_rows
-from tillcast.operators.scores import score_predictions, with_verdict
+from tillcast.operators.scores import mae, rmse, score_predictions, with_verdict
 from tillcast.storage.scratch import materialize
+from tillcast.tuning import with_merge_group
 
 _DAY_COLUMNS = ("date", "split", "actual", "ma_forecast")
-# A pooled fit first merges the summaries of its tasks in this many groups.
-_MERGE_GROUPS = 256
 
 
 @dataclass(frozen=True)
@@ -141,11 +140,12 @@ def walk_forward(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     carried = [*keys, "period", "label", "ma_forecast"]
     schema = ", ".join([*_columns_ddl(rows, carried), "train_rows bigint, predicted double"])
     days = rows.groupBy(*keys).applyInArrow(least_squares.refit_each_period(carried, MIN_ROWS), schema)
+    error = F.expr("label - predicted")
     return days.groupBy(*keys, F.expr("period AS month_start"), "train_rows").agg(
-        F.expr("count(*) AS test_rows"),
-        F.expr("avg(abs(label - predicted)) AS mae"),
-        F.expr("sqrt(avg(pow(label - predicted, 2))) AS rmse"),
-        F.expr("avg(abs(label - ma_forecast)) AS baseline_mae"),
+        F.count("*").alias("test_rows"),
+        mae(error).alias("mae"),
+        rmse(error).alias("rmse"),
+        mae(F.expr("label - ma_forecast")).alias("baseline_mae"),
     )
 
 
@@ -154,10 +154,10 @@ def fit_pooled(rows: DataFrame, inputs: InputSet = PAST_ONLY) -> DataFrame:
 
     The rows stay where they are. Each task sends on a summary of about two kilobytes.
     """
+    summaries = rows.select("inputs", _label()).mapInArrow(least_squares.summarize_task, SUMMARY_SCHEMA)
     return (
-        rows.select("inputs", _label())
-        .mapInArrow(least_squares.summarize_task, SUMMARY_SCHEMA)
-        .groupBy(F.expr(f"pmod(hash(means), {_MERGE_GROUPS})"))
+        with_merge_group(summaries)
+        .groupBy("merge_group")
         .applyInArrow(least_squares.merge_summaries, SUMMARY_SCHEMA)
         .groupBy()
         .applyInArrow(least_squares.solve_summaries, MODEL_SCHEMA)
@@ -166,10 +166,20 @@ def fit_pooled(rows: DataFrame, inputs: InputSet = PAST_ONLY) -> DataFrame:
     )
 
 
-def as_struct(name: str = "model", *also: str) -> Column:
-    """Pack a model row into the struct that :func:`prediction` reads."""
-    weights = F.expr("zip_with(coefficients, scales, (coefficient, scale) -> coefficient / scale) AS weights")
-    return F.struct("intercept", "means", weights, *also).alias(name)
+def with_model(
+    rows: DataFrame, models: DataFrame, keys: Sequence[str] = (), inputs: InputSet = PAST_ONLY, name: str = "model"
+) -> DataFrame:
+    """Give each row its series' model, as the struct that :func:`prediction` reads, and drop rows without one.
+
+    Without keys there must be at most one model. A model that was fitted on other inputs fails the query.
+    """
+    weights = F.expr("zip_with(coefficients, scales, (coefficient, scale) -> coefficient / scale)")
+    mismatch = F.raise_error(f"A model was not fitted on the {inputs.name} inputs")
+    weights = F.when(F.col("features") == _feature_names(inputs), weights).otherwise(mismatch)
+    packed = models.select(*keys, F.struct("*", weights.alias("weights")).alias(name))
+    if keys:
+        return rows.join(packed, list(keys))
+    return rows.withColumn(name, packed.scalar()).where(F.isnotnull(name))
 
 
 def prediction(values: Sequence[str], model: str = "model") -> str:
@@ -181,5 +191,4 @@ def prediction(values: Sequence[str], model: str = "model") -> str:
 def predict_pooled(rows: DataFrame, model: DataFrame, inputs: InputSet = PAST_ONLY) -> DataFrame:
     """Add ``predicted`` from a table of one model; no rows if the table is empty."""
     values = [f"inputs[{i}]" for i in range(len(inputs.features))]
-    rows = rows.withColumn("model", model.select(as_struct()).scalar()).where("model IS NOT NULL")
-    return rows.withColumn("predicted", F.expr(prediction(values))).drop("model")
+    return with_model(rows, model, inputs=inputs).withColumn("predicted", F.expr(prediction(values))).drop("model")

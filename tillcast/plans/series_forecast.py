@@ -10,8 +10,9 @@ from tillcast.operators.design import check_history, model_rows
 from tillcast.operators.features import build_features
 from tillcast.operators.projection import predict_next_day, series_tails
 from tillcast.operators.regression import Regression, backtest_regression, fit_pooled, predict_pooled
-from tillcast.operators.scores import compare_with_baseline
+from tillcast.operators.scores import compare_with_baseline, mae, rmse
 from tillcast.operators.series import FILL_LIMIT, fill_gaps
+from tillcast.operators.totals import aggregate
 from tillcast.storage.scratch import materialize
 from tillcast.storage.table import Table, store
 
@@ -89,14 +90,12 @@ def run_pooled_regression(
     split = F.when(is_test, "test").when(~is_test, "train")
     rows = materialize(rows.select(*keys, split.alias("split"), "inputs", "actual"))
     model = Table(totals.sparkSession, f"{output}/pooled_model").replace(fit_pooled(rows.where("split = 'train'")))
-    return (
-        predict_pooled(rows, model)
-        .groupBy(*keys, "split")
-        .agg(
-            F.expr("count(*) AS days"),
-            F.expr("sum(actual) AS actual_revenue"),
-            F.expr("sum(predicted) AS predicted_revenue"),
-            F.expr("avg(abs(actual - predicted)) AS mae"),
-            F.expr("sqrt(avg(pow(actual - predicted, 2))) AS rmse"),
-        )
-    )
+    error = F.expr("actual - predicted")
+    scores = {
+        "days": F.count("*"),
+        "actual_revenue": F.sum("actual"),
+        "predicted_revenue": F.sum("predicted"),
+        "mae": mae(error),
+        "rmse": rmse(error),
+    }
+    return aggregate(predict_pooled(rows, model), [*keys, "split"], scores)

@@ -15,6 +15,7 @@ T = TypeVar("T")
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Cutting a split finer than this would only make tiny tasks and files.
 _TASKS_PER_SPLIT = 8
+_MERGE_GROUPS = 256
 
 
 def evaluate_once(rows: DataFrame, column: str) -> DataFrame:
@@ -49,6 +50,15 @@ def spread_series(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return totals.repartition(shuffle_tasks(totals.sparkSession), *keys) if keys else totals
 
 
+def with_merge_group(rows: DataFrame) -> DataFrame:
+    """Deal the tasks out over ``merge_group``, so that their summaries can be merged in two levels.
+
+    A huge scan has too many tasks for one reducer to take a summary from each. The group depends on
+    the task alone, so a task that is run again sends its summary to the same place.
+    """
+    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+
+
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions at the same time, in the caller's job group; give results by name."""
     with ThreadPoolExecutor(len(actions)) as pool:
