@@ -5,7 +5,7 @@ from functools import reduce
 
 import numpy as np
 import pytest
-from pyspark.errors import SparkRuntimeException
+from py4j.protocol import Py4JJavaError
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
@@ -72,7 +72,7 @@ def test_the_next_day_is_predicted_as_it_would_be_once_observed(series_of, featu
 
 def test_a_model_of_other_inputs_is_not_applied(series_of, features):
     leaky = backtest_regression(features, inputs=SAME_DAY).models()
-    with pytest.raises(SparkRuntimeException, match="not fitted on the past_only inputs"):
+    with pytest.raises(Py4JJavaError, match="not fitted on the past_only inputs"):
         predict_next_day(series_tails(series_of(NOISY)), leaky).collect()
 
 

@@ -60,17 +60,13 @@ def run_series_forecasts(
     return SeriesForecasts(stored["history"], fitted)
 
 
-def save_models(
-    totals: DataFrame, keys: Sequence[str], output: str, fill_limit: int = FILL_LIMIT
-) -> DataFrame:
+def save_models(totals: DataFrame, keys: Sequence[str], output: str, fill_limit: int = FILL_LIMIT) -> DataFrame:
     """Fit a model to the training days of each series and store nothing but the models."""
     models = backtest_regression(_features(totals, keys, fill_limit), keys).models()
     return Table(totals.sparkSession, f"{output}/models").replace(models)
 
 
-def score_saved_models(
-    totals: DataFrame, keys: Sequence[str], output: str, fill_limit: int = FILL_LIMIT
-) -> DataFrame:
+def score_saved_models(totals: DataFrame, keys: Sequence[str], output: str, fill_limit: int = FILL_LIMIT) -> DataFrame:
     """Predict each series' next day with the models stored under ``output``, without refitting."""
     models = Table(totals.sparkSession, f"{output}/models").read()
     return predict_next_day(series_tails(fill_gaps(totals, keys, fill_limit), keys), models, keys)

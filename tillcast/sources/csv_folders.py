@@ -31,9 +31,7 @@ def _read_lines(spark: SparkSession, source: str, path: str) -> DataFrame:
     )
 
 
-def open_csv_folders(
-    spark: SparkSession, paths: Mapping[str, str], rules: LoadRules = DEFAULT_RULES
-) -> Exports:
+def open_csv_folders(spark: SparkSession, paths: Mapping[str, str], rules: LoadRules = DEFAULT_RULES) -> Exports:
     """Open UTF-8 CSV exports, given a file, folder or glob for each channel name.
 
     The files are scanned as text: Spark's CSV reader binds all files of a folder to one header by
@@ -60,9 +58,7 @@ def open_csv_folders(
     return attach_layouts(headers, sliced, rules)
 
 
-def read_csv_orders(
-    spark: SparkSession, paths: Mapping[str, str], rules: LoadRules = DEFAULT_RULES
-) -> DataFrame:
+def read_csv_orders(spark: SparkSession, paths: Mapping[str, str], rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """Read CSV exports as unified order lines. Fails if a file has no product, price or date column."""
     exports = open_csv_folders(spark, paths, rules)
     require_usable_headers(exports, allow_empty=True)

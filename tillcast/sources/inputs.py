@@ -12,9 +12,7 @@ SCHEMAS = {
         "order_id bigint, product_name string, unit_price string, quantity string, "
         "created_at string, customer_id string"
     ),
-    "marketplace_orders": (
-        "id string, item string, cost string, qty string, event_time string, user_ref string"
-    ),
+    "marketplace_orders": ("id string, item string, cost string, qty string, event_time string, user_ref string"),
     "manual_orders": "order_no bigint, product string, price string, units string, event_time string",
     "export_files": "file_id bigint, source string, file_name string, received_at timestamp_ntz",
     "export_lines": "file_id bigint, line_no bigint, line_text string",
