@@ -80,7 +80,8 @@ def audit_order_counts(orders: DataFrame) -> DataFrame:
     surplus_revenue = "price * CAST(quantity * (lines - 1) AS decimal(19, 3))"
     ids = copies.groupBy("event_time", "order_id").agg(
         F.sum("lines").alias("lines"),
-        F.expr("min(source) != max(source) AS shared"),
+        # The few channel names are compared by hash, since the minimum of a text would force a sort.
+        F.expr("min(xxhash64(source)) != max(xxhash64(source)) AS shared"),
         F.expr("sum(lines - 1) FILTER (WHERE order_id IS NOT NULL) AS repeated_lines"),
         F.expr(f"sum({surplus_revenue}) FILTER (WHERE lines > 1) AS repeated_revenue"),
     )
