@@ -134,3 +134,5 @@ def test_the_command_line_explains_a_failed_load(spark, tmp_path, output, capsys
     (tmp_path / "bad.csv").write_text("item,date\nLamp,2024-03-05\n")
     assert cli.main(["run", f"shop={tmp_path}/bad.csv", "--output", output, "--strict"]) == 1
     assert "no column for price" in capsys.readouterr().err
+    assert cli.main(["run", f"shop={tmp_path}/absent", "--output", output]) == 1
+    assert "does not exist" in capsys.readouterr().err

@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tillcast.plans.sales import run_sales
@@ -106,7 +107,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillcast").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (LoadError, FileNotFoundError) as error:
+    except (LoadError, FileNotFoundError, AnalysisException) as error:
         print(f"tillcast: {error}", file=sys.stderr)
         return 1
     return 0

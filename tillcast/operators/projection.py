@@ -14,7 +14,7 @@ from tillcast.operators.features import EMA_SPAN, LAG_DAYS, build_features, cale
 from tillcast.operators.regression import fit_each, prediction, stack_targets, with_model
 from tillcast.operators.series import whole_series
 from tillcast.operators.smoothing import closing_ema, decay_of
-from tillcast.operators.totals import DAILY_MEASURES
+from tillcast.operators.totals import measures_in
 
 TAIL_DAYS = 7
 HORIZON_DAYS = 14
@@ -37,7 +37,7 @@ def series_tails(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return days.groupBy(*keys, "total_days").agg(
         F.expr("date_add(max(date), 1) AS forecast_date"),
         level.alias("ema_revenue_7"),
-        *(F.expr(last_week(measure)) for measure in DAILY_MEASURES),
+        *(F.expr(last_week(measure)) for measure in measures_in(series)),
     )
 
 

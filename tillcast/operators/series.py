@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillcast.operators.totals import DAILY_MEASURES, MONEY, add_daily_totals, aggregate, daily_totals
+from tillcast.operators.totals import MONEY, add_daily_totals, aggregate, daily_totals, measures_in
 from tillcast.tuning import spread_series
 
 # For this many days, a gap repeats the last day with sales; its later days are zero.
@@ -55,7 +55,7 @@ def fill_gaps(totals: DataFrame, keys: Sequence[str] = (), fill_limit: int = FIL
     return observed.selectExpr("*", "explode(sequence(0, gap_days)) AS age").select(
         *keys,
         F.expr("date_add(date, age) AS date"),
-        *(F.expr(f"if(age <= carried_days, {measure}, 0) AS {measure}") for measure in DAILY_MEASURES),
+        *(F.expr(f"if(age <= carried_days, {measure}, 0) AS {measure}") for measure in measures_in(totals)),
         F.expr("if(age = 0, 'observed', if(age <= carried_days, 'carried', 'zero')) AS fill"),
     )
 

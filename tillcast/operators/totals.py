@@ -38,6 +38,11 @@ def daily_totals(orders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def measures_in(totals: DataFrame) -> list[str]:
+    """Name the daily measures that are present. A job that stores totals drops those it has no use for."""
+    return [measure for measure in DAILY_MEASURES if measure in totals.columns]
+
+
 def add_daily_totals(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add up the rows of daily totals that share keys and date, as when loads or series are combined."""
     return totals.groupBy(*keys, "date").agg(

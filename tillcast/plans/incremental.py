@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators.features import build_features
 from tillcast.operators.series import FILL_LIMIT, fill_gaps
-from tillcast.operators.totals import DAILY_MEASURES, add_daily_totals
+from tillcast.operators.totals import add_daily_totals, measures_in
 from tillcast.sources.exports import open_exports, parse_lines
 from tillcast.sources.orders import ORDER_COLUMNS, keep_valid
 from tillcast.sources.rules import DEFAULT_RULES, LoadRules
@@ -33,7 +33,7 @@ def merge_daily_totals(totals: DataFrame, keys: Sequence[str], path: str, load:
     def add(stored: DataFrame, new: DataFrame) -> DataFrame:
         sums = (
             f"CAST(coalesce(stored.{measure}, 0) + coalesce(new.{measure}, 0) AS {types[measure]}) AS {measure}"
-            for measure in DAILY_MEASURES
+            for measure in measures_in(totals)
         )
         return (
             stored.alias("stored")

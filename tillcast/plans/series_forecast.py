@@ -37,6 +37,11 @@ class SeriesForecasts:
         return series.join(scores, keys, "left").withColumn("advice", advice)
 
 
+def model_totals(totals: DataFrame) -> DataFrame:
+    """Compute the daily totals once for all steps of a job, without the units, which no model reads."""
+    return materialize(totals.drop("daily_quantity"))
+
+
 def _features(totals: DataFrame, keys: Sequence[str], fill_limit: int) -> DataFrame:
     return build_features(fill_gaps(totals, keys, fill_limit), keys)
 
@@ -48,7 +53,7 @@ def run_series_forecasts(
 
     A series that is too short is listed as such in ``history`` and does not hold up the others.
     """
-    totals = materialize(totals)
+    totals = model_totals(totals)
     fitted = backtest_regression(_features(totals, keys, fill_limit), keys).materialized()
     stored = store(
         totals.sparkSession,
@@ -80,7 +85,7 @@ def run_pooled_regression(
     All series are split on the same date, the shop's first test day, so that no series trains the
     model on days that another is tested on.
     """
-    totals = materialize(totals)
+    totals = model_totals(totals)
     is_test = F.col("date") >= check_history(totals).first().first_test_date
     rows = model_rows(_features(totals, keys, fill_limit), keys)
     split = F.when(is_test, "test").when(~is_test, "train")

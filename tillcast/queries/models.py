@@ -5,19 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.operators import design
 from tillcast.operators.projection import project_regression
 from tillcast.operators.regression import backtest_regression, stack_targets, walk_forward
+from tillcast.operators.series import fill_gaps
 from tillcast.plans import series_forecast
 from tillcast.plans.shop_forecast import run_forecast, run_regression
-from tillcast.queries.common import (
-    CHANNEL,
-    CHANNEL_PRODUCT,
-    PRODUCT,
-    as_result,
-    ledger_features,
-    ledger_series,
-    ledger_totals,
-)
+from tillcast.queries.common import CHANNEL, CHANNEL_PRODUCT, PRODUCT, as_result, ledger_features, ledger_totals
 from tillcast.sources.inputs import read_ledger
-from tillcast.storage.scratch import materialize, new_folder
+from tillcast.storage.scratch import new_folder
 
 _ACTUAL, _PREDICTED = "actual AS actual_revenue", "predicted AS predicted_revenue"
 
@@ -119,7 +112,8 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recursive_channel_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each channel's revenue and orders for 14 days by feeding predictions back as inputs."""
-    return project_regression(materialize(ledger_series(spark, data_dir, CHANNEL)), CHANNEL)
+    totals = series_forecast.model_totals(ledger_totals(spark, data_dir, CHANNEL))
+    return project_regression(fill_gaps(totals, CHANNEL), CHANNEL)
 
 
 def product_forecast_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -131,7 +125,7 @@ def product_forecast_run(spark: SparkSession, data_dir: str, output: str | None
 
 def score_saved_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save every product's model, then load the models and predict each product's next day."""
-    totals = materialize(ledger_totals(spark, data_dir, PRODUCT))
+    totals = series_forecast.model_totals(ledger_totals(spark, data_dir, PRODUCT))
     output = output or new_folder(spark, "product_models")
     series_forecast.save_models(totals, PRODUCT, output)
     return series_forecast.score_saved_models(totals, PRODUCT, output)

@@ -1,11 +1,12 @@
 """Next-day forecasts that follow a stream of unified order lines."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.operators.projection import next_day_baseline, series_tails
 from tillcast.operators.series import FILL_LIMIT, fill_gaps
-from tillcast.operators.totals import daily_totals
+from tillcast.operators.totals import sum_money
 from tillcast.plans.incremental import merge_daily_totals
 from tillcast.storage.scratch import materialize
 from tillcast.storage.table import Load, Table, by_hash
@@ -28,10 +29,11 @@ def keep_forecasts(
     """
 
     def update(lines: DataFrame, batch: int) -> None:
-        new_totals = materialize(daily_totals(lines, [key]))
+        new_totals = materialize(lines.groupBy(key, "date").agg(sum_money("revenue").alias("daily_revenue")))
         history = merge_daily_totals(new_totals, [key], f"{output}/daily_totals", Load("stream", batch))
         touched = history.read().join(new_totals.select(key).distinct(), key, "semi")
         forecasts = next_day_baseline(series_tails(fill_gaps(touched, [key], fill_limit), [key]), [key])
         Table(lines.sparkSession, f"{output}/forecasts", by_hash(key, buckets)).upsert(forecasts, [key])
 
-    return start_stream(orders, output, update, "append", every)
+    # A batch function cannot prune the stream's scan, so the columns are chosen here.
+    return start_stream(orders.select(key, F.expr("event_time AS date"), "revenue"), output, update, "append", every)
