@@ -1,14 +1,19 @@
 """Passing text between Spark and NumPy in Arrow batches of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import bounds_of
+from tillcast.llm.arrays import bounds_of, changes
 
 # Work arrays take some tens of bytes per byte of text, and are fastest while they fit the CPU's cache.
 SLICE_BYTES = 2**18
@@ -56,25 +61,36 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
             yield batch[rows]
 
 
-def sliced_udf(compute: Callable[[pa.Array], pa.Array], returns: str, size: int = SLICE_BYTES) -> Callable[..., Column]:
-    """Make a column function that hands its argument to ``compute`` one slice at a time."""
+def sliced_udf(compute: Callable[..., pa.Array], returns: str, size: int = SLICE_BYTES) -> Callable[..., Column]:
+    """Make a column function that hands its arguments to ``compute`` in slices, measured on the first."""
 
-    def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(values[rows]) for rows in slices(values, size)])
+    def apply(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in slices(columns[0], size)])
 
     return F.arrow_udf(apply, returns)
 
 
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a costly struct as columns, in place of any columns of the same names.
+def sorted_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+    """Give one batch per group of a partition that is sorted by numeric ``keys``. Groups must fit in memory."""
 
-    A generator unpacks it, because Catalyst would compute it again for a filter on a plain projection.
-    """
-    fields = F.inline(F.array(struct))
-    added = {name.lower() for name in rows.select(fields).columns}
-    return rows.select(*(named(name) for name in rows.columns if name.lower() not in added), fields)
+    def stretches() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            columns = [batch[key].to_numpy() for key in keys]
+            for first, last in pairwise([*np.flatnonzero(changes(*columns)), len(batch)]):
+                yield tuple(column[first] for column in columns), batch[first:last]
 
+    for _, parts in groupby(stretches(), itemgetter(0)):
+        yield pa.concat_batches([part for _, part in parts])
 
-def named(name: str) -> Column:
-    """Refer to a column whose name may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+
+def share(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast an object together with the code of its class. Each Python worker unpacks it once."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
+class _ByValue:
+    def __init__(self, value: Any):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)

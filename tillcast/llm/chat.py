@@ -35,7 +35,9 @@ class ChatTemplate(NamedTuple):
     trained_role: str = "assistant"
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024
+) -> DataFrame:
     """Render the maximal conversations: ``conv_id``, ``part``, ``n_turns``, ``text`` and ``trained_spans``.
 
     A conversation is one row, part 0, unless it has more than ``part_turns`` turns; its parts then join up

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import row_sums
-from tillcast.llm.batches import sliced_udf, slices, struct_array, with_fields
+from tillcast.llm.batches import sliced_udf, slices, struct_array
+from tillcast.llm.frames import with_fields
 from tillcast.llm.words import SPACE, code_points, translate
 
 UNDETERMINED = "und"

@@ -4,14 +4,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.chat import format_conversations
+from tillcast.llm.decontamination import find_leaks
 from tillcast.llm.inputs import read_corpus_table, read_documents
 from tillcast.llm.language import identify_language, train_language_model
+from tillcast.llm.passages import remove_repeated_passages
 from tillcast.llm.sharding import assign_shards
 from tillcast.llm.simhash import near_duplicate_groups
+from tillcast.llm.suffix_dedup import remove_repeated_bytes
+from tillcast.llm.tokenizing import decode, encode
+from tillcast.llm.toxicity import infer_spans, labelled_sample, score_toxicity, train_toxicity_model
 
 SHARDS = 16
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document without the passages that nearly repeat an earlier one, and list those passages."""
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", F.size("passages").alias("n_repeated_passages"), "passages", "text")
+
+
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document, and tell whether decoding its ids gives the text back."""
+    decoded = decode(encode(read_documents(spark, data_dir)))
+    round_trip = (F.xxhash64("text") == F.col("text_hash")).alias("round_trip")
+    return decoded.select("doc_id", F.array_size("token_ids").alias("n_tokens"), "token_ids", round_trip)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document's SimHash in hex, and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read_documents(spark, data_dir))
@@ -25,11 +43,44 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it quotes benchmark items, which ones, and how fully."""
+    leaks = find_leaks(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    measures = ["question_overlap", "answer_overlap", "bm25_share"]
+    quoting = leaks.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("item_id")).alias("item_ids"), *(F.max(name).alias(name) for name in measures)
+    )
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id")
+    item_ids = F.coalesce("item_ids", F.array()).alias("item_ids")
+    flagged = docs.join(quoting, "doc_id", "left").fillna(0, measures)
+    return flagged.select("doc_id", F.isnotnull("item_ids").alias("contaminated"), item_ids, *measures)
+
+
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every conversation that is no snapshot of another, with the spans to train on."""
     return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the bytes of every document that lie in a 100-byte string seen before, and digest the rest."""
+    return remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxic_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, with its offending spans, by a model that never saw the ``held_out`` labels."""
+    docs, held_out = read_documents(spark, data_dir), _fold(5) == 0
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = score_toxicity(docs, train_toxicity_model(infer_spans(labelled_sample(docs, labels))))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "spans")
+
+
 def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in one of 16 shards of equal row counts and equal mixtures of sources."""
     raw = F.coalesce("text", F.lit("")).cast("binary")

@@ -8,7 +8,7 @@ the sources in proportion. Both rankings work in blocks, and everything runs in
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.batches import named
+from tillcast.llm.frames import named
 from tillcast.llm.ranks import with_rank
 from tillcast.storage.scratch import materialize
 

@@ -12,18 +12,18 @@ the receiving task spells them out. Cells that would be too heavy are split on f
 import math
 from collections.abc import Iterator
 from functools import cache, partial, reduce
-from itertools import combinations, groupby, repeat
-from operator import itemgetter
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import GOLDEN, changes, run_heads
-from tillcast.llm.batches import named, sliced_udf
+from tillcast.llm.batches import sliced_udf, sorted_groups
 from tillcast.llm.components import connected_components
+from tillcast.llm.frames import one_per_id
 from tillcast.storage.scratch import materialize, materialize_and_measure
 from tillcast.tuning import shuffle_tasks
 
@@ -77,11 +77,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     known = docs.where(F.col("doc_id").isNotNull())
     groups = near_duplicate_groups(known, shingle_words, max_distance)
-    kept = known.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "semi")
-    rows = kept.select("doc_id", F.struct(*map(named, docs.columns)).alias("row"))
-    repeats_id = F.lag("doc_id").over(Window.partitionBy("doc_id").orderBy("row.text")).isNotNull()
-    single = rows.withColumn("repeats_id", repeats_id).where("not repeats_id").select("row.*")
-    return single.union(docs.where(F.col("doc_id").isNull()))
+    kept = one_per_id(known).join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "semi")
+    return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -141,20 +138,6 @@ def _flips(low: int, high: int, radius: int) -> np.ndarray:
     return np.array([sum(chosen) for size in range(radius + 1) for chosen in combinations(bits, size)], np.uint64)
 
 
-def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.uint64, np.ndarray]]:
-    """Give the number of bits, the value and the fingerprints of each cell in a sorted partition."""
-
-    def stretches():
-        for batch in batches:
-            bits, cells, prints = (column.to_numpy() for column in batch.columns)
-            heads = np.flatnonzero(changes(bits, cells))
-            for head, own in zip(heads, np.split(prints.view(np.uint64), heads[1:])):
-                yield (int(bits[head]), cells.view(np.uint64)[head]), own
-
-    for (bits, cell), parts in groupby(stretches(), itemgetter(0)):
-        yield bits, cell, np.concatenate([own for _, own in parts])
-
-
 def _collide(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """Link the fingerprints that share a variant to the one nearest to it, rather than to each other.
 
@@ -162,7 +145,9 @@ def _collide(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[p
     fingerprint is at least as near, hence close to both, so no connection is lost.
     """
     radius, flips = math.ceil(max_distance / 2), cache(_flips)
-    for bits, cell, prints in _whole_cells(batches):
+    for group in sorted_groups(batches, "bits", "cell"):
+        bits, cell = group["bits"][0].as_py(), np.int64(group["cell"][0].as_py()).view(np.uint64)
+        prints = group["fingerprint"].to_numpy().view(np.uint64)
         used = np.bitwise_count((prints << np.uint64(_BITS - bits)) ^ cell)
         balls = [(np.flatnonzero(used == n), flips(bits, _BITS, radius - n)) for n in range(radius + 1)]
         high = prints & np.uint64(2**_BITS - 2**bits)
