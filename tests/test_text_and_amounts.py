@@ -138,3 +138,14 @@ def test_rounding_never_gives_negative_zero(spark):
 def test_percentages_equal_exact_fractions(spark, pairs):
     expected = [float(round(100 * Fraction(part) / Fraction(whole), 2)) for part, whole in pairs]
     assert _rounded(spark, rounded_percent, pairs) == expected
+
+
+def test_names_are_lower_cased_alike_in_any_locale(spark):
+    locale = getattr(spark._jvm, "java.util.Locale")
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        names = spark.createDataFrame([("CAFÉ FILTER",)], ["raw"]).select(normalize_product(F.col("raw")))
+        assert (names.first()[0], names.dtypes[0][1]) == ("café filter", "string")
+    finally:
+        locale.setDefault(usual)

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import MONTHS
+from tillcast.functions.text import lower_case
 
 _MONTH = f"({'|'.join(MONTHS)})"
 _FULL_MONTH = "january|february|march|april|june|july|august|september|sept|october|november|december"
@@ -43,7 +44,7 @@ _TO_LISTED_LAYOUT = (
 
 def to_listed_layout(text: Column) -> Column:
     """Rewrite a freely written date so that :func:`tillcast.functions.dates.parse_date` reads it."""
-    text = F.lower(text)
+    text = lower_case(text)
     for pattern, replacement in (*_CLEAN_UP, *_TO_LISTED_LAYOUT):
         text = F.regexp_replace(text, pattern, replacement)
     return text

@@ -57,9 +57,14 @@ def null_if_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_MARKERS), text)
 
 
+def lower_case(text: Column) -> Column:
+    """Lower-case by Unicode's own rules. Plain ``lower`` follows the JVM's locale, where ``I`` may become ``ı``."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def normalize_name(text: Column) -> Column:
     """Put a product or header name in lower case and strip it."""
-    return F.lower(strip(text))
+    return lower_case(strip(text))
 
 
 def normalize_product(text: Column, missing: str = MISSING_PRODUCT) -> Column:
