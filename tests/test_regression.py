@@ -1,6 +1,7 @@
 """The rules of splitting, fitting and scoring."""
 
 import random
+from decimal import Decimal
 from functools import reduce
 
 import numpy as np
@@ -14,7 +15,7 @@ from pytest import approx
 from tests.compare import assert_same_rows, column
 from tests.odd_tables import line
 from tillcast.operators import least_squares
-from tillcast.operators.design import PAST_ONLY, SAME_DAY, check_history, model_rows
+from tillcast.operators.design import PAST_ONLY, SAME_DAY, check_history, fit_scalers, model_rows, split_in_time
 from tillcast.operators.features import build_features
 from tillcast.operators.projection import predict_next_day, project_regression, series_tails
 from tillcast.operators.regression import backtest_regression, fit_pooled, predict_pooled
@@ -134,3 +135,22 @@ def test_scores_of_zero_negative_and_constant_actuals(spark):
 def test_verdicts(apply):
     grades = apply(lambda text: verdict(text.cast("double")), ["-0.1", "0", "0.499", "0.5", None])
     assert grades == ["poor", "moderate", "moderate", "good", None]
+
+
+@pytest.mark.parametrize("factor", [1, 101])
+def test_a_week_that_repeats_exactly_gives_constant_inputs_and_no_noise_to_fit(series_of, factor):
+    week = "12345678.91 23456789.12 34567891.23 45678912.34 56789123.45 67891234.56 78912345.67".split()
+    revenues = [Decimal(week[day % 7]) * factor + 1000 * (day >= 60) for day in range(70)]
+    features = build_features(series_of([None] * 14 + revenues))
+    fitted, rolling = backtest_regression(features), "feature IN ('rolling_mean_revenue_7', 'rolling_std_revenue_7')"
+    scalers = fit_scalers(split_in_time(model_rows(features)), ()).where(rolling)
+    assert [(row.train_scale, row.is_constant) for row in scalers.collect()] == [(1, True)] * 2
+    assert [row.coefficient for row in fitted.importance().where(rolling).collect()] == [0, 0]
+    assert fitted.scores().where("split = 'test'").first().mae == approx(653.65, abs=0.01)
+
+
+def test_a_change_of_one_cent_is_exact_at_any_level(series_of):
+    features = build_features(series_of([10**12 + Decimal(cents) / 100 for cents in range(95, 104)]))
+    assert column(features, "revenue_change_1d") == [0] + [0.01] * 8
+    assert column(features, "revenue_trend_7d") == [0] * 6 + [0.01] * 3
+    assert column(features, "rolling_std_revenue_3")[2:] == [0.01] * 7

@@ -1,6 +1,11 @@
-"""The calendar, lag, rolling, smoothing and trend features of gap-filled daily series."""
+"""The calendar, lag, rolling, smoothing and trend features of gap-filled daily series.
 
-from collections.abc import Sequence
+A regression would scale rounding noise up into a signal, so sums and differences of revenue are exact.
+Each amount is split into whole units and *ticks*, its seven decimal places. Both are whole numbers,
+which doubles add without error up to 6e14 a day, and many times faster than wide decimals do.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +19,8 @@ EMA_SPAN = 7
 TREND_DAYS = 7
 # The days of the month that count as its start and as its end.
 MONTH_START_UNTIL, MONTH_END_FROM = 5, 25
+_TICKS = 10**7
+_PARTS = ("_units", "_ticks")
 
 
 def calendar_features(date: str) -> dict[str, str]:
@@ -28,28 +35,29 @@ def calendar_features(date: str) -> dict[str, str]:
     }
 
 
-def slope(values: Sequence[str]) -> str:
+def slope(values: Sequence, subtract: Callable[..., str] = "({} - {})".format) -> str:
     """Give SQL for the least-squares slope of consecutive values, which are given latest first.
 
     Values at equal distance from the middle are subtracted first, so a flat stretch gives exactly 0.
     """
     middle = (len(values) - 1) / 2
     pairs = range(len(values) // 2)
-    rise = " + ".join(f"{middle - i}D * ({values[i]} - {values[-1 - i]})" for i in pairs)
+    rise = " + ".join(f"{middle - i}D * {subtract(values[i], values[-1 - i])}" for i in pairs)
     return f"({rise}) / {sum(2 * (middle - i) ** 2 for i in pairs)}D"
 
 
 def _earlier_values(keys: Sequence[str]) -> dict[str, Column]:
     """Give the window columns that several features read, so that each is computed only once."""
     days, whole = in_date_order(keys), whole_series(keys)
-    revenue_lags = sorted({*LAG_DAYS, *range(1, TREND_DAYS)})
+    recent = range(1, max(*ROLLING_DAYS, TREND_DAYS))
     return {
         "_day": F.row_number().over(days),
         "_total_days": F.count("*").over(whole),
         "_first_revenue": F.first("_revenue").over(whole),
         "_first_orders": F.first("_orders").over(whole),
-        **{f"_revenue_{lag}": F.lag("_revenue", lag).over(days) for lag in revenue_lags},
-        **{f"_orders_{lag}": F.lag("_orders", lag).over(days) for lag in LAG_DAYS},
+        **{f"{name}_{lag}": F.lag(name, lag).over(days) for name in ("_revenue", "_orders") for lag in LAG_DAYS},
+        **{f"{part}_{lag}": F.lag(f"{part}_0", lag, 0.0).over(days) for part in _PARTS for lag in recent},
+        **{f"_mean_orders_{count}": F.avg("_orders").over(days.rowsBetween(1 - count, 0)) for count in ROLLING_DAYS},
     }
 
 
@@ -62,39 +70,70 @@ def _lag_features() -> dict[str, str]:
     }
 
 
-def _rolling_features(keys: Sequence[str]) -> dict[str, Column]:
+def _difference(later: int, earlier: int) -> str:
+    """Give SQL for the difference in ticks between the revenues so many days back."""
+    return f"((_units_{later} - _units_{earlier}) * {_TICKS} + (_ticks_{later} - _ticks_{earlier}))"
+
+
+def _rolling_sums(days: int) -> list[str]:
     """Rolling statistics end on the current day and use as many days as exist."""
+    sums = (" + ".join(f"{part}_{lag}" for lag in range(days)) + f" AS _sum{part}_{days}" for part in _PARTS)
+    return [f"least(_day, {days}) AS _count_{days}", *sums]
+
+
+def _sorted_deviations(days: int) -> str:
+    """Give each day's distance from the mean, times the count. Sorted, they add up alike in any order of days."""
+
+    def deviation(lag: int) -> str:
+        units, ticks = (f"(_count_{days} * {part}_{lag} - _sum{part}_{days})" for part in _PARTS)
+        return f"coalesce(if(_day > {lag}, {units} * {_TICKS} + {ticks}, NULL), 0D)"
+
+    return f"sort_array(array({', '.join(map(deviation, range(days)))})) AS _deviations_{days}"
+
+
+def _rolling_features() -> dict[str, str]:
     features = {}
     for days in ROLLING_DAYS:
-        recent = in_date_order(keys).rowsBetween(1 - days, 0)
+        squares = " + ".join(f"pow(_deviations_{days}[{index}], 2)" for index in range(days))
+        scale = f"(_count_{days} * {_TICKS}D)"
         features |= {
-            f"rolling_mean_revenue_{days}": F.avg("_revenue").over(recent),
-            f"rolling_std_revenue_{days}": F.coalesce(F.stddev_samp("_revenue").over(recent), F.lit(0)),
-            f"rolling_mean_orders_{days}": F.avg("_orders").over(recent),
+            f"rolling_mean_revenue_{days}": f"(_sum_units_{days} * {_TICKS} + _sum_ticks_{days}) / {scale}",
+            f"rolling_std_revenue_{days}": f"sqrt(({squares}) / greatest(_count_{days} - 1, 1)) / {scale}",
+            f"rolling_mean_orders_{days}": f"_mean_orders_{days}",
         }
     return features
 
 
 def _change_features() -> dict[str, str]:
     """Changes are 0 where they are undefined: at the start of a series, and in percent of a zero day."""
-    changes = {
-        "revenue_change_1d": "_revenue - _revenue_1",
-        "revenue_pct_change_1d": "try_divide(100 * (_revenue - _revenue_1), _revenue_1) + 0",
-        f"revenue_trend_{TREND_DAYS}d": slope(["_revenue", *(f"_revenue_{lag}" for lag in range(1, TREND_DAYS))]),
+    change, trend = f"{_difference(0, 1)} / {_TICKS}", f"{slope(range(TREND_DAYS), _difference)} / {_TICKS}"
+    return {
+        "revenue_change_1d": f"if(_day > 1, {change}, 0)",
+        "revenue_pct_change_1d": f"coalesce(try_divide(100 * {change}, _revenue_1) + 0, 0)",
+        f"revenue_trend_{TREND_DAYS}d": f"if(_day >= {TREND_DAYS}, {trend}, 0)",
     }
-    return {name: f"coalesce({change}, 0)" for name, change in changes.items()}
 
 
 def build_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add the 28 features to gap-filled series, without a further shuffle. None is ever null."""
-    rolling = _rolling_features(keys)
-    rows = series.selectExpr("*", "double(daily_revenue) AS _revenue", "double(daily_orders) AS _orders")
-    rows = with_emas(rows, keys, "_revenue", {"_ema": EMA_SPAN}).withColumns(_earlier_values(keys) | rolling)
+    rows = series.selectExpr(
+        "*",
+        "double(daily_revenue) AS _revenue",
+        "double(daily_orders) AS _orders",
+        "double(floor(daily_revenue)) AS _units_0",
+        f"rint(double(daily_revenue - floor(daily_revenue)) * {_TICKS}) AS _ticks_0",
+    )
+    rows = (
+        with_emas(rows, keys, "_revenue", {"_ema": EMA_SPAN})
+        .withColumns(_earlier_values(keys))
+        .selectExpr("*", *(total for days in ROLLING_DAYS for total in _rolling_sums(days)))
+        .selectExpr("*", *map(_sorted_deviations, ROLLING_DAYS))
+    )
     features = {
         "day_index": "_day - 1",
         **calendar_features("date"),
         **_lag_features(),
-        **{name: name for name in rolling},
+        **_rolling_features(),
         f"ema_revenue_{EMA_SPAN}": "_ema",
         **_change_features(),
     }
