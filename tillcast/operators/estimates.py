@@ -24,20 +24,10 @@ def _order_sketch() -> Column:
     return F.hll_sketch_agg(F.expr("if(order_id IS NULL, NULL, xxhash64(order_id))"), _SKETCH_BITS)
 
 
-def _beside_exact(exact: DataFrame, orders: DataFrame, keys: Sequence[str], estimate: Column) -> DataFrame:
-    """Add a sketch's estimate to the exact measures of each key.
-
-    With many keys, every task sorts its lines to build the sketches. That sort is much
-    cheaper on a 64-bit hash of the key, and without the columns that only the exact measures need.
-    """
-    key_hash = F.xxhash64(*keys).alias("key_hash")
-    return exact.select("*", key_hash).join(orders.groupBy(key_hash).agg(estimate), "key_hash").drop("key_hash")
-
-
 def estimate_orders(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give exact totals per key with an estimate of its distinct orders, without shuffling the ids."""
-    exact = orders.groupBy(*keys).agg(*revenue_and_units(), F.count("order_id").alias("lines_with_id"))
-    return _beside_exact(exact, orders, keys, F.hll_sketch_estimate(_order_sketch()).alias("approx_orders"))
+    estimate = F.hll_sketch_estimate(_order_sketch()).alias("approx_orders")
+    return orders.groupBy(*keys).agg(*revenue_and_units(), F.count("order_id").alias("lines_with_id"), estimate)
 
 
 def daily_order_sketches(orders: DataFrame) -> DataFrame:
@@ -84,11 +74,10 @@ def frequent_products(orders: DataFrame, share: float = 0.01) -> DataFrame:
 
 def price_ranges(orders: DataFrame) -> DataFrame:
     """Give each product's lowest and highest price, and estimates of its 5%, 50% and 95% quantiles."""
-    exact = orders.groupBy("product").agg(
-        F.count("*").alias("line_count"), F.min("price").alias("min_price"), F.max("price").alias("max_price")
-    )
     quantiles = F.approx_percentile(F.expr("double(price)"), [0.05, 0.5, 0.95], _PRICE_ACCURACY).alias("q")
-    return _beside_exact(exact, orders, ["product"], quantiles).selectExpr(
+    extremes = F.min("price").alias("min_price"), F.max("price").alias("max_price")
+    products = orders.groupBy("product").agg(F.count("*").alias("line_count"), *extremes, quantiles)
+    return products.selectExpr(
         "product", "line_count", "min_price", "q[0] AS price_p05", "q[1] AS price_p50", "q[2] AS price_p95", "max_price"
     )
 

@@ -7,28 +7,36 @@ from tillcast.functions.dates import week_start
 from tillcast.functions.numbers import ratio
 from tillcast.functions.text import spelling_key
 from tillcast.operators.ranking import top_rows
-from tillcast.operators.totals import distinct_orders, revenue_and_units, sales_totals, sum_money
+from tillcast.operators.totals import revenue_and_units, sales_totals, sum_money
 from tillcast.storage.scratch import materialize
 
 
 def compare_channels(orders: DataFrame) -> DataFrame:
     """Give each product's sales, distinct orders and realised price per channel.
 
-    ``product_orders`` counts an id once even if it occurs in several channels.
+    ``product_orders`` counts an id once even if it occurs in several channels. The ids are shuffled once, by
+    product and id, each with the few channels it was seen in, and both counts follow from that.
     """
-    revenue = F.col("total_revenue")
+    ids = orders.where("order_id IS NOT NULL").groupBy("product", "order_id").agg(F.collect_set("source").alias("seen"))
+    counts = (
+        ids.select("product", F.posexplode(F.sort_array("seen")).alias("nth", "source"))
+        .groupBy("product", "source")
+        .agg(F.count("*").alias("ids"), F.count_if(F.col("nth") == 0).alias("first_seen"))
+    )
+    revenue, product = F.col("total_revenue"), Window.partitionBy("product")
     return (
-        sales_totals(orders, ["product", "source"])
-        .join(distinct_orders(orders, ["product"], "product_orders"), "product")
+        orders.groupBy("product", "source")
+        .agg(*revenue_and_units())
+        .join(counts, ["product", "source"], "left")
         .select(
             "product",
             "source",
             "total_revenue",
             "total_quantity",
-            "total_orders",
-            "product_orders",
+            F.zeroifnull("ids").alias("total_orders"),
+            F.zeroifnull(F.sum("first_seen").over(product)).alias("product_orders"),
             ratio(revenue, F.col("total_quantity")).alias("avg_unit_price"),
-            ratio(revenue, F.sum(revenue).over(Window.partitionBy("product"))).alias("revenue_share"),
+            ratio(revenue, F.sum(revenue).over(product)).alias("revenue_share"),
         )
     )
 
