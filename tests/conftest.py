@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at scales sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -136,7 +138,7 @@ def stop_before_commit(monkeypatch):
         create_text = Folder.create_text
 
         def stop_once(folder, name, text):
-            if not folder.path.endswith(table_name):
+            if not folder.path.removesuffix("/_layers").endswith(table_name):
                 return create_text(folder, name, text)
             monkeypatch.setattr(Folder, "create_text", create_text)
             raise InterruptedError("stopped by the test")

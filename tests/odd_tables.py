@@ -28,6 +28,8 @@ RAW_PRICES = ["40", "19.99", "1,250", "2,340.50", " 310 ", "-5", "0", "2.5e2", "
 RAW_QUANTITIES = ["1", "2", "100", "0", "-1", "0.125", "1,000", "x", "NA", "", None]
 RAW_TIME_LAYOUTS = ["%Y-%m-%d 14:05:09", "%m/%d/%Y 02:05 PM", "%d-%m-%Y", "%d-%m-%y", " %d %b %Y ", "%Y/%m/%dT9:05"]
 BAD_TIMES = ["29/02/2023", "9999-12-31", "2024-01-05 25:10", "pending", "", None]
+FREE_TIMES = ["January 9th, 2024 at 2:05pm", "20240110", "2024-01-11T23:05:09-08:00"]
+NOTES = [None, None, "", "Flat 1,200\rMain St", 'say "hi"\r\n\r\n"', "\nnote,date,item,qty,cost,id\n,1/5/24,x,1,9,1"]
 
 
 def as_arrow(name: str, rows: list[tuple]) -> pa.Table:
@@ -102,11 +104,17 @@ def _raw_rows(seed: int, count: int) -> list[tuple]:
 
 
 def odd_feeds() -> dict[str, list[tuple]]:
-    """Rows for the three channel tables."""
+    """Rows for the three channel tables and the resellers' feed."""
+    pick = random.Random(4)
+    resold = [
+        (n % 9 or None, pick.choice([row[1], "Two\r\nLines"]), *row[2:4], pick.choice([row[4], *FREE_TIMES]))
+        for n, row in enumerate(_raw_rows(4, 300))
+    ]
     return {
         "storefront_orders": [(n % 40 or None, *row[1:], "K1") for n, row in enumerate(_raw_rows(1, 300))],
         "marketplace_orders": [(*row, None) for row in _raw_rows(2, 300)],
         "manual_orders": [(n % 7 - 1, *row[1:]) for n, row in enumerate(_raw_rows(3, 200))],
+        "reseller_orders": [(*row, pick.choice(NOTES)) for row in resold],
     }
 
 

@@ -7,7 +7,6 @@ from tests.compare import assert_same_rows, run_sql
 from tillcast.operators.estimates import estimate_orders, estimate_period_orders, frequent_products
 from tillcast.queries import estimates
 from tillcast.queries.shared_sql import LEDGER, PRODUCT_SERIES, REVENUE_AND_UNITS, baseline
-from tillcast.storage.table import Table
 
 ID_COUNTS = "count(order_id) AS lines_with_id, count(DISTINCT order_id) AS approx_orders"
 
@@ -39,7 +38,7 @@ def test_period_orders_come_from_the_stored_sketches(spark, data_dir, output):
     )
     result = estimates.approx_period_orders(spark, data_dir, output)
     assert_counts_close(result, run_sql(sql, data_dir), ["grain", "period_start"])
-    assert_same_rows(estimate_period_orders(Table(spark, output).read()), result)
+    assert_same_rows(estimate_period_orders(spark.read.parquet(f"{output}/daily_sketches")), result)
 
 
 def test_distinct_orders_far_beyond_the_sketch_size(spark):

@@ -4,6 +4,7 @@ import logging
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tests.compare import assert_same_rows, run_sql
 from tests.odd_tables import START, line
 from tillcast import cli
 from tillcast.plans import series_forecast
+from tillcast.plans.load import OrderStore
 from tillcast.plans.publish import ReconciliationError, publish_reports, reconcile
 from tillcast.plans.sales import run_sales
 from tillcast.plans.shop_forecast import run_forecast
@@ -18,11 +20,11 @@ from tillcast.queries import exports, models, reports_sql, series
 from tillcast.queries.common import CHANNEL, as_result, ledger_totals
 from tillcast.sources.csv_folders import open_csv_folders
 from tillcast.sources.inputs import read_ledger
-from tillcast.storage.table import Table
+from tillcast.storage.results import read_stored
 
 
 def stored(spark, output):
-    return {path.name: Table(spark, str(path)).read() for path in Path(output).iterdir()}
+    return {path.name: read_stored(spark, str(path)) for path in Path(output).glob("[!_]*")}
 
 
 def row_counts(spark, output):
@@ -43,6 +45,7 @@ def test_published_reports_are_right_and_replace_earlier_ones(spark, odd_dir, ou
     assert len(reports) == 8
     for name, report in reports.items():
         assert_same_rows(as_result(report), run_sql(getattr(reports_sql, name.upper()), odd_dir))
+        assert_same_rows(spark.read.parquet(f"{output}/{name}"), pq.read_table(f"{output}/{name}"))
 
     reports["weekly_summary"] = reports["weekly_summary"].withColumn("total_orders", F.lit(1))
     with pytest.raises(ReconciliationError, match="orders_total"):
@@ -92,14 +95,22 @@ def test_series_features_and_baseline_log_their_summaries(spark, odd_dir, caplog
     assert "over 93 days: MAE" in caplog.text
 
 
-def test_refused_series_are_listed_and_stored_models_score_later(spark, odd_dir, output):
+def test_refused_series_are_listed_and_stored_models_score_later(spark, odd_dir, output, caplog):
     totals = ledger_totals(spark, odd_dir, CHANNEL)
     run = series_forecast.run_series_forecasts(totals, CHANNEL, output)
     assert [tuple(row) for row in run.refused().collect()] == [("popup", 15, "too_short")]
+    assert "No model is fitted for popup (15 days, too_short)" in caplog.text
     scored = series_forecast.score_saved_models(totals, CHANNEL, output)
     assert {row.source for row in scored.collect()} == {"storefront", "marketplace", "kiosk"}
 
 
+def test_a_load_without_an_output_logs_its_folder_and_the_unusable_files(spark, odd_dir, caplog):
+    exports.load_exports(spark, odd_dir)
+    folder = caplog.messages[0].removeprefix("Results are stored in ")
+    assert OrderStore(spark, folder).unusable_files().count() == 5
+    assert "Unusable files: 5." in caplog.text and "c.csv from manual lacks price" in caplog.text
+
+
 def test_a_stopped_sales_run_can_be_run_again(spark, odd_dir, tmp_path, output, stop_before_commit):
     undisturbed = exports.sales_run(spark, odd_dir, str(tmp_path / "undisturbed"))
     stop_before_commit("predictions")
@@ -127,7 +138,7 @@ def test_the_command_line_lists_and_stores_queries(spark, odd_dir, output, capsy
     assert cli.main(["list"]) == 0
     assert "weekly_summary" in capsys.readouterr().out
     assert cli.main(["query", "weekly_summary", odd_dir, "--output", output]) == 0
-    assert Table(spark, output).read().count() == 15
+    assert spark.read.parquet(f"{output}/weekly_summary").count() == 15
 
 
 def test_the_command_line_explains_a_failed_load(spark, tmp_path, output, capsys):

@@ -1,11 +1,14 @@
 """Feeds, export tables and CSV folders. The damaged lines are made up for the tests."""
 
+import csv
 import gzip
+import random
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import groupby
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -21,8 +24,8 @@ from tillcast.queries.exports import (
 )
 from tillcast.sources import csv_folders, exports
 from tillcast.sources.channels import unify_feeds
-from tillcast.sources.csv_folders import open_csv_folders, read_csv_orders
-from tillcast.sources.inputs import read_exports
+from tillcast.sources.csv_folders import open_csv_folders, read_csv_lines, read_csv_orders
+from tillcast.sources.inputs import SCHEMAS, read_exports
 from tillcast.sources.orders import ORDER_COLUMNS
 from tillcast.sources.rules import LoadError, LoadRules
 
@@ -129,9 +132,9 @@ def test_a_csv_file_without_a_required_column_fails_by_name(spark, csv_file):
 
 
 @pytest.mark.parametrize(
-    "lines, complaint", [([HEADER, *COMMA_LINES], "malformed line: 'ambiguous"), (["item,cost"], "column for time")]
+    "lines, complaint", [([HEADER, *COMMA_LINES], "malformed line: ambiguous"), (["item,cost"], "column for time")]
 )
-def test_strict_loads_fail_before_writing(spark, csv_file, output, lines, complaint):
+def test_strict_loads_fail_and_store_nothing(spark, csv_file, output, lines, complaint):
     with pytest.raises(LoadError, match=complaint):
         load_orders(open_csv_folders(spark, csv_file(*lines)), output, strict=True)
     with pytest.raises(FileNotFoundError):
@@ -186,3 +189,69 @@ def test_csv_files_in_many_pieces_load_like_the_export_tables(spark, odd_dir, tm
         request.getfixturevalue(join)
     paths = {source: str(tmp_path / source) for source in sources.values()}
     assert_same_rows(read_csv_orders(spark, paths), expected)
+
+
+def test_files_are_loaded_whatever_their_names_but_markers_are_not(spark, tmp_path):
+    data = ["a.csv", "_b.csv", ".c 100%.csv", "_d.csv.gz", "_late/e.csv", "2024/03/_f.csv", "_late/_more/_é.csv"]
+    for number, name in enumerate([*data, "_SUCCESS", "_temporary/0/part.csv", ".DS_Store"]):
+        content = f"{HEADER}\n{name},Lamp,{number},1,2024-03-05\n".encode()
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+
+    def loaded(path):
+        return sorted(row.order_id for row in read_csv_orders(spark, {"shop": str(path)}, strict=True).collect())
+
+    assert loaded(tmp_path) == sorted(data)
+    assert loaded(tmp_path / "_b.csv") == ["_b.csv"]
+    assert loaded(tmp_path / "*.csv") == sorted(data[:3])
+    assert loaded(tmp_path / "_late") == loaded(tmp_path / "?late") == sorted([data[4], data[6]])
+
+
+def test_a_hidden_file_that_cannot_be_loaded_fails_by_name(spark, tmp_path, configure):
+    (tmp_path / "_b.csv").write_text("item,date\nLamp,2024-03-05\n")
+    with pytest.raises(LoadError, match="/_b.csv from shop has no column for price"):
+        read_csv_orders(spark, {"shop": str(tmp_path)})
+    configure("spark.sql.files.ignoreCorruptFiles", "true")
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(HEADER.encode() * 50)[:20])
+    with pytest.raises(Exception, match="cut.csv.gz"):
+        read_csv_orders(spark, {"shop": str(tmp_path)})
+
+
+def test_rejected_lines_can_be_listed_or_made_to_fail(spark, csv_file):
+    paths = csv_file("item,cost,date,note", 'Lamp,40,2024-03-05,"ring', 'twice"', "Vase,9,2024-03-05,")
+    assert {row.reason for row in read_csv_lines(spark, paths).collect()} == {None, "bad_price", "malformed"}
+    with pytest.raises(SparkRuntimeException, match="malformed line"):
+        read_csv_orders(spark, paths, strict=True).collect()
+    assert read_csv_orders(spark, paths, LoadRules(multi_line=True), strict=True).count() == 2
+
+
+@pytest.mark.parametrize("split_bytes, batch_rows", [(2**20, 7), (150, 10_000)])
+def test_records_that_span_lines_load_wherever_files_are_cut(spark, tmp_path, configure, split_bytes, batch_rows):
+    pick = random.Random(0)
+    pieces = ["a", ",", '"', "\n", "\r\n", "\r", "\\", "\n1,Fake,9,1,2024-03-05\n", "x\n" * 200]
+    notes = ["".join(pick.choices(pieces, [9, 3, 3, 3, 2, 1, 1, 1, 0.1], k=pick.randrange(9))) for _ in range(200)]
+    rows = [{"id": n, "item": f"Two\r\n\nlines {n}", "cost": 5, "date": "3/5/24", "note": notes[n]} for n in range(200)]
+    for name, own, columns in (("a.csv", rows[::2], list(rows[0])), ("_b.csv", rows[1::2], list(rows[0])[::-1])):
+        with open(tmp_path / name, "w", newline="") as file:
+            writer = csv.DictWriter(file, [*columns, "wrapped\nheader"])
+            writer.writeheader()
+            writer.writerows(own)
+    by_hand = ["id,cost,item,date", '200,1,250,"A\nB",3/5/24', '201,1,Pan 12",3/5/24', '202,1,"open\nx']
+    (tmp_path / "c.csv").write_text("\n".join(by_hand))
+    configure("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    lines = read_csv_lines(spark, {"shop": str(tmp_path)}, LoadRules(multi_line=True)).collect()
+    loaded = sorted((int(row.order_id), row.product, row.price) for row in lines if not row.reason)
+    assert loaded == [*((n, f"two\n\nlines {n}", 5) for n in range(200)), (200, "a\nb", 1250), (201, 'pan 12"', 1)]
+    assert [(row.reason, row.line_text) for row in lines if row.reason] == [("malformed", '202,1,"open\nx')]
+
+
+@pytest.mark.parametrize("join", [None, "sliced_join"])
+def test_a_header_is_found_after_thousands_of_blank_lines(spark, csv_file, request, join):
+    if join:
+        request.getfixturevalue(join)
+    texts = [" "] * 5_000 + [HEADER, COMMA_LINES[1]]
+    files = spark.createDataFrame([(1, "shop")], "file_id long, source string")
+    lines = spark.createDataFrame([(1, *row) for row in enumerate(texts, 1)], SCHEMAS["export_lines"])
+    assert exports.find_headers(files, lines).first().header == HEADER
+    assert read_csv_orders(spark, csv_file(*texts)).first().revenue == 4_000

@@ -4,10 +4,14 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.compare import assert_same_rows
 from tillcast.operators.ranking import rank_all, rank_bounded
 from tillcast.queries import exports, feeds, models, reports, series
+from tillcast.sources import csv_folders
+from tillcast.sources import exports as export_source
+from tillcast.sources.inputs import read_exports
 
 
 @pytest.fixture
@@ -22,6 +26,19 @@ def plan_of(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def checkpointed_plans(monkeypatch):
+    """Collect the plans of all that is checkpointed during a test."""
+    plans, checkpoint = [], DataFrame.checkpoint
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", record)
+    return plans
+
+
 def test_large_rankings_are_numbered_range_by_range(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(5_000).selectExpr("string(id) AS product", "if(id % 3 = 0, 1, hash(id) % 50) AS units")
@@ -68,3 +85,35 @@ def test_all_windows_of_a_series_share_one_shuffle(spark, sample_dir, plan_of):
 
 def test_weekly_leaders_are_cut_before_the_shuffle_by_week(spark, sample_dir, plan_of):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(series.weekly_trend_leaders(spark, sample_dir)))
+
+
+def test_only_opening_lines_are_sorted_to_find_headers(spark, odd_dir, plan_of, checkpointed_plans):
+    deeper = plan_of(export_source.find_headers(*read_exports(spark, odd_dir)))
+    (opening,) = checkpointed_plans
+    assert "LessThanOrEqual(line_no,1)" in opening
+    assert "partial_min(line_no" in deeper and "SortAggregate" not in deeper
+
+
+def test_csv_headers_are_found_without_a_sort(spark, tmp_path, checkpointed_plans):
+    (tmp_path / "a.csv").write_text("item,cost,date\n")
+    csv_folders.open_csv_folders(spark, {"shop": str(tmp_path)})
+    assert len(checkpointed_plans) == 1 and "Sort" not in checkpointed_plans[0]
+
+
+def test_repair_modes_are_compared_in_one_scan(spark, sample_dir, plan_of):
+    assert plan_of(exports.repair_mode_comparison(spark, sample_dir)).count("FileScan") == 1
+
+
+def test_channels_are_compared_with_two_scans_and_one_shuffle_of_ids(spark, sample_dir, plan_of):
+    plan = plan_of(reports.product_channel_summary(spark, sample_dir))
+    assert plan.count("FileScan") == 2
+    assert len(re.findall(r"Exchange hashpartitioning\(.*order_id", plan)) == 1
+
+
+def test_publishing_checkpoints_only_totals_and_reads_the_staged_lines_by_column(
+    spark, sample_dir, plan_of, checkpointed_plans
+):
+    reports.publish_reports(spark, sample_dir)
+    assert not any("_orders.parquet" in plan for plan in checkpointed_plans)
+    schemas = re.findall(r"/staged-.*ReadSchema: (.*)", "".join(checkpointed_plans))
+    assert sorted(schema.count(":") for schema in schemas) == [2, 2, 5]

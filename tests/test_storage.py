@@ -3,9 +3,16 @@ from unittest.mock import Mock
 
 import pytest
 
+from tillcast.storage import keyed
 from tillcast.storage.files import Folder
+from tillcast.storage.keyed import KeyedTable
+from tillcast.storage.results import store_one
 from tillcast.storage.scratch import new_folder, shared_folder
-from tillcast.storage.table import Load, Table, by_hash
+from tillcast.storage.table import Load, Partitioning, Table
+
+
+def by_remainder(divisor):
+    return Partitioning(f"string(key % {divisor})")
 
 
 @pytest.fixture
@@ -37,7 +44,7 @@ def test_a_replacement_leaves_earlier_reads_and_other_files_alone(spark, tmp_pat
 
 
 def test_an_empty_table_keeps_its_schema(spark, output, rows):
-    stored = Table(spark, output, by_hash("key", 4)).replace(rows(range(0), "none"))
+    stored = Table(spark, output, by_remainder(4)).replace(rows(range(0), "none"))
     assert (stored.columns, stored.count()) == (["key", "value"], 0)
 
 
@@ -49,19 +56,53 @@ def test_each_load_is_appended_once(spark, output, rows):
     assert [key for key, _ in contents(table.read())] == list(range(10))
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, output, rows):
-    table = Table(spark, output, by_hash("key", 8))
-    table.upsert(rows(range(100), "old"), ["key"])
-    before = set(table.folders())
-    table.upsert(rows(range(99, 101), "new"), ["key"])
-    assert contents(table.read()) == [(key, "old" if key < 99 else "new") for key in range(101)]
-    assert len(before - set(table.folders())) <= 2
+def test_upserts_hide_older_rows_and_merging_leaves_the_large_layer_alone(spark, output, rows, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_LAYERS", 3)
+    table, layers = KeyedTable(spark, output), Table(spark, f"{output}/_layers")
+    table.upsert(rows(range(20_000), "old").union(rows(range(3), "also old")), ["key"])
+    (largest,) = layers.folders()
+    for number in range(6):
+        table.upsert(rows(range(number - 1, number + 1), number), ["key"], Load("stream", number))
+    table.upsert(rows(range(9), "replayed"), ["key"], Load("stream", 2))
+    newest = [(key, str(min(key + 1, 5))) for key in range(-1, 6)]
+    assert contents(table.read()) == newest + [(key, "old") for key in range(6, 20_000)]
+    assert largest in layers.folders() and len(layers.folders()) <= 3
+
+
+@pytest.mark.parametrize("pushed_values", [100, 1])
+def test_wanted_keys_are_pushed_into_every_scan_or_else_joined(spark, output, rows, monkeypatch, capsys, pushed_values):
+    monkeypatch.setattr(keyed, "MAX_PUSHED_VALUES", pushed_values)
+    table = KeyedTable(spark, output)
+    table.upsert(rows(range(50), "old"), ["key"])
+    table.upsert(rows(range(5), "new"), ["key"])
+    matching = table.read_matching(rows(range(4, 6), "").select("key"))
+    matching.explain()
+    scans = [scan for scan in capsys.readouterr().out.splitlines() if "FileScan" in scan]
+    assert contents(matching) == [(4, "new"), (5, "old")]
+    assert all("In(key, [4,5])" in scan for scan in scans) == (pushed_values == 100)
+
+
+def test_an_update_under_another_partitioning_or_other_keys_is_refused(spark, output, rows):
+    Table(spark, output, by_remainder(8)).replace(rows(range(9), "old"))
+    with pytest.raises(ValueError, match="is partitioned by"):
+        Table(spark, output, by_remainder(3)).append(rows(range(2), "new"))
+    KeyedTable(spark, output).upsert(rows(range(9), "old"), ["key"])
+    with pytest.raises(ValueError, match="has the keys"):
+        KeyedTable(spark, output).upsert(rows(range(2), "new"), ["value"])
 
 
-def test_an_update_under_another_partitioning_is_refused(spark, output, rows):
-    Table(spark, output, by_hash("key", 8)).replace(rows(range(9), "old"))
-    with pytest.raises(ValueError, match="is partitioned by"):
-        Table(spark, output, by_hash("key", 3)).upsert(rows(range(2), "new"), ["key"])
+def test_a_result_is_replaced_whole_and_a_foreign_folder_is_refused(spark, tmp_path, rows, stop_before_commit):
+    store_one(rows(range(2), "old"), str(tmp_path), "report")
+    stop_before_commit("report")
+    with pytest.raises(InterruptedError):
+        store_one(rows(range(5), "stopped"), str(tmp_path), "report")
+    assert contents(spark.read.parquet(f"{tmp_path}/report")) == [(0, "old"), (1, "old")]
+    store_one(rows(range(1), "new"), str(tmp_path), "report")
+    assert contents(spark.read.parquet(f"{tmp_path}/report")) == [(0, "new")]
+    (tmp_path / "mine").mkdir()
+    (tmp_path / "mine" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        store_one(rows(range(1), "new"), str(tmp_path), "mine")
 
 
 def test_a_stopped_write_changes_nothing(spark, output, rows, stop_before_commit):
@@ -69,7 +110,7 @@ def test_a_stopped_write_changes_nothing(spark, output, rows, stop_before_commit
     table.replace(rows(range(1), "old"))
     stop_before_commit("output")
     with pytest.raises(InterruptedError):
-        table.upsert(rows(range(1), "new"), ["key"], Load("second"))
+        table.append(rows(range(1), "new"), Load("second"))
     assert contents(table.read()) == [(0, "old")]
     assert not table.contains(Load("second"))
 

@@ -1,14 +1,16 @@
 """A stream's result must not depend on the order of arrival, the cut into batches or a restart."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, column, run_sql
 from tests.odd_tables import add_file, line, odd_exports, odd_feeds, odd_ledger, write_tables
 from tillcast.plans.load import OrderStore
-from tillcast.queries import exports_sql, streams, streams_sql
+from tillcast.queries import exports, exports_sql, streams, streams_sql
 from tillcast.sources.inputs import read_ledger
 from tillcast.storage.table import Table
 from tillcast.streaming.reports import keep_revenue_change
@@ -31,7 +33,7 @@ def arrivals() -> list[dict[str, list[tuple]]]:
 @pytest.mark.parametrize(
     "name, stopped_table",
     [
-        ("stream_export_ingest", "unusable_files"),
+        ("stream_export_ingest", "lines"),
         ("stream_channel_daily_totals", "output"),
         ("stream_daily_revenue_change", "output"),
         ("stream_product_weekly_summary", "output"),
@@ -70,3 +72,25 @@ def test_a_running_stream_corrects_the_day_after_a_late_line(spark, tmp_path, ou
         assert column(Table(spark, output).read(), "change") == [None, 30, 20]
     finally:
         stream.stop()
+
+
+def test_a_stream_after_a_batch_load_adds_only_the_new_files(spark, tmp_path, output):
+    first, second, _ = arrivals()
+    exports.load_exports(spark, write_tables(tmp_path / "input", **first), output)
+    data_dir = write_tables(tmp_path / "input", **second)
+    orders = streams.stream_export_ingest(spark, data_dir, output)
+    assert_same_rows(orders, run_sql(streams_sql.STREAM_EXPORT_INGEST, data_dir))
+
+
+@pytest.mark.parametrize(
+    "name, tables",
+    [("stream_product_summary", 1), ("stream_product_weekly_summary", 1), ("stream_product_forecast", 2)],
+)
+def test_a_batch_writes_one_file_of_its_own_products_per_table(spark, tmp_path, output, name, tables):
+    add_file(tmp_path, "order_ledger", [line(number % 300, 5, product=f"p{number}") for number in range(10_000)])
+    getattr(streams, name)(spark, str(tmp_path), output)
+    before = set(Path(output).rglob("*.parquet"))
+    add_file(tmp_path, "order_ledger", [line(number * 3, 7, product=f"p{number}") for number in range(100)])
+    getattr(streams, name)(spark, str(tmp_path), output)
+    written = set(Path(output).rglob("*.parquet")) - before
+    assert [pq.read_metadata(file).num_rows for file in written] == [100] * tables

@@ -14,7 +14,7 @@ from tillcast.queries import estimates, exports, feeds, models, reports, series,
 from tillcast.session import get_session
 from tillcast.sources.csv_folders import open_csv_folders
 from tillcast.sources.rules import REPAIR_MODES, LoadError, LoadRules
-from tillcast.storage.table import Table
+from tillcast.storage.results import read_stored, store_one
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -38,7 +38,12 @@ def _run(args: argparse.Namespace) -> None:
     paths = dict(args.channels)
     if len(paths) < len(args.channels):
         raise LoadError("A channel is named twice; give one folder or glob for all its files")
-    rules = LoadRules(repair=args.repair, day_first_sources=args.day_first, free_form_dates=args.free_form_dates)
+    rules = LoadRules(
+        repair=args.repair,
+        day_first_sources=args.day_first,
+        free_form_dates=args.free_form_dates,
+        multi_line=args.multi_line,
+    )
     run = run_sales(open_csv_folders(get_session(), paths, rules), args.output, args.strict)
     shown = {
         "Unusable files": run.loaded.unusable_files().select("file_name", "missing"),
@@ -56,7 +61,7 @@ def _query(args: argparse.Namespace) -> None:
     if "output" in inspect.signature(query).parameters:
         result = query(spark, args.data_dir, output=args.output)
     elif args.output:
-        result = Table(spark, args.output).replace(query(spark, args.data_dir))
+        result = store_one(query(spark, args.data_dir), args.output, args.name)
     else:
         result = query(spark, args.data_dir)
     result.show(args.rows)
@@ -68,7 +73,7 @@ def _list(_args: argparse.Namespace) -> None:
 
 
 def _show(args: argparse.Namespace) -> None:
-    Table(get_session(), args.table).read().show(args.rows)
+    read_stored(get_session(), args.table).show(args.rows)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -82,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--repair", choices=REPAIR_MODES, default="wide", help="lines to lose thousands commas")
     run.add_argument("--day-first", nargs="+", default=(), metavar="NAME", help="channels that put days first")
     run.add_argument("--free-form-dates", action="store_true", help="also read dates like 'March 5th, 2024'")
+    run.add_argument("--multi-line", action="store_true", help="let quoted fields hold line breaks")
     run.set_defaults(command=_run)
 
     query = commands.add_parser("query", help="run one query on a folder of Parquet input tables")
@@ -107,7 +113,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillcast").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (LoadError, FileNotFoundError, AnalysisException) as error:
+    except (LoadError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         print(f"tillcast: {error}", file=sys.stderr)
         return 1
     return 0

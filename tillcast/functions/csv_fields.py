@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 
 # A quoted, a bare or an empty field. Possessive quantifiers keep long lines off the JVM's stack.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
+# Whole fields, even with text after their closing quote, and then a quote that stays open.
+_ENDS_OPEN = r'\A\uFEFF?+(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]++|"")*+\z'
+
+
+def ends_within_quotes(line: Column, starts_within: bool) -> Column:
+    """Tell whether a line ends inside a quoted field, given whether it starts inside one."""
+    whole = F.concat(F.lit('"'), line) if starts_within else line
+    return F.when(line.contains('"'), whole.rlike(_ENDS_OPEN)).otherwise(starts_within)
 
 
 def split_fields(line: Column) -> Column:

@@ -1,11 +1,11 @@
 """Checks of what loading and counting do to the data."""
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.amounts import remove_thousands_commas
 from tillcast.functions.dates import is_ambiguous, swap_day_and_month
 from tillcast.operators.totals import sum_money
 from tillcast.sources.exports import Exports, parse_lines
@@ -34,15 +34,19 @@ def audit_exports(exports: Exports) -> DataFrame:
 
 
 def compare_repair_modes(exports: Exports) -> DataFrame:
-    """Show per channel what each way of repairing thousands commas would load and reject."""
+    """Show per channel what each way of repairing thousands commas would load and reject.
 
-    def outcome(mode: str) -> DataFrame:
-        lines = parse_lines(replace(exports, rules=replace(exports.rules, repair=mode)))
-        return lines.groupBy("source", F.lit(mode).alias("repair")).agg(
-            *(F.expr(f"{_LINE_MEASURES[name]} AS {name}") for name in _COMPARED_MEASURES)
-        )
-
-    return reduce(DataFrame.union, map(outcome, REPAIR_MODES))
+    Only lines with such a comma are parsed once per mode. The others are parsed once and count for all.
+    """
+    text, modes = F.col("line_text"), list(REPAIR_MODES)
+    alike = F.when(remove_thousands_commas(text) == text, F.lit([modes])).otherwise(F.lit([[mode] for mode in modes]))
+    varied = replace(exports, lines=exports.lines.withColumn("modes", F.explode(alike)))
+    return (
+        parse_lines(varied, repair=F.col("modes")[0])
+        .withColumn("repair", F.explode("modes"))
+        .groupBy("source", "repair")
+        .agg(*(F.expr(f"{_LINE_MEASURES[name]} AS {name}") for name in _COMPARED_MEASURES))
+    )
 
 
 def ambiguous_date_exposure(parsed: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Bringing stored tables up to date with a new load, without rereading earlier order lines.
 
-Each job rewrites only the partitions that the load touches. It can be run again with the same load,
-also after a stop halfway, and then leaves the same table.
+Each job writes only the partitions or keys that the load touches. It can be run again with the same
+load, also after a stop halfway, and then leaves the same table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +15,10 @@ from tillcast.operators.totals import add_daily_totals, measures_in
 from tillcast.sources.exports import open_exports, parse_lines
 from tillcast.sources.orders import ORDER_COLUMNS, keep_valid
 from tillcast.sources.rules import DEFAULT_RULES, LoadRules
-from tillcast.storage.scratch import materialize_and_measure
-from tillcast.storage.table import Load, Table, by_hash, by_period
+from tillcast.storage.keyed import KeyedTable
+from tillcast.storage.scratch import materialize, materialize_and_measure
+from tillcast.storage.table import Load, Table, by_period
 
-FEATURE_BUCKETS = 16
 # Files that agree in these columns are deliveries of one export.
 EXPORT = ["source", "file_name"]
 
@@ -52,33 +52,21 @@ def merge_daily_totals(totals: DataFrame, keys: Sequence[str], path: str, load:
     return table
 
 
-def refresh_features(
-    totals: DataFrame,
-    key: str,
-    path: str,
-    load: Load,
-    buckets: int = FEATURE_BUCKETS,
-    fill_limit: int = FILL_LIMIT,
-) -> Table:
-    """Recompute the stored features of the series that a load's daily totals touch.
+def refresh_features(totals: DataFrame, key: str, path: str, load: Load, fill_limit: int = FILL_LIMIT) -> KeyedTable:
+    """Recompute the stored features of the series that a load's daily totals touch, and write no others.
 
     A late line can fill a gap or move the first day, so a touched series is rebuilt whole. Its
     history is the observed days of the feature table itself. ``last_load`` names the load that did so.
     """
-    table = Table(totals.sparkSession, path, by_hash(key, buckets, gather=False))
-
-    def features_of(days: DataFrame) -> DataFrame:
-        features = build_features(fill_gaps(days, [key], fill_limit), [key])
-        return features.withColumn("last_load", F.lit(load.name))
-
-    if not table.exists():
-        table.replace(features_of(totals), load)
-    elif not table.contains(load):
-        totals, partitions = table.stage(totals)
-        stored, touched = table.read(partitions), totals.select(key).distinct()
-        history = stored.where("fill = 'observed'").join(touched, key, "semi").select(*totals.columns)
-        rebuilt = features_of(add_daily_totals(history.union(totals), [key]))
-        table.replace_partitions(rebuilt.unionByName(stored.join(touched, key, "anti")), partitions, load)
+    table = KeyedTable(totals.sparkSession, path)
+    if table.contains(load):
+        return table
+    if table.exists():
+        totals = materialize(totals)
+        history = table.read_matching(totals.select(key)).where("fill = 'observed'").select(*totals.columns)
+        totals = add_daily_totals(history.union(totals), [key])
+    features = build_features(fill_gaps(totals, [key], fill_limit), [key])
+    table.upsert(features.withColumn("last_load", F.lit(load.name)), [key], load)
     return table
 
 
@@ -97,13 +85,22 @@ def _latest_deliveries(files: DataFrame, known: Table) -> DataFrame:
     return exports.select(*EXPORT, "latest.*", "first_received", "is_known")
 
 
-def apply_deliveries(files: DataFrame, lines: DataFrame, output: str, rules: LoadRules = DEFAULT_RULES) -> Table:
+def apply_deliveries(
+    files: DataFrame,
+    lines: DataFrame,
+    output: str,
+    rules: LoadRules = DEFAULT_RULES,
+    journal: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> Table:
     """Update the table ``orders`` so that each export counts only by its latest delivery.
 
     Deliveries may come in any order; the table ``exports`` remembers the latest of each. It is written
     first, and the change to the orders follows from it, so a rerun after a stop completes the work.
     Orders are partitioned by the month in which their export first came. A new export is simply
     appended, and a resent one rewrites only the month that holds it.
+
+    Before the orders change, ``journal`` gets the lines to be added and those to be withdrawn. It gives the
+    former back, as it has stored them.
     """
     known = Table(files.sparkSession, f"{output}/exports")
     orders = Table(files.sparkSession, f"{output}/orders", by_period("first_received", "month"))
@@ -120,7 +117,8 @@ def apply_deliveries(files: DataFrame, lines: DataFrame, output: str, rules: Loa
     their_lines = lines.where(file_id.between(given["lowest_id"], given["highest_id"]))
     parsed = parse_lines(open_exports(replacing, their_lines, rules))
     rows = keep_valid(parsed).select("file_id", "file_name", "first_received", *ORDER_COLUMNS)
-    if orders.exists():
-        rows = rows.unionByName(orders.read(given["partitions"]).join(replacing, EXPORT, "anti"))
-    orders.replace_partitions(rows, given["partitions"])
+    stored = orders.read(given["partitions"]) if orders.exists() else rows.limit(0)
+    if journal:
+        rows = journal(rows, stored.join(replacing, EXPORT, "semi"))
+    orders.replace_partitions(rows.unionByName(stored.join(replacing, EXPORT, "anti")), given["partitions"])
     return orders

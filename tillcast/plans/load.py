@@ -1,35 +1,36 @@
 """Loading raw exports into stored order lines and a quarantine."""
 
-from collections.abc import Callable
-from functools import partial
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.sources.exports import (
     Exports,
+    malformed_lines_as_load_errors,
     parse_lines,
     require_usable_headers,
-    require_well_formed_lines,
     unusable_files,
 )
 from tillcast.sources.orders import ORDER_COLUMNS
-from tillcast.storage.table import Load, Partitioning, Table
-from tillcast.tuning import concurrently
+from tillcast.storage.results import store_one
+from tillcast.storage.table import Partitioning, Table
+
+logger = logging.getLogger(__name__)
 
 _ORIGIN = ("file_id", "line_no")
+_FILES_LOGGED = 5
 
 
 class OrderStore:
-    """The orders, the quarantine and the list of unusable files under an output folder.
+    """The orders, the quarantine and the list of loaded files under an output folder.
 
-    Orders and quarantine are the two partitions of the table ``lines``. So the text is parsed in one
-    pass with nothing cached, and no reader can see a line in both or in neither.
+    All three are partitions of the table ``lines``. So the text is parsed in one pass with nothing
+    cached, and a file's orders, rejected lines and entry in the list appear together or not at all.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         self._lines = Table(spark, f"{output}/lines", Partitioning("outcome", gather=False))
-        self._unusable_files = Table(spark, f"{output}/unusable_files")
 
     def orders(self) -> DataFrame:
         """Read the unified order lines, each with the file and line it came from."""
@@ -41,45 +42,53 @@ class OrderStore:
 
     def unusable_files(self) -> DataFrame:
         """Read the files that gave no orders, each with the required fields it is missing."""
-        return self._unusable_files.read()
+        return unusable_files(self._lines.read(["file"]))
 
-    def replace(self, exports: Exports) -> None:
-        """Store the exports in place of everything stored so far."""
-        self._write(exports, Table.replace)
+    def not_yet_loaded(self, files: DataFrame) -> DataFrame:
+        """Leave out the files whose ``file_id`` is stored already, whichever job stored it."""
+        return files.join(self._lines.read(["file"]), "file_id", "anti") if self._lines.exists() else files
 
-    def append(self, exports: Exports, load: Load) -> None:
-        """Add the exports, unless this load has been added before."""
-        self._write(exports, partial(Table.append, load=load))
+    def replace(self, exports: Exports, strict: bool = False) -> None:
+        """Store the exports in place of everything stored so far."""
+        self._lines.replace(_stored_rows(exports, strict))
+        _report_unusable_files(exports)
 
-    def _write(self, exports: Exports, write: Callable[[Table, DataFrame], object]) -> None:
-        writes = {
-            "lines": lambda: write(self._lines, _data_lines(exports)),
-            "unusable_files": lambda: write(self._unusable_files, unusable_files(exports.layouts)),
-        }
-        concurrently(self._lines.spark, writes)
+    def append(self, exports: Exports) -> None:
+        """Add exports that are :meth:`not_yet_loaded`."""
+        self._lines.append(_stored_rows(exports, strict=False))
+        _report_unusable_files(exports)
 
 
-def _data_lines(exports: Exports) -> DataFrame:
+def _stored_rows(exports: Exports, strict: bool) -> DataFrame:
     rejected_text = F.expr("if(outcome = 'rejected', line_text, NULL) AS line_text")
-    lines = parse_lines(exports).where("status != 'skipped'")
-    return lines.select(*_ORIGIN, *ORDER_COLUMNS, "outcome", "reason", rejected_text)
+    lines = parse_lines(exports, strict=strict).where("status != 'skipped'")
+    files = exports.layouts.select("file_id", "source", "file_name", "header", "missing", "usable")
+    return lines.select(*_ORIGIN, *ORDER_COLUMNS, "outcome", "reason", rejected_text).unionByName(
+        files.withColumn("outcome", F.lit("file")), allowMissingColumns=True
+    )
+
+
+def _report_unusable_files(exports: Exports) -> None:
+    if exports.unusable_count:
+        examples = unusable_files(exports.layouts).take(_FILES_LOGGED)
+        named = "; ".join(f"{file.file_name} from {file.source} lacks {file.missing}" for file in examples)
+        logger.warning("Unusable files: %s. Among them, %s", exports.unusable_count, named)
 
 
 def load_orders(exports: Exports, output: str, strict: bool = False) -> OrderStore:
     """Store the orders of the exports, and set aside the lines and files that cannot be loaded.
 
-    With ``strict``, an unusable file or a malformed line raises ``LoadError`` before anything is written.
+    With ``strict``, an unusable file or a malformed line raises ``LoadError`` and the store stays as it was.
     """
     if strict:
         require_usable_headers(exports)
-        require_well_formed_lines(exports)
     stored = OrderStore(exports.lines.sparkSession, output)
-    stored.replace(exports)
+    with malformed_lines_as_load_errors():
+        stored.replace(exports, strict)
     return stored
 
 
 def quarantine_lines(exports: Exports, output: str) -> DataFrame:
     """Store only the lines that a load would reject, so that their channels can correct them first."""
     rejected = parse_lines(exports).where("outcome = 'rejected'")
-    table = Table(rejected.sparkSession, f"{output}/quarantine")
-    return table.replace(rejected.select(*_ORIGIN, "source", "reason", "line_text"))
+    return store_one(rejected.select(*_ORIGIN, "source", "reason", "line_text"), output, "quarantine")

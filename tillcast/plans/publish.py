@@ -4,11 +4,12 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillcast.operators import reports
-from tillcast.operators.totals import sales_totals
+from tillcast.operators.totals import distinct_orders, sales_totals, sum_money, sum_units
+from tillcast.storage.results import store
 from tillcast.storage.scratch import materialize
-from tillcast.storage.table import store
 from tillcast.tuning import concurrently
 
 # Each total, and the names that its column has in the various reports.
@@ -26,15 +27,23 @@ class ReconciliationError(RuntimeError):
 
 
 def publish_reports(orders: DataFrame, output: str) -> DataFrame:
-    """Store each report as its own table, in place of an earlier one, and give their checked totals.
+    """Store each report as a plain Parquet folder, in place of an earlier one, and give their checked totals.
 
-    The order lines are aggregated twice, by day and by product, and all reports come from those.
+    All sums come from one aggregate by product and day. The lines are read twice more, two columns each
+    time, to count distinct ids; so lines that are costly to compute should be stored first.
     """
     spark = orders.sparkSession
-    aggregations = {
-        "by_day": lambda: materialize(sales_totals(orders, ["event_time"])).coalesce(1),
-        "by_product": lambda: materialize(sales_totals(orders, ["product"])),
-    }
+    product_days = materialize(sales_totals(orders, ["product", "event_time"]).drop("total_orders"))
+
+    def totals_by(key: str) -> DataFrame:
+        sums = product_days.groupBy(key).agg(
+            sum_money("total_revenue").alias("total_revenue"),
+            sum_units("total_quantity").alias("total_quantity"),
+            F.sum("lines_with_id").alias("lines_with_id"),
+        )
+        return materialize(sums.join(distinct_orders(orders, [key]), key))
+
+    aggregations = {"by_day": lambda: totals_by("event_time").coalesce(1), "by_product": lambda: totals_by("product")}
     by_day, by_product = concurrently(spark, aggregations).values()
     daily = by_day.selectExpr(
         "event_time AS date",

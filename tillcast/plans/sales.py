@@ -11,7 +11,7 @@ from tillcast.operators.series import FILL_LIMIT
 from tillcast.plans.load import OrderStore, load_orders
 from tillcast.plans.shop_forecast import ShopForecast, forecast_series, prepare_series
 from tillcast.sources.exports import Exports
-from tillcast.storage.table import store
+from tillcast.storage.results import store
 from tillcast.tuning import concurrently
 
 

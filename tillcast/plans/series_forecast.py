@@ -1,5 +1,6 @@
 """Forecasting many series at once, such as every product or every channel."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,8 +14,12 @@ from tillcast.operators.regression import Regression, backtest_regression, fit_p
 from tillcast.operators.scores import compare_with_baseline, mae, rmse
 from tillcast.operators.series import FILL_LIMIT, fill_gaps
 from tillcast.operators.totals import aggregate
-from tillcast.storage.scratch import materialize
-from tillcast.storage.table import Table, store
+from tillcast.storage.results import store, store_one
+from tillcast.storage.scratch import materialize, stage_as_parquet
+
+logger = logging.getLogger(__name__)
+
+_REFUSALS_LOGGED = 10
 
 
 @dataclass(frozen=True)
@@ -62,18 +67,22 @@ def run_series_forecasts(
         models=fitted.models,
         holdout_errors=fitted.holdout,
     )
-    return SeriesForecasts(stored["history"], fitted)
+    forecasts = SeriesForecasts(stored["history"], fitted)
+    if refused := forecasts.refused().take(_REFUSALS_LOGGED):
+        named = "; ".join(f"{', '.join(map(str, names))} ({days} days, {status})" for *names, days, status in refused)
+        logger.warning("No model is fitted for %s. All refused series are listed in %s/history", named, output)
+    return forecasts
 
 
 def save_models(totals: DataFrame, keys: Sequence[str], output: str, fill_limit: int = FILL_LIMIT) -> DataFrame:
     """Fit a model to the training days of each series and store nothing but the models."""
     models = backtest_regression(_features(totals, keys, fill_limit), keys).models()
-    return Table(totals.sparkSession, f"{output}/models").replace(models)
+    return store_one(models, output, "models")
 
 
 def score_saved_models(totals: DataFrame, keys: Sequence[str], output: str, fill_limit: int = FILL_LIMIT) -> DataFrame:
     """Predict each series' next day with the models stored under ``output``, without refitting."""
-    models = Table(totals.sparkSession, f"{output}/models").read()
+    models = totals.sparkSession.read.parquet(f"{output}/models")
     return predict_next_day(series_tails(fill_gaps(totals, keys, fill_limit), keys), models, keys)
 
 
@@ -89,8 +98,8 @@ def run_pooled_regression(
     is_test = F.col("date") >= check_history(totals).first().first_test_date
     rows = model_rows(_features(totals, keys, fill_limit), keys)
     split = F.when(is_test, "test").when(~is_test, "train")
-    rows = materialize(rows.select(*keys, split.alias("split"), "inputs", "actual"))
-    model = Table(totals.sparkSession, f"{output}/pooled_model").replace(fit_pooled(rows.where("split = 'train'")))
+    rows = stage_as_parquet(rows.select(*keys, split.alias("split"), "inputs", "actual"))
+    model = store_one(fit_pooled(rows.where("split = 'train'")), output, "pooled_model")
     error = F.expr("actual - predicted")
     scores = {
         "days": F.count("*"),

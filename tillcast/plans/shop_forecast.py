@@ -18,8 +18,8 @@ from tillcast.operators.features import build_features, completeness_measures
 from tillcast.operators.regression import Regression, backtest_regression
 from tillcast.operators.scores import baseline_measures, round_scores, score_baseline, with_verdict
 from tillcast.operators.series import FILL_LIMIT, daily_series, profile_measures
+from tillcast.storage.results import store
 from tillcast.storage.scratch import materialize, materialize_and_measure
-from tillcast.storage.table import store
 from tillcast.tuning import concurrently
 
 logger = logging.getLogger(__name__)

@@ -6,8 +6,8 @@ from tillcast.operators import estimates
 from tillcast.operators.baseline import backtest_baseline
 from tillcast.queries.common import PRODUCT, as_result, ledger_series
 from tillcast.sources.inputs import read_ledger
-from tillcast.storage.scratch import new_folder
-from tillcast.storage.table import Table
+from tillcast.storage.results import store_one
+from tillcast.storage.scratch import output_folder
 
 
 def approx_product_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,8 +17,8 @@ def approx_product_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_period_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a sketch of each day's orders, and estimate distinct orders per day, week, month and year."""
-    table = Table(spark, output or new_folder(spark, "order_sketches"))
-    sketches = table.replace(estimates.daily_order_sketches(read_ledger(spark, data_dir)))
+    output = output_folder(spark, output, "order_sketches")
+    sketches = store_one(estimates.daily_order_sketches(read_ledger(spark, data_dir)), output, "daily_sketches")
     return estimates.estimate_period_orders(sketches)
 
 

@@ -20,7 +20,7 @@ from tillcast.sources.exports import (
 from tillcast.sources.inputs import read_exports, read_table
 from tillcast.sources.orders import ORDER_COLUMNS
 from tillcast.sources.rules import FIELDS
-from tillcast.storage.scratch import new_folder
+from tillcast.storage.scratch import output_folder
 
 
 def _open(spark: SparkSession, data_dir: str) -> Exports:
@@ -29,18 +29,18 @@ def _open(spark: SparkSession, data_dir: str) -> Exports:
 
 def sales_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run everything from raw exports to forecasts, and give the reports and forecasts day by day."""
-    return as_result(run_sales(_open(spark, data_dir), output or new_folder(spark, "sales")).overview())
+    return as_result(run_sales(_open(spark, data_dir), output_folder(spark, output, "sales")).overview())
 
 
 def load_exports(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Load all exports into stored order lines, setting aside what cannot be loaded."""
-    stored = load_orders(_open(spark, data_dir), output or new_folder(spark, "orders"), strict)
+    stored = load_orders(_open(spark, data_dir), output_folder(spark, output, "orders"), strict)
     return as_result(stored.orders(), *ORDER_COLUMNS)
 
 
 def rejected_export_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine every line that the load drops, with its reason."""
-    return quarantine_lines(_open(spark, data_dir), output or new_folder(spark, "quarantine"))
+    return quarantine_lines(_open(spark, data_dir), output_folder(spark, output, "quarantine"))
 
 
 def export_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

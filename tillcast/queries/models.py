@@ -10,7 +10,7 @@ from tillcast.plans import series_forecast
 from tillcast.plans.shop_forecast import run_forecast, run_regression
 from tillcast.queries.common import CHANNEL, CHANNEL_PRODUCT, PRODUCT, as_result, ledger_features, ledger_totals
 from tillcast.sources.inputs import read_ledger
-from tillcast.storage.scratch import new_folder
+from tillcast.storage.scratch import output_folder
 
 _ACTUAL, _PREDICTED = "actual AS actual_revenue", "predicted AS predicted_revenue"
 
@@ -48,18 +48,18 @@ def design_matrix(spark: SparkSession, data_dir: str, inputs: design.InputSet =
 
 def forecast_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run and store the shop's whole forecast job, and give the graded scores of its three models."""
-    return run_forecast(read_ledger(spark, data_dir), output or new_folder(spark, "forecast")).scores()
+    return run_forecast(read_ledger(spark, data_dir), output_folder(spark, output, "forecast")).scores()
 
 
 def regression_past_only(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Backtest the shop's revenue regression on inputs known the day before, and give its predictions."""
-    fitted = run_regression(ledger_features(spark, data_dir), output or new_folder(spark, "regression"))
+    fitted = run_regression(ledger_features(spark, data_dir), output_folder(spark, output, "regression"))
     return as_result(fitted.predictions(), "date", "split", _ACTUAL, _PREDICTED)
 
 
 def regression_same_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Backtest the regression on same-day inputs and give its model, which shows that they hold the label."""
-    output = output or new_folder(spark, "regression")
+    output = output_folder(spark, output, "regression")
     ranked = run_regression(ledger_features(spark, data_dir), output, design.SAME_DAY).importance(places=2)
     return ranked.selectExpr(
         "feature", "train_mean", "train_scale", "bround(coefficient, 2) AS coefficient", "intercept", "position"
@@ -89,7 +89,7 @@ def other_target_backtests(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_forecast_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store one revenue regression per channel, and score it on both splits."""
     totals = ledger_totals(spark, data_dir, CHANNEL)
-    output = output or new_folder(spark, "channel_forecasts")
+    output = output_folder(spark, output, "channel_forecasts")
     return series_forecast.run_series_forecasts(totals, CHANNEL, output).regression.scores()
 
 
@@ -119,14 +119,14 @@ def recursive_channel_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_forecast_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store every product's own model, score it against the baseline and advise which to use."""
     totals = ledger_totals(spark, data_dir, PRODUCT)
-    output = output or new_folder(spark, "product_forecasts")
+    output = output_folder(spark, output, "product_forecasts")
     return series_forecast.run_series_forecasts(totals, PRODUCT, output).advice()
 
 
 def score_saved_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save every product's model, then load the models and predict each product's next day."""
     totals = series_forecast.model_totals(ledger_totals(spark, data_dir, PRODUCT))
-    output = output or new_folder(spark, "product_models")
+    output = output_folder(spark, output, "product_models")
     series_forecast.save_models(totals, PRODUCT, output)
     return series_forecast.score_saved_models(totals, PRODUCT, output)
 
@@ -134,5 +134,5 @@ def score_saved_models(spark: SparkSession, data_dir: str, output: str | None =
 def pooled_product_regression(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store one regression over the days of all products, and score it per product."""
     totals = ledger_totals(spark, data_dir, PRODUCT)
-    output = output or new_folder(spark, "pooled_regression")
+    output = output_folder(spark, output, "pooled_regression")
     return as_result(series_forecast.run_pooled_regression(totals, PRODUCT, output))

@@ -8,7 +8,7 @@ from tillcast.plans import publish
 from tillcast.queries.common import CHANNEL, CHANNEL_PRODUCT, PRODUCT, as_result, ledger_totals
 from tillcast.sources.channels import unify_feeds
 from tillcast.sources.inputs import read_feeds, read_ledger
-from tillcast.storage.scratch import materialize, new_folder
+from tillcast.storage.scratch import output_folder, stage_as_parquet
 
 
 def daily_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +55,8 @@ def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store all eight reports on the raw feeds, and give their reconciled totals."""
-    orders = materialize(unify_feeds(read_feeds(spark, data_dir)).drop("price", "source"))
-    return as_result(publish.publish_reports(orders, output or new_folder(spark, "reports")))
+    orders = stage_as_parquet(unify_feeds(read_feeds(spark, data_dir)).drop("price", "source"))
+    return as_result(publish.publish_reports(orders, output_folder(spark, output, "reports")))
 
 
 def channel_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from tillcast.operators.totals import aggregate
 from tillcast.plans.shop_forecast import prepare_features, prepare_series, run_baseline
 from tillcast.queries.common import PRODUCT, as_result, ledger_features, ledger_series, ledger_totals
 from tillcast.sources.inputs import read_ledger
-from tillcast.storage.scratch import new_folder
-from tillcast.storage.table import Table
+from tillcast.storage.results import store_one
+from tillcast.storage.scratch import output_folder
 
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_feature_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the 28 features of every product and day."""
     features = as_result(ledger_features(spark, data_dir, PRODUCT))
-    return Table(spark, output or new_folder(spark, "product_features")).replace(features)
+    return store_one(features, output_folder(spark, output, "product_features"), "features")
 
 
 def feature_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from tillcast.plans.load import OrderStore
 from tillcast.queries.common import as_result
 from tillcast.sources.channels import unify_feeds
 from tillcast.sources.inputs import read_feeds, read_ledger, read_table
-from tillcast.storage.scratch import new_folder
-from tillcast.storage.table import Table
+from tillcast.storage.results import read_stored
+from tillcast.storage.scratch import output_folder
 from tillcast.streaming import reports
 from tillcast.streaming.forecasts import keep_forecasts
 from tillcast.streaming.ingest import ingest_exports
@@ -18,7 +18,7 @@ from tillcast.streaming.ingest import ingest_exports
 
 def stream_export_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load export files as they are delivered, into stored orders and a quarantine."""
-    output = output or new_folder(spark, "orders")
+    output = output_folder(spark, output, "orders")
     deliveries = read_table(spark, data_dir, "export_files", streaming=True)
     stream = ingest_exports(deliveries, lambda session: read_table(session, data_dir, "export_lines"), output)
     stream.awaitTermination()
@@ -27,35 +27,35 @@ def stream_export_ingest(spark: SparkSession, data_dir: str, output: str | None
 
 def stream_channel_daily_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unify the three live feeds and keep daily totals per channel."""
-    output = output or new_folder(spark, "channel_days")
+    output = output_folder(spark, output, "channel_days")
     orders = unify_feeds(read_feeds(spark, data_dir, streaming=True))
     reports.keep_channel_days(orders, output).awaitTermination()
-    return as_result(Table(spark, output).read())
+    return as_result(read_stored(spark, output))
 
 
 def stream_daily_revenue_change(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the day-over-day revenue report, correcting it when late lines arrive."""
-    output = output or new_folder(spark, "revenue_change")
+    output = output_folder(spark, output, "revenue_change")
     reports.keep_revenue_change(read_ledger(spark, data_dir, streaming=True), output).awaitTermination()
-    return as_result(Table(spark, output).read())
+    return as_result(read_stored(spark, output))
 
 
 def stream_product_weekly_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep weekly totals per product, with the number of lines that came after their week."""
-    output = output or new_folder(spark, "product_weeks")
+    output = output_folder(spark, output, "product_weeks")
     reports.keep_product_weeks(read_ledger(spark, data_dir, streaming=True), output).awaitTermination()
-    return as_result(Table(spark, output).read())
+    return as_result(read_stored(spark, output))
 
 
 def stream_product_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep revenue, units and exact distinct orders per product."""
-    output = output or new_folder(spark, "product_summary")
+    output = output_folder(spark, output, "product_summary")
     reports.keep_product_summary(read_ledger(spark, data_dir, streaming=True), output).awaitTermination()
-    return as_result(Table(spark, output).read())
+    return as_result(read_stored(spark, output))
 
 
 def stream_product_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a next-day revenue forecast and a smoothed level per product."""
-    output = output or new_folder(spark, "product_forecasts")
+    output = output_folder(spark, output, "product_forecasts")
     keep_forecasts(read_ledger(spark, data_dir, streaming=True), "product", output).awaitTermination()
-    return Table(spark, f"{output}/forecasts").read()
+    return read_stored(spark, f"{output}/forecasts")

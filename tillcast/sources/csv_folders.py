@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.sources.csv_records import join_records
 from tillcast.sources.exports import (
     MAX_SLICES,
     Exports,
@@ -16,50 +17,63 @@ from tillcast.sources.exports import (
 )
 from tillcast.sources.orders import ORDER_COLUMNS, keep_valid
 from tillcast.sources.rules import DEFAULT_RULES, LoadError, LoadRules
+from tillcast.sources.text_files import read_text_files
 
 BYTES_PER_SLICE = 32 * 2**20
 
 
-def _read_lines(spark: SparkSession, source: str, path: str) -> DataFrame:
-    lines = spark.read.option("recursiveFileLookup", True).text(path).withColumn("source", F.lit(source))
-    return lines.selectExpr(
-        "source",
-        "concat(source, ':', _metadata.file_path) AS file_id",
-        "_metadata.file_size",
-        "_metadata.file_block_start",
-        "value AS line_text",
+def _read_channel(spark: SparkSession, source: str, path: str, rules: LoadRules) -> DataFrame:
+    lines = read_text_files(spark, path)
+    return (join_records(lines) if rules.multi_line else lines).withColumn("source", F.lit(source))
+
+
+def csv_headers(lines: DataFrame) -> DataFrame:
+    """Give each file's ``header`` and the ``slices`` that hold its lines.
+
+    Collecting the slices makes Spark aggregate in a map of objects, with one entry for each of the few files
+    that a task reads. The header alone would be aggregated by sorting all lines.
+    """
+    place = F.struct("split_start", "serial")
+    return (
+        lines.withColumn("serial", F.monotonically_increasing_id())
+        .groupBy("source", "file_name")
+        .agg(first_text(place).alias("header"), F.collect_set("slice").alias("slices"))
     )
 
 
 def open_csv_folders(spark: SparkSession, paths: Mapping[str, str], rules: LoadRules = DEFAULT_RULES) -> Exports:
-    """Open UTF-8 CSV exports, given a file, folder or glob for each channel name.
+    """Open every UTF-8 CSV export under a file, folder or glob for each channel name.
 
     The files are scanned as text: Spark's CSV reader binds all files of a folder to one header by
     position, and cannot repair a line before splitting it. Large files are read in parallel pieces,
-    so ``line_no`` is unknown and null. ``file_id`` is the channel and the file's path.
+    so ``line_no`` is unknown and null. ``file_id`` is the channel and the file's path. Under
+    ``rules.multi_line``, each of the "lines" is a whole record.
     """
     if not paths:
         raise LoadError("No channel was given")
-    lines = reduce(DataFrame.union, (_read_lines(spark, source, path) for source, path in paths.items()))
-    headers = (
-        lines.withColumn("place", F.struct("file_block_start", F.monotonically_increasing_id()))
-        .groupBy("file_size", "file_id", "source")
-        .agg(first_text(F.col("place")).alias("header"))
-        .selectExpr(
-            "file_id",
-            "source",
-            "substr(file_id, length(source) + 2) AS file_name",
-            "header",
-            f"sequence(0L, least(file_size div {BYTES_PER_SLICE}, {MAX_SLICES - 1})) AS slices",
-        )
-    )
-    piece = f"pmod(file_block_start div {BYTES_PER_SLICE}, {MAX_SLICES}) AS slice"
-    sliced = lines.selectExpr("file_id", "bigint(NULL) AS line_no", "line_text", piece)
-    return attach_layouts(headers, sliced, rules)
+    lines = reduce(DataFrame.union, (_read_channel(spark, source, path, rules) for source, path in paths.items()))
+    lines = lines.withColumn("slice", F.expr(f"pmod(split_start div {BYTES_PER_SLICE}, {MAX_SLICES})"))
+    file_id = "concat(source, ':', file_name) AS file_id"
+    numbered = lines.selectExpr(file_id, "bigint(NULL) AS line_no", "line_text", "slice")
+    return attach_layouts(csv_headers(lines).selectExpr(file_id, "*"), numbered, rules)
 
 
-def read_csv_orders(spark: SparkSession, paths: Mapping[str, str], rules: LoadRules = DEFAULT_RULES) -> DataFrame:
-    """Read CSV exports as unified order lines. Fails if a file has no product, price or date column."""
+def read_csv_lines(
+    spark: SparkSession, paths: Mapping[str, str], rules: LoadRules = DEFAULT_RULES, strict: bool = False
+) -> DataFrame:
+    """Read every data line as order columns, ``file_name``, ``line_text`` and, if it is rejected, the ``reason``.
+
+    A file without a product, price or date column fails the call. With ``strict``, a line with broken quoting
+    or surplus fields fails the action that reads it.
+    """
     exports = open_csv_folders(spark, paths, rules)
     require_usable_headers(exports, allow_empty=True)
-    return keep_valid(parse_lines(exports)).select(*ORDER_COLUMNS)
+    lines = parse_lines(exports, strict=strict).where("status != 'skipped'")
+    return lines.select(*ORDER_COLUMNS, "file_name", "line_text", "reason")
+
+
+def read_csv_orders(
+    spark: SparkSession, paths: Mapping[str, str], rules: LoadRules = DEFAULT_RULES, strict: bool = False
+) -> DataFrame:
+    """Read CSV exports as unified order lines. :func:`read_csv_lines` also gives the lines that this leaves out."""
+    return keep_valid(read_csv_lines(spark, paths, rules, strict)).select(*ORDER_COLUMNS)

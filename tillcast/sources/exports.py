@@ -1,11 +1,14 @@
 """Raw CSV exports, each read under its own header.
 
-Lines are never gathered per file. A first pass reduces every file to its header, the resolved
-headers are joined back to the lines, and from there each line is handled on its own.
+Lines are never gathered or sorted per file. The headers are picked out first, resolved and joined
+back to the lines, and from there each line is handled on its own.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,8 @@ BROADCAST_BYTES = 64 * 2**20
 LINES_PER_SLICE = 250_000
 MAX_SLICES = 2**16
 _LAYOUT_OVERHEAD_BYTES = 160
+_LINE_KEY_BYTES = 32
+_MALFORMED = "has a malformed line"
 
 
 @dataclass(frozen=True)
@@ -35,11 +40,13 @@ class Exports:
         lines: Every line of those files as ``file_id``, ``line_no`` and ``line_text``, together
             with its file's layout.
         rules: How the lines are to be read.
+        unusable_count: How many of the files cannot be loaded.
     """
 
     layouts: DataFrame
     lines: DataFrame
     rules: LoadRules
+    unusable_count: int
 
 
 def first_text(order: Column) -> Column:
@@ -53,11 +60,26 @@ def _slice_of_line() -> Column:
 
 
 def find_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add to each listed file its ``header``, if it has one, and the ``slices`` that hold its lines."""
-    headers = lines.groupBy("file_id").agg(
-        first_text(F.col("line_no")).alias("header"), F.collect_set(_slice_of_line()).alias("slices")
+    """Add to each listed file its ``header``, if it has one.
+
+    Nearly always that is line 1, which the scan picks out. Only the other files are searched in full, and
+    for the number of their first line with text, since an aggregate of text would sort all of it.
+    """
+    opening = lines.where("line_no <= 1").groupBy("file_id").agg(first_text(F.col("line_no")).alias("header"))
+    found, measured = materialize_and_measure(
+        files.join(opening, "file_id", "left"), unsettled=F.count_if(F.isnull("header"))
     )
-    return files.join(headers, "file_id", "left")
+    if not measured["unsettled"]:
+        return found
+
+    def lines_of(wanted: DataFrame) -> DataFrame:
+        is_small = measured["unsettled"] * _LINE_KEY_BYTES <= BROADCAST_BYTES
+        return lines.join(F.broadcast(wanted) if is_small else wanted, wanted.columns, "semi")
+
+    text, unsettled = drop_byte_order_mark(F.col("line_text")), found.where("header IS NULL").drop("header")
+    places = lines_of(unsettled.select("file_id")).where(~is_blank(text)).groupBy("file_id")
+    deeper = lines_of(places.agg(F.min("line_no").alias("line_no"))).select("file_id", text.alias("header"))
+    return found.where("header IS NOT NULL").unionByName(unsettled.join(deeper.distinct(), "file_id", "left"))
 
 
 def resolve_headers(files: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
@@ -86,17 +108,25 @@ def resolve_headers(files: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataF
 def attach_layouts(headers: DataFrame, lines: DataFrame, rules: LoadRules) -> Exports:
     """Resolve the headers and give each line its file's layout; lines of other files are left out.
 
-    Each line's ``slice`` must be among the ``slices`` of its file in ``headers``.
+    A shuffle needs the ``slices`` of each file. Unless ``headers`` has them, they are taken from the lines.
     """
     text = F.concat_ws("", *(name for name, kind in headers.dtypes if kind == "string"))
     layouts, measured = materialize_and_measure(
-        resolve_headers(headers, rules), size=F.sum(F.octet_length(text) + _LAYOUT_OVERHEAD_BYTES)
+        resolve_headers(headers, rules),
+        size=F.sum(F.octet_length(text) + _LAYOUT_OVERHEAD_BYTES),
+        unusable=F.count_if(~F.col("usable")),
     )
     if (measured["size"] or 0) <= BROADCAST_BYTES:
         joined = use_all_cores(lines).join(F.broadcast(layouts), "file_id")
     else:
-        joined = lines.join(layouts.withColumn("slice", F.explode("slices")), ["file_id", "slice"])
-    return Exports(layouts.drop("slices"), joined.drop("slice", "slices"), rules)
+        joined = lines.join(_per_slice(layouts, lines), ["file_id", "slice"])
+    return Exports(layouts.drop("slices"), joined.drop("slice", "slices"), rules, measured["unusable"])
+
+
+def _per_slice(layouts: DataFrame, lines: DataFrame) -> DataFrame:
+    if "slices" in layouts.columns:
+        return layouts.withColumn("slice", F.explode("slices"))
+    return layouts.join(lines.select("file_id", "slice").distinct(), "file_id")
 
 
 def open_exports(files: DataFrame, lines: DataFrame, rules: LoadRules = DEFAULT_RULES) -> Exports:
@@ -110,26 +140,26 @@ def open_deliveries(files: DataFrame, lines: DataFrame, rules: LoadRules = DEFAU
     return open_exports(files, lines.where(F.col("file_id").between(lowest, highest)), rules)
 
 
-def split_lines(exports: Exports) -> DataFrame:
+def split_lines(exports: Exports, repair: Column | None = None, strict: bool = False) -> DataFrame:
     """Cut every line into the five ``raw_*`` fields and give it a ``status``.
 
     The status is ``skipped`` for headers and blank lines, ``unusable_header`` for data under a header
     that lacks a required field, and ``malformed`` for broken quoting or surplus fields. The lines
     that have fields are ``ok``, ``padded`` (too short) or ``repaired`` (had thousands commas).
+    ``repair`` gives each line a repair mode of its own. With ``strict``, a malformed line fails the job.
     """
     text, as_sent = F.col("_text"), F.col("_as_sent")
     repaired = remove_thousands_commas(text)
-    needs_repair = {
-        "wide": F.expr("array_size(_as_sent) > header_width"),
-        "all": repaired != text,
-        "none": F.lit(False),
-    }[exports.rules.repair]
+    mode = F.lit(exports.rules.repair) if repair is None else repair
+    too_wide = F.expr("array_size(_as_sent) > header_width")
+    needs_repair = F.when(mode == "wide", too_wide).when(mode == "all", repaired != text).otherwise(False)
+    complaint = f"raise_error(format_string('File %s {_MALFORMED}: %s', file_id, line_text))"
     status = F.when(is_blank(text) | F.expr("_text = header"), "skipped").otherwise(
         F.expr(
-            """CASE WHEN NOT usable THEN 'unusable_header'
+            f"""CASE WHEN NOT usable THEN 'unusable_header'
                     WHEN array_size(_fields) = header_width THEN if(_repair, 'repaired', 'ok')
                     WHEN array_size(_as_sent) <= header_width AND _fields IS NOT NULL THEN 'padded'
-                    ELSE 'malformed' END"""
+                    ELSE {complaint if strict else "'malformed'"} END"""
         )
     )
     lines = (
@@ -146,18 +176,18 @@ def split_lines(exports: Exports) -> DataFrame:
     return lines.withColumns(raw).drop("_text", "_as_sent", "_repair", "_fields")
 
 
-def parse_lines(exports: Exports) -> DataFrame:
+def parse_lines(exports: Exports, repair: Column | None = None, strict: bool = False) -> DataFrame:
     """Give every line its order columns, its ``outcome`` and, if it is rejected, the ``reason``.
 
     The outcome is ``skipped``, ``rejected`` or ``loaded``. The reason is the first that applies of
-    ``unusable_header``, ``malformed``, ``bad_price`` and ``bad_date``.
+    ``unusable_header``, ``malformed``, ``bad_price`` and ``bad_date``. See :func:`split_lines` for the options.
     """
     reason = """CASE WHEN status = 'skipped' THEN NULL
                      WHEN status IN ('unusable_header', 'malformed') THEN status
                      WHEN price IS NULL THEN 'bad_price'
                      WHEN event_time IS NULL THEN 'bad_date' END"""
     outcome = "CASE WHEN status = 'skipped' THEN status WHEN reason IS NULL THEN 'loaded' ELSE 'rejected' END"
-    lines = with_order_columns(split_lines(exports), exports.rules)
+    lines = with_order_columns(split_lines(exports, repair, strict), exports.rules)
     return lines.withColumn("reason", F.expr(reason)).withColumn("outcome", F.expr(outcome))
 
 
@@ -168,13 +198,19 @@ def unusable_files(layouts: DataFrame) -> DataFrame:
 
 def require_usable_headers(exports: Exports, allow_empty: bool = False) -> None:
     """Fail if a file lacks a required column, naming both. ``allow_empty`` lets blank files pass."""
-    unusable = unusable_files(exports.layouts)
-    if file := (unusable.where("header IS NOT NULL") if allow_empty else unusable).first():
+    unusable = unusable_files(exports.layouts).where("header IS NOT NULL" if allow_empty else "true")
+    if exports.unusable_count and (file := unusable.first()):
         wanted = (f"{field} ({', '.join(exports.rules.headers_for(field))})" for field in file.missing.split(", "))
         raise LoadError(f"{file.file_name} from {file.source} has no column for {' or '.join(wanted)}")
 
 
-def require_well_formed_lines(exports: Exports) -> None:
-    """Fail if a line has broken quoting or surplus fields, quoting one such line."""
-    if line := split_lines(exports).where("status = 'malformed'").first():
-        raise LoadError(f"File {line.file_id} has a malformed line: {line.line_text!r}")
+@contextmanager
+def malformed_lines_as_load_errors() -> Iterator[None]:
+    """Raise ``LoadError`` if an action in this block meets a malformed line in strict mode."""
+    try:
+        yield
+    except SparkRuntimeException as error:
+        message = (error.getMessageParameters() or {}).get("errorMessage", "")
+        if _MALFORMED not in message:
+            raise
+        raise LoadError(message) from None

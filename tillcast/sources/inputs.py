@@ -14,6 +14,7 @@ SCHEMAS = {
     ),
     "marketplace_orders": ("id string, item string, cost string, qty string, event_time string, user_ref string"),
     "manual_orders": "order_no bigint, product string, price string, units string, event_time string",
+    "reseller_orders": "order_no bigint, product string, price string, qty string, ordered_at string, note string",
     "export_files": "file_id bigint, source string, file_name string, received_at timestamp_ntz",
     "export_lines": "file_id bigint, line_no bigint, line_text string",
 }
@@ -43,6 +44,11 @@ def read_feeds(spark: SparkSession, data_dir: str, streaming: bool = False) -> d
     return {channel: read_table(spark, data_dir, f"{channel}_orders", streaming) for channel in CHANNELS}
 
 
+def read_reseller_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the resellers' raw feed, with its time column under a name that loaders know."""
+    return read_table(spark, data_dir, "reseller_orders").withColumnRenamed("ordered_at", "event_time")
+
+
 def read_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Read the list of delivered export files and their lines."""
     return read_table(spark, data_dir, "export_files"), read_table(spark, data_dir, "export_lines")

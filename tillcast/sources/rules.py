@@ -35,6 +35,8 @@ class LoadRules:
         day_first_sources: Channels in which ``03-05-2024`` is 3 May rather than 5 March.
         free_form_dates: Whether to try harder on dates in none of the listed layouts.
         missing_product: The product name of lines that have none.
+        multi_line: Whether a quoted field in a CSV file may hold line breaks. It is off by default because
+            one unclosed quote then takes the lines after it into its own, malformed record.
     """
 
     aliases: Mapping[str, Sequence[str]] = field(default_factory=dict)
@@ -42,6 +44,7 @@ class LoadRules:
     day_first_sources: Sequence[str] = ()
     free_form_dates: bool = False
     missing_product: str = MISSING_PRODUCT
+    multi_line: bool = False
 
     def __post_init__(self) -> None:
         if self.repair not in REPAIR_MODES:

@@ -1,8 +1,14 @@
-"""Small text files and folder listings on whatever file system Spark is configured for."""
+"""Files and folders on whatever file system Spark is configured for."""
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """Give a writer that tries no dictionary on doubles, which hardly repeat once they are computed."""
+    doubles = (name for name, kind in rows.dtypes if kind == "double")
+    return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in doubles})
 
 
 class Folder:
@@ -23,6 +29,16 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(name))]
 
+    def size(self) -> int:
+        """Give the bytes of all files within."""
+        return self._fs.getContentSummary(self._root).getLength()
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder another name; fail if that is taken."""
+        self._fs.mkdirs(self._path(new_name).getParent())
+        if self.exists(new_name) or not self._fs.rename(self._path(name), self._path(new_name)):
+            raise FileExistsError(self._path(new_name).toString())
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:
@@ -32,14 +48,13 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all; fail if it is already there."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._path(name)):
-            raise FileExistsError(self._path(name).toString())
+        self.move(draft, name)
 
     def _path(self, name: str):
         return self._new_path(self._root, name)

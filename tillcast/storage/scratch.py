@@ -1,5 +1,6 @@
 """Intermediate data, kept in the cluster's shared checkpoint folder so that it outlives any executor."""
 
+import logging
 import tempfile
 import uuid
 from typing import Any
@@ -8,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillcast.session import is_local
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Give the folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -28,6 +31,20 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """Give the folder for a job's results, and log it: ``output``, or else a new one in the shared folder."""
+    folder = output or new_folder(spark, name)
+    logger.log(logging.INFO if output else logging.WARNING, "Results are stored in %s", folder)
+    return folder
+
+
+def stage_as_parquet(rows: DataFrame) -> DataFrame:
+    """Compute a large table once. Unlike a checkpoint, it is compressed and its readers can skip columns."""
+    path = new_folder(rows.sparkSession, "staged")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for several later readers."""
     shared_folder(rows.sparkSession)

@@ -10,18 +10,16 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.storage.files import Folder
+from tillcast.storage.files import Folder, parquet_writer
 from tillcast.storage.scratch import materialize_and_measure
-from tillcast.tuning import concurrently
 
 _PART = "part"
 _WHOLE = "all"
@@ -49,11 +47,6 @@ def by_period(date: str, period: str) -> Partitioning:
     return Partitioning(f"string(trunc(`{date}`, '{period}'))")
 
 
-def by_hash(key: str, buckets: int, gather: bool = True) -> Partitioning:
-    """Partition into a fixed number of buckets of a key."""
-    return Partitioning(f"string(pmod(hash(`{key}`), {buckets:d}))", gather)
-
-
 @dataclass
 class _Version:
     number: int = 0
@@ -67,12 +60,15 @@ class _Version:
 
 
 class Table:
-    """A stored table. Reading needs only its path. Only :meth:`replace` can change its partitioning."""
+    """A stored table. Reading needs only its path. Only :meth:`replace` can change its partitioning.
+
+    In place of a partitioning, a plain name sends all rows that are written to the partition of that name.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
+    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | str = _WHOLE):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.label = partitioning.label if partitioning else f"'{_WHOLE}'"
+        self.label = f"'{_WHOLE}'" if isinstance(partitioning, str) else partitioning.label
         self._partitioning = partitioning
         self._folder = Folder(spark, self.path)
 
@@ -83,6 +79,9 @@ class Table:
         """Tell whether the load has been applied."""
         return self._latest().contains(load)
 
+    def loads(self) -> list[Load]:
+        return [Load(*applied) for applied in self._latest().loads.items()]
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Read the table as it is now, or some of its partitions. Later writes do not change the result."""
         return self._read(self._latest(), partitions)
@@ -119,18 +118,12 @@ class Table:
         if not self.exists():
             self.append(changes, load)
             return
-        changes, touched = self.stage(changes)
-        if touched:
+        changes, found = materialize_and_measure(changes, labels=F.collect_set(F.expr(self.label)))
+        if touched := found["labels"]:
             self.replace_partitions(combine(self.read(touched), changes), touched, load)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:
-        """Replace the stored rows that share non-null keys with ``changes``, and insert the rest."""
-        self.merge(changes, lambda stored, new: new.unionByName(stored.join(new, list(keys), "anti")), load)
-
-    def stage(self, changes: DataFrame) -> tuple[DataFrame, set[str]]:
-        """Compute changes once, and give them with the labels of the partitions they fall into."""
-        changes, found = materialize_and_measure(changes, labels=F.collect_set(F.expr(self.label)))
-        return changes, set(found["labels"])
+    def partitions(self) -> list[str]:
+        return sorted(self._latest().folders)
 
     def folders(self) -> list[str]:
         """List the Parquet folders in use. Any other folder under ``data/`` is left from earlier writes."""
@@ -159,15 +152,15 @@ class Table:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write the rows to a new folder and give the subfolder of each partition."""
         target = f"data/{uuid.uuid4().hex}"
-        # Computed doubles hardly repeat, so trying a dictionary on them only slows the write.
-        options = {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind == "double"}
-        if self._partitioning is None:
-            rows.write.options(**options).parquet(f"{self.path}/{target}")
-            return {_WHOLE: target}
+        if isinstance(self._partitioning, str):
+            parquet_writer(rows).parquet(f"{self.path}/{target}")
+            return {self._partitioning: target}
         labelled = rows.withColumn(_PART, F.expr(self.label))
         if self._partitioning.gather:
-            labelled = labelled.hint("rebalance", _PART)
-        labelled.write.options(**options).partitionBy(_PART).parquet(f"{self.path}/{target}")
+            # The hint also splits large partitions, but is ignored where adaptive execution is off.
+            adaptive = self.spark.conf.get("spark.sql.adaptive.enabled") == "true"
+            labelled = labelled.hint("rebalance" if adaptive else "repartition", _PART)
+        parquet_writer(labelled).partitionBy(_PART).parquet(f"{self.path}/{target}")
         names = (name for name in self._folder.children(target) if name.startswith(f"{_PART}="))
         return {name.removeprefix(f"{_PART}="): f"{target}/{name}" for name in names}
 
@@ -183,12 +176,3 @@ class Table:
 
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
-
-
-def store(spark: SparkSession, output: str, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
-    """Build and replace one table under ``output`` per argument, all at once; give them back as stored."""
-
-    def write(name: str) -> DataFrame:
-        return Table(spark, f"{output}/{name}").replace(builders[name]())
-
-    return concurrently(spark, {name: partial(write, name) for name in builders})

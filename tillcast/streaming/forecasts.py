@@ -7,33 +7,37 @@ from pyspark.sql.streaming import StreamingQuery
 from tillcast.operators.projection import next_day_baseline, series_tails
 from tillcast.operators.series import FILL_LIMIT, fill_gaps
 from tillcast.operators.totals import sum_money
-from tillcast.plans.incremental import merge_daily_totals
+from tillcast.storage.keyed import KeyedTable, in_few_files
 from tillcast.storage.scratch import materialize
-from tillcast.storage.table import Load, Table, by_hash
-from tillcast.streaming.reports import PRODUCT_BUCKETS
+from tillcast.storage.table import Load
 from tillcast.streaming.runner import start_stream
 
 
 def keep_forecasts(
-    orders: DataFrame,
-    key: str,
-    output: str,
-    buckets: int = PRODUCT_BUCKETS,
-    fill_limit: int = FILL_LIMIT,
-    every: str | None = None,
+    orders: DataFrame, key: str, output: str, fill_limit: int = FILL_LIMIT, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each series' next-day baseline and smoothed level in the table ``forecasts``.
+    """Keep each series' next-day baseline and smoothed level in the keyed table ``forecasts``.
 
     A late line can revise any day of a series, so the state is its whole history: the table
-    ``daily_totals``. A batch is merged into it once, and then the series it touched are forecast again.
+    ``daily_totals``, which is laid out by series. A batch reads only the series that it touches, writes
+    only the days that it changes, once, and then forecasts those series again.
     """
+    day = [key, "date"]
 
     def update(lines: DataFrame, batch: int) -> None:
-        new_totals = materialize(lines.groupBy(key, "date").agg(sum_money("revenue").alias("daily_revenue")))
-        history = merge_daily_totals(new_totals, [key], f"{output}/daily_totals", Load("stream", batch))
-        touched = history.read().join(new_totals.select(key).distinct(), key, "semi")
-        forecasts = next_day_baseline(series_tails(fill_gaps(touched, [key], fill_limit), [key]), [key])
-        Table(lines.sparkSession, f"{output}/forecasts", by_hash(key, buckets)).upsert(forecasts, [key])
+        history, load = KeyedTable(lines.sparkSession, f"{output}/daily_totals"), Load("stream", batch)
+        days = materialize(lines.groupBy(*day).agg(sum_money("revenue").alias("daily_revenue")))
+        days = days.withColumn("changed", F.lit(True))
+        if history.contains(load):
+            days = history.read_matching(days.select(key))
+        else:
+            if history.exists():
+                both = days.unionByName(history.read_matching(days.select(key)), allowMissingColumns=True)
+                totals = sum_money("daily_revenue").alias("daily_revenue"), F.bool_or("changed").alias("changed")
+                days = materialize(both.groupBy(*day).agg(*totals))
+            history.upsert(in_few_files(days.where("changed").drop("changed"), day), day, load)
+        forecasts = next_day_baseline(series_tails(fill_gaps(days, [key], fill_limit), [key]), [key])
+        KeyedTable(lines.sparkSession, f"{output}/forecasts").upsert(in_few_files(forecasts, [key]), [key])
 
     # A batch function cannot prune the stream's scan, so the columns are chosen here.
     return start_stream(orders.select(key, F.expr("event_time AS date"), "revenue"), output, update, "append", every)

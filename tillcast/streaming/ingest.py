@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillcast.plans.load import OrderStore
 from tillcast.sources.exports import open_deliveries
 from tillcast.sources.rules import DEFAULT_RULES, LoadRules
-from tillcast.storage.table import Load
+from tillcast.storage.scratch import materialize
 from tillcast.streaming.runner import start_stream
 
 
@@ -22,12 +22,13 @@ def ingest_exports(
     """Append each delivery's orders and rejected lines to the :class:`OrderStore` under ``output``.
 
     ``read_lines`` is called for every batch, so it sees the lines that have come since the start. A
-    file's lines must be there before it is listed. A batch that is replayed is not appended twice.
+    file's lines must be there before it is listed. A file is loaded once, even if its batch is
+    replayed, it is listed again, or a batch job has stored it before.
     """
 
-    def load_batch(files: DataFrame, batch: int) -> None:
-        spark = files.sparkSession
-        exports = open_deliveries(files, read_lines(spark), rules)
-        OrderStore(spark, output).append(exports, Load("deliveries", batch))
+    def load_batch(files: DataFrame, _batch: int) -> None:
+        stored = OrderStore(files.sparkSession, output)
+        new_files = materialize(stored.not_yet_loaded(files.dropDuplicates(["file_id"])))
+        stored.append(open_deliveries(new_files, read_lines(files.sparkSession), rules))
 
     return start_stream(deliveries, output, load_batch, "append", every)

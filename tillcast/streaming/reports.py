@@ -1,8 +1,8 @@
 """Stored reports that follow a stream of unified order lines.
 
 Spark keeps the running totals as state and hands over the rows that a batch changed. They are whole
-totals, not increments, so writing a replayed batch again does no harm. Each function keeps one
-:class:`~tillcast.storage.table.Table` at ``output``.
+totals, not increments, so writing a replayed batch again does no harm. Each function keeps one table
+at ``output``, which :func:`~tillcast.storage.results.read_stored` reads.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -15,17 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillcast.functions.dates import week_end, week_start
 from tillcast.operators.reports import revenue_change
 from tillcast.operators.totals import daily_totals, revenue_and_units
-from tillcast.storage.table import Partitioning, Table, by_hash, by_period
+from tillcast.storage.keyed import KeyedTable, in_few_files
+from tillcast.storage.table import Table
 from tillcast.streaming.runner import start_stream, state_sized
 
-PRODUCT_BUCKETS = 16
 
-
-def _upsert_changes(
-    totals: DataFrame, keys: Sequence[str], output: str, partitioning: Partitioning, every: str | None
-) -> StreamingQuery:
+def _upsert_changes(totals: DataFrame, keys: Sequence[str], output: str, every: str | None) -> StreamingQuery:
     def upsert(changed: DataFrame, _batch: int) -> None:
-        Table(changed.sparkSession, output, partitioning).upsert(changed, keys)
+        KeyedTable(changed.sparkSession, output).upsert(in_few_files(changed, keys), keys)
 
     return start_stream(totals, output, upsert, "update", every)
 
@@ -34,7 +31,7 @@ def keep_channel_days(orders: DataFrame, output: str, every: str | None = None)
     """Keep order lines, revenue and units per channel and day."""
     days = daily_totals(orders, ["source"])
     with state_sized(orders.sparkSession, grows=False):
-        return _upsert_changes(days, ["source", "date"], output, by_period("date", "year"), every)
+        return _upsert_changes(days, ["source", "date"], output, every)
 
 
 def keep_revenue_change(orders: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -61,7 +58,7 @@ def keep_product_weeks(ledger: DataFrame, output: str, every: str | None = None)
         F.count_if(F.to_date("loaded_at") > sunday).alias("late_lines"),
     )
     with state_sized(ledger.sparkSession, grows=True):
-        return _upsert_changes(weeks, ["product", "week_start"], output, by_period("week_start", "quarter"), every)
+        return _upsert_changes(weeks, ["product", "week_start"], output, every)
 
 
 def _first_sightings(rows: DataFrame) -> DataFrame:
@@ -78,9 +75,7 @@ def _first_sightings(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(thin_out, rows.schema).distinct()
 
 
-def keep_product_summary(
-    orders: DataFrame, output: str, buckets: int = PRODUCT_BUCKETS, every: str | None = None
-) -> StreamingQuery:
+def keep_product_summary(orders: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep revenue, units and the exact number of distinct orders per product.
 
     Streams cannot count distinct values. So the first sighting of each product and id is added to
@@ -94,4 +89,4 @@ def keep_product_summary(
         .agg(*revenue_and_units(), F.count("order_id").alias("total_orders"))
     )
     with state_sized(orders.sparkSession, grows=True):
-        return _upsert_changes(summary, ["product"], output, by_hash("product", buckets), every)
+        return _upsert_changes(summary, ["product"], output, every)

@@ -37,12 +37,12 @@ def start_stream(
 def state_sized(spark: SparkSession, grows: bool) -> Iterator[None]:
     """Start the streams of this block with a state store that suits their state.
 
-    A few rows per day need only one store. State that ``grows`` with the products or orders goes to
-    RocksDB, unless the session names another store, because the default one keeps it all on the heap.
+    State that ``grows`` with the products or orders goes to RocksDB, unless the session names another store,
+    because the default one keeps it all on the heap. A single machine gets no more stores than it has cores.
     A stream copies these settings from the session as it starts, so they are put back afterwards.
     """
     with _settings_lock:
-        settings = {SHUFFLE_PARTITIONS: str(shuffle_tasks(spark) if grows else 1)}
+        settings = {SHUFFLE_PARTITIONS: str(shuffle_tasks(spark))}
         if grows:
             settings |= {key: spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
         before = {key: spark.conf.get(key, None) for key in settings}
