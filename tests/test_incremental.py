@@ -1,17 +1,25 @@
 """Updates must end like a run over all rows, even if loads are repeated or stopped halfway."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.odd_tables import line
+from tests.odd_tables import line, odd_feeds
+from tillcast.operators import reports
 from tillcast.operators.features import build_features
 from tillcast.operators.series import daily_series
-from tillcast.operators.totals import daily_totals
+from tillcast.operators.totals import daily_totals, sales_totals
 from tillcast.plans.incremental import apply_deliveries, merge_daily_totals, refresh_features
+from tillcast.plans.replay import FeedStore
+from tillcast.plans.restate import restate_reports
+from tillcast.queries.updates import replay_quarantine
 from tillcast.sources.exports import open_exports, parse_lines
 from tillcast.sources.inputs import read_exports
 from tillcast.sources.orders import ORDER_COLUMNS
+from tillcast.sources.rules import LoadError, LoadRules
 from tillcast.storage.table import Load
 
 PRODUCT = ["product"]
@@ -36,7 +44,7 @@ def test_a_merge_counts_a_load_once_and_keeps_other_months(orders, output, stop_
 
 def test_a_refresh_rebuilds_only_touched_products(orders, output, stop_before_commit):
     def refresh(rows, load):
-        return refresh_features(daily_totals(orders(rows), PRODUCT), "product", output, Load(load), buckets=2)
+        return refresh_features(daily_totals(orders(rows), PRODUCT), "product", output, Load(load))
 
     refresh(OLD, "old")
     stop_before_commit("output")
@@ -69,3 +77,62 @@ def test_a_new_export_is_appended_without_rewriting_its_month(spark, odd_dir, ou
     files, lines = read_exports(spark, odd_dir)
     before = set(apply_deliveries(files.where("file_id = 1"), lines, output).folders())
     assert before < set(apply_deliveries(files.where("file_id = 4"), lines, output).folders())
+
+
+def test_a_refresh_of_100_among_10_000_products_writes_only_those(orders, output):
+    def refresh(rows, load):
+        refresh_features(daily_totals(orders(rows), PRODUCT), "product", output, Load(load))
+        return sum(pq.read_metadata(file).num_rows for file in Path(output).rglob("*.parquet"))
+
+    assert refresh([line(day, 5, product=f"p{n}") for n in range(10_000) for day in (0, 2)], "old") == 30_000
+    assert refresh([line(3, 7, product=f"p{n}") for n in range(0, 10_000, 100)], "new") == 30_400
+
+
+@pytest.mark.parametrize("stopped_table", ["journal", "orders", "product_summary"])
+def test_restated_reports_follow_the_latest_deliveries(spark, odd_dir, output, stop_before_commit, stopped_table):
+    files, lines = read_exports(spark, odd_dir)
+    loads = {"first": (1, 4, 7, 8), "resent": (3, 5, 6, 9), "outdated": (2,)}
+
+    def restate(name):
+        return restate_reports(files.where(F.col("file_id").isin(*loads[name])), lines, output, Load(name))
+
+    restate("first")
+    stop_before_commit(stopped_table)
+    with pytest.raises(InterruptedError):
+        restate("resent")
+    if stopped_table != "journal":
+        with pytest.raises(LoadError, match="stopped halfway"):
+            restate("outdated")
+    for name in ("resent", "resent", "outdated", "first"):
+        stored = restate(name)
+    latest = parse_lines(open_exports(files.where(LATEST_FILES), lines)).where("outcome = 'loaded'")
+    expected = {
+        "daily_summary": reports.daily_summary(sales_totals(latest, ["event_time"])),
+        "weekly_summary": reports.weekly_summary(daily_totals(latest)),
+        "product_summary": reports.product_summary(sales_totals(latest, PRODUCT)),
+    }
+    for name, report in expected.items():
+        assert_same_rows(stored[name].select(*report.columns), report)
+
+
+def test_a_replay_moves_each_recovered_row_once(spark, output, stop_before_commit):
+    rows = [("1", "2024-03-05"), ("2", "March 6th, 2024"), ("2", "March 6th, 2024"), ("3", "soon"), ("x", "20240307")]
+    stored, lenient = FeedStore(spark, output), LoadRules(free_form_dates=True)
+    stored.load({"shop": spark.createDataFrame([("Lamp", *row) for row in rows], ["item", "cost", "date"])})
+    first_files = set(stored.orders().inputFiles())
+    stop_before_commit("feed_rows")
+    with pytest.raises(InterruptedError):
+        stored.replay(lenient)
+    assert (stored.orders().count(), stored.quarantine().count()) == (1, 4)
+    stored.replay(lenient)
+    stored.replay(lenient)
+    found = sorted((row.outcome, row.event_time.day) for row in stored.orders().collect())
+    assert found == [("loaded", 5), ("recovered", 6), ("recovered", 6)]
+    left = sorted(map(tuple, stored.quarantine().select("reason", "raw_time", "revenue").collect()))
+    assert left == [("bad_date", "soon", 3), ("bad_price", "20240307", None)]
+    assert first_files < set(stored.orders().inputFiles())
+
+
+def test_the_replay_accounts_for_every_row(spark, odd_dir):
+    counts = dict(replay_quarantine(spark, odd_dir).groupBy("source").sum("line_count").collect())
+    assert counts == {name.removesuffix("_orders"): len(rows) for name, rows in odd_feeds().items()}

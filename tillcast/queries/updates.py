@@ -2,32 +2,39 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.totals import DAILY_MEASURES, daily_totals, sales_totals
+from tillcast.plans import restate
 from tillcast.plans.incremental import EXPORT, apply_deliveries, merge_daily_totals, refresh_features
+from tillcast.plans.replay import FeedStore
 from tillcast.queries.common import PRODUCT, as_result
-from tillcast.sources.inputs import read_exports, read_ledger
-from tillcast.storage.scratch import materialize, new_folder
+from tillcast.sources.inputs import read_exports, read_feeds, read_ledger, read_reseller_feed
+from tillcast.sources.rules import LoadRules
+from tillcast.storage.scratch import materialize, output_folder
 from tillcast.storage.table import Load
 
 NEW_LOAD_DAYS = 30
 _OLD, _NEW = Load("old"), Load("new")
 
 
+def _is_recent(rows: DataFrame, moment: str) -> Column:
+    """Tell whether a row's ``moment`` lies within the last 30 days that any row names."""
+    last_day = rows.agg(F.to_date(F.max(moment))).first()[0] or datetime.date.max
+    return F.col(moment) >= F.date_sub(F.lit(last_day), NEW_LOAD_DAYS - 1).cast("timestamp_ntz")
+
+
 def _old_and_new_totals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Total the lines per product and day, apart for those loaded in the ledger's last 30 days."""
     ledger = read_ledger(spark, data_dir)
-    last_day = ledger.agg(F.to_date(F.max("loaded_at"))).first()[0] or datetime.date.max
-    cut = F.date_sub(F.lit(last_day), NEW_LOAD_DAYS - 1).cast("timestamp_ntz")
-    is_new = F.col("loaded_at") >= cut
+    is_new = _is_recent(ledger, "loaded_at")
     return daily_totals(ledger.where(~is_new), PRODUCT), daily_totals(ledger.where(is_new), PRODUCT)
 
 
 def merge_late_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the latest load into stored totals per product and day, and tell what it did to each row."""
-    output = output or new_folder(spark, "daily_totals")
+    output = output_folder(spark, output, "daily_totals")
     old, new = _old_and_new_totals(spark, data_dir)
     merge_daily_totals(old, PRODUCT, output, _OLD)
     merged = merge_daily_totals(new, PRODUCT, output, _NEW).read()
@@ -38,7 +45,7 @@ def merge_late_orders(spark: SparkSession, data_dir: str, output: str | None = N
 
 def refresh_product_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh a stored product feature table with the latest load, and tell what it did to each product."""
-    output = output or new_folder(spark, "product_features")
+    output = output_folder(spark, output, "product_features")
     old, new = _old_and_new_totals(spark, data_dir)
     before = refresh_features(old, "product", output, _OLD).read()
     after = refresh_features(new, "product", output, _NEW).read()
@@ -58,7 +65,7 @@ def refresh_product_features(spark: SparkSession, data_dir: str, output: str | N
 
 def replace_resent_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each export's first delivery, apply the resent ones, and count what is stored at the end."""
-    output = output or new_folder(spark, "latest_exports")
+    output = output_folder(spark, output, "latest_exports")
     files, lines = read_exports(spark, data_dir)
     exports = files.groupBy(*EXPORT).agg(
         F.expr("min((received_at, file_id)) AS first"),
@@ -78,3 +85,23 @@ def replace_resent_exports(spark: SparkSession, data_dir: str, output: str | Non
         "coalesce(total_revenue, 0) AS total_revenue",
         "if(deliveries > 1, coalesce(count, 0), 0) AS replaced_lines",
     )
+
+
+def restate_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Carry the last 30 days' deliveries through to the stored reports, and tell how each figure changed."""
+    output = output_folder(spark, output, "restated_reports")
+    files, lines = read_exports(spark, data_dir)
+    is_new = _is_recent(files, "received_at")
+    before = restate.restate_reports(files.where(~is_new), lines, output, _OLD)
+    after = restate.restate_reports(files.where(is_new), lines, output, _NEW)
+    return as_result(restate.compare_reports(before, after))
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load all feeds, reread the quarantine with free-form dates, and account for every row."""
+    stored = FeedStore(spark, output_folder(spark, output, "feed_orders"))
+    stored.load({**read_feeds(spark, data_dir), "reseller": read_reseller_feed(spark, data_dir)})
+    stored.replay(LoadRules(free_form_dates=True))
+    rejected = stored.quarantine().selectExpr("source", "reason AS outcome", "revenue")
+    rows = stored.orders().unionByName(rejected, allowMissingColumns=True).groupBy("source", "outcome", "event_time")
+    return as_result(rows.agg(F.count("*").alias("line_count"), F.sum("revenue").alias("total_revenue")))

@@ -2,7 +2,7 @@
 
 from tillcast.queries.exports_sql import loaded_lines
 from tillcast.queries.series_sql import features
-from tillcast.queries.shared_sql import LEDGER, PRODUCT_SERIES
+from tillcast.queries.shared_sql import LEDGER, MONDAY, PRODUCT_SERIES
 
 _LOADS = f"(SELECT *, max(loaded_at::DATE) OVER () - loaded_at::DATE >= 30 AS is_old FROM {LEDGER})"
 
@@ -38,3 +38,30 @@ FROM exports
 LEFT JOIN loaded latest ON latest.file_id = ids[-1]
 LEFT JOIN loaded replaced ON replaced.file_id = if(len(ids) > 1, ids[1], NULL)
 """
+
+
+def _reports_of(deliveries: str) -> str:
+    """The three reports of each export's latest delivery among the given ones."""
+    latest = "row_number() OVER (PARTITION BY source, file_name ORDER BY received_at DESC, file_id DESC) = 1"
+    orders = f"(SELECT * FROM loaded WHERE file_id IN (SELECT file_id FROM {deliveries} QUALIFY {latest}))"
+    sums = "sum(revenue) AS revenue, sum(quantity) AS quantity"
+    return f"""(
+    SELECT 'daily_summary' AS report, event_time::VARCHAR AS report_key, {sums}, count(DISTINCT order_id) AS orders
+    FROM {orders} GROUP BY 2
+    UNION ALL SELECT 'weekly_summary', {MONDAY}::VARCHAR, {sums}, count(order_id) FROM {orders} GROUP BY 2
+    UNION ALL SELECT 'product_summary', product, {sums}, count(DISTINCT order_id) FROM {orders} GROUP BY 2
+)"""
+
+
+RESTATE_REPORTS = f"""
+WITH loaded AS MATERIALIZED {loaded_lines()},
+old_files AS (SELECT * FROM export_files QUALIFY max(received_at::DATE) OVER () - received_at::DATE >= 30)
+SELECT report, report_key,
+       CASE WHEN b.orders IS NULL THEN 'inserted' WHEN a.orders IS NULL THEN 'removed'
+            WHEN (b.revenue, b.quantity, b.orders) = (a.revenue, a.quantity, a.orders) THEN 'kept'
+            ELSE 'restated' END AS action,
+       b.revenue::DOUBLE AS revenue_before, a.revenue::DOUBLE AS revenue_after,
+       b.quantity::DOUBLE AS quantity_before, a.quantity::DOUBLE AS quantity_after,
+       b.orders AS orders_before, a.orders AS orders_after
+FROM {_reports_of("old_files")} b FULL JOIN {_reports_of("export_files")} a USING (report, report_key)
+"""
