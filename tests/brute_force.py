@@ -5,16 +5,29 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
 from tests.compare import run_sql
-from tillcast.operators.design import PAST_ONLY, InputSet
 from tillcast.queries.series_sql import features
 from tillcast.queries.shared_sql import LEDGER, filled
 
 
+class InputSet(NamedTuple):
+    name: str
+    features: list[str]
+    delayed: list[str]
+
+
+_CALENDAR = ["day_index", "day_of_week", "is_weekend", "is_month_start", "is_month_end"]
+_LAGS = ["lag_revenue_1", "lag_revenue_2", "lag_revenue_3", "lag_revenue_7", "lag_orders_1", "lag_orders_3"]
+_LEVELS = ["rolling_mean_revenue_7", "rolling_std_revenue_7", "rolling_mean_orders_7", "ema_revenue_7"]
+SAME_DAY = InputSet("same_day", [*_CALENDAR, *_LAGS, *_LEVELS, "revenue_change_1d", "revenue_trend_7d"], [])
+PAST_ONLY = InputSet("past_only", [*_CALENDAR, *_LAGS, *_LEVELS, "revenue_trend_7d"], [*_LEVELS, "revenue_trend_7d"])
+
+
 @cache
 def feature_tables(data_dir: str, series: str = "'all'", orders: str = LEDGER) -> dict[str, pd.DataFrame]:
     """Give the feature table of each series, in date order."""

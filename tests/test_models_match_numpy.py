@@ -6,8 +6,8 @@ import pandas as pd
 import pytest
 
 from tests import brute_force as plain
+from tests.brute_force import PAST_ONLY, SAME_DAY
 from tests.compare import assert_same_rows, run_sql
-from tillcast.operators.design import PAST_ONLY, SAME_DAY
 from tillcast.queries import exports, models
 from tillcast.queries.exports_sql import loaded_lines
 from tillcast.queries.series_sql import MOVING_AVERAGE_BACKTEST
