@@ -80,7 +80,9 @@ def remove_repeated_bytes(
     cut = texts.join(repeats, "doc_id", "left").select(
         "doc_id", n_bytes, result["spans"].alias("spans"), F.coalesce(result["kept"], "text").alias("kept")
     )
-    return cut.union(rows.where(F.isnull("doc_id")).select("doc_id", n_bytes, F.array().cast(_SPANS), "text"))
+    # In this order, all three readers of the texts plan the same shuffle, which then runs only once.
+    unknown = rows.where(F.isnull("doc_id")).select("doc_id", n_bytes, F.array().cast(_SPANS), "text")
+    return unknown.toDF(*cut.columns).union(cut)
 
 
 def _anchors(batch: pa.RecordBatch, min_bytes: int) -> Marks:
