@@ -54,6 +54,11 @@ def run_heads(marks: np.ndarray) -> np.ndarray:
     return np.flatnonzero(marks)[np.cumsum(marks) - 1]
 
 
+def in_company(marks: np.ndarray) -> np.ndarray:
+    """Given the marked first elements of runs, mark the members of the runs that are longer than one."""
+    return ~(marks & np.append(marks[1:], True))
+
+
 def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Give the starts and ends of the maximal runs of true values."""
     padded = np.concatenate(([False], flags, [False]))
@@ -72,6 +77,14 @@ def interval_heads(new_group: np.ndarray, starts: np.ndarray, ends: np.ndarray)
     return heads
 
 
+def radix_order(keys: np.ndarray) -> np.ndarray:
+    """Give the stable order of keys below 2**32. NumPy sorts 16 bits at a time without comparisons."""
+    order = keys.astype(np.uint16).argsort(kind="stable")
+    if keys.max(initial=0) >> 16:
+        order = order.take((keys >> 16).astype(np.uint16).take(order).argsort(kind="stable"))
+    return order
+
+
 def places_in(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Give the index of each value in a sorted table, or -1."""
     if not len(table):

@@ -20,8 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import changes, run_heads
+from tillcast.llm.arrays import changes, in_company, run_heads
 from tillcast.llm.batches import binary_array, sorted_groups, text_bytes, text_slices
 from tillcast.tuning import shuffle_tasks
 
@@ -66,10 +67,11 @@ def pair_with_first_holders(
     marks of a document reach one call of ``summarize``, and a first holder is paired with itself.
     """
     tasks = shuffle_tasks(texts.sparkSession)
-    buckets = max(4 * tasks, math.ceil(expected_marks / MARKS_AT_ONCE))
+    buckets = tasks * max(1, math.ceil(expected_marks / MARKS_AT_ONCE / tasks))
 
     def deliver(packed: DataFrame) -> DataFrame:
-        return packed.repartition(tasks, "address").sortWithinPartitions("address")
+        task = F.expr(f"int(pmod(if(address < 0, xxhash64(address), address), {tasks}))")
+        return packed.repartitionById(tasks, task).sortWithinPartitions("address")
 
     sent = texts.mapInArrow(partial(_send, mark=mark, buckets=buckets, batch_marks=MARKS_AT_ONCE), _PACKED)
     answered = deliver(sent).mapInArrow(_answer, _PACKED)
@@ -86,7 +88,7 @@ def _send(
         heads = changes(marks.key[order])
         firsts = marks.take(np.sort(order[heads]))
         yield _pack(firsts, (firsts.key % np.uint64(buckets)).astype(np.int64), _FOR_BUCKET, home)
-        repeated = marks.take(np.sort(order[_in_company(heads)]))
+        repeated = marks.take(np.sort(order[in_company(heads)]))
         yield _pack(repeated, np.full(len(repeated.key), home), _OWN)
 
 
@@ -97,7 +99,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         marks, homes = _unpack(group, "home")
         order = np.argsort(marks.key)
-        shared = order[_in_company(changes(marks.key[order]))]
+        shared = order[in_company(changes(marks.key[order]))]
         shared = shared[_by_key(marks.take(shared))]
         marks, homes = marks.take(shared), homes[shared]
         heads = changes(marks.key)
@@ -128,11 +130,6 @@ def _gather(parts: Iterator[Marks], count: int) -> Iterator[Marks]:
         yield concatenate(held)
 
 
-def _in_company(heads: np.ndarray) -> np.ndarray:
-    """Mark the members of runs longer than one."""
-    return ~(heads & np.append(heads[1:], True))
-
-
 def _by_key(marks: Marks) -> np.ndarray:
     return np.lexsort((marks.start, marks.doc, marks.key))
 
