@@ -19,6 +19,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.select(*(named(name) for name in rows.columns if name.lower() not in added), fields)
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to a table with one row per ``key``, where any share of the rows may have the same key.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the join alone. An aggregate is
+    already partitioned by its key, so the key is wrapped, which has it shuffled afresh.
+    """
+    wrapped = F.struct(key).alias("_key")
+    return rows.select("*", wrapped).join(table.select("*", wrapped).drop(key), "_key", how).drop("_key")
+
+
 def one_per_id(docs: DataFrame) -> DataFrame:
     """Keep for each non-null ``doc_id`` the row with the smallest text, partitioned and sorted by id."""
     rows = docs.where(F.col("doc_id").isNotNull())

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import GOLDEN, bounds_of, changes, interval_heads, ranges, scramble, true_runs
 from tillcast.llm.batches import sliced_udf, text_bytes, text_slices
-from tillcast.llm.frames import one_per_id, total_text_bytes
+from tillcast.llm.frames import look_up, one_per_id, total_text_bytes
 from tillcast.llm.induced_sort import sorted_suffixes
 from tillcast.llm.marks import Marks, pair_with_first_holders
 from tillcast.llm.spill import Workspace
@@ -119,19 +119,9 @@ def _join_pieces(own: Marks, first: Marks, min_bytes: int) -> pa.RecordBatch:
 
 def _in_shards(texts: DataFrame, places: DataFrame, part_bytes: int, shards: int) -> DataFrame:
     """Fetch the pieces and deal them to shards, in corpus order, flagging each ``copy`` of an earlier piece."""
-    by_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "group")).alias("places"))
-    parts = (
-        by_doc.where(F.isnotnull("doc_id"))
-        .select(F.inline_outer("places"))
-        .groupBy("group")
-        .agg(F.ceil(F.sum("size") / part_bytes).alias("parts"))
-        .where("parts > 1")
-    )
-    dealt = (
-        by_doc.select("doc_id", F.inline_outer("places"))
-        .join(parts, "group", "left")
-        .withColumn("part", F.xxhash64("group", F.pmod(F.xxhash64("doc_id", "start"), "parts")))
-    )
+    weights = places.groupBy("group").agg(F.ceil(F.sum("size") / part_bytes).alias("parts"))
+    part = F.xxhash64("group", F.pmod(F.xxhash64("doc_id", "start"), "parts"))
+    dealt = look_up(places, weights.where("parts > 1"), "group", "left").withColumn("part", part)
     piece = F.expr("substring(text, start + 1, size)").alias("text")
     pieces = dealt.join(texts, "doc_id").select("part", "doc_id", "start", F.isnotnull("parts").alias("split"), piece)
     copy = F.row_number().over(Window.partitionBy("part", "text").orderBy("doc_id", "start")) > 1
