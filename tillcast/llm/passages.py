@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.arrays import bounds_of, changes, interval_heads, places_in, true_runs
 from tillcast.llm.batches import sliced_udf
 from tillcast.llm.compact_windows import signature_runs
-from tillcast.llm.frames import named, total_text_bytes
+from tillcast.llm.frames import named, total_text_bytes, with_fields
 from tillcast.llm.marks import Marks, concatenate, pair_with_first_holders
 from tillcast.llm.words import shingles, spaced_words
 
@@ -32,7 +32,7 @@ _BYTES_PER_WORD = 5
 _CANDIDATES = "doc_id long, start int, end int, source_id long, source_start int, source_end int"
 _PASSAGES = "array<struct<start: int, end: int, source_id: long, similarity: double>>"
 _PASSAGE = pa.struct({"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64(), "similarity": pa.float64()})
-_RESULT = pa.struct({"text": pa.binary(), "passages": pa.list_(_PASSAGE)})
+_RESULT = pa.struct({"kept": pa.binary(), "passages": pa.list_(_PASSAGE)})
 
 
 @dataclass(frozen=True)
@@ -77,12 +77,12 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
         _CANDIDATES,
         total_text_bytes(texts) * marks_per_byte,
     )
-    # Both joins read the same shuffle of the texts.
-    sources = texts.toDF("source_id", "source_text")
-    earlier = F.expr("substring(source_text, source_start + 1, source_end - source_start)").alias("earlier")
+    # Both joins read the same shuffle of the texts, as long as no column of it is renamed.
+    earlier = F.expr("substring(text, source_start + 1, source_end - source_start)").alias("earlier")
     evidence = (
-        candidates.join(sources, "source_id")
-        .select("doc_id", F.struct("start", "end", "source_id", earlier).alias("candidate"))
+        candidates.withColumnRenamed("doc_id", "later_id")
+        .join(texts, F.expr("source_id = doc_id"))
+        .select(F.expr("later_id AS doc_id"), F.struct("start", "end", "source_id", earlier).alias("candidate"))
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.collect_list("candidate").alias("candidates"))
@@ -91,13 +91,11 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     if len(docs.columns) > 2:
         rest = known.drop("text").select("doc_id", F.struct("*").alias("rest")).dropDuplicates(["doc_id"])
         joined = joined.drop("rest").join(rest, "doc_id", "left")
-    cut = sliced_udf(partial(_verify_and_cut, rules=rules), f"text binary, passages {_PASSAGES}")
-    result = cut(F.when(F.col("candidates").isNotNull(), F.col("text")), "candidates")
-    cleaned = joined.select(
-        "rest.*", F.coalesce(result["text"], "text").cast("string").alias("text"), result["passages"].alias("passages")
-    )
+    cut = sliced_udf(partial(_verify_and_cut, rules=rules), f"kept binary, passages {_PASSAGES}")
+    verified = with_fields(joined, cut(F.when(F.col("candidates").isNotNull(), F.col("text")), "candidates"))
+    cleaned = verified.select("rest.*", F.coalesce("kept", "text").cast("string").alias("text"), "passages")
     unknown = docs.where(F.col("doc_id").isNull()).withColumn("passages", F.array().cast(_PASSAGES))
-    return cleaned.select(*map(named, unknown.columns)).union(unknown)
+    return unknown.union(cleaned.select(*map(named, unknown.columns)))
 
 
 def _signatures(batch: pa.RecordBatch, rules: PassageRules) -> Marks:
