@@ -9,6 +9,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from tests.compare import assert_same_rows
 from tillcast.operators.ranking import rank_all, rank_bounded
 from tillcast.queries import exports, feeds, models, reports, series
+from tillcast.queries.common import PRODUCT, ledger_features
 from tillcast.sources import csv_folders
 from tillcast.sources import exports as export_source
 from tillcast.sources.inputs import read_exports
@@ -90,7 +91,7 @@ def test_weekly_leaders_are_cut_before_the_shuffle_by_week(spark, sample_dir, pl
 def test_only_opening_lines_are_sorted_to_find_headers(spark, odd_dir, plan_of, checkpointed_plans):
     deeper = plan_of(export_source.find_headers(*read_exports(spark, odd_dir)))
     (opening,) = checkpointed_plans
-    assert "LessThanOrEqual(line_no,1)" in opening
+    assert "LessThanOrEqual(line_no,3)" in opening and opening.count("line_text:string") == 1
     assert "partial_min(line_no" in deeper and "SortAggregate" not in deeper
 
 
@@ -117,3 +118,9 @@ def test_publishing_checkpoints_only_totals_and_reads_the_staged_lines_by_column
     assert not any("_orders.parquet" in plan for plan in checkpointed_plans)
     schemas = re.findall(r"/staged-.*ReadSchema: (.*)", "".join(checkpointed_plans))
     assert sorted(schema.count(":") for schema in schemas) == [2, 2, 5]
+
+
+def test_the_generated_code_for_features_is_short_enough_to_be_compiled(spark, sample_dir, capsys, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    ledger_features(spark, sample_dir, PRODUCT).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000

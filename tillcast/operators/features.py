@@ -86,7 +86,7 @@ def _sorted_deviations(days: int) -> str:
 
     def deviation(lag: int) -> str:
         units, ticks = (f"(_count_{days} * {part}_{lag} - _sum{part}_{days})" for part in _PARTS)
-        return f"coalesce(if(_day > {lag}, {units} * {_TICKS} + {ticks}, NULL), 0D)"
+        return f"if(_day > {lag}, {units} * {_TICKS} + {ticks}, 0D)"
 
     return f"sort_array(array({', '.join(map(deviation, range(days)))})) AS _deviations_{days}"
 
@@ -94,7 +94,10 @@ def _sorted_deviations(days: int) -> str:
 def _rolling_features() -> dict[str, str]:
     features = {}
     for days in ROLLING_DAYS:
-        squares = " + ".join(f"pow(_deviations_{days}[{index}], 2)" for index in range(days))
+        # A fold ends Spark's generated method before it is too long for the JVM to compile. Naming the array
+        # twice keeps its expression out of the fold, where it would be interpreted.
+        first, others = f"pow(_deviations_{days}[0], 2)", f"slice(_deviations_{days}, 2, {days})"
+        squares = f"aggregate({others}, {first}, (total, one) -> total + one * one)"
         scale = f"(_count_{days} * {_TICKS}D)"
         features |= {
             f"rolling_mean_revenue_{days}": f"(_sum_units_{days} * {_TICKS} + _sum_ticks_{days}) / {scale}",
@@ -120,8 +123,8 @@ def build_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         "*",
         "double(daily_revenue) AS _revenue",
         "double(daily_orders) AS _orders",
-        "double(floor(daily_revenue)) AS _units_0",
-        f"rint(double(daily_revenue - floor(daily_revenue)) * {_TICKS}) AS _ticks_0",
+        "coalesce(double(floor(daily_revenue)), 0) AS _units_0",
+        f"coalesce(rint(double(daily_revenue - floor(daily_revenue)) * {_TICKS}), 0) AS _ticks_0",
     )
     rows = (
         with_emas(rows, keys, "_revenue", {"_ema": EMA_SPAN})

@@ -25,6 +25,7 @@ from tillcast.tuning import evaluate_once, use_all_cores
 BROADCAST_BYTES = 64 * 2**20
 LINES_PER_SLICE = 250_000
 MAX_SLICES = 2**16
+OPENING_LINES = 3
 _LAYOUT_OVERHEAD_BYTES = 160
 _LINE_KEY_BYTES = 32
 _MALFORMED = "has a malformed line"
@@ -62,24 +63,28 @@ def _slice_of_line() -> Column:
 def find_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Add to each listed file its ``header``, if it has one.
 
-    Nearly always that is line 1, which the scan picks out. Only the other files are searched in full, and
-    for the number of their first line with text, since an aggregate of text would sort all of it.
+    Nearly always it is among the first lines, which the scan picks out. Only files that open with more blank
+    lines are searched in full, and for a line number, since an aggregate of their text would sort all of it.
     """
-    opening = lines.where("line_no <= 1").groupBy("file_id").agg(first_text(F.col("line_no")).alias("header"))
+    opening = lines.where(F.col("line_no") <= OPENING_LINES).groupBy("file_id")
+    candidates = opening.agg(first_text(F.col("line_no")).alias("header"))
+    extents = lines.groupBy("file_id").agg(F.max("line_no").alias("last_line"))
+    is_unsettled = F.isnull("header") & (F.zeroifnull("last_line") > OPENING_LINES)
     found, measured = materialize_and_measure(
-        files.join(opening, "file_id", "left"), unsettled=F.count_if(F.isnull("header"))
+        files.join(extents.join(candidates, "file_id", "left"), "file_id", "left"), unsettled=F.count_if(is_unsettled)
     )
+    settled = found.where(~is_unsettled).drop("last_line")
     if not measured["unsettled"]:
-        return found
+        return settled
 
     def lines_of(wanted: DataFrame) -> DataFrame:
         is_small = measured["unsettled"] * _LINE_KEY_BYTES <= BROADCAST_BYTES
         return lines.join(F.broadcast(wanted) if is_small else wanted, wanted.columns, "semi")
 
-    text, unsettled = drop_byte_order_mark(F.col("line_text")), found.where("header IS NULL").drop("header")
+    text, unsettled = drop_byte_order_mark(F.col("line_text")), found.where(is_unsettled).drop("header", "last_line")
     places = lines_of(unsettled.select("file_id")).where(~is_blank(text)).groupBy("file_id")
     deeper = lines_of(places.agg(F.min("line_no").alias("line_no"))).select("file_id", text.alias("header"))
-    return found.where("header IS NOT NULL").unionByName(unsettled.join(deeper.distinct(), "file_id", "left"))
+    return settled.unionByName(unsettled.join(deeper.distinct(), "file_id", "left"))
 
 
 def resolve_headers(files: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
