@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillcast.llm.arrays import bounds_of, changes, ranges, row_sums
+from tillcast.llm.arrays import bounds_of, changes, in_company, radix_order, ranges, row_sums, run_heads
 from tillcast.llm.spill import SpillQueue, Workspace
 
 MAX_BYTES = 2**31 - 1
@@ -187,15 +187,16 @@ def _with_induced_inside(
         buckets, positions = targets[inside], positions[inside] - 1
         generations.append((buckets, positions, pushers))
     buckets, positions, pushers = map(np.concatenate, zip(*generations))
-    order, ranks = np.arange(len(positions)), np.empty(len(positions), np.int64)
-    keys = buckets << 32 | np.minimum(order, queued)
+    order, ranks = radix_order(buckets - buckets[0]), np.empty(len(positions), np.int64)
+    buckets, tied = buckets[order], np.arange(len(order))
+    heads = changes(buckets, np.minimum(order, queued))
     while True:
+        ranks[order[tied]] = tied[run_heads(heads)]
+        if not len(tied := tied[in_company(heads)]):
+            return buckets, positions[order]
+        keys = ranks[order[tied]] << 32 | ranks[pushers[order[tied]]]
         moves = keys.argsort(kind="stable")
-        order, heads = order[moves], changes(keys[moves])
-        if heads.all():
-            return buckets[order], positions[order]
-        ranks[order] = sorted_ranks = np.cumsum(heads)
-        keys, pushers = sorted_ranks << 32 | ranks[pushers[order]], pushers[pushers]
+        order[tied], heads, pushers = order[tied[moves]], changes(keys[moves]), pushers[pushers]
 
 
 def _at_least(batches: Iterable[np.ndarray], count: int) -> Iterator[np.ndarray]:

@@ -12,9 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from tillcast.llm.arrays import radix_order
+
 _MAX_RUNS = 48
 _MERGED_AT_ONCE = 16
-_LOW_HALF = 2**32 - 1
 
 
 class Workspace:
@@ -72,10 +73,8 @@ class SpillQueue:
         if not len(values):
             return
         run = self._space.array((2, len(values)), np.int64)
-        run[0] = priorities << 32 | np.arange(len(values))
-        run[0].sort()
-        run[1] = values.take(run[0] & _LOW_HALF)
-        run[0] += self._pushed
+        order = radix_order(priorities)
+        run[0], run[1] = priorities.take(order) << 32 | order + self._pushed, values.take(order)
         self._pushed += len(values)
         _add(self._runs, run)
         if len(self._runs) > _MAX_RUNS:
