@@ -31,6 +31,11 @@ def test_odd_texts_and_rows(documents, with_clashing_columns, model):
     assert all(row.score == 0 if row.lang_pred == "und" else 0.9 < row.score <= 1 for row in rows)
 
 
+def test_a_script_that_no_language_has_shown_scores_zero(documents, model):
+    row = identify_language(documents(["今日はとても良い天気ですね"]), model).first()
+    assert row.lang_pred in model.languages and row.score == 0
+
+
 def test_only_labelled_texts_with_letters_teach_and_partitioning_does_not_matter(documents, model):
     assert model.languages == ["de", "en", "ru"]
     again = train_language_model(documents(TEXTS[2::-1], lang=LANGUAGES[2::-1]).coalesce(1))

@@ -63,7 +63,7 @@ def train_language_model(
     smoothed = counts + smoothing
     log_probabilities = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32)
     # An n-gram that no language has shown would otherwise speak for the language with the least text.
-    log_probabilities[:, ~counts.any(axis=0)] = 0
+    log_probabilities[:, ~counts.any(axis=0)] = log_probabilities.min(initial=0)
     languages = [row.lang for row in rows]
     return LanguageModel(languages, np.log(texts / texts.sum()), log_probabilities, max_order, bucket_bits)
 
@@ -72,8 +72,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole ``text``, and ``score``, its probability.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text under a model without
-    languages. Of equally likely languages the first in the alphabet wins. Each row is judged alone, so
-    repeated rows and null ids need no care.
+    languages. A text in a script that no language has shown also scores 0. Of equally likely languages the
+    first in the alphabet wins. Each row is judged alone, so repeated rows and null ids need no care.
     """
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     names, log_priors = [*model.languages, UNDETERMINED], model.log_priors
@@ -88,6 +88,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             best[lettered] = joint.argmax(axis=1)
             # The orders all describe the same characters, so the plain posterior would be far too sure.
             score[lettered] = 1 / np.exp((joint - joint.max(axis=1, keepdims=True)) / max_order).sum(axis=1)
+            characters = matrix.value[np.repeat(best * lettered, np.diff(bounds)), orders[0]]
+            score[row_sums(characters, bounds) < np.diff(bounds) * np.log(0.5**bits)] = 0
         return struct_array(lang_pred=pa.array(names).take(best), score=score)
 
     return with_fields(docs, sliced_udf(predict, "lang_pred string, score double")("text"))
