@@ -7,6 +7,7 @@ neighbours are only ever reduced to their minimum, so a node of huge degree is n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.frames import look_up
 from tillcast.storage.scratch import materialize
 
 
@@ -26,14 +27,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node's larger neighbours to its smallest neighbour."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest")).withColumnRenamed("node", "root")
-    return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+    return look_up(edges, lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Move each node and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+    return look_up(edges, lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

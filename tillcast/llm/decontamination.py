@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillcast.llm.arrays import bounds_of, places_in
 from tillcast.llm.batches import list_array, share, sliced_udf, text_slices
 from tillcast.llm.block_max import BlockMaxIndex
+from tillcast.llm.frames import look_up
 from tillcast.llm.words import plain_words, rolling_hashes, shingles
 from tillcast.storage.scratch import materialize, materialize_and_measure
 
@@ -142,7 +143,7 @@ def _postings(listed: DataFrame, items: int, terms: int) -> DataFrame:
     holders = counts.groupBy("term").agg(F.count("*").alias("holders"))
     rarity = F.log1p((items - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     damping = _K1 * (1 - _B + _B * F.col("length") * (items / max(terms, 1)))
-    weighted = counts.join(holders, "term").withColumn("bm25", rarity * (_K1 + 1) / (1 + damping / F.col("count")))
+    weighted = look_up(counts, holders, "term").withColumn("bm25", rarity * (_K1 + 1) / (1 + damping / F.col("count")))
     weight = F.ceil(_FULL_SCORE * F.col("bm25") / F.sum("bm25").over(Window.partitionBy("item")))
     return weighted.select("item", "term", weight.alias("weight"))
 

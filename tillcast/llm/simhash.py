@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.arrays import GOLDEN, changes, run_heads
 from tillcast.llm.batches import sliced_udf, sorted_groups
 from tillcast.llm.components import connected_components
-from tillcast.llm.frames import one_per_id
+from tillcast.llm.frames import look_up, one_per_id
 from tillcast.storage.scratch import materialize, materialize_and_measure
 from tillcast.tuning import shuffle_tasks
 
@@ -65,8 +65,8 @@ def near_duplicate_groups(
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(names, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = look_up(rooted, names, "root").select("fingerprint", "component_id")
+    return look_up(prints, groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -109,9 +109,9 @@ def _links(prints: DataFrame, count: int, max_distance: int, cell_variants: int)
         heavy, measured = materialize_and_measure(heavy, count=F.count("*"))
         if not measured["count"]:
             break
-        settled.append(pending.join(heavy, "cell", "anti"))
+        settled.append(look_up(pending, heavy, "cell", "anti"))
         finer = min(_BITS, bits + _SPLIT_BITS)
-        pending, bits = _spell_out(materialize(pending.join(heavy, "cell", "semi")), bits, finer, radius), finer
+        pending, bits = _spell_out(materialize(look_up(pending, heavy, "cell", "semi")), bits, finer, radius), finer
     cells = reduce(DataFrame.unionByName, settled, pending).select("bits", "cell", "fingerprint")
     gathered = cells.repartition(shuffle_tasks(prints.sparkSession), "bits", "cell")
     collide = partial(_collide, max_distance=max_distance)
