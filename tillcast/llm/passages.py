@@ -80,8 +80,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     # Both joins read the same shuffle of the texts, as long as no column of it is renamed.
     earlier = F.expr("substring(text, source_start + 1, source_end - source_start)").alias("earlier")
     evidence = (
-        candidates.withColumnRenamed("doc_id", "later_id")
-        .join(texts, F.expr("source_id = doc_id"))
+        texts.join(candidates.withColumnRenamed("doc_id", "later_id"), F.expr("doc_id = source_id"))
         .select(F.expr("later_id AS doc_id"), F.struct("start", "end", "source_id", earlier).alias("candidate"))
         .repartition("doc_id")
         .groupBy("doc_id")

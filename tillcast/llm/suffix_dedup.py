@@ -123,7 +123,8 @@ def _in_shards(texts: DataFrame, places: DataFrame, part_bytes: int, shards: int
     part = F.xxhash64("group", F.pmod(F.xxhash64("doc_id", "start"), "parts"))
     dealt = look_up(places, weights.where("parts > 1"), "group", "left").withColumn("part", part)
     piece = F.expr("substring(text, start + 1, size)").alias("text")
-    pieces = dealt.join(texts, "doc_id").select("part", "doc_id", "start", F.isnotnull("parts").alias("split"), piece)
+    # On the left of the join, a text is unpacked once rather than once per piece.
+    pieces = texts.join(dealt, "doc_id").select("part", "doc_id", "start", F.isnotnull("parts").alias("split"), piece)
     copy = F.row_number().over(Window.partitionBy("part", "text").orderBy("doc_id", "start")) > 1
     return pieces.repartition(shards, "part").withColumn("copy", copy).sortWithinPartitions("doc_id", "start")
 

@@ -9,7 +9,7 @@ traced where it is read and never shuffled.
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -77,7 +77,8 @@ def _encode_in_chunks(rows: DataFrame, model: Broadcast, chunk_bytes: int) -> Da
         .groupBy("place", "text", "entry_cut", "exit_cut")
         .agg(F.count("*").alias("copies"))
     )
-    transfers = sliced_udf(partial(_transfers, model=model), "entries array<int>, exits array<int>, matrix binary")
+    matrix_schema = "entries array<int>, exits array<int>, matrix binary"
+    transfers = sliced_udf(partial(_transfers, model=model), matrix_schema, _SLICE_BYTES)
     scan = sliced_udf(_scan, "array<struct<start: int, end: int>>")
     stretches = (
         chunks.select("place.*", transfers("text", "entry_cut", "exit_cut").alias("transfer"))
@@ -116,7 +117,9 @@ def _split(batches: Iterator[pa.RecordBatch], model: Broadcast, chunk_bytes: int
 
 
 def _transfers(texts: pa.Array, entry_cuts: pa.Array, exit_cuts: pa.Array, model: Broadcast) -> pa.Array:
-    found = map(partial(transfer, model.value), texts.to_pylist(), entry_cuts.to_pylist(), exit_cuts.to_pylist())
+    # A long run of one character has the most states, but its chunks are all alike.
+    solve = cache(partial(transfer, model.value))
+    found = map(solve, texts.to_pylist(), entry_cuts.to_pylist(), exit_cuts.to_pylist())
     return pa.array([(entries, exits, matrix.tobytes()) for entries, exits, matrix in found], _TRANSFER)
 
 
