@@ -14,26 +14,36 @@ from tillcast.llm.language import identify_language, train_language_model
 from tillcast.llm.passages import remove_repeated_passages
 from tillcast.llm.simhash import drop_near_duplicates
 from tillcast.llm.tokenizing import encode
-from tillcast.storage.scratch import new_folder
+from tillcast.storage.scratch import output_folder
 from tillcast.tuning import use_all_cores
 
 MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the ``lang`` labels, and drop texts without letters or a clear best language."""
+    """Learn the languages from the ``lang`` labels, and keep the texts that are clearly in one of them.
+
+    Null, empty and letterless texts go. A row with a null ``lang`` teaches nothing, but is judged like any
+    other; so without any label, no row stays. Repeated rows share one fate.
+    """
     rows = use_all_cores(docs).select(F.struct("*").alias("row"), "text")
     judged = identify_language(rows, train_language_model(use_all_cores(docs)))
     return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose 3-word SimHashes are linked within 3 bits."""
+    """Keep the first of each group of documents whose 3-word SimHashes are linked within 3 bits.
+
+    Null and blank texts are one group. Of rows that repeat an id one stays, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has too, and drop the documents of which no word is left."""
+    """Cut the passages that an earlier document has too, and drop the documents of which that leaves no word.
+
+    ``n_chars`` follows the cut. Null and empty texts, and rows without an id, pass unchanged.
+    """
     cleaned = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
     was_cut = F.size("passages") > 0
     changed = {"text": F.col("text"), "n_chars": F.when(was_cut, F.length("text")).otherwise(F.col("row.n_chars"))}
@@ -42,12 +52,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the ``benchmark`` table."""
+    """Drop the documents that quote an item of the ``benchmark`` table. Null and empty texts stay."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's SentencePiece ids and their number."""
+    """Give each document's SentencePiece ids and their number: none for an empty text, and null for a null one."""
     return encode(docs).select("doc_id", F.array_size("token_ids").alias("n_tokens"), "token_ids")
 
 
@@ -60,9 +70,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each reading what the one before wrote to the shared checkpoint folder."""
-    folder, docs = new_folder(spark, "corpus"), read_corpus_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, each reading the Parquet folder that the one before wrote.
+
+    The folders are named after the stages. They go under ``output``, or else under ``spark.checkpoint.dir``.
+    """
+    folder, docs = output_folder(spark, output, "corpus"), read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
