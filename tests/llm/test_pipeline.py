@@ -37,6 +37,14 @@ def test_each_stage_acts_on_its_own_cases_alone(spark, documents, with_clashing_
     assert encoded.count() == 5
 
 
+@pytest.mark.parametrize("number, rows_kept", list(enumerate([6, 8, 13, 13, 13])))
+def test_each_stage_takes_odd_rows_by_itself(spark, documents, with_clashing_columns, corpus_dir, number, rows_kept):
+    texts = [*ODD_TEXTS[:6], None, prose(1, 100_000), prose(2, 80), prose(2, 80), prose(3, 80), "", "?"]
+    docs = documents(texts, [*range(9), 8, None, 11, 12], lang=["xx", None] * 6 + ["xx"], source=[None] * 13)
+    docs = with_clashing_columns(docs.selectExpr("*", "bigint(null) as n_chars"))
+    assert STAGES[number][1](spark, docs, corpus_dir).toArrow().num_rows == rows_kept
+
+
 def test_an_empty_table_passes_through(spark, documents, corpus_dir):
     docs = documents([], lang=[], source=[]).selectExpr("*", "bigint(0) as n_chars")
     assert [result.count() for result in stage_results(spark, docs, corpus_dir)] == [0] * len(STAGES)
