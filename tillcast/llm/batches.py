@@ -17,6 +17,13 @@ from tillcast.llm.arrays import bounds_of, changes
 
 # Work arrays take some tens of bytes per byte of text, and are fastest while they fit the CPU's cache.
 SLICE_BYTES = 2**18
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand over 4 MB at a time, unless the session sets a limit of its own."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4m")
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

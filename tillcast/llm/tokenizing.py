@@ -5,6 +5,8 @@ yields a max-plus transfer matrix between the pieces that could cover its two cu
 over a document's matrices, a few numbers per chunk, fixes the piece at every cut, and each chunk then
 traces its own stretch of the path. A text of one chunk has a single state at either end, so it is
 traced where it is read and never shuffled.
+
+Ids take more memory than their text, so both directions lower the session's default size of Arrow batches.
 """
 
 import math
@@ -18,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.batches import list_array, share, sliced_udf, text_slices
+from tillcast.llm.batches import limit_arrow_batches, list_array, share, sliced_udf, text_slices
 from tillcast.llm.max_plus import best_states, character_start, transfer
 from tillcast.llm.piece_model import PieceModel, default_model_path
 from tillcast.tuning import shuffle_tasks
@@ -42,6 +44,7 @@ def encode(docs: DataFrame, model_path: str | None = None, chunk_bytes: int = 2*
     pieces = PieceModel(model_path or default_model_path())
     if chunk_bytes < 6 * pieces.max_piece_bytes:
         raise ValueError(f"This model needs chunks of at least {6 * pieces.max_piece_bytes} bytes")
+    limit_arrow_batches(docs.sparkSession)
     model = share(docs.sparkSession, pieces)
 
     def trace_whole(texts: pa.Array) -> pa.Array:
@@ -63,6 +66,7 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
 
     Null ids give a null text. An id that is null or outside the vocabulary reads as the unknown piece.
     """
+    limit_arrow_batches(encoded.sparkSession)
     model = share(encoded.sparkSession, PieceModel(model_path or default_model_path()))
     return encoded.withColumn("text", sliced_udf(lambda ids: model.value.decode(ids), "string")("token_ids"))
 
