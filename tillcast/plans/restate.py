@@ -15,13 +15,16 @@ from tillcast.functions.dates import week_end, week_start
 from tillcast.operators.ranking import rank_all, rank_bounded
 from tillcast.operators.totals import sum_money, sum_units
 from tillcast.plans.incremental import apply_deliveries
+from tillcast.sources.exports import BROADCAST_BYTES
 from tillcast.sources.rules import DEFAULT_RULES, LoadError, LoadRules
+from tillcast.storage.scratch import materialize_and_measure
 from tillcast.storage.table import Load, Table
 from tillcast.tuning import concurrently
 
 # Each report and the column that names its rows.
 REPORT_KEYS = {"daily_summary": "event_time", "weekly_summary": "week_start", "product_summary": "product"}
 _FIGURES = ("revenue", "quantity", "orders")
+_ROW_OVERHEAD_BYTES = 64
 
 
 def restate_reports(
@@ -106,7 +109,14 @@ def _restated(report: Table, key: str, changes: DataFrame, orders: DataFrame) ->
 def _distinct_id_changes(key: str, changes: DataFrame, orders: DataFrame) -> DataFrame:
     """Give +1 for each id that had no line under a key before the load, and -1 for each that has none now."""
     pair = [key, "order_id"]
-    net = changes.dropna(subset=pair).groupBy(*pair).agg(F.sum("sign").alias("net")).where("net != 0")
-    remaining = orders.join(net, pair, "semi").groupBy(*pair).count()
+    net, measured = materialize_and_measure(
+        changes.dropna(subset=pair).groupBy(*pair).agg(F.sum("sign").alias("net")).where("net != 0"),
+        size=F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *pair)) + _ROW_OVERHEAD_BYTES)),
+        lowest=F.min(key),
+        highest=F.max(key),
+    )
+    touched = F.broadcast(net) if measured["size"] <= BROADCAST_BYTES else net
+    nearby = orders.where(F.col(key).between(measured["lowest"], measured["highest"]))
+    remaining = nearby.join(touched, pair, "semi").groupBy(*pair).count()
     change = "CASE WHEN count IS NULL THEN -1 WHEN count = net THEN 1 ELSE 0 END AS total_orders"
     return net.join(remaining, pair, "left").selectExpr(key, change)
