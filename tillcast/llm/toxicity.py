@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import GOLDEN, bounds_of, changes, places_in, ranges, row_sums, rows_of
+from tillcast.llm.arrays import GOLDEN, changes, places_in, ranges, row_sums, rows_of
 from tillcast.llm.batches import binary_array, list_array, share, sliced_udf, struct_array, text_bytes, text_slices
 from tillcast.llm.crf import Chain, fit_chain, minimize
 from tillcast.llm.fingerprints import sketch
@@ -58,8 +58,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_
     drawn = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
     texts = docs.select("doc_id", "text").dropna().join(F.broadcast(drawn), "doc_id")
     families = texts.select("text", "toxic", F.get(sketch("text", 2), 0).alias("family"))
-    spread = families.repartition(shuffle_tasks(docs.sparkSession), "family")
-    return materialize(spread.groupBy("family", "toxic").agg(F.min("text").alias("text")).drop("family"))
+    sample = families.groupBy("family", "toxic").agg(F.min("text").alias("text"))
+    return materialize(sample.repartition(shuffle_tasks(docs.sparkSession), "family").drop("family"))
 
 
 def infer_spans(examples: DataFrame) -> DataFrame:
