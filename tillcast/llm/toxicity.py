@@ -27,7 +27,7 @@ from tillcast.tuning import shuffle_tasks
 
 MAX_EXAMPLES = 20_000
 _SPANS = "array<struct<start: int, end: int>>"
-_STEM_LENGTHS = (4, 5, 7)
+_STEM_LENGTHS = range(3, 8)
 _ENDING_LENGTH = 4
 _TOKEN = np.dtype([("features", np.int32, len(_STEM_LENGTHS) + 3), ("tag", bool)])
 _BUCKET_BITS = 22
@@ -65,7 +65,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_
 def infer_spans(examples: DataFrame) -> DataFrame:
     """Add toxic ``spans`` to rows that have only ``text`` and a boolean ``toxic``.
 
-    A word or word beginning is a *cue* if the documents that hold it are toxic far beyond chance. The words
+    A word or word beginning is a *cue* if its uses lie in toxic documents far beyond chance. The words
     with a cue are tagged in toxic documents, and none in others.
     """
     labelled = examples.select("text", "toxic").dropna()
@@ -152,14 +152,19 @@ def _stems(words: Words, hasher: SpanHasher) -> np.ndarray:
     return np.array([hasher(words.starts, end) + np.uint64(row) for row, end in enumerate(ends)])
 
 
+def _pairs(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Hash each word together with the one before it in its text."""
+    previous = np.append(np.uint64(0), hashes)
+    previous[bounds] = 1
+    return previous[:-1] * GOLDEN + hashes
+
+
 def _features(words: Words) -> np.ndarray:
     """Give the weight indices of each word's stems, its ending, and its pairing with the word before."""
     hasher = SpanHasher(words.symbols)
     stems = _stems(words, hasher)
-    previous = np.append(np.uint64(0), stems[0])
-    previous[words.bounds] = 1
     ending = hasher(np.maximum(words.starts, words.ends - _ENDING_LENGTH), words.ends) - np.uint64(1)
-    hashes = np.vstack((stems, ending, previous[:-1] * GOLDEN + stems[0]))
+    hashes = np.vstack((stems, ending, _pairs(stems[0], words.bounds)))
     return ((hashes * GOLDEN) >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
 
 
@@ -187,13 +192,14 @@ def _spans(words: Words, tagged: np.ndarray) -> pa.Array:
 
 
 def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the toxic and the clean documents that hold each stem."""
+    """Count each stem's uses in toxic and in clean texts. A word pair that a text repeats is one use."""
     for batch in text_slices(batches, _SLICE_BYTES):
         words = plain_words(batch["text"])
         rows, toxic = rows_of(words.bounds), batch["toxic"].to_numpy(zero_copy_only=False)
-        for stems in _stems(words, SpanHasher(words.symbols)).view(np.int64):
-            order = np.argsort(stems, kind="stable")
-            order = order[changes(stems[order], rows[order])]
+        all_stems = _stems(words, SpanHasher(words.symbols))
+        uses = np.unique(_pairs(all_stems[0], words.bounds) + rows.view(np.uint64), return_index=True)[1]
+        for stems in all_stems.view(np.int64):
+            order = uses[np.argsort(stems[uses])]
             bounds = np.append(np.flatnonzero(changes(stems[order])), len(order))
             in_toxic = row_sums(toxic[rows[order]], bounds, np.int64)
             in_clean = np.diff(bounds) - in_toxic
