@@ -37,6 +37,13 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     return rows.withColumn(flag, previous.isNull()).where(F.col(flag)).drop(flag)
 
 
+def seeded_sample(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Keep the ``count`` rows whose ``key`` hashes lowest. Rows far from that are dropped before they meet."""
+    draw = F.shiftrightunsigned(F.xxhash64(key), 1) / float(2**63)
+    near_the_top = rows.where(draw <= (2 * count + 100) / max(rows.count(), 1))
+    return near_the_top.orderBy(draw, *rows.columns).limit(count)
+
+
 def total_text_bytes(docs: DataFrame) -> int:
     """Measure the corpus, in order to size a shuffle by it."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -20,7 +20,7 @@ from tillcast.llm.arrays import GOLDEN, changes, places_in, ranges, row_sums, ro
 from tillcast.llm.batches import binary_array, list_array, share, sliced_udf, struct_array, text_bytes, text_slices
 from tillcast.llm.crf import Chain, fit_chain, minimize
 from tillcast.llm.fingerprints import sketch
-from tillcast.llm.frames import with_fields
+from tillcast.llm.frames import seeded_sample, with_fields
 from tillcast.llm.words import SpanHasher, Words, plain_words
 from tillcast.storage.scratch import materialize, materialize_and_measure
 from tillcast.tuning import shuffle_tasks
@@ -55,7 +55,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_
     count once, since together they would make every word they share look like evidence.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    drawn = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
+    drawn = seeded_sample(known, "doc_id", max_examples)
     texts = docs.select("doc_id", "text").dropna().join(F.broadcast(drawn), "doc_id")
     families = texts.select("text", "toxic", F.get(sketch("text", 2), 0).alias("family"))
     sample = families.groupBy("family", "toxic").agg(F.min("text").alias("text"))
@@ -113,7 +113,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(texts: pa.Array) -> pa.Array:
         words, marginals, measures = _measure(texts, chain.value)
-        return struct_array(score=_sigmoid(measures @ curve), spans=_spans(words, marginals >= 0.5))
+        # The last digits depend on how the batch is cut into blocks; without them, equal texts score equally.
+        return struct_array(score=_sigmoid(measures @ curve).round(9), spans=_spans(words, marginals >= 0.5))
 
     return with_fields(docs, sliced_udf(score, f"score double, spans {_SPANS}", _SLICE_BYTES)("text"))
 
@@ -134,8 +135,8 @@ def _fit_tagger(examples: DataFrame, max_snippets: int) -> Chain:
 def _fit_curve(examples: DataFrame, chain: Chain, max_examples: int) -> np.ndarray:
     shared = share(examples.sparkSession, chain)
     measure = sliced_udf(lambda texts: pa.array(list(_measure(texts, shared.value)[2])), "array<double>", _SLICE_BYTES)
-    measured = materialize(examples.select(F.xxhash64("text").alias("draw"), "toxic", measure("text").alias("inputs")))
-    rows = measured.orderBy("draw", "toxic").limit(max_examples).collect()
+    measured = materialize(examples.select(F.xxhash64("text").alias("key"), "toxic", measure("text").alias("inputs")))
+    rows = seeded_sample(measured, "key", max_examples).collect()
     # One more text, empty and clean, keeps the fit defined when there are no examples.
     inputs, labels = np.array([[1, 0, 0], *(row.inputs for row in rows)]), np.array([0, *(row.toxic for row in rows)])
 
