@@ -32,6 +32,7 @@ from tillcast.llm.words import SpanHasher
 from tillcast.tuning import shuffle_tasks
 
 _PIECE_BYTES = 2**13
+_PIECES_PER_PART = 2**9
 _CORPUS_BYTES_PER_SHARD = 2**27
 _SPANS = "array<struct<start: int, end: int>>"
 _RESULT = pa.struct({"kept": pa.binary(), "spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
@@ -119,7 +120,8 @@ def _join_pieces(own: Marks, first: Marks, min_bytes: int) -> pa.RecordBatch:
 
 def _in_shards(texts: DataFrame, places: DataFrame, part_bytes: int, shards: int) -> DataFrame:
     """Fetch the pieces and deal them to shards, in corpus order, flagging each ``copy`` of an earlier piece."""
-    weights = places.groupBy("group").agg(F.ceil(F.sum("size") / part_bytes).alias("parts"))
+    weight = F.greatest(F.sum("size") / part_bytes, F.count("*") / _PIECES_PER_PART)
+    weights = places.groupBy("group").agg(F.ceil(weight).alias("parts"))
     part = F.xxhash64("group", F.pmod(F.xxhash64("doc_id", "start"), "parts"))
     dealt = look_up(places, weights.where("parts > 1"), "group", "left").withColumn("part", part)
     piece = F.expr("substring(text, start + 1, size)").alias("text")
