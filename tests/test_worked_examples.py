@@ -1,6 +1,6 @@
 """Queries against rows that were worked out by hand. Day 0 is Monday, 18 December 2023."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from math import sqrt
 from statistics import fmean, pstdev
 
@@ -8,7 +8,7 @@ import pytest
 from pytest import approx
 
 from tests.odd_tables import START, line, write_tables
-from tillcast.queries import feeds, models, reports, series
+from tillcast.queries import feeds, models, reports, series, updates
 
 
 def day(number):
@@ -155,6 +155,28 @@ def test_series_profile(rows_of):
     ]
 
 
+def test_restate_reports(rows_of):
+    deliveries = [
+        ("a.csv", 1, ["1,Lamp,10,2023-12-18", "2,Vase,5,2023-12-19"]),
+        ("b.csv", 1, ["1,Lamp,10,2023-12-18", "3,Rug,1,2023-12-20"]),
+        ("a.csv", 2, []),
+        ("c.csv", 6, [",Lamp,7,2023-12-25"]),
+    ]
+    files = [(n, "shop", name, datetime(2024, month, 1)) for n, (name, month, _) in enumerate(deliveries)]
+    lines = [(n, *row) for n, (*_, own) in enumerate(deliveries) for row in enumerate(["id,item,cost,date", *own], 1)]
+    assert rows_of(updates.restate_reports, export_files=files, export_lines=lines) == [
+        ("daily_summary", "2023-12-18", "restated", 20, 10, 2, 1, 1, 1),
+        ("daily_summary", "2023-12-19", "removed", 5, None, 1, None, 1, None),
+        ("daily_summary", "2023-12-20", "kept", 1, 1, 1, 1, 1, 1),
+        ("daily_summary", "2023-12-25", "inserted", None, 7, None, 1, None, 0),
+        ("product_summary", "lamp", "restated", 20, 17, 2, 2, 1, 1),
+        ("product_summary", "rug", "kept", 1, 1, 1, 1, 1, 1),
+        ("product_summary", "vase", "removed", 5, None, 1, None, 1, None),
+        ("weekly_summary", "2023-12-18", "restated", 26, 11, 4, 2, 4, 2),
+        ("weekly_summary", "2023-12-25", "inserted", None, 7, None, 1, None, 0),
+    ]
+
+
 # Revenue is 10 times the day's number, for 27 days. Days 7 to 21 (25 December to 8 January) train.
 RAMP = [line(number, 10 * number) for number in range(27)] + [line(number, 1, product="short") for number in (0, 25)]
 SPREAD = sqrt((15**2 - 1) / 12)

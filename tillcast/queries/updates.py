@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators.totals import DAILY_MEASURES, daily_totals, sales_totals
@@ -88,12 +88,13 @@ def replace_resent_exports(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def restate_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Carry the last 30 days' deliveries through to the stored reports, and tell how each figure changed."""
+    """Carry all resent files and the last 30 days' new ones into stored reports, and tell which figures change."""
     output = output_folder(spark, output, "restated_reports")
     files, lines = read_exports(spark, data_dir)
-    is_new = _is_recent(files, "received_at")
-    before = restate.restate_reports(files.where(~is_new), lines, output, _OLD)
-    after = restate.restate_reports(files.where(is_new), lines, output, _NEW)
+    is_resent = F.row_number().over(Window.partitionBy(*EXPORT).orderBy("received_at", "file_id")) > 1
+    files = files.withColumn("is_new", is_resent | _is_recent(files, "received_at"))
+    before = restate.restate_reports(files.where("NOT is_new"), lines, output, _OLD)
+    after = restate.restate_reports(files.where("is_new"), lines, output, _NEW)
     return as_result(restate.compare_reports(before, after))
 
 

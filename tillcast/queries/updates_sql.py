@@ -55,7 +55,11 @@ def _reports_of(deliveries: str) -> str:
 
 RESTATE_REPORTS = f"""
 WITH loaded AS MATERIALIZED {loaded_lines()},
-old_files AS (SELECT * FROM export_files QUALIFY max(received_at::DATE) OVER () - received_at::DATE >= 30)
+old_files AS (
+    SELECT * FROM export_files
+    QUALIFY max(received_at::DATE) OVER () - received_at::DATE >= 30
+        AND (received_at, file_id) = min((received_at, file_id)) OVER (PARTITION BY source, file_name)
+)
 SELECT report, report_key,
        CASE WHEN b.orders IS NULL THEN 'inserted' WHEN a.orders IS NULL THEN 'removed'
             WHEN (b.revenue, b.quantity, b.orders) = (a.revenue, a.quantity, a.orders) THEN 'kept'

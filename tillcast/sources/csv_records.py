@@ -37,7 +37,7 @@ def join_records(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     marked = lines.withColumns({name: ends_within_quotes(text, name == "if_inside") for name in _OUTCOMES})
     continuing, measured = materialize_and_measure(_continuing_splits(marked), count=F.count("*"))
-    # There is at most one such row per split, and the driver holds a list of all splits anyway.
+    # There is at most one such row per split, so this is smaller than the list of splits in the scan's own plan.
     placed = marked.join(F.broadcast(continuing), _SPLIT, "left")
     records = placed.mapInArrow(partial(_join_lines, any_cut=measured["count"] > 0), _RECORDS)
     if not measured["count"]:

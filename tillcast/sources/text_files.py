@@ -58,6 +58,7 @@ def _hidden_files(spark: SparkSession, path: str) -> set[str]:
             if not any(map(_MARKER.fullmatch, name.split("/")[depth:])):
                 yield from [name] if entry.isFile() else data_files(files.listStatus(entry.getPath()))
 
+    # The path can itself name hidden files, unless its last part starts with a plain letter or digit.
     named = [] if level.rpartition("/")[2][:1].isalnum() else matching(level)
     hidden = [entry for entry in named if entry.getPath().getName()[0] in "_." and entry.isFile()]
     while len(matching(f"{level}/*")):
