@@ -11,7 +11,7 @@ from tillcast.llm.passages import remove_repeated_passages
 from tillcast.llm.sharding import assign_shards
 from tillcast.llm.simhash import near_duplicate_groups
 from tillcast.llm.suffix_dedup import remove_repeated_bytes
-from tillcast.llm.tokenizing import decode, encode
+from tillcast.llm.tokenizing import encode_and_verify
 from tillcast.llm.toxicity import infer_spans, labelled_sample, score_toxicity, train_toxicity_model
 
 SHARDS = 16
@@ -25,9 +25,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, and tell whether decoding its ids gives the text back."""
-    decoded = decode(encode(read_documents(spark, data_dir)))
-    round_trip = (F.xxhash64("text") == F.col("text_hash")).alias("round_trip")
-    return decoded.select("doc_id", F.array_size("token_ids").alias("n_tokens"), "token_ids", round_trip)
+    return encode_and_verify(read_documents(spark, data_dir))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,16 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     return encoded.withColumn("text", sliced_udf(lambda ids: model.value.decode(ids), "string")("token_ids"))
 
 
+def encode_and_verify(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Give ``doc_id``, ``n_tokens``, ``token_ids``, and as ``round_trip`` whether they decode to the same text.
+
+    That fails where the model normalizes something away; every model reads ``▁`` as a space.
+    """
+    decoded = decode(encode(docs, model_path), model_path)
+    round_trip = (F.xxhash64("text") == F.col("text_hash")).alias("round_trip")
+    return decoded.select("doc_id", F.array_size("token_ids").alias("n_tokens"), "token_ids", round_trip)
+
+
 def _encode_in_chunks(rows: DataFrame, model: Broadcast, chunk_bytes: int) -> DataFrame:
     schema = "doc_id long, text_hash long, number int, text binary, entry_cut int, exit_cut int"
     place = F.struct(F.struct("doc_id", "text_hash").alias("doc"), "number").alias("place")
