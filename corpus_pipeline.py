@@ -13,7 +13,7 @@ from tillcast.llm.inputs import read_corpus_table
 from tillcast.llm.language import identify_language, train_language_model
 from tillcast.llm.passages import remove_repeated_passages
 from tillcast.llm.simhash import drop_near_duplicates
-from tillcast.llm.tokenizing import encode
+from tillcast.llm.tokenizing import encode_and_verify
 from tillcast.storage.scratch import output_folder
 from tillcast.tuning import use_all_cores
 
@@ -57,8 +57,8 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's SentencePiece ids and their number: none for an empty text, and null for a null one."""
-    return encode(docs).select("doc_id", F.array_size("token_ids").alias("n_tokens"), "token_ids")
+    """Give each document's SentencePiece ids, and whether they decode to its text. A null text has null ids."""
+    return encode_and_verify(docs)
 
 
 STAGES = [
