@@ -30,11 +30,13 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
 
 
 def one_per_id(docs: DataFrame) -> DataFrame:
-    """Keep for each non-null ``doc_id`` the row with the smallest text, partitioned and sorted by id."""
-    rows = docs.where(F.col("doc_id").isNotNull())
-    flag = "_" * (1 + max(map(len, docs.columns)))
-    previous = F.lag("doc_id").over(Window.partitionBy("doc_id").orderBy("text"))
-    return rows.withColumn(flag, previous.isNull()).where(F.col(flag)).drop(flag)
+    """Keep for each non-null ``doc_id`` the row with the smallest text, partitioned and sorted by id.
+
+    Spark cuts every id to one row before the shuffle, so an id may be repeated any number of times.
+    """
+    rows, nth = docs.where(F.col("doc_id").isNotNull()), "_" * (1 + max(map(len, docs.columns)))
+    numbered = rows.withColumn(nth, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
+    return numbered.where(F.col(nth) == 1).drop(nth)
 
 
 def seeded_sample(rows: DataFrame, key: str, count: int) -> DataFrame:
