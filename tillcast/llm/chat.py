@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.llm.frames import look_up
 from tillcast.llm.ranks import with_rank
 from tillcast.storage.scratch import materialize
 
@@ -46,30 +47,23 @@ def format_conversations(
     logged content cannot forge a turn.
     """
     clean = _cleaned(turns)
-    placed = _placed(clean)
-    kept = placed.join(_maximal(placed), "conv_id", "semi")
-    said = clean.join(kept, ["conv_id", "turn", "digest"]).dropDuplicates(["conv_id", "turn", "digest"])
-    header = F.concat(F.lit(template.start), _defused("role", template), F.lit(template.after_role))
-    rendered = said.select(
-        "conv_id",
-        "position",
-        F.expr(f"int(position div {part_turns:d})").alias("part"),
-        (F.col("role") == template.trained_role).alias("trained"),
-        F.length(header).alias("header"),
-        F.concat(header, _defused("text", template), F.lit(template.end + template.separator)).alias("text"),
-    )
-    located = rendered.withColumn(
-        "reach", F.sum(F.length("text")).over(Window.partitionBy("conv_id", "part").orderBy("position"))
+    placed, stretch = _placed(clean), _block(part_turns).alias("stretch")
+    kept = look_up(placed, _maximal(placed), "conv_id")
+    located = (
+        clean.groupBy("conv_id", stretch)
+        .agg(F.sort_array(F.collect_set(F.struct("turn", F.hex("digest"), "role", "text"))).alias("said"))
+        .join(kept.groupBy("conv_id", stretch).agg(F.min("position"), F.max("n_turns")), ["conv_id", "stretch"])
+        .toDF("conv_id", "stretch", "said", "first", "n_turns")
     )
-    span = F.struct(
-        (F.col("reach") - F.length("text") + F.col("header")).alias("start"),
-        (F.col("reach") - len(template.separator)).alias("end"),
-    )
-    return located.groupBy("conv_id", "part").agg(
-        F.count("*").alias("n_turns"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("position", "text")))["text"], "").alias("text"),
-        F.sort_array(F.collect_list(F.when(F.col("trained"), span))).alias("trained_spans"),
+    # Nearly every conversation lies within one stretch of turn numbers, and its text is shuffled only that once.
+    is_whole = F.col("n_turns") <= F.least(F.size("said"), F.lit(part_turns))
+    regrouped = (
+        located.where(~is_whole)
+        .select("conv_id", "first", F.posexplode_outer("said").alias("nth", "one"))
+        .groupBy("conv_id", F.expr(f"int((first + nth) div {part_turns:d})").alias("part"))
+        .agg(F.sort_array(F.collect_list("one")).alias("said"))
     )
+    return _rendered(regrouped.union(located.where(is_whole).select("conv_id", F.lit(0), "said")), template)
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
@@ -84,15 +78,19 @@ def _cleaned(turns: DataFrame) -> DataFrame:
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
         role.alias("role"),
         text.alias("text"),
-        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest"),
+        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).substr(1, 16).alias("digest"),
     )
 
 
+def _block(turns: int) -> Column:
+    """Cut a conversation into runs of so many turn numbers, and its unnumbered turns by their digests."""
+    unnumbered = F.when(F.col("turn") == _LAST_TURN, F.hex(F.substring("digest", 1, 2)))
+    return F.struct(F.expr(f"turn div {turns:d}").alias("turns"), unnumbered.alias("digests"))
+
+
 def _placed(clean: DataFrame) -> DataFrame:
     """Give the digest of each distinct turn with its ``position`` among the ``n_turns`` of its conversation."""
-    unnumbered = F.when(F.col("turn") == _LAST_TURN, F.substring("digest", 1, 2))
-    block = F.struct(F.expr(f"turn div {_BLOCK_TURNS}").alias("turns"), unnumbered.alias("digests"))
-    distinct = clean.select("conv_id", "turn", "digest").distinct()
+    distinct, block = clean.select("conv_id", "turn", "digest").distinct(), _block(_BLOCK_TURNS)
     return materialize(with_rank(distinct, ["conv_id"], block, ["turn", "digest"], rank="position", total="n_turns"))
 
 
@@ -124,8 +122,30 @@ def _maximal(placed: DataFrame) -> DataFrame:
     return wholes.join(continued, list(_LANES), "anti").select("conv_id")
 
 
-def _defused(column: str, template: ChatTemplate) -> Column:
-    content = F.col(column)
+def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    def lay_out(turn: Column) -> Column:
+        header = F.concat(F.lit(template.start), _defused(turn["role"], template), F.lit(template.after_role))
+        text = F.concat(header, _defused(turn["text"], template), F.lit(template.end + template.separator))
+        trained = turn["role"] == template.trained_role
+        return F.struct(F.length(header).alias("header"), text.alias("text"), trained.alias("trained"))
+
+    def advance(done: Column, turn: Column) -> Column:
+        start, reach = done["reach"] + turn["header"], done["reach"] + F.length(turn["text"])
+        span = F.struct(start.alias("start"), (reach - len(template.separator)).alias("end"))
+        spans = F.when(turn["trained"], F.array_append(done["spans"], span)).otherwise(done["spans"])
+        return F.struct(reach.alias("reach"), spans.alias("spans"))
+
+    nothing = F.struct(F.lit(0), F.array()).cast("struct<reach: int, spans: array<struct<start: int, end: int>>>")
+    return parts.withColumn("said", F.transform("said", lay_out)).select(
+        "conv_id",
+        "part",
+        F.size("said").cast("long").alias("n_turns"),
+        F.array_join("said.text", "").alias("text"),
+        F.aggregate("said", nothing, advance)["spans"].alias("trained_spans"),
+    )
+
+
+def _defused(content: Column, template: ChatTemplate) -> Column:
     for marker in (template.start, template.end):
         if len(marker.strip()) > 1:
             content = F.replace(content, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))
