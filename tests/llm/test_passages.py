@@ -1,4 +1,8 @@
+import random
+import re
+
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -87,6 +91,33 @@ def test_a_hot_passage_and_barely_similar_ones_at_any_batch_size(documents, monk
     assert by_id(remove_repeated_passages(docs.repartition(7))) == found
 
 
+@pytest.mark.parametrize("decoy_stands_alone", [True, False])
+def test_an_exact_repeat_is_cut_although_an_earlier_text_has_most_of_it(documents, decoy_stands_alone):
+    texts, expected = [], []
+    for seed in range(40):
+        passage = prose(seed, 50 + seed % 4)
+        decoy = f"{' '.join(passage.split()[:49])} {prose(seed + 100, 60)}"
+        earlier = [decoy, passage] if decoy_stands_alone else ["", f"{decoy} {passage}"]
+        texts += [*earlier, f"x {passage} y"]
+        expected += [*earlier, "x  y"]
+    found = by_id(remove_repeated_passages(documents(texts)))
+    assert [found[number]["text"] for number in range(len(texts))] == expected
+    for number in range(2, len(texts), 3):
+        assert {(cut["source_id"], cut["similarity"]) for cut in found[number]["passages"]} == {(number - 1, 1)}
+
+
+def test_no_run_of_fifty_words_stays_whole_in_two_documents(documents):
+    draw, lines = random.Random(0), [prose(seed, length) for seed, length in enumerate([3, 6, 12, 25, 40, 47, 49] * 2)]
+    texts = [" ".join(draw.choices(lines, k=4)) for _ in range(150)]
+    found, seen = by_id(remove_repeated_passages(documents(texts))), set()
+    for number, text in enumerate(texts):
+        words, cuts = list(re.finditer(rb"\S+", text.encode())), found[number]["passages"]
+        left = [None if any(cut["start"] <= word.start() < cut["end"] for cut in cuts) else word[0] for word in words]
+        runs = {tuple(left[at : at + 50]) for at in range(len(left) - 49) if None not in left[at : at + 50]}
+        assert not runs & seen
+        seen |= runs
+
+
 def test_repeated_and_missing_ids_are_no_sources(documents):
     text = prose(1, 80)
     docs = documents([text, text, "other", text, text], [1, 1, 1, None, 2], source=list("aaabc"))
@@ -94,6 +125,13 @@ def test_repeated_and_missing_ids_are_no_sources(documents):
     assert rows == sorted([("a", text), ("a", text), ("a", "other"), ("b", text), ("c", "")])
 
 
+def test_rows_that_repeat_an_id_are_cut_by_their_own_text(documents):
+    passage, clean = prose(1, 80), prose(2, 90)
+    docs = documents([passage, f"a {passage}", f"a {passage}", f"{passage} b", clean, None], [0, 1, 1, 1, 1, 1])
+    left = [str(row.text) for row in remove_repeated_passages(docs).collect()]
+    assert sorted(left) == sorted([passage, "a ", "a ", " b", clean, "None"])
+
+
 def test_an_empty_table_stays_empty(documents):
     assert remove_repeated_passages(documents([])).collect() == []
 

@@ -6,13 +6,15 @@
    million documents makes a million pairs and not a trillion.
 3. Pairs that overlap in both documents are joined, across all bands, into candidate passages.
 4. Each candidate is verified on the exact shingles of both texts, and trimmed to what they share.
+5. A first holder need not be similar, and can then hide a true source. So a stretch that is the first holder
+   in no band, and yet was not cut, is *doubtful*. Doubtful stretches are matched by a hash of all their words.
 
 With the defaults, a stretch whose similarity is 0.8 is found 98 times in 100, and longer or closer ones
-almost surely. An exact repeat agrees in every band. It is missed only if in each band some earlier
-stretch has the same signature without being similar.
+almost surely. An exact repeat agrees with its source in every band, so either the two are paired in
+step 2 or both reach step 5, unless the source is itself cut.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,17 +23,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import bounds_of, changes, interval_heads, places_in, true_runs
+from tillcast.llm.arrays import bounds_of, changes, interval_heads, places_in, ranges, true_runs
 from tillcast.llm.batches import sliced_udf
 from tillcast.llm.compact_windows import signature_runs
-from tillcast.llm.frames import named, total_text_bytes, with_fields
+from tillcast.llm.frames import look_up, named, total_text_bytes, with_fields
 from tillcast.llm.marks import Marks, concatenate, pair_with_first_holders
-from tillcast.llm.words import shingles, spaced_words
+from tillcast.llm.words import SpanHasher, shingles, spaced_words
 
 _BYTES_PER_WORD = 5
 _CANDIDATES = "doc_id long, start int, end int, source_id long, source_start int, source_end int"
 _PASSAGES = "array<struct<start: int, end: int, source_id: long, similarity: double>>"
 _PASSAGE = pa.struct({"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64(), "similarity": pa.float64()})
+_VERIFIED = pa.struct({"passages": pa.list_(_PASSAGE), "doubtful": pa.list_(pa.int64())})
 _RESULT = pa.struct({"kept": pa.binary(), "passages": pa.list_(_PASSAGE)})
 
 
@@ -73,11 +76,26 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     candidates = pair_with_first_holders(
         texts.sortWithinPartitions("doc_id", "text"),
         partial(_signatures, rules=rules),
-        _join_intervals,
+        partial(_candidates, rules=rules),
         _CANDIDATES,
         total_text_bytes(texts) * marks_per_byte,
     )
-    # Both joins read the same shuffle of the texts, as long as no column of it is renamed.
+    # All three joins read the same shuffle of the texts, as long as no column of it is renamed.
+    findings = _findings(_verified(texts, candidates, rules))
+    joined = texts.join(findings, "doc_id", "left").withColumn("rest", F.struct("doc_id"))
+    if len(docs.columns) > 2:
+        rest = known.drop("text").select("doc_id", F.struct("*").alias("rest")).dropDuplicates(["doc_id"])
+        joined = joined.drop("rest").join(rest, "doc_id", "left")
+    near = F.get(F.filter("near", lambda found: found["digest"] == F.xxhash64("text")), 0)["passages"]
+    cut = sliced_udf(partial(_cut_all, rules=rules), f"kept binary, passages {_PASSAGES}")
+    shortened = with_fields(joined, cut(F.when(F.col("near").isNotNull(), F.col("text")), near, "exact"))
+    cleaned = shortened.select("rest.*", F.coalesce("kept", "text").cast("string").alias("text"), "passages")
+    unknown = docs.where(F.col("doc_id").isNull()).withColumn("passages", F.array().cast(_PASSAGES))
+    return unknown.union(cleaned.select(*map(named, unknown.columns)))
+
+
+def _verified(texts: DataFrame, candidates: DataFrame, rules: PassageRules) -> DataFrame:
+    """Give each text with candidates as its ``digest``, its similar ``passages`` and its ``doubtful`` hashes."""
     earlier = F.expr("substring(text, source_start + 1, source_end - source_start)").alias("earlier")
     evidence = (
         texts.join(candidates.withColumnRenamed("doc_id", "later_id"), F.expr("doc_id = source_id"))
@@ -86,30 +104,45 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
         .groupBy("doc_id")
         .agg(F.collect_list("candidate").alias("candidates"))
     )
-    joined = texts.join(evidence, "doc_id", "left").withColumn("rest", F.struct("doc_id"))
-    if len(docs.columns) > 2:
-        rest = known.drop("text").select("doc_id", F.struct("*").alias("rest")).dropDuplicates(["doc_id"])
-        joined = joined.drop("rest").join(rest, "doc_id", "left")
-    cut = sliced_udf(partial(_verify_and_cut, rules=rules), f"kept binary, passages {_PASSAGES}")
-    verified = with_fields(joined, cut(F.when(F.col("candidates").isNotNull(), F.col("text")), "candidates"))
-    cleaned = verified.select("rest.*", F.coalesce("kept", "text").cast("string").alias("text"), "passages")
-    unknown = docs.where(F.col("doc_id").isNull()).withColumn("passages", F.array().cast(_PASSAGES))
-    return unknown.union(cleaned.select(*map(named, unknown.columns)))
+    verify = sliced_udf(partial(_verify, rules=rules), f"passages {_PASSAGES}, doubtful array<long>")
+    outcomes = texts.join(evidence, "doc_id").select(
+        "doc_id", F.xxhash64("text").alias("digest"), verify("text", "candidates").alias("outcome")
+    )
+    # Readers unpack the outcome only after this small shuffle, so they share it and texts are verified once.
+    return with_fields(outcomes.repartition("doc_id", "digest"), F.col("outcome")).drop("outcome")
+
+
+def _findings(verified: DataFrame) -> DataFrame:
+    """Give per id the ``near`` passages of each of its texts, and the ``exact`` stretches that came earlier."""
+    near = verified.where(F.size("passages") > 0).select("doc_id", F.struct("digest", "passages").alias("near"))
+    doubtful = verified.select("doc_id", F.explode("doubtful").alias("hash"))
+    sources = doubtful.groupBy("hash").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("holders"))
+    repeats = look_up(doubtful, sources.where("holders > 1"), "hash").where("source_id < doc_id")
+    exact = repeats.select("doc_id", F.struct("hash", "source_id").alias("exact"))
+    both = near.unionByName(exact, allowMissingColumns=True).repartition("doc_id")
+    return both.groupBy("doc_id").agg(F.collect_set("near").alias("near"), F.collect_set("exact").alias("exact"))
 
 
 def _signatures(batch: pa.RecordBatch, rules: PassageRules) -> Marks:
     words, ids = spaced_words(batch["text"]), batch["doc_id"].to_numpy()
     tokens, bounds = shingles(words.hashes(), words.bounds, rules.shingle_words)
     parts = []
-    for functions in np.arange(rules.bands * rules.hashes_per_band).reshape(rules.bands, -1):
+    for band, functions in enumerate(np.arange(rules.bands * rules.hashes_per_band).reshape(rules.bands, -1)):
         signatures, firsts, lasts = signature_runs(tokens, bounds, rules.min_shingles, functions)
         rows = np.searchsorted(bounds, firsts, "right") - 1
         to_word = words.bounds[rows] - bounds[rows]
         starts, ends = words.starts[firsts + to_word], words.ends[lasts + to_word + rules.shingle_words - 1]
-        parts.append(Marks(signatures, ids[rows], starts - words.symbol_bounds[rows], ends - starts))
+        # A key's remainder tells its band.
+        keys = signatures // rules.bands * rules.bands + band
+        parts.append(Marks(keys, ids[rows], starts - words.symbol_bounds[rows], ends - starts))
     return concatenate(parts)
 
 
+def _candidates(own: Marks, source: Marks, rules: PassageRules) -> pa.RecordBatch:
+    preceded = own.take((source.doc != own.doc) | (source.start != own.start))
+    return pa.concat_batches([_join_intervals(own, source), _in_every_band(preceded, rules.bands)])
+
+
 def _join_intervals(own: Marks, source: Marks) -> pa.RecordBatch:
     """Merge the pairs of stretches that overlap both in the later and in the earlier document."""
     order = np.flatnonzero(source.doc < own.doc)
@@ -131,24 +164,52 @@ def _join_intervals(own: Marks, source: Marks) -> pa.RecordBatch:
     )
 
 
-def _verify_and_cut(texts: pa.Array, candidates: pa.Array, rules: PassageRules) -> pa.Array:
+def _in_every_band(marks: Marks, bands: int) -> pa.RecordBatch:
+    """Give the ranges that marks of all bands cover, as candidates whose source is an empty range of their own text."""
+    marks = marks.take(np.lexsort((marks.start, marks.key % bands, marks.doc)))
+    heads = np.flatnonzero(interval_heads(changes(marks.doc, marks.key % bands), marks.start, marks.end))
+    edges = np.append(np.maximum.reduceat(marks.end, heads), marks.start[heads])
+    docs, steps = np.tile(marks.doc[heads], 2), np.repeat([-1, 1], len(heads))
+    order = np.lexsort((edges, docs))
+    full = np.flatnonzero(np.cumsum(steps[order]) == bands)
+    ids, starts, ends = docs[order[full]], edges[order[full]], edges[order[full + 1]]
+    return pa.record_batch(
+        {"doc_id": ids, "start": starts, "end": ends, "source_id": ids, "source_start": starts, "source_end": starts}
+    )
+
+
+def _verify(texts: pa.Array, candidates: pa.Array, rules: PassageRules) -> pa.Array:
     flat = candidates.flatten()
     words, source_words = spaced_words(texts), spaced_words(flat.field("earlier"))
-    tokens, bounds = shingles(words.hashes(), words.bounds, rules.shingle_words)
+    hashes = words.hashes()
+    tokens, bounds = shingles(hashes, words.bounds, rules.shingle_words)
     source_tokens, source_bounds = shingles(source_words.hashes(), source_words.bounds, rules.shingle_words)
     rows = np.repeat(np.arange(len(texts)), candidates.value_lengths().fill_null(0).to_numpy())
     origins = words.symbol_bounds[rows]
     firsts, lasts = (np.searchsorted(words.starts, origins + flat.field(edge).to_numpy()) for edge in ("start", "end"))
     counts = np.maximum(np.minimum(lasts, words.bounds[rows + 1]) - firsts - rules.shingle_words + 1, 0)
-    found = [set() for _ in range(len(texts))]
+    found, unpaired, kept = [set() for _ in range(len(texts))], [], np.ones(len(words.starts), bool)
     for index, source_id in enumerate(flat.field("source_id").to_pylist()):
         row, first = rows[index], firsts[index]
         own = tokens[first - words.bounds[row] + bounds[row] :][: counts[index]]
         earlier = source_tokens[source_bounds[index] : source_bounds[index + 1]]
+        if not len(earlier):
+            unpaired.append(index)
+            continue
         for left, right, similarity in similar_stretches(own, earlier, rules):
-            start, end = words.starts[first + left], words.ends[first + right + rules.shingle_words - 2]
-            found[row].add((int(start - origins[index]), int(end - origins[index]), source_id, similarity))
-    return pa.array([_cut(text, passages) for text, passages in zip(texts.to_pylist(), found)], _RESULT)
+            left, right = first + left, first + right + rules.shingle_words - 1
+            start, end = words.starts[left] - origins[index], words.ends[right - 1] - origins[index]
+            found[row].add((int(start), int(end), source_id, similarity))
+            kept[left:right] = False
+    starts = np.unique(ranges(firsts[unpaired], np.maximum(counts[unpaired] - rules.min_shingles + 1, 0)))
+    kept_before = bounds_of(kept)
+    starts = starts[kept_before[starts + rules.min_words] > kept_before[starts]]
+    doubtful = np.split(_stretch_hashes(hashes, starts, rules), np.searchsorted(starts, words.bounds[1:-1]))
+    return pa.array([(_outermost(own), np.unique(stretches)) for own, stretches in zip(found, doubtful)], _VERIFIED)
+
+
+def _stretch_hashes(word_hashes: np.ndarray, starts: np.ndarray, rules: PassageRules) -> np.ndarray:
+    return SpanHasher(word_hashes)(starts, starts + rules.min_words).view(np.int64)
 
 
 def similar_stretches(own: np.ndarray, earlier: np.ndarray, rules: PassageRules) -> Iterator[tuple[int, int, float]]:
@@ -190,12 +251,38 @@ def _best_similarity(own: np.ndarray, earlier: np.ndarray) -> float:
     return float(both / (len(distinct) + len(theirs) - both))
 
 
-def _cut(text: bytes | None, passages: set[tuple]) -> tuple[bytes | None, list[tuple]]:
-    """Give the text without the passages, or None if there are none, and the passages that are not within another."""
-    kept, listed, reach = [], [], 0
+def _cut_all(texts: pa.Array, near: pa.Array, exact: pa.Array, rules: PassageRules) -> pa.Array:
+    results = []
+    for text, verified, repeats in zip(texts.to_pylist(), near.to_pylist(), exact.to_pylist()):
+        passages = [tuple(passage.values()) for passage in verified or []]
+        if repeats:
+            passages = _outermost([*passages, *_exact_passages(text, repeats, rules)])
+        results.append((_cut(text, passages) if passages else None, passages))
+    return pa.array(results, _RESULT)
+
+
+def _exact_passages(text: bytes | None, repeats: list[dict], rules: PassageRules) -> Iterator[tuple]:
+    """Find the stretches with the hashes of ``repeats``, and join the consecutive ones that have one source."""
+    words = spaced_words(pa.array([text], pa.binary()))
+    wanted, sources = np.array(sorted((repeat["hash"], repeat["source_id"]) for repeat in repeats), np.int64).T
+    stretches = _stretch_hashes(words.hashes(), np.arange(len(words.starts) - rules.min_words + 1), rules)
+    places = places_in(wanted, stretches)
+    starts = np.flatnonzero(places >= 0)
+    sources = sources[places[starts]]
+    heads = changes(sources, starts - np.arange(len(starts)))
+    for first, last, source_id in zip(starts[heads], starts[np.roll(heads, -1)], sources[heads]):
+        yield int(words.starts[first]), int(words.ends[last + rules.min_words - 1]), int(source_id), 1.0
+
+
+def _outermost(passages: Iterable[tuple]) -> list[tuple]:
+    """Give the passages that are not within another, in order."""
+    listed = []
     for passage in sorted(passages, key=lambda passage: (passage[0], -passage[1], passage[2], -passage[3])):
-        if passage[1] > reach:
-            kept.append(text[reach : passage[0]])
+        if not listed or passage[1] > listed[-1][1]:
             listed.append(passage)
-            reach = passage[1]
-    return (b"".join([*kept, text[reach:]]) if listed else None), listed
+    return listed
+
+
+def _cut(text: bytes, passages: list[tuple]) -> bytes:
+    starts, ends, *_ = zip(*passages)
+    return b"".join(text[end:start] for end, start in zip((0, *ends), (*starts, len(text))))
