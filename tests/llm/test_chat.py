@@ -1,10 +1,11 @@
 """All chat turns in these tests are made up."""
 
+import hashlib
 import random
 
 import pytest
 
-from tillcast.llm import queries
+from tillcast.llm import chat, queries
 from tillcast.llm.chat import format_conversations, maximal_conversations
 
 
@@ -56,6 +57,18 @@ def test_the_parts_of_a_long_conversation_join_up(turns):
     assert [row.n_turns for row in rows] == [100, 100, 50] and "".join(row.text for row in rows) == render(said)
 
 
+def test_a_flood_of_tied_turns_is_split_and_keeps_its_order(turns):
+    numbers = [-2000, 0, *[1] * 6000, 2, 70, 1500, *[None] * 4000]
+    rows = [(1, number, "user", f"line {at}") for at, number in enumerate(numbers)]
+    logged = turns([*rows, *rows[:500], (2, 0, "user", "alone"), *((3, *row[1:]) for row in rows[:6003])])
+    blocks = chat._cleaned(logged).groupBy("conv_id", chat._block(1024)).count()
+    assert max(row["count"] for row in blocks.collect()) < 1500
+    rows.sort(key=lambda row: (row[1] is None, row[1] or 0, hashlib.sha256(f"4:user:{row[3]}".encode()).digest()))
+    *parts, alone = format_conversations(logged).orderBy("conv_id", "part").collect()
+    assert alone.conv_id == 2 and [part.n_turns for part in parts] == [1024] * 9 + [789]
+    assert "".join(part.text for part in parts) == render(row[2:] for row in rows)
+
+
 def test_an_empty_table_gives_no_rows(turns):
     assert format_conversations(turns([])).collect() == []
 

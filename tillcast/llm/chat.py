@@ -3,7 +3,7 @@
 A service that logs the whole history with every request stores each conversation many times, one
 exchange longer each time. A rolling hash names every prefix of every conversation, and an anti-join
 keeps the conversations whose full hash is no proper prefix of another. Only digests are compared, and
-a conversation of any length is hashed and rendered in blocks of turns.
+a conversation of any length, with any number of ties, is hashed and rendered in blocks of turns.
 
 A *turns* table has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. A null role
 is ``user`` and a null text is empty. Rows equal in all four count once. Turns follow their ``turn``
@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.frames import look_up
 from tillcast.llm.ranks import with_rank
-from tillcast.storage.scratch import materialize
+from tillcast.storage.scratch import materialize, materialize_and_measure
 
 _BLOCK_TURNS = 64
+_STRETCH_TURNS = 16 * _BLOCK_TURNS
+_CROWDED_ROWS = 2 * _STRETCH_TURNS
+_BROADCAST_STRETCHES = 10**5
 _LAST_TURN = 2**63 - 1
 # Two independent 64-bit lanes make a prefix hash of 128 bits.
 _LANES = ("low", "high")
@@ -47,7 +50,7 @@ def format_conversations(
     logged content cannot forge a turn.
     """
     clean = _cleaned(turns)
-    placed, stretch = _placed(clean), _block(part_turns).alias("stretch")
+    placed, stretch = _placed(clean), _block(_STRETCH_TURNS).alias("stretch")
     kept = look_up(placed, _maximal(placed), "conv_id")
     located = (
         clean.groupBy("conv_id", stretch)
@@ -73,24 +76,41 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 def _cleaned(turns: DataFrame) -> DataFrame:
     role, text = F.coalesce("role", F.lit("user")), F.coalesce("text", F.lit(""))
-    return turns.where(F.col("conv_id").isNotNull()).select(
+    clean = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
         role.alias("role"),
         text.alias("text"),
         F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).substr(1, 16).alias("digest"),
     )
+    return _with_ways(clean)
+
+
+def _with_ways(clean: DataFrame) -> DataFrame:
+    """Add in how many ``ways`` each turn number is split where ties crowd a stretch, and null elsewhere."""
+    stretched = clean.withColumn("stretch", F.expr(f"turn div {_STRETCH_TURNS}"))
+    sizes = (
+        stretched.groupBy("conv_id", "stretch", "turn")
+        .count()
+        .groupBy("conv_id", "stretch")
+        .agg(F.sum("count").alias("rows"), F.ceil(F.max("count") / _STRETCH_TURNS).alias("ways"))
+    )
+    crowded = sizes.where(F.col("rows") > _CROWDED_ROWS).drop("rows")
+    crowded, measured = materialize_and_measure(crowded, count=F.count("*"))
+    side = F.broadcast(crowded) if measured["count"] <= _BROADCAST_STRETCHES else crowded
+    return stretched.join(side, ["conv_id", "stretch"], "left").drop("stretch")
 
 
 def _block(turns: int) -> Column:
-    """Cut a conversation into runs of so many turn numbers, and its unnumbered turns by their digests."""
-    unnumbered = F.when(F.col("turn") == _LAST_TURN, F.hex(F.substring("digest", 1, 2)))
-    return F.struct(F.expr(f"turn div {turns:d}").alias("turns"), unnumbered.alias("digests"))
+    """Cut a conversation into runs of so many turn numbers, and a crowded run by number and by range of digests."""
+    turn = F.when(F.col("ways").isNotNull(), F.col("turn"))
+    digests = F.expr("shiftright(bigint(conv(hex(substring(digest, 1, 4)), 16, 10)) * ways, 32)")
+    return F.struct(F.expr(f"turn div {turns:d}").alias("turns"), turn.alias("turn"), digests.alias("digests"))
 
 
 def _placed(clean: DataFrame) -> DataFrame:
     """Give the digest of each distinct turn with its ``position`` among the ``n_turns`` of its conversation."""
-    distinct, block = clean.select("conv_id", "turn", "digest").distinct(), _block(_BLOCK_TURNS)
+    distinct, block = clean.select("conv_id", "turn", "digest", "ways").distinct(), _block(_BLOCK_TURNS)
     return materialize(with_rank(distinct, ["conv_id"], block, ["turn", "digest"], rank="position", total="n_turns"))
 
 
