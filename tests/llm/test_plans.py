@@ -2,7 +2,11 @@
 
 import pytest
 
+from corpus_pipeline import cut_repeated_passages
+from tests.llm.corpus import prose
 from tillcast.llm import queries
+from tillcast.llm.passages import remove_repeated_passages
+from tillcast.storage.scratch import stage_as_parquet
 
 
 def exchanges(plan):
@@ -41,3 +45,16 @@ def test_the_text_is_shuffled_only_once(spark, corpus_dir, sample, configure, qu
     }
     text_bytes = sum(len(row["text"].encode()) for row in sample(table))
     assert sum(size >= text_bytes for size in sizes.values()) == 1
+
+
+@pytest.mark.parametrize("as_stage", [False, True])
+def test_near_and_exact_passages_share_one_shuffle_and_one_verification(spark, documents, configure, as_stage):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts = [text for seed in range(20) for text in (f"{prose(seed, 49)} other", prose(seed, 50), prose(seed, 50))]
+    docs = stage_as_parquet(documents([*texts, prose(99, 80), prose(99, 80)]))
+    result = cut_repeated_passages(spark, docs, "") if as_stage else remove_repeated_passages(docs)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan()
+    columns = {exchange.id(): list(exchange.schema().fieldNames()) for exchange in exchanges(plan)}.values()
+    assert any("hash" in names for names in columns)
+    assert [sum(name in names for names in columns) for name in ("text", "outcome")] == [1, 1]

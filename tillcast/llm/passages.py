@@ -71,7 +71,9 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     """
     docs = docs.drop("passages")
     known = docs.where(F.col("doc_id").isNotNull())
-    texts = known.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    # Three joins read one shuffle of the texts. A needless cast would leave an alias that tells their plans apart.
+    doc_id = F.col("doc_id") if ("doc_id", "bigint") in docs.dtypes else F.col("doc_id").cast("long")
+    texts = known.select(doc_id, F.col("text").cast("binary"))
     marks_per_byte = 2 * rules.bands * rules.hashes_per_band / rules.min_shingles / _BYTES_PER_WORD
     candidates = pair_with_first_holders(
         texts.sortWithinPartitions("doc_id", "text"),
@@ -80,7 +82,6 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
         _CANDIDATES,
         total_text_bytes(texts) * marks_per_byte,
     )
-    # All three joins read the same shuffle of the texts, as long as no column of it is renamed.
     findings = _findings(_verified(texts, candidates, rules))
     joined = texts.join(findings, "doc_id", "left").withColumn("rest", F.struct("doc_id"))
     if len(docs.columns) > 2:
