@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -127,9 +128,9 @@ def test_repeated_and_missing_ids_are_no_sources(documents):
 
 def test_rows_that_repeat_an_id_are_cut_by_their_own_text(documents):
     passage, clean = prose(1, 80), prose(2, 90)
-    docs = documents([passage, f"a {passage}", f"a {passage}", f"{passage} b", clean, None], [0, 1, 1, 1, 1, 1])
-    left = [str(row.text) for row in remove_repeated_passages(docs).collect()]
-    assert sorted(left) == sorted([passage, "a ", "a ", " b", clean, "None"])
+    docs = documents([passage, *[f"a {passage}"] * 3000, f"{passage} b", clean, None], [0, *[1] * 3003])
+    left = Counter(row.text for row in remove_repeated_passages(docs).collect())
+    assert left == {passage: 1, "a ": 3000, " b": 1, clean: 1, None: 1}
 
 
 def test_an_empty_table_stays_empty(documents):

@@ -103,7 +103,7 @@ def _verified(texts: DataFrame, candidates: DataFrame, rules: PassageRules) -> D
         .select(F.expr("later_id AS doc_id"), F.struct("start", "end", "source_id", earlier).alias("candidate"))
         .repartition("doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_list("candidate").alias("candidates"))
+        .agg(F.collect_set("candidate").alias("candidates"))
     )
     verify = sliced_udf(partial(_verify, rules=rules), f"passages {_PASSAGES}, doubtful array<long>")
     outcomes = texts.join(evidence, "doc_id").select(
