@@ -133,6 +133,14 @@ def test_rows_that_repeat_an_id_are_cut_by_their_own_text(documents):
     assert left == {passage: 1, "a ": 3000, " b": 1, clean: 1, None: 1}
 
 
+def test_rows_that_repeat_an_id_keep_their_own_columns(documents, with_clashing_columns):
+    passage, clean = prose(1, 80), prose(2, 90)
+    texts, sources = [passage, f"a {passage}", f"a {passage}", clean, None], ["first", "web", "news", None, "void"]
+    docs = with_clashing_columns(documents(texts, [0, 1, 1, 1, 1], source=sources))
+    left = Counter((row.source, row.text) for row in remove_repeated_passages(docs).collect())
+    assert left == Counter(zip(sources, [passage, "a ", "a ", clean, None]))
+
+
 def test_an_empty_table_stays_empty(documents):
     assert remove_repeated_passages(documents([])).collect() == []
 

@@ -29,6 +29,11 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     return rows.select("*", wrapped).join(table.select("*", wrapped).drop(key), "_key", how).drop("_key")
 
 
+def has_repeated_ids(docs: DataFrame) -> bool:
+    """Tell whether two rows have the same ``doc_id``. Only that column is read."""
+    return not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
 def one_per_id(docs: DataFrame) -> DataFrame:
     """Keep for each non-null ``doc_id`` the row with the smallest text, partitioned and sorted by id.
 

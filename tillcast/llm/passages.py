@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.arrays import bounds_of, changes, interval_heads, places_in, ranges, true_runs
 from tillcast.llm.batches import sliced_udf
 from tillcast.llm.compact_windows import signature_runs
-from tillcast.llm.frames import look_up, named, total_text_bytes, with_fields
+from tillcast.llm.frames import has_repeated_ids, look_up, named, total_text_bytes, with_fields
 from tillcast.llm.marks import Marks, concatenate, pair_with_first_holders
 from tillcast.llm.words import SpanHasher, shingles, spaced_words
 
@@ -66,8 +66,8 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     ``source_id`` and ``similarity``. Repeats within one document stay.
 
     Every row is returned. Null, empty and short texts, and rows without an id, are unchanged. Rows that
-    repeat an id are never sources for each other; each keeps its own text, and all get the other columns
-    of one of them. An empty table stays empty.
+    repeat an id are never sources for each other; each is cut by its own text and keeps its own other
+    columns. An empty table stays empty.
     """
     docs = docs.drop("passages")
     known = docs.where(F.col("doc_id").isNotNull())
@@ -82,11 +82,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
         _CANDIDATES,
         total_text_bytes(texts) * marks_per_byte,
     )
-    findings = _findings(_verified(texts, candidates, rules))
-    joined = texts.join(findings, "doc_id", "left").withColumn("rest", F.struct("doc_id"))
-    if len(docs.columns) > 2:
-        rest = known.drop("text").select("doc_id", F.struct("*").alias("rest")).dropDuplicates(["doc_id"])
-        joined = joined.drop("rest").join(rest, "doc_id", "left")
+    joined = _rows_with_findings(known, texts, _findings(_verified(texts, candidates, rules)))
     near = F.get(F.filter("near", lambda found: found["digest"] == F.xxhash64("text")), 0)["passages"]
     cut = sliced_udf(partial(_cut_all, rules=rules), f"kept binary, passages {_PASSAGES}")
     shortened = with_fields(joined, cut(F.when(F.col("near").isNotNull(), F.col("text")), near, "exact"))
@@ -124,6 +120,21 @@ def _findings(verified: DataFrame) -> DataFrame:
     return both.groupBy("doc_id").agg(F.collect_set("near").alias("near"), F.collect_set("exact").alias("exact"))
 
 
+def _rows_with_findings(docs: DataFrame, texts: DataFrame, findings: DataFrame) -> DataFrame:
+    """Give every row's binary ``text``, the findings of its id, and its other columns as ``rest``.
+
+    If ids are unique, the other columns are joined back by id, which reuses the shuffle of ``texts``.
+    Otherwise they have to travel with their text, in a shuffle of its own.
+    """
+    others, found = docs.drop("text").columns, texts.join(findings, "doc_id", "left")
+    rest = F.struct(*map(named, others)).alias("rest")
+    if others == ["doc_id"]:
+        return found.select("*", rest)
+    if has_repeated_ids(docs):
+        return docs.select("doc_id", F.col("text").cast("binary"), rest).join(findings, "doc_id", "left")
+    return found.join(docs.select("doc_id", rest), "doc_id", "left")
+
+
 def _signatures(batch: pa.RecordBatch, rules: PassageRules) -> Marks:
     words, ids = spaced_words(batch["text"]), batch["doc_id"].to_numpy()
     tokens, bounds = shingles(words.hashes(), words.bounds, rules.shingle_words)
