@@ -9,6 +9,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, prose, with_edits
 from tillcast.llm import queries, simhash
 from tillcast.llm.components import connected_components
 from tillcast.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from tillcast.storage.scratch import materialize
 
 
 def plain_simhash(text):
@@ -74,3 +75,10 @@ def test_components_of_a_long_path_and_a_star(spark):
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(200, 300)), (7, 7), (900, 900), (None, 3)]
     roots = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert roots == dict.fromkeys(range(1, 100), 0) | dict.fromkeys([*range(201, 300), 500], 200)
+
+
+def test_the_row_kept_of_a_repeated_id_does_not_depend_on_the_order_of_rows(documents):
+    docs = documents([prose(1, 40)] * 3, [7] * 3, source=["news", "books", "web"]).selectExpr("*", "map(1, 2) as tags")
+    orders = [materialize(docs.coalesce(1).sortWithinPartitions(order("source"))) for order in (F.asc, F.desc)]
+    upwards, downwards = (drop_near_duplicates(ordered).collect() for ordered in orders)
+    assert upwards == downwards and len(upwards) == 1

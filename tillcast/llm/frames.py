@@ -37,10 +37,14 @@ def has_repeated_ids(docs: DataFrame) -> bool:
 def one_per_id(docs: DataFrame) -> DataFrame:
     """Keep for each non-null ``doc_id`` the row with the smallest text, partitioned and sorted by id.
 
-    Spark cuts every id to one row before the shuffle, so an id may be repeated any number of times.
+    Between equal texts the other columns decide, so a task that is run again keeps the same row. Spark cuts
+    every id to one row before the shuffle, so an id may be repeated any number of times.
     """
     rows, nth = docs.where(F.col("doc_id").isNotNull()), "_" * (1 + max(map(len, docs.columns)))
-    numbered = rows.withColumn(nth, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
+    # As JSON, columns of any type can be hashed, maps included.
+    others = docs.drop("doc_id", "text").columns
+    ties = [F.xxhash64(F.to_json(F.struct(*map(named, others))))] if others else []
+    numbered = rows.withColumn(nth, F.row_number().over(Window.partitionBy("doc_id").orderBy("text", *ties)))
     return numbered.where(F.col(nth) == 1).drop(nth)
 
 

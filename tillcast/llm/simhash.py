@@ -72,8 +72,8 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep of each group of near duplicates the document with the smallest ``doc_id``, with all its columns.
 
-    A ``doc_id`` names one document, so of rows that repeat it the one with the smallest text stays. Rows
-    without an id cannot be told apart and all stay.
+    A ``doc_id`` names one document, so of rows that repeat it the one with the smallest text stays, and
+    between equal texts the other columns decide. Rows without an id cannot be told apart and all stay.
     """
     known = docs.where(F.col("doc_id").isNotNull())
     groups = near_duplicate_groups(known, shingle_words, max_distance)
