@@ -107,6 +107,33 @@ def test_an_exact_repeat_is_cut_although_an_earlier_text_has_most_of_it(document
         assert {(cut["source_id"], cut["similarity"]) for cut in found[number]["passages"]} == {(number - 1, 1)}
 
 
+@pytest.mark.parametrize("decoys, decoy_stands_alone", [(1, True), (12, True), (12, False)])
+def test_a_near_repeat_is_cut_although_earlier_texts_have_its_common_line(documents, decoys, decoy_stands_alone):
+    texts, plain, repeats = [], [], []
+    for seed in range(60):
+        line = prose(seed, 40)
+        source = f"{line} {prose(seed + 100, 10)}"
+        earlier = [f"{line} {prose(1000 * (number + 1) + seed, 30)}" for number in range(decoys)] + [source]
+        earlier = earlier if decoy_stands_alone else [" ".join(earlier)]
+        # The edit is made up for the test, and leaves a similarity of 41 / 51.
+        texts += [*earlier, with_edits(source, 44)]
+        plain += [*[""] * (len(earlier) - 1), source, with_edits(source, 44)]
+        repeats.append(len(texts) - 1)
+    found, unhidden = (by_id(remove_repeated_passages(documents(corpus))) for corpus in (texts, plain))
+    expected = [number for number in repeats if unhidden[number]["passages"]]
+    assert len(expected) >= 0.95 * len(repeats)
+    assert set(expected) <= {number for number, row in found.items() if row["passages"]} <= set(repeats)
+    for number in expected:
+        assert found[number]["text"] == "" and found[number]["passages"][0]["source_id"] == number - 1
+
+
+def test_a_source_that_is_itself_cut_still_counts(documents):
+    # The edits are made up for the test. Each text is similar to the one before, but the third not to the first.
+    texts = [with_edits(prose(seed, 50), *places) for seed in range(60) for places in ([], [15], [15, 35])]
+    found = by_id(remove_repeated_passages(documents(texts)))
+    assert sum(found[number]["text"] == "" for number in range(2, len(texts), 3)) >= 0.95 * 60
+
+
 def test_no_run_of_fifty_words_stays_whole_in_two_documents(documents):
     draw, lines = random.Random(0), [prose(seed, length) for seed, length in enumerate([3, 6, 12, 25, 40, 47, 49] * 2)]
     texts = [" ".join(draw.choices(lines, k=4)) for _ in range(150)]

@@ -8,10 +8,12 @@
 4. Each candidate is verified on the exact shingles of both texts, and trimmed to what they share.
 5. A first holder need not be similar, and can then hide a true source. So a stretch that is the first holder
    in no band, and yet was not cut, is *doubtful*. Doubtful stretches are matched by a hash of all their words.
+6. Near repeats can be hidden too. Stretches that follow a first holder in any band, and are no copies of what
+   they were verified against, form *excerpts*. Equal ones are collapsed, and those that follow one document meet
+   in one task. There each is verified against the earlier ones in turn, until none could cut another word.
 
-With the defaults, a stretch whose similarity is 0.8 is found 98 times in 100, and longer or closer ones
-almost surely. An exact repeat agrees with its source in every band, so either the two are paired in
-step 2 or both reach step 5, unless the source is itself cut.
+So any earlier holder of a signature can be the source, even one that is itself cut. With the defaults, stretches
+whose similarity is 0.8 share a signature 98 times in 100, longer or closer ones almost surely, and equal ones always.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,21 +22,31 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import bounds_of, changes, interval_heads, places_in, ranges, true_runs
-from tillcast.llm.batches import sliced_udf
+from tillcast.llm.batches import sliced_udf, slices, sorted_groups
 from tillcast.llm.compact_windows import signature_runs
+from tillcast.llm.excerpts import ExcerptIndex
 from tillcast.llm.frames import has_repeated_ids, look_up, named, total_text_bytes, with_fields
 from tillcast.llm.marks import Marks, concatenate, pair_with_first_holders
-from tillcast.llm.words import SpanHasher, shingles, spaced_words
+from tillcast.llm.words import SpanHasher, Words, shingles, spaced_words
+from tillcast.tuning import shuffle_tasks
 
 _BYTES_PER_WORD = 5
-_CANDIDATES = "doc_id long, start int, end int, source_id long, source_start int, source_end int"
+_CANDIDATES = "doc_id long, start int, end int, source_id long, source_start int, source_end int, every_band boolean"
 _PASSAGES = "array<struct<start: int, end: int, source_id: long, similarity: double>>"
 _PASSAGE = pa.struct({"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64(), "similarity": pa.float64()})
-_VERIFIED = pa.struct({"passages": pa.list_(_PASSAGE), "doubtful": pa.list_(pa.int64())})
+# An excerpt follows the document ``holder``. It has a bit in ``kept`` for each word, or null if all are cut.
+_EXCERPTS = "array<struct<holder: long, start: int, end: int, hash: long, kept: binary>>"
+_EXCERPT = pa.struct(
+    {"holder": pa.int64(), "start": pa.int32(), "end": pa.int32(), "hash": pa.int64(), "kept": pa.binary()}
+)
+_VERIFIED = pa.struct(
+    {"passages": pa.list_(_PASSAGE), "doubtful": pa.list_(pa.int64()), "excerpts": pa.list_(_EXCERPT)}
+)
+_FOUND = pa.struct({"doc_id": pa.int64(), "digest": pa.int64(), "passages": pa.list_(_PASSAGE)})
 _RESULT = pa.struct({"kept": pa.binary(), "passages": pa.list_(_PASSAGE)})
 
 
@@ -56,6 +68,12 @@ class PassageRules:
     def min_shingles(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def min_shared(self) -> int:
+        """How many of their shingles two similar stretches of ``min_words`` share at least."""
+        width = self.min_shingles
+        return next(count for count in range(width + 1) if count >= self.similarity * (2 * width - count))
+
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Cut from each ``text`` the passages that a document with a smaller id has too, and list them.
@@ -71,7 +89,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     """
     docs = docs.drop("passages")
     known = docs.where(F.col("doc_id").isNotNull())
-    # Three joins read one shuffle of the texts. A needless cast would leave an alias that tells their plans apart.
+    # Four joins read one shuffle of the texts. A needless cast would leave an alias that tells their plans apart.
     doc_id = F.col("doc_id") if ("doc_id", "bigint") in docs.dtypes else F.col("doc_id").cast("long")
     texts = known.select(doc_id, F.col("text").cast("binary"))
     marks_per_byte = 2 * rules.bands * rules.hashes_per_band / rules.min_shingles / _BYTES_PER_WORD
@@ -82,8 +100,8 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
         _CANDIDATES,
         total_text_bytes(texts) * marks_per_byte,
     )
-    joined = _rows_with_findings(known, texts, _findings(_verified(texts, candidates, rules)))
-    near = F.get(F.filter("near", lambda found: found["digest"] == F.xxhash64("text")), 0)["passages"]
+    joined = _rows_with_findings(known, texts, _findings(texts, _verified(texts, candidates, rules), rules))
+    near = F.flatten(_of_own_text("near")["passages"])
     cut = sliced_udf(partial(_cut_all, rules=rules), f"kept binary, passages {_PASSAGES}")
     shortened = with_fields(joined, cut(F.when(F.col("near").isNotNull(), F.col("text")), near, "exact"))
     cleaned = shortened.select("rest.*", F.coalesce("kept", "text").cast("string").alias("text"), "passages")
@@ -92,16 +110,18 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, rules: PassageRules) -> DataFrame:
-    """Give each text with candidates as its ``digest``, its similar ``passages`` and its ``doubtful`` hashes."""
+    """Give each text with candidates as its ``digest``, similar ``passages``, ``doubtful`` hashes and ``excerpts``."""
     earlier = F.expr("substring(text, source_start + 1, source_end - source_start)").alias("earlier")
+    candidate = F.struct("start", "end", "source_id", "every_band", earlier).alias("candidate")
     evidence = (
         texts.join(candidates.withColumnRenamed("doc_id", "later_id"), F.expr("doc_id = source_id"))
-        .select(F.expr("later_id AS doc_id"), F.struct("start", "end", "source_id", earlier).alias("candidate"))
+        .select(F.expr("later_id AS doc_id"), candidate)
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.collect_set("candidate").alias("candidates"))
     )
-    verify = sliced_udf(partial(_verify, rules=rules), f"passages {_PASSAGES}, doubtful array<long>")
+    returns = f"passages {_PASSAGES}, doubtful array<long>, excerpts {_EXCERPTS}"
+    verify = sliced_udf(partial(_verify, rules=rules), returns)
     outcomes = texts.join(evidence, "doc_id").select(
         "doc_id", F.xxhash64("text").alias("digest"), verify("text", "candidates").alias("outcome")
     )
@@ -109,9 +129,10 @@ def _verified(texts: DataFrame, candidates: DataFrame, rules: PassageRules) -> D
     return with_fields(outcomes.repartition("doc_id", "digest"), F.col("outcome")).drop("outcome")
 
 
-def _findings(verified: DataFrame) -> DataFrame:
+def _findings(texts: DataFrame, verified: DataFrame, rules: PassageRules) -> DataFrame:
     """Give per id the ``near`` passages of each of its texts, and the ``exact`` stretches that came earlier."""
-    near = verified.where(F.size("passages") > 0).select("doc_id", F.struct("digest", "passages").alias("near"))
+    similar = verified.select(*_FOUND.names).union(_from_later_holders(texts, verified, rules))
+    near = similar.where(F.size("passages") > 0).select("doc_id", F.struct("digest", "passages").alias("near"))
     doubtful = verified.select("doc_id", F.explode("doubtful").alias("hash"))
     sources = doubtful.groupBy("hash").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("holders"))
     repeats = look_up(doubtful, sources.where("holders > 1"), "hash").where("source_id < doc_id")
@@ -120,6 +141,36 @@ def _findings(verified: DataFrame) -> DataFrame:
     return both.groupBy("doc_id").agg(F.collect_set("near").alias("near"), F.collect_set("exact").alias("exact"))
 
 
+def _from_later_holders(texts: DataFrame, verified: DataFrame, rules: PassageRules) -> DataFrame:
+    """Give by ``doc_id`` and ``digest`` the ``passages`` that excerpts share with earlier ones of their holder."""
+    excerpts = verified.select("doc_id", "digest", F.inline("excerpts"))
+    excerpts = excerpts.withColumn("hash", F.xxhash64("hash", "holder"))
+    firsts = excerpts.groupBy("hash").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
+    collapsed = look_up(excerpts, firsts.where("source_id < last_id").drop("last_id"), "hash", "left")
+    whole = F.array(F.struct("start", "end", "source_id", F.lit(1.0).alias("similarity"))).alias("passages")
+    equal = collapsed.where("source_id < doc_id AND kept IS NOT NULL").select("doc_id", "digest", whole)
+    distinct = (
+        collapsed.where("source_id IS NULL OR source_id = doc_id")
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.struct("digest", "holder", "start", "end", "kept")).alias("excerpts"))
+    )
+    spelled = (
+        texts.join(distinct, "doc_id")
+        .select("doc_id", "text", F.inline(_of_own_text("excerpts")))
+        .selectExpr("holder", "doc_id", "digest", "start", "kept", "substring(text, start + 1, end - start) AS excerpt")
+        .repartition(shuffle_tasks(texts.sparkSession), "holder")
+        .sortWithinPartitions("holder", "doc_id", "digest", "start", "excerpt")
+    )
+    search = partial(_search_excerpts, rules=rules)
+    return equal.union(spelled.mapInArrow(search, f"doc_id long, digest long, passages {_PASSAGES}"))
+
+
+def _of_own_text(entries: str) -> Column:
+    """Keep the entries whose ``digest`` is that of the row's text."""
+    return F.filter(entries, lambda entry: entry["digest"] == F.xxhash64("text"))
+
+
 def _rows_with_findings(docs: DataFrame, texts: DataFrame, findings: DataFrame) -> DataFrame:
     """Give every row's binary ``text``, the findings of its id, and its other columns as ``rest``.
 
@@ -151,19 +202,20 @@ def _signatures(batch: pa.RecordBatch, rules: PassageRules) -> Marks:
 
 
 def _candidates(own: Marks, source: Marks, rules: PassageRules) -> pa.RecordBatch:
-    preceded = own.take((source.doc != own.doc) | (source.start != own.start))
-    return pa.concat_batches([_join_intervals(own, source), _in_every_band(preceded, rules.bands)])
+    preceded = (source.doc != own.doc) | (source.start != own.start)
+    own, source = own.take(preceded), source.take(preceded)
+    return pa.concat_batches([_join_intervals(own, source), _in_every_band(own, rules.bands)])
 
 
 def _join_intervals(own: Marks, source: Marks) -> pa.RecordBatch:
-    """Merge the pairs of stretches that overlap both in the later and in the earlier document."""
-    order = np.flatnonzero(source.doc < own.doc)
-    order = order[np.lexsort((own.start[order], source.doc[order], own.doc[order]))]
+    """Merge the pairs of stretches that overlap on both sides. A source in the same document is left empty."""
+    order = np.lexsort((own.start, source.doc, own.doc))
     own, source = own.take(order), source.take(order)
     clusters = interval_heads(changes(own.doc, source.doc), own.start, own.end)
     order = np.lexsort((source.start, np.cumsum(clusters)))
     own, source = own.take(order), source.take(order)
     heads = np.flatnonzero(interval_heads(clusters, source.start, source.end))
+    source_ends = np.maximum.reduceat(source.end, heads)
     return pa.record_batch(
         {
             "doc_id": own.doc[heads],
@@ -171,7 +223,8 @@ def _join_intervals(own: Marks, source: Marks) -> pa.RecordBatch:
             "end": np.maximum.reduceat(own.end, heads),
             "source_id": source.doc[heads],
             "source_start": source.start[heads],
-            "source_end": np.maximum.reduceat(source.end, heads),
+            "source_end": np.where(source.doc[heads] < own.doc[heads], source_ends, source.start[heads]),
+            "every_band": np.zeros(len(heads), bool),
         }
     )
 
@@ -185,39 +238,96 @@ def _in_every_band(marks: Marks, bands: int) -> pa.RecordBatch:
     order = np.lexsort((edges, docs))
     full = np.flatnonzero(np.cumsum(steps[order]) == bands)
     ids, starts, ends = docs[order[full]], edges[order[full]], edges[order[full + 1]]
-    return pa.record_batch(
-        {"doc_id": ids, "start": starts, "end": ends, "source_id": ids, "source_start": starts, "source_end": starts}
-    )
+    empty = {"source_id": ids, "source_start": starts, "source_end": starts, "every_band": np.ones(len(ids), bool)}
+    return pa.record_batch({"doc_id": ids, "start": starts, "end": ends, **empty})
 
 
 def _verify(texts: pa.Array, candidates: pa.Array, rules: PassageRules) -> pa.Array:
     flat = candidates.flatten()
     words, source_words = spaced_words(texts), spaced_words(flat.field("earlier"))
-    hashes = words.hashes()
+    hashes, source_hashes = words.hashes(), source_words.hashes()
     tokens, bounds = shingles(hashes, words.bounds, rules.shingle_words)
-    source_tokens, source_bounds = shingles(source_words.hashes(), source_words.bounds, rules.shingle_words)
+    source_tokens, source_bounds = shingles(source_hashes, source_words.bounds, rules.shingle_words)
     rows = np.repeat(np.arange(len(texts)), candidates.value_lengths().fill_null(0).to_numpy())
     origins = words.symbol_bounds[rows]
     firsts, lasts = (np.searchsorted(words.starts, origins + flat.field(edge).to_numpy()) for edge in ("start", "end"))
     counts = np.maximum(np.minimum(lasts, words.bounds[rows + 1]) - firsts - rules.shingle_words + 1, 0)
-    found, unpaired, kept = [set() for _ in range(len(texts))], [], np.ones(len(words.starts), bool)
-    for index, source_id in enumerate(flat.field("source_id").to_pylist()):
+    found, kept = [set() for _ in range(len(texts))], np.ones(len(words.starts), bool)
+    source_ids, unpaired = flat.field("source_id").to_pylist(), flat.field("every_band").to_numpy(zero_copy_only=False)
+    stretch_counts, copied = np.maximum(counts - rules.min_shingles + 1, 0), np.zeros(len(kept), bool)
+    own_stretches, source_stretches = (
+        _stretch_hashes(side, np.arange(len(side) - rules.min_words + 1), rules) for side in (hashes, source_hashes)
+    )
+    for index, source_id in enumerate(source_ids):
         row, first = rows[index], firsts[index]
         own = tokens[first - words.bounds[row] + bounds[row] :][: counts[index]]
         earlier = source_tokens[source_bounds[index] : source_bounds[index + 1]]
-        if not len(earlier):
-            unpaired.append(index)
+        if not len(earlier) or not (similar := list(similar_stretches(own, earlier, rules))):
             continue
-        for left, right, similarity in similar_stretches(own, earlier, rules):
+        theirs = source_stretches[source_words.bounds[index] :][: max(len(earlier) - rules.min_shingles + 1, 0)]
+        starts = slice(first, first + stretch_counts[index])
+        copied[starts] |= places_in(np.sort(theirs), own_stretches[starts]) >= 0
+        for left, right, similarity in similar:
             left, right = first + left, first + right + rules.shingle_words - 1
             start, end = words.starts[left] - origins[index], words.ends[right - 1] - origins[index]
             found[row].add((int(start), int(end), source_id, similarity))
             kept[left:right] = False
-    starts = np.unique(ranges(firsts[unpaired], np.maximum(counts[unpaired] - rules.min_shingles + 1, 0)))
+    starts = np.unique(ranges(firsts[unpaired], stretch_counts[unpaired]))
     kept_before = bounds_of(kept)
     starts = starts[kept_before[starts + rules.min_words] > kept_before[starts]]
     doubtful = np.split(_stretch_hashes(hashes, starts, rules), np.searchsorted(starts, words.bounds[1:-1]))
-    return pa.array([(_outermost(own), np.unique(stretches)) for own, stretches in zip(found, doubtful)], _VERIFIED)
+    indices, lefts, rights = _uncopied_ranges(firsts, stretch_counts * ~unpaired, copied, rules)
+    excerpts = [[] for _ in range(len(texts))]
+    for index, left, right, digest in zip(indices, lefts, rights, SpanHasher(hashes)(lefts, rights).view(np.int64)):
+        start, end = words.starts[left] - origins[index], words.ends[right - 1] - origins[index]
+        bits = np.packbits(kept[left:right]).tobytes() if kept_before[right] > kept_before[left] else None
+        excerpts[rows[index]].append((source_ids[index], start, end, digest, bits))
+    return pa.array(list(zip(map(_outermost, found), map(np.unique, doubtful), excerpts)), _VERIFIED)
+
+
+def _uncopied_ranges(
+    firsts: np.ndarray, counts: np.ndarray, copied: np.ndarray, rules: PassageRules
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge each candidate's stretches that are not ``copied``, and give the candidates and the ranges of words."""
+    indices, starts = np.repeat(np.arange(len(firsts)), counts), ranges(firsts, counts)
+    indices, starts = indices[~copied[starts]], starts[~copied[starts]]
+    heads = interval_heads(changes(indices), starts, starts + rules.min_words)
+    return indices[heads], starts[heads], starts[np.roll(heads, -1)] + rules.min_words
+
+
+def _search_excerpts(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
+    for group in sorted_groups(batches, "holder"):
+        if group["doc_id"][0] != group["doc_id"][-1] and group["kept"].null_count < len(group):
+            if found := list(_passages_among(group, rules)):
+                yield pa.RecordBatch.from_struct_array(pa.array(found, _FOUND))
+
+
+def _passages_among(group: pa.RecordBatch, rules: PassageRules) -> Iterator[tuple]:
+    """Verify each excerpt against those of earlier documents, and give the passages that cut further words."""
+
+    def tokenize(words: Words) -> tuple[np.ndarray, np.ndarray]:
+        tokens, bounds = shingles(words.hashes(), words.bounds, rules.shingle_words)
+        return tokens, np.diff(bounds)
+
+    texts, ids = group["excerpt"], group["doc_id"].to_numpy()
+    tokens, sizes = map(np.concatenate, zip(*(tokenize(spaced_words(texts[rows])) for rows in slices(texts))))
+    bounds = bounds_of(sizes)
+    index = ExcerptIndex(tokens, bounds, ids, rules.min_shingles, rules.min_shared)
+    for row in index.hopeful().tolist():
+        if (bits := group["kept"][row].as_py()) is None:
+            continue
+        words, origin, passages = spaced_words(texts[row : row + 1]), group["start"][row].as_py(), []
+        kept = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(words.starts)).view(bool)
+        for source in index.sources(row, kept):
+            own, earlier = (tokens[bounds[side] : bounds[side + 1]] for side in (row, source))
+            for left, right, similarity in similar_stretches(own, earlier, rules):
+                right += rules.shingle_words - 1
+                if kept[left:right].any():
+                    kept[left:right] = False
+                    start, end = origin + words.starts[left], origin + words.ends[right - 1]
+                    passages.append((start, end, ids[source], similarity))
+        if passages:
+            yield ids[row], group["digest"][row].as_py(), passages
 
 
 def _stretch_hashes(word_hashes: np.ndarray, starts: np.ndarray, rules: PassageRules) -> np.ndarray:
@@ -235,7 +345,7 @@ def similar_stretches(own: np.ndarray, earlier: np.ndarray, rules: PassageRules)
     sums = bounds_of(shared)
     in_window = sums[width:] - sums[:-width]
     covered = np.zeros(len(own), bool)
-    for first, last in zip(*true_runs(in_window >= rules.similarity * (2 * width - in_window))):
+    for first, last in zip(*true_runs(in_window >= rules.min_shared)):
         covered[first : last + width - 1] = True
     pending = list(zip(*true_runs(covered)))
     while pending:
@@ -244,7 +354,7 @@ def similar_stretches(own: np.ndarray, earlier: np.ndarray, rules: PassageRules)
         if not len(hits) or hits[-1] + 1 - hits[0] < width:
             continue
         left, right = hits[0], hits[-1] + 1
-        similarity = _best_similarity(own[left:right], earlier)
+        similarity = _best_similarity(own[left:right], earlier, rules.similarity)
         if similarity >= rules.similarity:
             yield left, right, similarity
         elif len(gaps := left + np.flatnonzero(~shared[left:right])):
@@ -252,15 +362,27 @@ def similar_stretches(own: np.ndarray, earlier: np.ndarray, rules: PassageRules)
             pending += [(left, middle), (middle, right)]
 
 
-def _best_similarity(own: np.ndarray, earlier: np.ndarray) -> float:
-    """Give the Jaccard similarity to the range of ``earlier`` in which shared shingles most outnumber others."""
+def _best_similarity(own: np.ndarray, earlier: np.ndarray, enough: float) -> float:
+    """Give the Jaccard similarity to the range of ``earlier`` in which shared shingles most outnumber others.
+
+    A line that recurs in ``earlier`` can draw that range out. Short of ``enough``, ranges of equal length are tried.
+    """
     distinct = np.unique(own)
     shared = places_in(distinct, earlier) >= 0
+
+    def jaccard(left: int, right: int) -> float:
+        theirs = np.unique(earlier[left:right])
+        both = np.count_nonzero(places_in(distinct, theirs) >= 0)
+        return float(both / (len(distinct) + len(theirs) - both))
+
     balance = bounds_of(2 * shared - 1)
     right = (balance - np.minimum.accumulate(balance)).argmax()
-    theirs = np.unique(earlier[balance[: right + 1].argmin() : right])
-    both = np.count_nonzero(places_in(distinct, theirs) >= 0)
-    return float(both / (len(distinct) + len(theirs) - both))
+    if (best := jaccard(balance[: right + 1].argmin(), right)) >= enough:
+        return best
+    hits, sums, lefts = np.flatnonzero(shared), bounds_of(shared), true_runs(shared)[0]
+    reached = sums[np.minimum(lefts + len(own), len(earlier))]
+    dense = (reached - sums[lefts]) / len(own) >= enough
+    return next((found for found in map(jaccard, lefts[dense], hits[reached[dense] - 1] + 1) if found >= enough), best)
 
 
 def _cut_all(texts: pa.Array, near: pa.Array, exact: pa.Array, rules: PassageRules) -> pa.Array:
