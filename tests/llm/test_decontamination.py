@@ -42,9 +42,10 @@ def test_quotes_are_found_at_any_place_and_with_any_sharding(documents, items):
     docs = documents([*others, *quoting, *clean])
     leaks = find_leaks(docs, items).collect()
     expected = {(0, 1), (1, 1), (2, 2), (2, None), *((3 + number, 1) for number in range(len(quoting)))}
+    expected.add((len(others) + len(quoting) + ODD_TEXTS.index("Two WORDS"), 4))
     assert len(leaks) == len(expected) and {(leak.doc_id, leak.item_id) for leak in leaks} == expected
     for leak in leaks:
-        if leak.doc_id >= 3:
+        if 3 <= leak.doc_id < 3 + len(quoting):
             assert quoting[leak.doc_id - 3][leak.start : leak.end] == QUESTION and leak[2:5] == (1, 1, 1)
     assert set(find_leaks(docs, items, shard_words=300).collect()) == set(leaks)
 
@@ -57,6 +58,33 @@ def test_questions_and_answers_are_verified_apart(spark, documents):
     assert found == {0: (1, 1, 1), 1: (1, 1, 0), 3: (2, 0, 1), 4: (3, 1, 0)}
 
 
+def test_short_items_leak_where_they_are_quoted_whole(spark, documents):
+    short = [" ".join(f"w{size}x{place}" for place in range(size)) for size in range(1, 8)]
+    items = spark.createDataFrame(list(enumerate(short)), "item_id long, text string")
+    quoting = [f"{prose(4, 126)} {text.upper()}, {prose(5, 20)}" for text in short]
+    partial = [" ".join(text.split()[:-1]) + " other" for text in short]
+    leaks = sorted(find_leaks(documents([*quoting, *partial]), items).collect())
+    assert [leak[:3] for leak in leaks] == [(number, number, 1) for number in range(7)]
+    assert [quoting[leak.doc_id][leak.start : leak.end].lower() for leak in leaks] == short
+
+
+def test_a_long_verbatim_run_leaks_whatever_its_share(spark, documents):
+    items = spark.createDataFrame([(1, prose(3, 59)), (2, LONG_ITEM)], "item_id long, text string")
+    runs = [prose(3, 59).split()[19:53], LONG_ITEM.split()[100:113], LONG_ITEM.split()[100:112]]
+    texts = [f"{prose(4, 795)} {' '.join(run)} {prose(5, 20)}" for run in runs]
+    leaks = sorted(find_leaks(documents(texts), items).collect())
+    assert [leak[:2] for leak in leaks] == [(0, 1), (1, 2)] and 0 < leaks[1].bm25_share < 0.2
+    assert [texts[leak.doc_id][leak.start : leak.end].split() for leak in leaks] == runs[:2]
+
+
+def test_quotes_in_scripts_without_spaces_are_found_inside_a_clause(spark, documents):
+    # The items and the texts around them are made up for the test.
+    long, short, thai = "".join(map(chr, range(0x4E00, 0x4E64))), "日本の首都はどこ", "เมืองหลวงของประเทศไทยคืออะไร"
+    items = spark.createDataFrame([(1, long), (2, short), (3, thai)], "item_id long, text string")
+    texts = [f"他说{long}等等", f"他说{long[10:36]}等等", f"では{short}ですか", f"ถามว่า{thai}นะ", long[:14], thai[:21]]
+    assert sorted(leak[:2] for leak in find_leaks(documents(texts), items).collect()) == list(enumerate([1, 1, 2, 3]))
+
+
 def test_rows_are_dropped_by_their_own_text(documents, with_clashing_columns, items):
     docs = with_clashing_columns(documents([QUESTION, "clean", "clean", QUESTION, None], [1, 1, 1, None, None]))
     kept = drop_contaminated(docs, items)

@@ -55,6 +55,11 @@ class BlockMaxIndex:
             queries, terms, cursors = queries[alive], terms[alive], cursors[alive]
         return np.concatenate(hits)
 
+    def score(self, hashes: np.ndarray, item: int) -> int:
+        """Give one item's score for a query with these term hashes."""
+        postings = places_in(self._keys, np.unique(self.term_numbers(hashes)[1]) * self._no_item + item)
+        return int(self._weights[postings[postings >= 0]].sum())
+
     def _pivots(self, queries: np.ndarray, terms: np.ndarray, cursors: np.ndarray, threshold: int) -> np.ndarray:
         """Give each cursor its query's pivot: the first item at which the terms' maxima could reach the threshold."""
         heads, maxima = changes(queries), self._term_max[terms]

@@ -3,6 +3,7 @@
 The items are indexed by word pairs with BM25 weights. Every overlapping passage of every document is a
 query, and block-max WAND retrieves all items on which it reaches a share of the item's own score. Each
 retrieved item is verified by how much of its question and of its answer the passage repeats.
+A second index holds each long run of an item's words, and short items whole, which need no score to be found.
 
 Documents are never shuffled. The index is broadcast in shards of measured size, and a benchmark that
 needs several shards takes one scan of the documents for each.
@@ -20,11 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillcast.llm.arrays import bounds_of, places_in
+from tillcast.llm.arrays import bounds_of, changes, places_in, ranges, true_runs
 from tillcast.llm.batches import list_array, share, sliced_udf, text_slices
 from tillcast.llm.block_max import BlockMaxIndex
 from tillcast.llm.frames import look_up
-from tillcast.llm.words import plain_words, rolling_hashes, shingles
+from tillcast.llm.words import characters_per_word, rolling_hashes, segmented_words, shingles, translate
 from tillcast.storage.scratch import materialize, materialize_and_measure
 
 _TERM_WORDS = 2
@@ -54,6 +55,7 @@ class LeakRules:
     An item is retrieved at ``min_bm25_share`` of its own score. Its words are *repeated* if they lie in a
     run of ``run_words`` that the passage has too. It has leaked if ``min_words`` of them are repeated, and
     these make up ``min_overlap`` of its question, or of an answer that has at least ``min_words`` itself.
+    Whatever its score, it has also leaked if the passage has ``verbatim_words`` of its words in a row, or all of them.
     """
 
     min_bm25_share: float = 0.2
@@ -61,9 +63,10 @@ class LeakRules:
     min_words: int = 8
     min_overlap: float = 0.6
     passage_words: int = 128
+    verbatim_words: int = 13
 
     def __post_init__(self):
-        if min(self.min_bm25_share, self.min_overlap, self.run_words, self.min_words - 1) <= 0:
+        if min(self.min_bm25_share, self.min_overlap, self.run_words, self.verbatim_words, self.min_words - 1) <= 0:
             raise ValueError("Shares and lengths must be positive, and min_words at least 2")
 
 
@@ -77,12 +80,15 @@ def find_leaks(
     ``question_overlap``, ``answer_overlap``, ``bm25_share`` and the quote's code point range ``start:end``.
     A shard of the index holds about ``shard_words``, which does not change the result.
 
-    Null texts are empty, and items of fewer than ``min_words`` words never match. Equal items all match.
+    In scripts without spaces each character is a word, but counts towards ``min_words`` and ``verbatim_words``
+    only as a part of one. An item of fewer than ``min_words`` matches where it is quoted whole, however short.
+
+    Null texts are empty, and items without a word never match. Equal items all match.
     Repeated rows give one row, and a null id is an id like any other. Other columns are ignored. If either
     table is empty, so is the result.
     """
     listed, measured = materialize_and_measure(
-        _item_words(items).where(F.size("words") >= rules.min_words),
+        _item_words(items).where(F.size("words") > 0),
         count=F.count("*"),
         words=F.zeroifnull(F.sum(F.size("words"))),
         longest=F.zeroifnull(F.max(F.size("words"))),
@@ -94,7 +100,7 @@ def find_leaks(
     texts, found = docs.select(F.col("doc_id").cast("long"), "text"), []
     for shard in range(shards):
         own = F.pmod("item", F.lit(shards)) == shard
-        index = _IndexShard(listed.where(own).orderBy("item").toArrow(), postings.where(own).toArrow())
+        index = _IndexShard(listed.where(own).orderBy("item").toArrow(), postings.where(own).toArrow(), rules)
         search = partial(_search, index=share(docs.sparkSession, index), stride=stride, rules=rules)
         found.append(texts.mapInArrow(search, from_arrow_schema(_LEAKS)))
     best = F.max(F.struct(*_LEAKS.names[2:])).alias("best")
@@ -117,7 +123,7 @@ def _item_words(items: DataFrame) -> DataFrame:
     """Give each distinct item a key ``item``, the hashes of its ``words``, and how many of them ask the question."""
 
     def hash_words(texts: pa.Array) -> pa.Array:
-        words = plain_words(texts)
+        words = segmented_words(texts)
         return list_array(words.hashes().view(np.int64), words.bounds)
 
     words_of, item_id = sliced_udf(hash_words, "array<long>"), F.col("item_id").cast("long")
@@ -153,13 +159,32 @@ def _ragged(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _IndexShard:
-    """Some items in the order of their keys, with the index over them."""
+    """Some items in the order of their keys, with the indexes of their terms and, by length, of their verbatim runs."""
 
-    def __init__(self, items: pa.Table, postings: pa.Table):
+    def __init__(self, items: pa.Table, postings: pa.Table, rules: LeakRules):
         self.item_ids, self.asking = items["item_id"].to_pylist(), items["asking"].to_numpy()
         self.words, self.bounds = _ragged(items["words"].combine_chunks())
         numbers = np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy())
         self.index = BlockMaxIndex(postings["term"].to_numpy().view(np.uint64), numbers, postings["weight"].to_numpy())
+        lengths = np.minimum(np.diff(self.bounds), rules.verbatim_words)
+        self.runs = {size: self._run_index(np.flatnonzero(lengths == size), size) for size in set(lengths.tolist())}
+
+    def _run_index(self, items: np.ndarray, length: int) -> BlockMaxIndex:
+        counts = np.diff(self.bounds)[items] - length + 1
+        runs, items = rolling_hashes(self.words, length)[ranges(self.bounds[items], counts)], np.repeat(items, counts)
+        order = np.lexsort((items, runs))
+        order = order[changes(runs[order], items[order])]
+        return BlockMaxIndex(runs[order], items[order], np.ones(len(order), np.int64))
+
+
+def _retrieve(index: BlockMaxIndex, terms: np.ndarray, bounds: np.ndarray, stride: int, threshold: int) -> np.ndarray:
+    """Give rows of a passage's first word and an item on which it reaches the threshold."""
+    places, terms = index.term_numbers(terms)
+    origins = bounds[np.searchsorted(bounds, places, "right") - 1]
+    # Each term lies in the passage of its stride and in the one before.
+    passages = places - (places - origins) % stride
+    passages = np.concatenate((passages, np.maximum(passages - stride, origins)))
+    return index.search(passages, np.tile(terms, 2), threshold)[:, :2]
 
 
 def _search(
@@ -167,40 +192,50 @@ def _search(
 ) -> Iterator[pa.RecordBatch]:
     shard, threshold = index.value, math.ceil(rules.min_bm25_share * _FULL_SCORE)
     for batch in text_slices(batches, _SLICE_BYTES):
-        words = plain_words(batch["text"])
+        words = segmented_words(batch["text"])
         hashes = words.hashes()
-        places, terms = shard.index.term_numbers(rolling_hashes(hashes, _TERM_WORDS))
-        origins = words.bounds[np.searchsorted(words.bounds, places, "right") - 1]
-        # A passage is known by its first word. Each term lies in the passage of its stride and in the one before.
-        passages = places - (places - origins) % stride
-        passages = np.concatenate((passages, np.maximum(passages - stride, origins)))
-        leaks = []
-        for first, item, score in shard.index.search(passages, np.tile(terms, 2), threshold).tolist():
+        terms, leaks = rolling_hashes(hashes, _TERM_WORDS), []
+        hits = [_retrieve(shard.index, terms, words.bounds, stride, threshold)]
+        for length, runs in shard.runs.items():
+            hits.append(_retrieve(runs, rolling_hashes(hashes, length), words.bounds, stride, 1))
+        worth = 1 / np.maximum(translate(words.symbols[words.starts], characters_per_word), 1)
+        for first, item in np.unique(np.concatenate(hits), axis=0).tolist():
             row = np.searchsorted(words.bounds, first, "right") - 1
-            passage = hashes[first : min(first + 2 * stride, words.bounds[row + 1])]
+            last = min(first + 2 * stride, words.bounds[row + 1])
             item_words = shard.words[shard.bounds[item] : shard.bounds[item + 1]]
-            if quote := _verify(passage, item_words, shard.asking[item], rules):
+            if quote := _verify(hashes[first:last], worth[first:last], item_words, shard.asking[item], rules):
                 *overlaps, left, right = quote
                 span = np.array([words.starts[first + left], words.ends[first + right]]) - words.symbol_bounds[row]
                 ids = batch["doc_id"][row].as_py(), shard.item_ids[item]
+                score = shard.index.score(terms[first : last - 1], item) if len(item_words) > 1 else _FULL_SCORE
                 leaks.append((*ids, *overlaps, min(1, score / _FULL_SCORE), *span))
         yield pa.RecordBatch.from_struct_array(pa.array(leaks, pa.struct(_LEAKS)))
 
 
-def _verify(passage: np.ndarray, item: np.ndarray, asking: int, rules: LeakRules) -> tuple | None:
-    """Give the question and answer overlaps and the passage's first and last quoted word, if the item leaked."""
-    repeated, quoted = _in_shared_runs(item, passage, rules.run_words)
+def _verify(passage: np.ndarray, worth: np.ndarray, item: np.ndarray, asking: int, rules: LeakRules) -> tuple | None:
+    """Give the question and answer overlaps and the passage's first and last quoted word, if the item leaked.
+
+    ``worth`` tells for how much of a word each of the passage's words counts.
+    """
+    repeated, quoted = _in_shared_runs(item, passage, min(rules.run_words, rules.verbatim_words, len(item)))
     if 0 < (answer_words := len(item) - asking) < rules.run_words:
         answer, spelled = _in_shared_runs(item[asking:], passage, answer_words)
         repeated[asking:] |= answer
         quoted |= spelled
     question_overlap, answer_overlap = (part.sum() / max(len(part), 1) for part in np.split(repeated, [asking]))
     evidence = max(question_overlap, answer_overlap if answer_words >= rules.min_words else 0)
-    if repeated.sum() < rules.min_words or evidence < rules.min_overlap:
+    overlapping = evidence >= rules.min_overlap and repeated.sum() * worth[quoted].mean() >= rules.min_words
+    if not overlapping and not _is_verbatim(passage, worth, item, rules.verbatim_words):
         return None
     return question_overlap, answer_overlap, *np.flatnonzero(quoted)[[0, -1]]
 
 
+def _is_verbatim(passage: np.ndarray, worth: np.ndarray, item: np.ndarray, length: int) -> bool:
+    """Tell whether the passage has the whole item, or a run of it that is worth ``length`` words."""
+    whole, long = (_in_shared_runs(item, passage, size)[1] for size in (len(item), length))
+    return whole.any() or any(worth[left:right].sum() >= length for left, right in zip(*true_runs(long)))
+
+
 def _in_shared_runs(first: np.ndarray, second: np.ndarray, length: int) -> list[np.ndarray]:
     """Flag, in each of two word sequences, the words within a run of ``length`` that the other has too."""
     runs = [rolling_hashes(words, length)[: max(0, len(words) - length + 1)] for words in (first, second)]

@@ -1,6 +1,8 @@
 """Finding and hashing the words and shingles of many texts at once."""
 
+import unicodedata
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,9 @@ SPACE = ord(" ")
 _WHITE_SPACE = b" \t\n\v\f\r"
 _FOLDED_BYTES = bytes(SPACE if byte in _WHITE_SPACE else byte for byte in bytes(range(256)).lower())
 _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
+# Scripts without spaces, by the start of their characters' Unicode names.
+_SYLLABIC = ("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO", "YI ")
+_ALPHABETIC = ("THAI", "LAO", "KHMER", "MYANMAR", "TAI ", "NEW TAI LUE", "JAVANESE", "BALINESE")
 
 
 @dataclass(frozen=True)
@@ -53,13 +58,31 @@ def spaced_words(texts: pa.Array) -> Words:
 def plain_words(texts: pa.Array) -> Words:
     """Take the lower-cased runs of letters and digits of any script. Symbols and offsets are code points."""
     points, bounds = code_points(texts)
-    return _split(translate(points, lambda char: ord(char.lower()[0]) if char.isalnum() else SPACE), bounds)
+    return _split(translate(points, _plain_symbol), bounds)
 
 
-def _split(symbols: np.ndarray, symbol_bounds: np.ndarray) -> Words:
+def segmented_words(texts: pa.Array) -> Words:
+    """As :func:`plain_words`, but each character of a script without spaces stands alone."""
+    points, bounds = code_points(texts)
+    return _split(translate(points, _plain_symbol), bounds, translate(points, characters_per_word) == 0)
+
+
+@cache
+def characters_per_word(char: str) -> int:
+    """Give roughly how many such characters make a word in a script without spaces, or 0 for other scripts."""
+    name = unicodedata.name(char, "")
+    return 2 if name.startswith(_SYLLABIC) else 4 if name.startswith(_ALPHABETIC) else 0
+
+
+def _plain_symbol(char: str) -> int:
+    return ord(char.lower()[0]) if char.isalnum() else SPACE
+
+
+def _split(symbols: np.ndarray, symbol_bounds: np.ndarray, may_join: np.ndarray | None = None) -> Words:
     inside = symbols != SPACE
+    joining = inside if may_join is None else inside & may_join
     joined = np.zeros(len(symbols) + 1, bool)
-    joined[1:-1] = inside[1:] & inside[:-1]
+    joined[1:-1] = joining[1:] & joining[:-1]
     joined[symbol_bounds] = False
     starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
     return Words(symbols, symbol_bounds, starts, ends, np.searchsorted(starts, symbol_bounds))
