@@ -1,18 +1,25 @@
 """Properties of the plans that decide whether the jobs hold up on large, skewed data."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.compare import assert_same_rows
+from tillcast import tuning
 from tillcast.operators.ranking import rank_all, rank_bounded
+from tillcast.plans.replay import FeedStore
 from tillcast.queries import exports, feeds, models, reports, series
 from tillcast.queries.common import PRODUCT, ledger_features
 from tillcast.sources import csv_folders
 from tillcast.sources import exports as export_source
+from tillcast.sources.channels import unify_feeds
 from tillcast.sources.inputs import read_exports
+from tillcast.sources.rules import LoadRules
+
+FREE_FORM = LoadRules(free_form_dates=True)
 
 
 @pytest.fixture
@@ -124,3 +131,44 @@ def test_the_generated_code_for_features_is_short_enough_to_be_compiled(spark, s
     configure("spark.sql.adaptive.enabled", "false")
     ledger_features(spark, sample_dir, PRODUCT).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
+def written_feed(spark, rows_per_core):
+    """Make up a feed of one day, with a task for each core and another time of day on each row."""
+    cores = spark.sparkContext.defaultParallelism
+    written = "format_string('March 5th, 2024 at 14:05:09.%d', id) AS date"
+    return spark.range(0, cores * rows_per_core, 1, cores).selectExpr("id", "'lamp' AS item", "id AS cost", written)
+
+
+def test_free_form_dates_are_read_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(tuning, "COSTLY_ROWS_PER_TASK", 500)
+    feed = written_feed(spark, 2_000)
+    orders = unify_feeds({"shop": feed}, FREE_FORM)
+    tasks = orders.groupBy(F.spark_partition_id(), "event_time").count().collect()
+    assert {task.event_time for task in tasks} == {date(2024, 3, 5)}
+    assert sum(task["count"] for task in tasks) == feed.count()
+    # Each sender deals its rows evenly, to within one.
+    assert max(task["count"] for task in tasks) <= 500 + feed.rdd.getNumPartitions()
+
+
+def test_free_form_dates_are_not_shuffled_while_the_tasks_are_small(spark, plan_of):
+    assert "Exchange" not in plan_of(unify_feeds({"shop": written_feed(spark, 2_000)}, FREE_FORM))
+
+
+def test_a_large_quarantine_is_replayed_in_tasks_of_bounded_size(spark, output, monkeypatch):
+    monkeypatch.setattr(tuning, "COSTLY_ROWS_PER_TASK", 500)
+    feed, stored = written_feed(spark, 1_000), FeedStore(spark, output)
+    stored.load({"shop": feed})
+    stored.replay(FREE_FORM)
+    written = [file["count"] for file in stored.orders().groupBy(F.input_file_name()).count().collect()]
+    assert sum(written) == feed.count()
+    assert max(written) <= 500 + feed.rdd.getNumPartitions()
+
+
+@pytest.mark.parametrize("configured, inside", [("64m", str(4 * 2**20)), ("1m", "1m")])
+def test_small_splits_only_lower_the_setting_and_restore_it_after_a_failure(spark, configure, configured, inside):
+    configure(tuning.SPLIT_BYTES, configured)
+    with pytest.raises(InterruptedError), tuning.small_splits(spark):
+        assert spark.conf.get(tuning.SPLIT_BYTES) == inside
+        raise InterruptedError("stopped by the test")
+    assert spark.conf.get(tuning.SPLIT_BYTES) == configured

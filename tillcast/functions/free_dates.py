@@ -5,6 +5,8 @@ impossible date stays unreadable. Nothing is made up: a text must name its day,
 The day is the one written; a zone offset does not move it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,17 +24,19 @@ _CLOCK_24 = rf"(?:2[0-3]|[01]?\d)[:h][0-5]\d{_SECONDS}(?![\d:])"
 _OFFSET = r"(?: ?(?:utc|gmt)? ?[+-][01]?\d(?::?[0-5]\d)?(?![\d/.-]))?"
 _COMPACT_CLOCK = rf"[t ]?(?:2[0-3]|[01]\d)(?:[0-5]\d){{1,2}}z?{_OFFSET}"
 
+# A pattern is tried at every character. These rule out most of them before any alternative is entered.
+_CLOCK_START = r"(?=\d\d?(?:[:.h]| ?[ap]))(?<![\d:])"
+_WORD_START = r"(?=[a-z])\b"
+
 # Applied in order to the lower-case text. The first group leaves three words, the second orders them.
 _CLEAN_UP = (
-    (r"\p{IsWhite_Space}+", " "),
-    (rf"(?<![\d:])(?:{_CLOCK_12}|{_CLOCK_24}){_OFFSET}", " "),
+    (r"(?! ?[!-~])\p{IsWhite_Space}+", " "),
+    (rf"{_CLOCK_START}(?:{_CLOCK_12}|{_CLOCK_24}){_OFFSET}", " "),
     (rf"\A ?(\d{{4}})(\d\d)(\d\d)(?:{_COMPACT_CLOCK})?(?!\d)", "$1 $2 $3"),
-    (r"(?<=\d)(?:st|nd|rd|th|t)(?![a-z])", " "),
-    (r"\d+", " $0 "),
-    (rf"\b(?:{_WEEKDAY}|{_ZONE}|{_FILLER})\b", " "),
-    (rf"\b(?={_MONTH})(?:{_FULL_MONTH})\b", "$1"),
-    (r"[\p{Pd} ,./_'’()年月日년월일]+", " "),
-    (r"\A | \z", ""),
+    (r"(\d+)(?:(?:st|nd|rd|th|t)(?![a-z]))?", " $1 "),
+    (rf"{_WORD_START}(?:{_WEEKDAY}|{_ZONE}|{_FILLER})\b", " "),
+    (rf"{_WORD_START}(?={_MONTH})(?:{_FULL_MONTH})\b", "$1"),
+    (r"(?![a-z0-9])[\p{Pd} ,./_'’()年月日년월일]+", " "),
 )
 _TO_LISTED_LAYOUT = (
     (r"\A(\d+) (\d+) (\d+)\z", "$1-$2-$3"),
@@ -42,9 +46,17 @@ _TO_LISTED_LAYOUT = (
 )
 
 
-def to_listed_layout(text: Column) -> Column:
-    """Rewrite a freely written date so that :func:`tillcast.functions.dates.parse_date` reads it."""
-    text = lower_case(text)
-    for pattern, replacement in (*_CLEAN_UP, *_TO_LISTED_LAYOUT):
+def _rewrite(text: Column, steps: Sequence[tuple[str, str]]) -> Column:
+    for pattern, replacement in steps:
         text = F.regexp_replace(text, pattern, replacement)
     return text
+
+
+def to_listed_layout(text: Column) -> Column:
+    """Rewrite a freely written date so that :func:`tillcast.functions.dates.parse_date` reads it."""
+
+    def rewrite(written: Column) -> Column:
+        return _rewrite(F.trim(_rewrite(lower_case(written), _CLEAN_UP)), _TO_LISTED_LAYOUT)
+
+    # Spark generates no code for a lambda. Inlined, the steps make a method too long for the JVM to compile.
+    return F.transform(F.array(text), rewrite)[0]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.sources.channels import parse_feeds
-from tillcast.sources.orders import ORDER_COLUMNS, with_order_columns
+from tillcast.sources.orders import ORDER_COLUMNS, parse_orders
 from tillcast.sources.rules import DEFAULT_RULES, FIELDS, LoadRules
 from tillcast.storage.table import Partitioning, Table
 
@@ -37,7 +37,7 @@ class FeedStore:
 
     def replay(self, rules: LoadRules) -> None:
         """Move the quarantined rows that ``rules`` can read into the orders. Nothing else is read or rewritten."""
-        reread = with_order_columns(self.quarantine().select("source", *_RAW_FIELDS), rules)
+        reread = parse_orders(self.quarantine().select("source", *_RAW_FIELDS), rules)
         self._rows.replace_partitions(_judged(reread, "recovered"), ["rejected"])
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.text import WHITE_SPACE
-from tillcast.sources.orders import ORDER_COLUMNS, keep_valid, with_order_columns
+from tillcast.sources.orders import ORDER_COLUMNS, keep_valid, parse_orders
 from tillcast.sources.rules import DEFAULT_RULES, FIELDS, REQUIRED_FIELDS, LoadError, LoadRules
 from tillcast.tuning import use_all_cores
 
@@ -49,7 +49,7 @@ def stack_feeds(feeds: Mapping[str, DataFrame], rules: LoadRules = DEFAULT_RULES
 
 def parse_feeds(feeds: Mapping[str, DataFrame], rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """Give every row of the feeds with its raw fields and what was read from them."""
-    return with_order_columns(use_all_cores(stack_feeds(feeds, rules)), rules)
+    return parse_orders(use_all_cores(stack_feeds(feeds, rules)), rules)
 
 
 def unify_feeds(feeds: Mapping[str, DataFrame], rules: LoadRules = DEFAULT_RULES) -> DataFrame:

@@ -8,7 +8,7 @@ from tillcast.functions.dates import date_from_parts, date_parts
 from tillcast.functions.free_dates import to_listed_layout
 from tillcast.functions.text import normalize_product, null_if_missing
 from tillcast.sources.rules import DEFAULT_RULES, LoadRules
-from tillcast.tuning import evaluate_once
+from tillcast.tuning import evaluate_once, spread_costly_rows
 
 ORDER_COLUMNS = ("order_id", "product", "price", "source", "quantity", "event_time", "revenue")
 DEFAULT_QUANTITY = 1
@@ -65,6 +65,11 @@ def with_order_columns(raw: DataFrame, rules: LoadRules = DEFAULT_RULES) -> Data
     )
 
 
+def parse_orders(raw: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """Apply :func:`with_order_columns` to a scan of raw fields, in tasks of bounded size if dates are free-form."""
+    return with_order_columns(spread_costly_rows(raw) if rules.free_form_dates else raw, rules)
+
+
 def keep_valid(rows: DataFrame) -> DataFrame:
     """Drop the rows without a readable price or date, and no others."""
     return rows.where("price IS NOT NULL AND event_time IS NOT NULL")

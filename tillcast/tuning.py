@@ -1,7 +1,9 @@
 """Ways to keep a cluster busy with useful work. None of them changes a result."""
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +15,11 @@ from tillcast.session import is_local
 T = TypeVar("T")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+# At tens of microseconds a row, this is about a minute of work.
+COSTLY_ROWS_PER_TASK = 2_000_000
+# Parquet keeps an order line in less than ten bytes, so a split of the default size holds over ten million.
+SMALL_SPLIT_BYTES = 4 * 2**20
 # Cutting a split finer than this would only make tiny tasks and files.
 _TASKS_PER_SPLIT = 8
 _MERGE_GROUPS = 256
@@ -35,6 +42,38 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(cores, splits * _TASKS_PER_SPLIT)) if 0 < splits < cores else rows
 
 
+def spread_costly_rows(rows: DataFrame) -> DataFrame:
+    """Deal the rows out over more tasks if any task has too many for costly work on each; otherwise don't shuffle.
+
+    The rows are counted at once, for which a plain scan of Parquet reads no column.
+    """
+    if rows.isStreaming:
+        return rows
+    tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    largest, total = tasks.agg(F.max("count"), F.sum("count")).first()
+    if (largest or 0) <= COSTLY_ROWS_PER_TASK:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(total / COSTLY_ROWS_PER_TASK)))
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Have the session's actions in this block scan files in small splits, which shortens tasks without a shuffle.
+
+    A Parquet row group is never cut, so large ones still need :func:`spread_costly_rows`.
+    """
+    if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() <= SMALL_SPLIT_BYTES:
+        yield
+        return
+    before = spark.conf.get(SPLIT_BYTES)
+    spark.conf.set(SPLIT_BYTES, SMALL_SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(SPLIT_BYTES, before)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """Give the session's number of shuffle partitions, but on one machine no more than it has cores."""
     configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
