@@ -13,7 +13,7 @@ from tillcast.plans.load import OrderStore
 from tillcast.queries import exports, exports_sql, streams, streams_sql
 from tillcast.sources.inputs import read_ledger
 from tillcast.storage.table import Table
-from tillcast.streaming.reports import keep_revenue_change
+from tillcast.streaming.reports import keep_product_summary, keep_revenue_change
 
 BATCHES = 3
 
@@ -94,3 +94,33 @@ def test_a_batch_writes_one_file_of_its_own_products_per_table(spark, tmp_path,
     getattr(streams, name)(spark, str(tmp_path), output)
     written = set(Path(output).rglob("*.parquet")) - before
     assert [pq.read_metadata(file).num_rows for file in written] == [100] * tables
+
+
+def shuffled_bytes(plan) -> int:
+    """Add up what the exchanges of an executed plan wrote."""
+    own = plan.metrics().apply("shuffleBytesWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(index)) for index in range(plan.children().size()))
+
+
+def test_mixed_products_take_no_more_shuffle_than_sorted_ones(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "2")
+    draw, sizes = random.Random(1), {}
+    # Product names and order ids are made up for the test.
+    names = [draw.randbytes(draw.randint(5, 20)).hex() for _ in range(500)]
+    mixed = [line(0, 5, product=draw.choice(names), order_id=str(number)) for number in range(8_000)]
+    for name, lines in {"mixed": mixed, "sorted": sorted(mixed, key=lambda row: row[1])}.items():
+        add_file(tmp_path / name, "order_ledger", lines)
+        ledger = read_ledger(spark, str(tmp_path / name), streaming=True)
+        stream = keep_product_summary(ledger, str(tmp_path / name / "output"))
+        stream.awaitTermination()
+        sizes[name] = shuffled_bytes(stream._jsq.streamingQuery().lastExecution().executedPlan())
+    assert 0 < sizes["mixed"] <= 1.1 * sizes["sorted"]
+
+
+def test_product_summary_of_null_empty_and_repeated_keys(spark, tmp_path, output):
+    pairs = [("lamp", "7"), ("lamp", "7"), ("lamp", "007"), ("lamp", ""), ("lamp", None), ("", "7")]
+    for batch in (pairs, [], [("mug", None), (None, "7")], pairs[::-1]):
+        add_file(tmp_path, "order_ledger", [line(0, 5, product=name, order_id=order) for name, order in batch])
+        summary = streams.stream_product_summary(spark, str(tmp_path), output)
+    expected = [(None, 5, 1, 0), ("", 10, 2, 1), ("lamp", 50, 10, 3), ("mug", 5, 1, 0)]
+    assert [tuple(row) for row in summary.orderBy("product").collect()] == expected

@@ -8,6 +8,7 @@ at ``output``, which :func:`~tillcast.storage.results.read_stored` reads.
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -62,17 +63,20 @@ def keep_product_weeks(ledger: DataFrame, output: str, every: str | None = None)
 
 
 def _first_sightings(rows: DataFrame) -> DataFrame:
-    """Pass on each distinct row of a stream once.
+    """Pass on each distinct pair of a non-null ``product`` and ``order_id`` in a stream once.
 
     A stream's ``distinct`` shuffles without aggregating first. Copies are therefore thinned out where
-    they are read, or all copies of a much-repeated row would go to one task.
+    they are read, or all copies of a much-repeated row would go to one task. Each Arrow batch goes on
+    product by product, short names first, because the shuffle compresses a row best after a similar one.
     """
 
     def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+            products = pa.table(batch).group_by("product", use_threads=False).aggregate([("order_id", "distinct")])
+            yield from products.take(pc.sort_indices(pc.binary_length(products["product"]))).to_batches()
 
-    return rows.mapInArrow(thin_out, rows.schema).distinct()
+    thinned = rows.mapInArrow(thin_out, rows.select("product", F.array("order_id").alias("order_id_distinct")).schema)
+    return thinned.select("product", F.explode("order_id_distinct").alias("order_id")).distinct()
 
 
 def keep_product_summary(orders: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
