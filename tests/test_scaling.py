@@ -9,6 +9,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.compare import assert_same_rows
 from tillcast import tuning
+from tillcast.operators.audits import audit_order_counts
 from tillcast.operators.ranking import rank_all, rank_bounded
 from tillcast.plans.replay import FeedStore
 from tillcast.queries import exports, feeds, models, reports, series
@@ -16,7 +17,7 @@ from tillcast.queries.common import PRODUCT, ledger_features
 from tillcast.sources import csv_folders
 from tillcast.sources import exports as export_source
 from tillcast.sources.channels import unify_feeds
-from tillcast.sources.inputs import read_exports
+from tillcast.sources.inputs import read_exports, read_ledger
 from tillcast.sources.rules import LoadRules
 
 FREE_FORM = LoadRules(free_form_dates=True)
@@ -87,6 +88,13 @@ def test_lines_are_aggregated_before_any_shuffle_and_never_gathered(spark, sampl
             assert "HashAggregate" in stage.partition("FileScan")[0]
 
 
+def test_no_task_of_the_order_audit_holds_two_tables_of_ids(spark, sample_dir, plan_of):
+    plan = plan_of(audit_order_counts(read_ledger(spark, sample_dir)))
+    stages = re.split("Exchange |FileScan", plan)
+    assert max(len(re.findall(r"Aggregate\(keys?=\[[^]]*order_id", stage)) for stage in stages) == 1
+    assert not re.search("Sort|Join|Expand", plan)
+
+
 def test_all_windows_of_a_series_share_one_shuffle(spark, sample_dir, plan_of):
     assert plan_of(models.scaled_design_matrix(spark, sample_dir)).count("Exchange") == 2
 

@@ -37,6 +37,28 @@ def test_order_count_audit(rows_of):
     assert rows_of(reports.order_count_audit, ledger) == [(day(0), 7, 5, 2, 1, 2, 40), (day(1), 2, 0, 0, 0, 0, 0)]
 
 
+def test_order_count_audit_of_null_and_empty_fields(rows_of):
+    def without(field, row):
+        return *row[:field], None, *row[field + 1 :]
+
+    price, event_time = 2, 5
+    ledger = [
+        *[line(0, 10, -2, product=None, order_id="")] * 3,
+        line(0, 10, -2, product="", order_id=""),
+        *[without(price, line(1, 10))] * 2,
+        line(1, 10, source=None),
+        line(2, 10, order_id=None),
+        line(2, 10, order_id=None, source="kiosk"),
+        *[without(event_time, line(0, 10))] * 2,
+    ]
+    assert rows_of(reports.order_count_audit, ledger) == [
+        (None, 2, 2, 1, 0, 1, 10),
+        (day(0), 4, 4, 1, 0, 2, -40),
+        (day(1), 3, 3, 1, 1, 1, 0),
+        (day(2), 2, 0, 0, 0, 0, 0),
+    ]
+
+
 def test_weekly_top_products(rows_of):
     first_week = [line(6, 5, product=name) for name in "abcdefghijk"] + [line(0, 3, 2, "z")]
     later = [line(7, 9, product="k"), line(13, 9, product="New"), line(8, 4, -1, "z"), line(21, 1, product="k")]

order_count_audit: count ids and repeated lines apart

Symptom: Tasks of the audit held so much that they spill once the ledger is large.
Evidence: The middle stage kept two hash tables at once, one of whole lines and one of ids, and the second only cut 4.72 million rows to 4.47 million. Its tasks peaked at 151 MB for 15 MB read.
Fix: Ids are counted from a scan of three columns and copies from whole lines. The two meet only as daily totals, so each task holds one large table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 731 -> 693 s, shuffle 2.98 -> 2.43 GB, spill 0.14 -> 0.00 GB, read 0.35 -> 0.53 GB, longest task 38 -> 6 s, peak JVM execution memory of a task 772 -> 168 MB; at 6 GB of input CPU 4203 -> 2714 s, shuffle 17.42 -> 15.41 GB, spill 8.47 -> 0.00 GB, read 2.08 -> 3.17 GB, longest task 54 -> 6 s, peak JVM execution memory of a task 1107 -> 202 MB; with hot keys, at 1 GB of input CPU 722 -> 799 s, shuffle 2.93 -> 2.38 GB, spill 0.14 -> 0.00 GB, read 0.34 -> 0.53 GB, longest task 39 -> 8 s, peak JVM execution memory of a task 738 -> 168 MB.

@@ -71,29 +71,28 @@ def ambiguous_date_exposure(parsed: DataFrame) -> DataFrame:
 def audit_order_counts(orders: DataFrame) -> DataFrame:
     """Explain per day how lines, lines with an id and distinct ids differ, and what copies add.
 
-    Lines are reduced to sets of copies, then to ids, then to days. Each step aggregates before it
-    shuffles, so neither a much-repeated line nor a huge order lands in one task.
+    Ids and sets of copies are counted apart and meet only as daily totals, so no task holds a table of both.
+    Each aggregates before it shuffles, so neither a much-repeated line nor a huge order lands in one task.
     """
-    # Lines without an id are never copies; blanking their columns leaves one group of them a day.
-    compared = [
-        F.expr(f"if(order_id IS NULL, NULL, {column}) AS {column}")
-        for column in ("source", "product", "price", "quantity")
-    ]
-    copies = orders.groupBy("event_time", "order_id", *compared).agg(F.count("*").alias("lines"))
-    # The surplus units are narrowed first, so that their product with the price keeps all its places.
-    surplus_revenue = "price * CAST(quantity * (lines - 1) AS decimal(19, 3))"
-    ids = copies.groupBy("event_time", "order_id").agg(
-        F.sum("lines").alias("lines"),
+    ids = orders.groupBy("event_time", "order_id").agg(
+        F.count("*").alias("lines"),
         # The few channel names are compared by hash, since the minimum of a text would force a sort.
-        F.expr("min(xxhash64(source)) != max(xxhash64(source)) AS shared"),
-        F.expr("sum(lines - 1) FILTER (WHERE order_id IS NOT NULL) AS repeated_lines"),
-        F.expr(f"sum({surplus_revenue}) FILTER (WHERE lines > 1) AS repeated_revenue"),
+        F.expr("order_id IS NOT NULL AND min(xxhash64(source)) != max(xxhash64(source)) AS shared"),
     )
-    return ids.groupBy("event_time").agg(
+    copies = (
+        orders.where("order_id IS NOT NULL")
+        .groupBy("event_time", "order_id", "source", "product", "price", "quantity")
+        .agg(F.expr("count(*) - 1 AS surplus"))
+        .where("surplus > 0")
+        # The surplus units are narrowed first, so that their product with the price keeps all its places.
+        .selectExpr("event_time", "surplus", "price * CAST(quantity * surplus AS decimal(19, 3)) AS surplus_revenue")
+    )
+    days = ids.unionByName(copies, allowMissingColumns=True).groupBy("event_time")
+    return days.agg(
         F.sum("lines").alias("line_count"),
         F.expr("sum(if(order_id IS NULL, 0, lines)) AS lines_with_id"),
         F.count("order_id").alias("distinct_ids"),
         F.count_if("shared").alias("shared_ids"),
-        F.expr("coalesce(sum(repeated_lines), 0) AS repeated_lines"),
-        F.expr("coalesce(sum(repeated_revenue), 0) AS repeated_revenue"),
+        F.expr("coalesce(sum(surplus), 0) AS repeated_lines"),
+        F.expr("coalesce(sum(surplus_revenue), 0) AS repeated_revenue"),
     )
