@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.compare import assert_same_rows
+from tests.odd_tables import add_file, line
 from tillcast import tuning
 from tillcast.operators.audits import audit_order_counts
 from tillcast.operators.ranking import rank_all, rank_bounded
@@ -74,6 +75,7 @@ def test_each_date_is_parsed_once(spark, sample_dir, plan_of, query):
         reports.product_rolling_average,
         reports.product_channel_summary,
         reports.order_count_audit,
+        pytest.param(lambda spark, folder: audit_order_counts(read_ledger(spark, folder)), id="audit_order_counts"),
         series.product_revenue_ema,
         series.series_profile,
         series.recursive_moving_average,
@@ -95,6 +97,18 @@ def test_no_task_of_the_order_audit_holds_two_tables_of_ids(spark, sample_dir, p
     assert not re.search("Sort|Join|Expand", plan)
 
 
+@pytest.mark.parametrize("files, partitions", [(2, 3), (12, 6), (24, 12)])
+def test_the_tasks_of_the_order_audit_follow_the_ledger(
+    spark, tmp_path, configure, checkpointed_plans, files, partitions
+):
+    configure(tuning.SHUFFLE_PARTITIONS, "3")
+    for _ in range(files):
+        add_file(tmp_path, "order_ledger", [line(0, 10)])
+    assert reports.order_count_audit(spark, str(tmp_path)).first().repeated_lines == files - 1
+    (plan,) = checkpointed_plans
+    assert set(re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)) == {str(partitions)}
+
+
 def test_all_windows_of_a_series_share_one_shuffle(spark, sample_dir, plan_of):
     assert plan_of(models.scaled_design_matrix(spark, sample_dir)).count("Exchange") == 2
 
@@ -180,3 +194,14 @@ def test_small_splits_only_lower_the_setting_and_restore_it_after_a_failure(spar
         assert spark.conf.get(tuning.SPLIT_BYTES) == inside
         raise InterruptedError("stopped by the test")
     assert spark.conf.get(tuning.SPLIT_BYTES) == configured
+
+
+@pytest.mark.parametrize("configured, inside", [(["2", "64m"], ["10", str(16 * 2**20)]), (["50", "1m"], ["50", "1m"])])
+def test_shuffle_partitions_only_shrink_and_are_restored_after_a_failure(spark, configure, configured, inside):
+    keys = tuning.SHUFFLE_PARTITIONS, tuning.PARTITION_BYTES
+    for key, value in zip(keys, configured):
+        configure(key, value)
+    with pytest.raises(InterruptedError), tuning.small_shuffle_partitions(spark.range(0, 20, 1, 20)):
+        assert [spark.conf.get(key) for key in keys] == inside
+        raise InterruptedError("stopped by the test")
+    assert [spark.conf.get(key) for key in keys] == configured

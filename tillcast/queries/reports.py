order_count_audit: keep tasks small as the ledger grows

Symptom: Scan tasks of the audit spill on a large ledger, and the tasks after the shuffle grow with it.
Evidence: 4.7 million of 5.1 million lines are groups of their own, so a scan task holds nearly its whole split: 134 MB, with 7 tasks for the ledger. Splits grow with the input, and adaptive execution never cuts a partition of an aggregation.
Fix: The query scans in 4 MB splits and shuffles into at least one partition for two splits, merged up to 16 MB. Its daily rows are checkpointed while those settings hold, so a cluster needs spark.checkpoint.dir.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 731 -> 693 s, shuffle 2.98 -> 2.43 GB, spill 0.14 -> 0.00 GB, read 0.35 -> 0.53 GB, longest task 38 -> 6 s, peak JVM execution memory of a task 772 -> 168 MB; at 6 GB of input CPU 4203 -> 2714 s, shuffle 17.42 -> 15.41 GB, spill 8.47 -> 0.00 GB, read 2.08 -> 3.17 GB, longest task 54 -> 6 s, peak JVM execution memory of a task 1107 -> 202 MB; with hot keys, at 1 GB of input CPU 722 -> 799 s, shuffle 2.93 -> 2.38 GB, spill 0.14 -> 0.00 GB, read 0.34 -> 0.53 GB, longest task 39 -> 8 s, peak JVM execution memory of a task 738 -> 168 MB.

@@ -8,7 +8,8 @@ from tillcast.plans import publish
 from tillcast.queries.common import CHANNEL, CHANNEL_PRODUCT, PRODUCT, as_result, ledger_totals
 from tillcast.sources.channels import unify_feeds
 from tillcast.sources.inputs import read_feeds, read_ledger
-from tillcast.storage.scratch import output_folder, stage_as_parquet
+from tillcast.storage.scratch import materialize, output_folder, stage_as_parquet
+from tillcast.tuning import small_shuffle_partitions, small_splits
 
 
 def daily_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,5 +93,10 @@ def product_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain per day why the reports' order counts differ, and what repeated lines add to revenue."""
-    return as_result(audits.audit_order_counts(read_ledger(spark, data_dir)))
+    """Explain per day why the reports' order counts differ, and what repeated lines add to revenue.
+
+    A task that looks for copies holds nearly every line it reads, so the days are computed at once, in small tasks.
+    """
+    orders = read_ledger(spark, data_dir)
+    with small_splits(spark), small_shuffle_partitions(orders):
+        return as_result(materialize(audits.audit_order_counts(orders)))

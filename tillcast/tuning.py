@@ -16,10 +16,13 @@ T = TypeVar("T")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 # At tens of microseconds a row, this is about a minute of work.
 COSTLY_ROWS_PER_TASK = 2_000_000
 # Parquet keeps an order line in less than ten bytes, so a split of the default size holds over ten million.
 SMALL_SPLIT_BYTES = 4 * 2**20
+# A shuffle is compressed, so its rows take several times this size in an aggregation's hash table.
+SMALL_PARTITION_BYTES = 16 * 2**20
 # Cutting a split finer than this would only make tiny tasks and files.
 _TASKS_PER_SPLIT = 8
 _MERGE_GROUPS = 256
@@ -74,6 +77,29 @@ def small_splits(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SPLIT_BYTES, before)
 
 
+@contextmanager
+def small_shuffle_partitions(rows: DataFrame) -> Iterator[None]:
+    """Have the session's actions in this block shuffle into small partitions, whose number follows ``rows``.
+
+    Adaptive execution never cuts a large partition of an aggregation, so there is at least one for every
+    two splits of ``rows``. It may still merge them, up to a small size.
+    """
+    spark, changes = rows.sparkSession, {}
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if int(spark.conf.get(SHUFFLE_PARTITIONS)) < (needed := rows.rdd.getNumPartitions() // 2):
+        changes[SHUFFLE_PARTITIONS] = needed
+    if as_bytes(spark.conf.get(PARTITION_BYTES)) > SMALL_PARTITION_BYTES:
+        changes[PARTITION_BYTES] = SMALL_PARTITION_BYTES
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """Give the session's number of shuffle partitions, but on one machine no more than it has cores."""
     configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
