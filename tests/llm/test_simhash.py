@@ -1,11 +1,14 @@
 import random
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, with_edits
+from tests.llm.test_plans import exchanges
 from tillcast.llm import queries, simhash
 from tillcast.llm.components import connected_components
 from tillcast.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -57,6 +60,46 @@ def test_chains_and_dense_clusters(documents, monkeypatch, max_distance, cell_va
     assert [found[n]["component_id"] for n in range(len(prints))] == plain_components(prints, max_distance)
 
 
+def fingerprint_table(spark, prints):
+    return materialize(spark.createDataFrame(pa.table({"fingerprint": np.array(prints, np.uint64).view(np.int64)})))
+
+
+@pytest.mark.parametrize("corpus_size", [10**4, 10**7])
+def test_a_fingerprint_is_shuffled_four_times_in_a_small_or_large_corpus(spark, corpus_size):
+    draw = random.Random(2)
+    links = simhash._links(fingerprint_table(spark, [draw.getrandbits(64) for _ in range(50)]), corpus_size, 3, 2**21)
+    assert links.collect() == []
+    (exchange,) = exchanges(links._jdf.queryExecution().executedPlan())
+    assert exchange.metrics().apply("shuffleRecordsWritten").value() == 4 * 50
+
+
+def test_the_sectors_make_up_the_whole_ball():
+    sector = simhash._flips(0, 64, 3)[0].tolist()
+    ball = {(mask << turn | mask >> (64 - turn)) % 2**64 for mask in sector for turn in range(0, 64, 16)}
+    assert len(ball) == 2081 and max(mask.bit_count() for mask in ball) == 2
+
+
+@pytest.mark.parametrize("max_distance", range(6))
+def test_close_pairs_meet_wherever_their_bits_differ(spark, max_distance):
+    draw = random.Random(3)
+    if max_distance <= 3:
+        close = [bits for size in range(1, max_distance + 1) for bits in combinations(range(64), size)]
+    else:
+        close = [draw.sample(range(64), max_distance) for _ in range(500)]
+    too_far = [draw.sample(range(64), max_distance + 1) for _ in range(50)]
+    pairs = [{(own := draw.getrandbits(64)), own ^ sum(1 << bit for bit in bits)} for bits in close + too_far]
+    prints = [own for pair in pairs for own in pair]
+    links = simhash._links(fingerprint_table(spark, prints), len(prints), max_distance, 2**21)
+    assert {frozenset(end % 2**64 for end in row) for row in links.collect()} == {*map(frozenset, pairs[: len(close)])}
+
+
+def test_groups_of_null_and_repeated_ids_and_blank_texts(documents):
+    first, second, third = (prose(seed, 60) for seed in range(3))
+    docs = documents([first, first, first, second, third, None, "", " "], [4, 4, None, 4, None, 9, 8, 7])
+    found = near_duplicate_groups(docs).select("doc_id", "component_id").orderBy("doc_id", "component_id").collect()
+    assert list(map(tuple, found)) == [(None, None), (None, 4), *[(4, 4)] * 3, (7, 7), (8, 7), (9, 7)]
+
+
 def test_one_document_of_each_group_stays(documents, with_clashing_columns):
     text = prose(1, 3000)
     texts, ids = [with_edits(text, 7), text, text, text, prose(2, 50), None, "", text], [9, 5, 5, 7, 8, 2, 3, None]

simhash_groups: shuffle four rows per fingerprint as the corpus grows

Symptom: Five times the documents took nearly nine times the shuffle, 19 MB at 0.1 GB and 165 MB at 0.5 GB.
Evidence: Variants were keyed by more low bits as the corpus grew, and each way to flip those bits was a row: 13.2 million rows and 135 MB for 256,410 documents.
Fix: Each ball travels as four sectors, each keyed by a block of bits that it never flips. All 2,081 variants are still generated and pairs are still found by their collisions, so the groups are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 682 -> 468 s, shuffle 0.31 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4817 -> 2212 s, shuffle 15.43 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 52 -> 40 s, peak JVM execution memory of a task 403 -> 201 MB; with hot keys, at 0.6 GB of input CPU 515 -> 469 s, shuffle 0.75 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 201 -> 102 MB.

@@ -4,9 +4,15 @@ Two fingerprints are within distance d only if the balls of radius ceil(d / 2) a
 variant. Every distinct fingerprint emits its whole ball, variants are shuffled, and fingerprints that
 collide are verified and linked. The search is exact.
 
-A ball of radius 2 has 2,081 variants, so they cross the network in factored form: the shuffle key is
-a variant's low bits (its *cell*), one row stands for all variants of a fingerprint in that cell, and
-the receiving task spells them out. Cells that would be too heavy are split on further bits.
+A ball of radius 2 has 2,081 variants, so they cross the network in factored form. The 64 bits are cut
+into a ring of d + 1 blocks, and the ball into as many overlapping *sectors*. A block's sector has the
+variants that leave the block alone and, if they lie beyond d // 2, flip a bit of the block before it.
+Two close fingerprints agree in some block and differ in the one before, so they meet in that sector.
+
+For each sector a fingerprint is turned so that the block comes lowest. The shuffle key is a variant's
+low bits (its *cell*), one row stands for all variants of a fingerprint in that cell, and the receiving
+task spells them out. So a sector is a single row as long as the cell's bits lie within the block: by
+default up to 50 million fingerprints. Cells that would be too heavy are split on further bits.
 """
 
 import math
@@ -96,46 +102,54 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 def _links(prints: DataFrame, count: int, max_distance: int, cell_variants: int) -> DataFrame:
     """Give links between distinct fingerprints that connect exactly what all close pairs would."""
-    radius = math.ceil(max_distance / 2)
+    sector_size = len(_flips(0, _BITS, max_distance)[0])
     # Cells are planned a quarter full, which leaves room for the usual unevenness.
-    cells_needed = max(2, 4 * count * _ball_size(_BITS, radius) / cell_variants)
+    cells_needed = max(2, 4 * count * sector_size / cell_variants)
     bits = min(_BITS, math.ceil(math.log2(cells_needed)))
-    whole_balls = prints.select("fingerprint", F.lit(0).cast("long").alias("flipped"))
-    pending, settled = _spell_out(whole_balls, 0, bits, radius), []
+    pending, settled = _spell_out(_sectors(prints, max_distance), 0, bits, max_distance), []
     while bits < _BITS:
-        sizes = F.lit([_ball_size(_BITS - bits, radius - used) for used in range(radius + 1)])
-        loads = pending.groupBy("cell").agg(F.sum(F.get(sizes, F.bit_count("flipped"))).alias("variants"))
-        heavy = loads.where(F.col("variants") > cell_variants).select("cell")
+        sizes = F.lit([len(masks) for masks in _flips(bits, _BITS, max_distance)])
+        loads = pending.groupBy("place").agg(F.sum(F.get(sizes, F.bit_count("flipped"))).alias("variants"))
+        heavy = loads.where(F.col("variants") > cell_variants).select("place")
         heavy, measured = materialize_and_measure(heavy, count=F.count("*"))
         if not measured["count"]:
             break
-        settled.append(look_up(pending, heavy, "cell", "anti"))
-        finer = min(_BITS, bits + _SPLIT_BITS)
-        pending, bits = _spell_out(materialize(look_up(pending, heavy, "cell", "semi")), bits, finer, radius), finer
-    cells = reduce(DataFrame.unionByName, settled, pending).select("bits", "cell", "fingerprint")
-    gathered = cells.repartition(shuffle_tasks(prints.sparkSession), "bits", "cell")
+        settled.append(look_up(pending, heavy, "place", "anti"))
+        crowded, finer = materialize(look_up(pending, heavy, "place", "semi")), min(_BITS, bits + _SPLIT_BITS)
+        pending, bits = _spell_out(crowded, bits, finer, max_distance), finer
+    cells = reduce(DataFrame.unionByName, settled, pending).select("bits", "turn", "place.cell", "fingerprint")
+    gathered = cells.repartition(shuffle_tasks(prints.sparkSession), "bits", "turn", "cell")
     collide = partial(_collide, max_distance=max_distance)
     return gathered.sortWithinPartitions(*cells.columns).mapInArrow(collide, "fingerprint long, other long")
 
 
-def _spell_out(balls: DataFrame, done: int, bits: int, radius: int) -> DataFrame:
-    """Give a row for each way to flip bits ``done`` to ``bits`` that stays within the radius."""
-    masks = [",".join(f"{mask}L" for mask in _flips(done, bits, left).view(np.int64)) for left in range(radius + 1)]
-    by_flips_left = F.array(*(F.expr(f"array({listed})") for listed in masks))
-    varied = balls.withColumn("more", F.explode(F.get(by_flips_left, radius - F.bit_count("flipped"))))
-    flipped = F.col("flipped").bitwiseOR(F.col("more"))
-    cell = F.shiftleft(F.col("fingerprint").bitwiseXOR(flipped), _BITS - bits)
-    return varied.select("fingerprint", flipped.alias("flipped"), F.lit(bits).alias("bits"), cell.alias("cell"))
+def _sectors(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Give a row for each sector of each ball, with the fingerprint rotated right by ``turn`` bits."""
+    blocks = max_distance + 1
+    turns = F.explode(F.lit([block * _BITS // blocks for block in range(blocks)]))
+    turned = f"shiftrightunsigned(fingerprint, turn) | shiftleft(fingerprint, {_BITS} - turn)"
+    return prints.withColumn("turn", turns).selectExpr("turn", f"{turned} AS fingerprint", "0L AS flipped")
 
 
-def _ball_size(bits: int, radius: int) -> int:
-    return sum(math.comb(bits, flips) for flips in range(radius + 1))
+def _spell_out(sectors: DataFrame, done: int, bits: int, max_distance: int) -> DataFrame:
+    """Give a row for each way to flip bits ``done`` to ``bits`` that stays within the sector."""
+    lists = [",".join(f"{mask}L" for mask in masks.view(np.int64)) for masks in _flips(done, bits, max_distance)]
+    by_flips_used = F.array(*(F.expr(f"array({listed})") for listed in lists))
+    varied = sectors.withColumn("more", F.explode(F.get(by_flips_used, F.bit_count("flipped"))))
+    flipped = F.col("flipped").bitwiseOR(F.col("more"))
+    cell = F.shiftleft(F.col("fingerprint").bitwiseXOR(flipped), _BITS - bits)
+    place = F.struct("turn", cell.alias("cell")).alias("place")
+    return varied.select("turn", "fingerprint", flipped.alias("flipped"), F.lit(bits).alias("bits"), place)
 
 
-def _flips(low: int, high: int, radius: int) -> np.ndarray:
-    """List the masks of at most ``radius`` bits from ``low`` up to ``high``."""
-    bits = [1 << bit for bit in range(low, high)]
-    return np.array([sum(chosen) for size in range(radius + 1) for chosen in combinations(bits, size)], np.uint64)
+def _flips(low: int, high: int, max_distance: int) -> list[np.ndarray]:
+    """List a sector's masks of the bits from ``low`` up to ``high``, by the number of flips used below them."""
+    radius, width = math.ceil(max_distance / 2), _BITS / (max_distance + 1)
+    bits = [1 << bit for bit in range(max(low, math.floor(width)), high)]
+    masks = np.array([sum(chosen) for size in range(radius + 1) for chosen in combinations(bits, size)], np.uint64)
+    # Once a block is turned lowest, the block before it is the highest.
+    reach = np.where(masks >> np.uint64(_BITS - math.ceil(width)), radius, max_distance // 2)
+    return [masks[(masks == 0) | (used + np.bitwise_count(masks) <= reach)] for used in range(radius + 1)]
 
 
 def _collide(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
@@ -144,12 +158,12 @@ def _collide(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[p
     A close pair shares a variant that is within ``max_distance // 2`` of one of them. The nearest
     fingerprint is at least as near, hence close to both, so no connection is lost.
     """
-    radius, flips = math.ceil(max_distance / 2), cache(_flips)
-    for group in sorted_groups(batches, "bits", "cell"):
+    flips = cache(_flips)
+    for group in sorted_groups(batches, "bits", "turn", "cell"):
         bits, cell = group["bits"][0].as_py(), np.int64(group["cell"][0].as_py()).view(np.uint64)
         prints = group["fingerprint"].to_numpy().view(np.uint64)
         used = np.bitwise_count((prints << np.uint64(_BITS - bits)) ^ cell)
-        balls = [(np.flatnonzero(used == n), flips(bits, _BITS, radius - n)) for n in range(radius + 1)]
+        balls = [(np.flatnonzero(used == n), masks) for n, masks in enumerate(flips(bits, _BITS, max_distance))]
         high = prints & np.uint64(2**_BITS - 2**bits)
         centres = high | (cell >> np.uint64(_BITS - bits))
         variants = np.concatenate([(centres[own, None] ^ masks).ravel() for own, masks in balls])
@@ -165,7 +179,8 @@ def _collide(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[p
         roots = _local_roots(len(prints), owners[verified], hubs[verified])
         linked = roots != np.arange(len(prints))
         if linked.any():
-            signed = prints.view(np.int64)
+            turn = group["turn"][0].as_py()
+            signed = ((prints << np.uint64(turn)) | (prints >> np.uint64(-turn % _BITS))).view(np.int64)
             yield pa.record_batch({"fingerprint": signed[linked], "other": signed[roots[linked]]})
 
 
